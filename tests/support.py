@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,6 +55,13 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_tables(tables: dict[str, Iterable], folder: Path) -> str:
+    """Write rows as the input tables of a data folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, schemas.TABLES[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
