@@ -18,7 +18,9 @@ DAY = 24 * HOUR
 # The units that sources give epoch times in.
 UNITS = {"us": 1, "ms": MILLISECOND, "s": SECOND}
 
-# ISO 8601 date and time, extended or basic. Groups: year, month, day, hour, minute, second, offset.
+# ISO 8601 date and time in the form that Spark can cast, and in all forms, with or without separators.
+# The groups of the second are year, month, day, hour, minute, second and offset.
+_CASTABLE_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)\z"
 _ISO_INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
@@ -54,10 +56,10 @@ def month_number(date: ColumnOrName) -> Column:
 
 def parse_instant(text: ColumnOrName) -> Column:
     """The timestamp of ISO 8601 date-and-time text with an offset or ``Z``; null for anything else."""
+    text = as_column(text)
     extended = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6$7")
-    with_seconds = F.regexp_replace(extended, ":(?=[Z+-])", ":00")
-    instant = F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp")
-    return F.when(as_column(text).rlike(_ISO_INSTANT), instant)
+    rewritten = F.replace(F.regexp_replace(extended, ":(?=[Z+-])", ":00"), F.lit(","), F.lit("."))
+    return F.when(text.rlike(_CASTABLE_INSTANT), text).when(text.rlike(_ISO_INSTANT), rewritten).try_cast("timestamp")
 
 
 def format_instant(instant: ColumnOrName) -> Column:

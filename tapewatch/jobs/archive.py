@@ -7,7 +7,7 @@ from tapewatch import schemas
 from tapewatch.functions.epoch import month_label, utc_date
 from tapewatch.functions.numeric import or_default
 from tapewatch.operators.quality import deduplicate, validate_lines
-from tapewatch.sources.tables import read_by_symbol, write_by_symbol
+from tapewatch.sources.tables import read_by_symbol, replace_table
 from tapewatch.sources.trade_files import Paths, read_trade_lines
 
 _ORIGIN = "symbol string, trade_month string, file_name string"
@@ -58,6 +58,6 @@ def load_summary(spark: SparkSession, archive: str) -> DataFrame:
 
 def deduplicate_archive(trades: DataFrame, folder: str) -> DataFrame:
     """Store and return one row per trade under ``trades``; rows without an id go to ``quarantine``."""
-    write_by_symbol(deduplicate(trades), f"{folder}/trades", "trade_id")
-    trades.where(F.col("trade_id").isNull()).hint("rebalance").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    replace_table(deduplicate(trades), f"{folder}/trades", "symbol")
+    replace_table(trades.where(F.col("trade_id").isNull()).hint("rebalance"), f"{folder}/quarantine")
     return read_by_symbol(trades.sparkSession, f"{folder}/trades", _CLEAN_TRADES)

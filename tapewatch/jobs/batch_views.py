@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators import views
 from tapewatch.operators.statistics import hourly_statistics, merge_statistics, months_from_hours
+from tapewatch.operators.trades import TAPE_ORDER
 from tapewatch.sources.stored_views import write_views
 from tapewatch.sources.trade_files import Paths, read_trade_files
-from tapewatch.workspace import checkpointed
+from tapewatch.workspace import cached, checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +34,19 @@ class RunReport:
 
 
 def run_batch_views(spark: SparkSession, input_files: Paths, views_folder: str, unit: str = "us") -> RunReport:
-    """Read raw trade files and replace the views in ``views_folder``."""
-    return publish_views(read_trade_files(spark, input_files, unit), views_folder)
+    """Read raw trade files and replace the views in ``views_folder``.
+
+    Parsing text is the costliest step, so the five columns that the views need are parsed once and cached.
+    """
+    with cached(read_trade_files(spark, input_files, unit).select("symbol", "quantity", *TAPE_ORDER)) as trades:
+        return publish_views(trades, views_folder)
 
 
 def publish_views(trades: DataFrame, views_folder: str) -> RunReport:
     """Replace the seven views with those of the given trades.
 
-    No trade is shuffled or cached. One pass reduces the trades to hourly statistics, which give six
-    views and the record count. A second pass picks out the few contenders for the largest trades.
+    No trade is shuffled. One pass reduces the trades to hourly statistics, which give six views
+    and the record count. A second pass picks out the few contenders for the largest trades.
     """
     started = time.perf_counter()
     hourly = checkpointed(hourly_statistics(trades))

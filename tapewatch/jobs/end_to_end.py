@@ -7,7 +7,7 @@ from tapewatch.jobs.serving import run_serving_report
 from tapewatch.sources.trade_files import Paths
 from tapewatch.streaming.ingest import run_feed_ingest, stream_published
 from tapewatch.streaming.runner import drain
-from tapewatch.streaming.speed import start_speed_layer
+from tapewatch.streaming.speed import start_trade_upserts
 
 
 def run_all_layers(
@@ -17,15 +17,14 @@ def run_all_layers(
     markets: DataFrame,
     folder: str,
     defaults: DataFrame | None = None,
-) -> str:
-    """Go from raw archive files and raw exchange messages to the report, and return the report's folder.
+) -> None:
+    """Go from raw archive files and raw exchange messages to the report, all inside ``folder``.
 
     The layers meet only in stored data. Each replaces its output or resumes from its checkpoint,
     so after a stop anywhere the whole run can simply be repeated.
     """
-    views, feed, live, report = (f"{folder}/{name}" for name in ("views", "feed", "live", "report"))
+    views, feed, live = (f"{folder}/{name}" for name in ("views", "feed", "live"))
     run_batch_views(spark, trade_files, views)
     run_feed_ingest(spark, feed_source, feed)
-    drain(start_speed_layer(stream_published(spark, feed), live))
-    run_serving_report(spark, live, views, markets, report, defaults)
-    return report
+    drain(start_trade_upserts(stream_published(spark, feed), live))
+    run_serving_report(spark, live, views, markets, folder, defaults)

@@ -8,7 +8,7 @@ from tapewatch.operators.baselines import baselines, figures_from_views
 from tapewatch.operators.monitoring import probe_metrics
 from tapewatch.operators.panels import QUOTE_CURRENCY, report
 from tapewatch.operators.statistics import monthly_statistics
-from tapewatch.operators.views import monthly_views
+from tapewatch.operators.views import MONTHLY_VIEWS
 from tapewatch.sources.live_table import read_latest_items
 from tapewatch.sources.stored_views import read_view, write_views
 from tapewatch.sources.tables import empty_frame
@@ -28,8 +28,8 @@ REPORT_SCHEMA = """
 
 def publish_baseline_views(trades: DataFrame, views_folder: str) -> None:
     """Replace just the three views that baselines are read from."""
-    views = monthly_views(checkpointed(monthly_statistics(trades)))
-    write_views({name: views[name] for name in BASELINE_VIEWS}, views_folder)
+    monthly = checkpointed(monthly_statistics(trades).drop("price_scatter", "value_scatter"))
+    write_views({name: MONTHLY_VIEWS[name](monthly) for name in BASELINE_VIEWS}, views_folder)
 
 
 def load_baselines(
@@ -47,23 +47,23 @@ def run_serving_report(
     live_table: str,
     views_folder: str,
     markets: DataFrame,
-    report_folder: str,
+    folder: str,
     defaults: DataFrame | None = None,
     quote_currency: str = QUOTE_CURRENCY,
 ) -> None:
-    """Write the report as a single JSON document. A missing live table gives the no-data entries."""
+    """Write the report as one JSON document under ``report``. A missing live table gives the no-data entries."""
     items = checkpointed(read_latest_items(spark, live_table, LIQUIDITY.window_trades))
     document = report(items, checkpointed(load_baselines(spark, views_folder, defaults)), markets, quote_currency)
-    document.write.mode("overwrite").json(report_folder, ignoreNullFields=False)
+    document.write.mode("overwrite").json(f"{folder}/report", ignoreNullFields=False)
 
 
-def read_report(spark: SparkSession, report_folder: str) -> DataFrame:
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """A written report as one nested row."""
-    return spark.read.schema(REPORT_SCHEMA).json(report_folder)
+    return spark.read.schema(REPORT_SCHEMA).json(f"{folder}/report")
 
 
-def run_probe_metrics(probes: DataFrame, metrics_folder: str) -> DataFrame:
-    """Write one JSON line of metrics for each run of logged report requests, and read them back."""
+def run_probe_metrics(probes: DataFrame, folder: str) -> DataFrame:
+    """Write and return one JSON line for each run of logged report requests, under ``probe_metrics``."""
     metrics = probe_metrics(probes)
-    metrics.write.mode("overwrite").json(metrics_folder)
-    return probes.sparkSession.read.schema(metrics.schema).json(metrics_folder)
+    metrics.write.mode("overwrite").json(f"{folder}/probe_metrics")
+    return probes.sparkSession.read.schema(metrics.schema).json(f"{folder}/probe_metrics")

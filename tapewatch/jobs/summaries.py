@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame
 
 from tapewatch.operators.bars import candles
 from tapewatch.operators.sketches import daily_price_sketches
+from tapewatch.sources.tables import publish_table
 
 
 def publish_candles(trades: DataFrame, folder: str) -> DataFrame:
-    """Store minute, hour and day candles, partitioned by resolution, and return the stored table."""
-    return _publish(candles(trades), folder, "resolution")
+    """Store and return minute, hour and day candles under ``candles``, partitioned by resolution."""
+    return publish_table(candles(trades), f"{folder}/candles", "resolution")
 
 
 def publish_price_sketches(trades: DataFrame, folder: str) -> DataFrame:
-    """Store one sketch of distinct prices per symbol and day, and return the stored table."""
-    return _publish(daily_price_sketches(trades), folder)
-
-
-def _publish(table: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    table.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder).select(table.columns)
+    """Store and return one sketch of distinct prices per symbol and day under ``price_sketches``."""
+    return publish_table(daily_price_sketches(trades), f"{folder}/price_sketches")

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tapewatch.functions.epoch import HOUR
-from tapewatch.operators.bars import returns
+from tapewatch.operators.bars import bars
 from tapewatch.session import shuffle_partitions
 
 MIN_RETURNS = 30
@@ -19,16 +19,17 @@ _GRID_STEPS = (0.05, 0.005)
 def garch_fit(trades: DataFrame) -> DataFrame:
     """Fit ``alpha`` and ``beta`` to each symbol's hourly returns by Gaussian likelihood.
 
-    Spark reduces the trades to returns, at most 8,760 per symbol and year. The recursion over them
+    Spark reduces the trades to hourly closes, at most 8,760 per symbol and year. The recursion over them
     is sequential, so each symbol is fitted in a task, for a whole grid of candidates at once.
     """
     # The series are tiny but the fits are not, so keep adaptive execution from merging the tasks.
-    series = returns(trades, HOUR).repartition(shuffle_partitions(trades.sparkSession), "symbol")
-    return series.groupBy("symbol").applyInPandas(_fit_symbol, _FIT)
+    closes = bars(trades, HOUR).repartition(shuffle_partitions(trades.sparkSession), "symbol")
+    return closes.select("symbol", "start", "close").groupBy("symbol").applyInPandas(_fit_symbol, _FIT)
 
 
 def _fit_symbol(series: pd.DataFrame) -> pd.DataFrame:
-    squares = series.sort_values("start")["log_return"].to_numpy() ** 2
+    closes = series.sort_values("start")["close"].to_numpy()
+    squares = np.log(closes[1:] / closes[:-1]) ** 2
     if len(squares) < MIN_RETURNS or not squares.any():
         return pd.DataFrame()
     best = np.array([0.5, 0.5])

@@ -102,7 +102,8 @@ def walk_centrality(
             visits = 1 + np.bincount(target, visits[source] * share, len(names))
         return pd.DataFrame({"node": names, "visits": visits})
 
-    visits = moves.where("not is_large").groupBy("component").applyInPandas(iterate_in_task, "node string, visits double")
+    small_components = moves.where("not is_large").groupBy("component")
+    visits = small_components.applyInPandas(iterate_in_task, "node string, visits double")
     if not moves.where("is_large").isEmpty():
         visits = visits.unionByName(_iterate_by_joins(moves.where("is_large"), damping, steps))
     walked = checkpointed(nodes.join(degrees.join(visits, "node"), "node", "left").fillna({"links": 0, "visits": 1.0}))

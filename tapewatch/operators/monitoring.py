@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions import json_values as js
-from tapewatch.functions.epoch import DAY, HOUR, MILLISECOND, MINUTE, SECOND, parse_instant, period_start, utc_hour
-from tapewatch.functions.numeric import ColumnOrName, floor_div, or_default, two_decimals
+from tapewatch.functions.epoch import HOUR, MILLISECOND, MINUTE, SECOND, parse_instant, period_start, utc_hour
+from tapewatch.functions.numeric import ColumnOrName, or_default, two_decimals
 from tapewatch.operators.latest import latest_items
 from tapewatch.operators.ordered import Reach, Total, with_running_totals
 from tapewatch.workspace import checkpointed
 
 
 def _age_ms(written: ColumnOrName, now: ColumnOrName) -> Column:
-    """Milliseconds since an ISO 8601 time; null if the text is no such time or lies in the future."""
-    age = (F.unix_micros(now) - F.unix_micros(parse_instant(written))) / MILLISECOND
+    """Milliseconds since a time of writing; null if that lies in the future."""
+    age = (F.unix_micros(now) - F.unix_micros(written)) / MILLISECOND
     return F.when(age >= 0, age)
 
 
@@ -26,7 +26,7 @@ def _reported(figure: Column) -> Column:
 def freshness(items: DataFrame, markets: DataFrame, now: datetime) -> DataFrame:
     """How long ago each monitored symbol's newest item was written, and the mean over the symbols."""
     ages = markets.join(latest_items(items, 1), "symbol", "left").select(
-        "symbol", "trade_time", _age_ms("updated_at", F.lit(now)).alias("age_ms")
+        "symbol", "trade_time", _age_ms(parse_instant("updated_at"), F.lit(now)).alias("age_ms")
     )
     return ages.withColumn("mean_age_ms", or_default(F.avg("age_ms").over(Window.partitionBy()), 0.0))
 
@@ -45,13 +45,12 @@ def freshness_summary(ages: DataFrame) -> DataFrame:
 def probe_metrics(probes: DataFrame) -> DataFrame:
     """Response times of each run of test requests, and the mean age of the ticker entries they got."""
     answered = probes.withColumn("body", F.when(F.col("response_ms").isNotNull(), F.col("body")))
-    ticker = F.try_variant_get("report", "$.live_ticker", "array<variant>")
-    entries = js.with_json_object(answered, "body", "report").select(
-        "run_id", "finished_at", "response_ms", F.posexplode_outer(ticker).alias("place", "entry")
+    entries = js.with_json_object(answered, "body", "live_ticker array<struct<timestamp string>>", "report").select(
+        "run_id", "finished_at", "response_ms", F.posexplode_outer("report.live_ticker").alias("place", "entry")
     )
     response = F.when(or_default("place", 0) == 0, F.col("response_ms"))
     return (
-        entries.withColumn("written", js.printed(js.member("entry", "timestamp")))
+        entries.withColumn("written", parse_instant("entry.timestamp"))
         .groupBy("run_id")
         .agg(
             F.count(response).alias("num_requests"),
@@ -74,7 +73,7 @@ def feed_outages(messages: DataFrame, silence: int = 5 * SECOND) -> DataFrame:
         F.min(message).alias("first"), F.max(message).alias("last")
     )
     previous = {"previous": Total(F.max, F.col("last"), Reach.BEFORE)}
-    linked = with_running_totals(checkpointed(periods), [], "start", previous, floor_div("start", DAY))
+    linked = with_running_totals(checkpointed(periods), [], "start", previous)
     gap = F.col("first.received") - F.col("previous.received")
     return linked.where(gap > silence).select(
         F.timestamp_micros("previous.received").alias("silence_start"),
@@ -99,7 +98,8 @@ def shard_throughput(records: DataFrame) -> DataFrame:
         F.max("records").alias("peak_second_records"),
         F.sum("chars").alias("payload_chars"),
     )
-    return hours.withColumn("load_share", F.col("record_count") / F.sum("record_count").over(Window.partitionBy("hour")))
+    all_shards = F.sum("record_count").over(Window.partitionBy("hour"))
+    return hours.withColumn("load_share", F.col("record_count") / all_shards)
 
 
 def latency_by_load(probes: DataFrame, records: DataFrame, span: int = MINUTE) -> DataFrame:

@@ -1,26 +1,20 @@
-"""Running totals and row windows over groups of any size.
+"""Running totals and trailing windows over groups of any size.
 
-A window partitioned by symbol puts all of a symbol's trades into one task. The operators here
-give the same results, but cut the order into slices of similar size and pass on only what a slice
-needs from its neighbours. Neither a busy symbol, nor a burst, nor a flood of copies makes a long task.
+A window partitioned by symbol puts all of a symbol's trades into one task. The operators here give
+the same results, but cut a large group into slices and pass on only what a slice needs from its
+neighbours. Neither a busy symbol, nor a burst, nor a flood of copies makes a long task.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numeric import truncating_div
-from tapewatch.session import shuffle_partitions
-from tapewatch.workspace import lookup_side, stored
-
-SLICES_PER_TASK = 8
-MAX_SLICES = 200_000
-DRAWS_PER_SLICE = 32
-BLOCK_ROWS = 8192
+from tapewatch.operators.slices import SLICE, Slices, by_slice
+from tapewatch.workspace import stored
 
 
 class Reach(Enum):
@@ -39,25 +33,22 @@ class Total(NamedTuple):
     reach: Reach = Reach.UP_TO
 
 
-def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, Total], slice_no: Column | None = None
-) -> DataFrame:
+def with_running_totals(rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, Total]) -> DataFrame:
     """Add running totals per key along the integer column ``position``. Neither may be null.
 
-    Rows at one position share their totals. A caller that knows its rows to be evenly spread
-    passes ``slice_no``, which must never fall as the position rises. Otherwise the slices are cut
-    at estimated quantiles of the position; the cuts affect only the balance of the tasks.
+    Rows at one position share their totals. The rows are read several times but shuffled once, so
+    they should come straight from a table or a checkpoint.
     """
     seeded = rows.withColumns({name: total.value for name, total in totals.items()})
-    if slice_no is not None:
-        return _scan_slices(seeded.withColumn("_slice", slice_no), keys, position, totals)
-    cuts = _even_cuts(rows, position)
-    if len(set(cuts)) == len(cuts):
-        return _scan_slices(_sliced(seeded, position, cuts), keys, position, totals)
-    # One position fills several slices and no cut can divide it. Its rows are merged before the
-    # shuffle and get their totals from a join, whose hot key adaptive execution splits.
+    slices = Slices(rows, [*keys, position])
+    if not slices.has_large_group(keys):
+        return _scan(seeded, keys, position, totals)
+    if not slices.has_crowd():
+        return _scan_slices(slices.assign(seeded), keys, position, totals)
+    # No bound can divide the rows of one position. They are merged before the shuffle and get their
+    # totals from a join, whose hot key adaptive execution splits.
     merged = seeded.groupBy(*keys, position).agg(*_combined(totals))
-    return rows.join(_scan_slices(_sliced(merged, position, cuts), keys, position, totals), [*keys, position])
+    return rows.join(_scan_slices(slices.assign(merged), keys, position, totals), [*keys, position])
 
 
 def with_trailing_sums(
@@ -85,73 +76,73 @@ def with_trailing_sums(
     return scanned.select(*rows.columns, *sums)
 
 
-def with_trailing_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, aggregates: Mapping[str, Column]
+def with_trailing_row_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, values: Mapping[str, Column], count: str
 ) -> DataFrame:
-    """Add aggregates over each row and the ``size - 1`` rows of its key that precede it in ``order``.
+    """Add sums over each row and the ``size - 1`` rows of its key before it, and their number as ``count``.
 
-    The rows are numbered and dealt into equal blocks. The last rows of a block are lent to the next.
+    The last rows of every slice are lent to the next, so the rows are shuffled only once.
     """
-    block_rows = max(BLOCK_ROWS, size)
-    home = truncating_div("_row", block_rows)
-    blocks = _numbered(rows, [*keys, *order]).withColumn(
-        "_block", F.explode(F.sequence(home, truncating_div(F.col("_row") + size - 1, block_rows)))
-    )
-    frame = Window.partitionBy("_block", *keys).orderBy("_row").rowsBetween(1 - size, Window.currentRow)
-    windowed = blocks.withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
-    return windowed.where(F.col("_block") == home).drop("_block", "_row")
+    columns, order = rows.columns, [*keys, *order]
+    slices = Slices(rows, order, overlap=size)
+    if slices.has_crowd():
+        # No bound can divide the copies of one row, until they are numbered for good.
+        rows, order = stored(rows.withColumn("_copy", F.monotonically_increasing_id()), "copies"), [*order, "_copy"]
+        slices = Slices(rows, order, overlap=size)
+    roles = F.when(slices.is_in_overlap(), F.lit([0, 1])).otherwise(F.lit([0]))
+    dealt = slices.assign(rows).withColumn("_lent", F.explode(roles)).withColumn(SLICE, F.col(SLICE) + F.col("_lent"))
+    in_order = Window.partitionBy(SLICE, *keys).orderBy(*order[len(keys) :])
+    summed = with_row_sums(by_slice(dealt), in_order, size, values, count)
+    return summed.where(F.col("_lent") == 0).select(*columns, count, *values)
+
+
+def with_row_sums(
+    rows: DataFrame, in_order: WindowSpec, size: int, values: Mapping[str, Column], count: str
+) -> DataFrame:
+    """``with_trailing_row_sums`` within a window whose partitions are known to be of bounded size.
 
+    A sliding frame would add ``size`` terms for every row. Sums of short runs, and then of runs,
+    need about twice the root of that.
+    """
 
-def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 0 in ``_row``, with a distributed sort.
+    def lagged_sum(name: str, lags: Iterable[int]) -> Column:
+        return sum((F.lag(name, lag, 0).over(in_order) if lag else F.col(name) for lag in lags), F.lit(0))
 
-    The input partition breaks ties, which spreads equal rows over several ranges. The sorted rows
-    are stored because a second evaluation would draw other range bounds.
-    """
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    tagged = ranges.sortWithinPartitions(*order).select(
-        *rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id")
-    )
-    tagged = stored(tagged, "numbered")
-    sizes = tagged.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    ends = with_running_totals(
-        sizes, [], "_range", {"_end": Total(F.sum, F.col("_rows"))}, truncating_div("_range", BLOCK_ROWS)
-    )
-    shifts = ends.select("_range", (F.col("_end") - 1 - F.col("_last_id")).alias("_shift"))
-    return tagged.join(lookup_side(shifts), "_range").select(
-        *rows.columns, (F.col("_id") + F.col("_shift")).alias("_row")
+    run = math.isqrt(size)
+    in_runs = size - size % run
+    rows = rows.withColumns(dict(values)).withColumns(
+        {
+            count: F.least(F.row_number().over(in_order), F.lit(size)).cast("bigint"),
+            **{f"_run_{name}": lagged_sum(name, range(run)) for name in values},
+        }
     )
+    sums = {
+        name: lagged_sum(f"_run_{name}", range(0, in_runs, run)) + lagged_sum(name, range(in_runs, size))
+        for name in values
+    }
+    return rows.withColumns(sums).drop(*[f"_run_{name}" for name in values])
 
 
-def _even_cuts(rows: DataFrame, position: str) -> list[float]:
-    """Positions that divide the rows into slices of similar size. A crowded position repeats."""
-    row_count = rows.count()
-    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES, row_count // DRAWS_PER_SLICE)
-    if slices < 2:
-        return []
-    draws = rows.select(position).sample(slices * DRAWS_PER_SLICE / row_count, seed=0)
-    return draws.approxQuantile(position, [cut / slices for cut in range(1, slices)], 0.1 / slices)
+def _scan(rows: DataFrame, groups: Sequence[str], position: str, totals: Mapping[str, Total]) -> DataFrame:
+    def frame(reach: Reach) -> WindowSpec:
+        ordered = Window.partitionBy(*groups).orderBy(_direction(position, reach))
+        return ordered.rangeBetween(Window.unboundedPreceding, -1 if reach is Reach.BEFORE else Window.currentRow)
 
-
-def _sliced(rows: DataFrame, position: str, cuts: Sequence[float]) -> DataFrame:
-    if not cuts:
-        return rows.withColumn("_slice", F.lit(0))
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol=position, outputCol="_slice").transform(rows)
-    return sliced.withColumn("_slice", F.col("_slice").cast("int"))
+    return rows.withColumns({name: total.combine(name).over(frame(total.reach)) for name, total in totals.items()})
 
 
 def _scan_slices(rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, Total]) -> DataFrame:
     """Total every slice on its own, led by one row without a position that stands for all other slices."""
-    subtotals = rows.groupBy(*keys, "_slice").agg(*_combined(totals))
+
+    def other_slices(reach: Reach) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(_direction(SLICE, reach)).rowsBetween(Window.unboundedPreceding, -1)
+
+    subtotals = rows.groupBy(*keys, SLICE).agg(*_combined(totals))
     carried = subtotals.withColumns(
-        {name: total.combine(name).over(_other_slices(keys, total.reach)) for name, total in totals.items()}
+        {name: total.combine(name).over(other_slices(total.reach)) for name, total in totals.items()}
     )
     together = rows.unionByName(carried.dropna(how="all", subset=list(totals)), allowMissingColumns=True)
-    scanned = together.withColumns(
-        {name: total.combine(name).over(_own_slice(keys, position, total.reach)) for name, total in totals.items()}
-    )
-    return scanned.where(F.col(position).isNotNull()).drop("_slice")
+    return _scan(by_slice(together), [SLICE, *keys], position, totals).where(F.col(position).isNotNull()).drop(SLICE)
 
 
 def _combined(totals: Mapping[str, Total]) -> list[Column]:
@@ -160,12 +151,3 @@ def _combined(totals: Mapping[str, Total]) -> list[Column]:
 
 def _direction(column: str, reach: Reach) -> Column:
     return F.desc_nulls_first(column) if reach is Reach.ONWARDS else F.asc_nulls_first(column)
-
-
-def _other_slices(keys: Sequence[str], reach: Reach) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(_direction("_slice", reach)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _own_slice(keys: Sequence[str], position: str, reach: Reach) -> WindowSpec:
-    ordered = Window.partitionBy(*keys, "_slice").orderBy(_direction(position, reach))
-    return ordered.rangeBetween(Window.unboundedPreceding, -1 if reach is Reach.BEFORE else Window.currentRow)

@@ -39,7 +39,9 @@ def liquidity_health(
     )
 
 
-def pair_scores(pairs: DataFrame, prices: DataFrame, baselines: DataFrame, rule: ContagionRule = CONTAGION) -> DataFrame:
+def pair_scores(
+    pairs: DataFrame, prices: DataFrame, baselines: DataFrame, rule: ContagionRule = CONTAGION
+) -> DataFrame:
     """Add both coins' prices and the contagion ``correlation``, ``status`` and ``badge`` to pairs."""
     deviations = prices.join(baselines.select("symbol", "vwap"), "symbol", "left").select(
         "symbol", "price", rule.deviation("price", "vwap").alias("deviation")

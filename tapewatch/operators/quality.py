@@ -51,7 +51,7 @@ def deduplicate(trades: DataFrame) -> DataFrame:
     statement = F.struct("trade_time", "quantity", "price")
     grouped = (
         trades.where(F.col("trade_id").isNotNull())
-        .groupBy("trade_id", "symbol")
+        .groupBy("symbol", "trade_id")
         .agg(F.max(statement).alias("last"), F.min(statement).alias("first"), F.count("*").alias("copies"))
     )
     conflicting = (F.col("first") != F.col("last")).alias("conflicting")

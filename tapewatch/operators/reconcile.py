@@ -18,8 +18,9 @@ def reconcile(trades: DataFrame, live: DataFrame) -> DataFrame:
         for rows in (trades, live.withColumn("trade_time", live_micros()))
     ]
     day = period_start("trade_time", DAY)
-    # One number per calendar day.
-    shared_days = [row[0] for row in sides[0].select(day).distinct().intersect(sides[1].select(day).distinct()).collect()]
+    archived_days, live_days = (side.select(day.alias("day")).distinct() for side in sides)
+    # At most one number per calendar day.
+    shared_days = [row.day for row in archived_days.intersect(live_days).collect()]
     in_range = F.col("trade_time").between(min(shared_days, default=0), max(shared_days, default=0) + DAY - 1)
     archived, streamed = (
         side.where(in_range & day.isin(shared_days)).select(

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.epoch import HOUR, MINUTE, SECOND, month_label, period_start, utc_date, utc_month
-from tapewatch.functions.numeric import floor_div
+from tapewatch.functions.epoch import HOUR, MINUTE, month_label, period_start, utc_date, utc_month
 from tapewatch.operators.bars import bars, log_return, returns
 from tapewatch.operators.ordered import Total, with_running_totals
 from tapewatch.operators.trades import usable_trades
@@ -67,13 +66,8 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
         .groupBy(*suspects.columns, "trade_time")
         .agg(F.max("price").alias("high"), F.min("price").alias("low"))
     )
-    scanned = with_running_totals(
-        checkpointed(instants),
-        ["start", "symbol"],
-        "trade_time",
-        {"hour_high": Total(F.max, F.col("high"))},
-        floor_div("trade_time", SECOND),
-    )
+    hour_high = {"hour_high": Total(F.max, F.col("high"))}
+    scanned = with_running_totals(checkpointed(instants), ["start", "symbol"], "trade_time", hour_high)
     peak = F.greatest("earlier_high", "hour_high")
     fall = F.struct((F.col("low") / peak).alias("ratio"), "trade_time", peak.alias("peak"), "low")
     troughs = scanned.groupBy("symbol", utc_month("start").alias("month")).agg(F.min(fall).alias("fall"))

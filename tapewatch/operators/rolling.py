@@ -1,11 +1,11 @@
 """Figures that look back, or ahead, from every single trade."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.epoch import DAY, MINUTE, period_start
 from tapewatch.functions.ratings import LIQUIDITY
-from tapewatch.operators.ordered import Total, with_running_totals, with_trailing_rows, with_trailing_sums
+from tapewatch.operators.ordered import Total, with_running_totals, with_trailing_row_sums, with_trailing_sums
 from tapewatch.operators.trades import TAPE_ORDER, tape_position, trade_value, usable_trades
 from tapewatch.workspace import checkpointed
 
@@ -16,25 +16,28 @@ _TRADE = ("symbol", "trade_id", "trade_time")
 
 def trailing_trades(trades: DataFrame, size: int = LIQUIDITY.window_trades) -> DataFrame:
     """Every trade with the mean price and value of its symbol's latest ``size`` trades up to it."""
-    aggregates = {
-        "window_trades": F.count("*"),
-        "mean_price": F.avg("price"),
-        "mean_trade_value": F.avg(trade_value()),
-    }
     rows = usable_trades(trades).select(*_TRADE, "price", "quantity")
-    return with_trailing_rows(rows, ["symbol"], [*TAPE_ORDER, "quantity"], size, aggregates)
+    summed = with_trailing_row_sums(rows, ["symbol"], [*TAPE_ORDER, "quantity"], size, _summands(), "window_trades")
+    return summed.select(*rows.columns, *_window_means())
 
 
 def trailing_period(trades: DataFrame, span: int = 5 * MINUTE) -> DataFrame:
     """Every trade with the mean price and value of its symbol's trades in the ``span`` up to its instant."""
-    values = {"window_trades": F.lit(1), "price_sum": F.col("price"), "value_sum": F.col("trade_value")}
-    rows = usable_trades(trades).select(*_TRADE, "price", "trade_value")
-    return with_trailing_sums(rows, ["symbol"], "trade_time", span, values).select(
-        *_TRADE,
-        "window_trades",
+    rows = usable_trades(trades).select(*_TRADE, "price", "quantity")
+    summed = with_trailing_sums(rows, ["symbol"], "trade_time", span, {"window_trades": F.lit(1), **_summands()})
+    return summed.select(*_TRADE, *_window_means())
+
+
+def _summands() -> dict[str, Column]:
+    return {"price_sum": F.col("price"), "value_sum": trade_value()}
+
+
+def _window_means() -> list[Column]:
+    return [
+        F.col("window_trades"),
         (F.col("price_sum") / F.col("window_trades")).alias("mean_price"),
         (F.col("value_sum") / F.col("window_trades")).alias("mean_trade_value"),
-    )
+    ]
 
 
 def running_vwap(trades: DataFrame) -> DataFrame:

@@ -27,12 +27,13 @@ def value_quantiles(trades: DataFrame) -> DataFrame:
         .groupBy("symbol", utc_month("trade_time").alias("month"), "lane")
         .agg(F.kll_sketch_agg_double("trade_value", QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
-    months = lanes.groupBy("symbol", "month").agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    months = lanes.groupBy("symbol", "month").agg(merged.alias("sketch"))
     return months.select(
         "symbol",
         month_label("month").alias("trade_month"),
         F.kll_sketch_get_n_double("sketch").alias("trade_count"),
-        *[F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name) for name, rank in VALUE_QUANTILES.items()],
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in VALUE_QUANTILES.items()],
     )
 
 

@@ -134,7 +134,8 @@ links AS (
 reached(trade_month, symbol, other) AS (
     SELECT trade_month, symbol, symbol FROM used
     UNION
-    SELECT r.trade_month, symbol, coin_b FROM reached r JOIN links l ON r.trade_month = l.trade_month AND other = coin_a)
+    SELECT r.trade_month, symbol, coin_b
+    FROM reached r JOIN links l ON r.trade_month = l.trade_month AND other = coin_a)
 SELECT trade_month, symbol, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY ALL"""
 
 

@@ -77,7 +77,7 @@ FROM used WINDOW w AS (PARTITION BY symbol, ts::DATE ORDER BY trade_time)"""
 
 def multi_resolution_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hour and day candles with their VWAP."""
-    return publish_candles(read_table(spark, data_dir, "trades"), f"{scratch_folder(spark, 'candles')}/table")
+    return publish_candles(read_table(spark, data_dir, "trades"), scratch_folder(spark, "candles"))
 
 
 MULTI_RESOLUTION_CANDLES_SQL = f"""WITH {USED}
@@ -253,5 +253,5 @@ def approx_trade_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_weekly_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct prices over a trailing week, from stored daily sketches."""
-    folder = f"{scratch_folder(spark, 'price-levels')}/daily"
+    folder = scratch_folder(spark, "price-levels")
     return sketches.trailing_price_levels(publish_price_sketches(read_table(spark, data_dir, "trades"), folder))

@@ -44,7 +44,7 @@ FROM ({SPEED_FRESHNESS_SQL})"""
 
 def probe_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response time and end-to-end freshness for each run of logged report requests."""
-    return run_probe_metrics(read_table(spark, data_dir, "api_probes"), f"{scratch_folder(spark, 'probes')}/metrics")
+    return run_probe_metrics(read_table(spark, data_dir, "api_probes"), scratch_folder(spark, "probes"))
 
 
 PROBE_METRICS_JOB_SQL = f"""WITH entries AS (

@@ -113,12 +113,12 @@ BATCH_TRENDS_SQL = f"WITH {PANELS_SQL} SELECT * FROM trends"
 def serving_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the serving layer, and show one line per symbol from the JSON report that it wrote."""
     folder = scratch_folder(spark, "serving")
-    views, target = f"{folder}/views", f"{folder}/report"
+    views = f"{folder}/views"
     markets, defaults = read_table(spark, data_dir, "markets"), read_table(spark, data_dir, "default_baselines")
     publish_baseline_views(read_table(spark, data_dir, "trades"), views)
-    run_serving_report(spark, table_path(data_dir, "speed_items"), views, markets, target, defaults)
+    run_serving_report(spark, table_path(data_dir, "speed_items"), views, markets, folder, defaults)
 
-    report = read_report(spark, target)
+    report = read_report(spark, folder)
     scores = pair_legs(report.select(F.inline("contagion")))
     return (
         _entries(report, "batch_trends")
@@ -140,8 +140,8 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "end-to-end")
     files = restore_trade_files(read_table(spark, data_dir, "trade_lines"), f"{folder}/files")
     markets, defaults = read_table(spark, data_dir, "markets"), read_table(spark, data_dir, "default_baselines")
-    target = run_all_layers(spark, files, table_path(data_dir, "feed_messages"), markets, folder, defaults)
-    health = _entries(read_report(spark, target), "liquidity_health")
+    run_all_layers(spark, files, table_path(data_dir, "feed_messages"), markets, folder, defaults)
+    health = _entries(read_report(spark, folder), "liquidity_health")
     return health.select("symbol", "historical_baseline", "ratio", "status")
 
 

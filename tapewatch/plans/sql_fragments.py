@@ -83,7 +83,8 @@ FILE_TRADES = rf"""file_trades AS (
 LIVE = """live AS (
     SELECT *, price * quantity AS trade_value, make_timestamp(trade_time * 1000) AS ts,
            epoch_us(arrived_at) - trade_time * 1000 AS delay_us
-    FROM live_trades WHERE symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL AND trade_time IS NOT NULL)"""
+    FROM live_trades
+    WHERE symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL AND trade_time IS NOT NULL)"""
 
 BASELINES = f"""{ENRICHED},
 latest_month AS (

@@ -7,7 +7,6 @@ A sink has one writer at a time.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,27 +34,11 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows of a batch."""
-        _conformed(rows, self.schema).write.mode("overwrite").parquet(self._folder(batch_no))
-        filesystem.touch(self.spark, f"{self._folder(batch_no)}/_SUCCESS")
+        _conformed(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/micro_batch={batch_no}")
 
-    def batches_after(self, batch_no: int) -> list[int]:
-        """The numbers of the completely written batches that follow ``batch_no``."""
-        return list(takewhile(self._is_written, count(batch_no + 1)))
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with their batch number as ``micro_batch``."""
-        schema = f"{self.schema}, micro_batch bigint"
-        if batches is None:
-            return read_if_present(self.spark, self.path, schema)
-        if not batches:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batches))
-
-    def _folder(self, batch_no: int) -> str:
-        return f"{self.path}/micro_batch={batch_no}"
-
-    def _is_written(self, batch_no: int) -> bool:
-        return filesystem.exists(self.spark, f"{self._folder(batch_no)}/_SUCCESS")
+    def read(self) -> DataFrame:
+        """All rows, with their batch number as the partition column ``micro_batch``."""
+        return read_if_present(self.spark, self.path, f"{self.schema}, micro_batch bigint")
 
 
 class Version(NamedTuple):
@@ -111,8 +94,9 @@ class KeyedTable:
     """A table with one row per key that takes upserts.
 
     An upsert writes only the changed rows, so its cost follows the batch and not the table.
-    Reading lays the changes over a base snapshot, and every ``compact_after`` batches they are
-    folded into it. For equal keys the greatest ``precedence`` wins, and then the later batch.
+    Reading lays the changes over a base snapshot. Every ``compact_after`` batches they are folded
+    into it, and later batches reuse their folders. For equal keys the greatest ``precedence`` wins,
+    and then the later batch.
     """
 
     spark: SparkSession
@@ -125,13 +109,16 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace rows, which must be unique by key. Batch jobs need give no number."""
-        base, pending = self._parts(before=batch_no)
-        if batch_no is None:
-            batch_no = base.batch_no + len(pending) + 1
-        self._changes.append(rows, batch_no)
-        if len(pending) >= self.compact_after:
+        base, pending = self._parts()
+        newest = max(pending, default=base.batch_no)
+        batch_no = newest + 1 if batch_no is None else batch_no
+        require_current(batch_no, newest, self.path)
+        changes = _conformed(rows.withColumn("micro_batch", F.lit(batch_no)), self._change_schema)
+        changes.write.mode("overwrite").parquet(self._change_folder(batch_no))
+        filesystem.touch(self.spark, f"{self._change_folder(batch_no)}/_batch_{batch_no}")
+        if batch_no - base.batch_no > self.compact_after:
             # The newest batch stays out of the base, since a restart may still replay it.
-            self._base.replace(self.read(before=batch_no), pending[-1])
+            self._base.replace(self.read(before=batch_no), batch_no - 1)
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or those that the batch numbered ``before`` found.
@@ -139,19 +126,21 @@ class KeyedTable:
         ``narrow`` discards keys before their versions are compared, to spare that shuffle most of
         the table. It must keep all rows of a key or none.
         """
-        base, pending = self._parts(before)
+        base, pending = self._parts()
+        folders = [self._change_folder(batch_no) for batch_no in pending if before is None or batch_no < before]
         rows = self._base.read(base).withColumn("micro_batch", F.lit(base.batch_no).cast("bigint"))
-        rows = rows.unionByName(self._changes.read(pending))
+        if folders:
+            rows = rows.unionByName(self.spark.read.schema(self._change_schema).parquet(*folders))
         if narrow:
             rows = narrow(rows)
-        if (base.number > 0) + len(pending) > 1:
+        if (base.number > 0) + len(folders) > 1:
             rows = keep_last(rows, self.keys, [*self.precedence, "micro_batch"])
         return rows.drop("micro_batch")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the whole content of the table."""
         base, pending = self._parts()
-        self._base.replace(rows, base.batch_no + len(pending))
+        self._base.replace(rows, max(pending, default=base.batch_no))
 
     def compact(self, keep: Column | None = None) -> None:
         """Fold all changes into the base, leaving out the rows that fail ``keep``."""
@@ -162,10 +151,20 @@ class KeyedTable:
         return Snapshot(self.spark, f"{self.path}/base", self.schema, self.symbol_order)
 
     @property
-    def _changes(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/changes", self.schema)
+    def _change_schema(self) -> str:
+        return f"{self.schema}, micro_batch bigint"
+
+    def _change_folder(self, batch_no: int) -> str:
+        return f"{self.path}/changes/slot-{batch_no % (2 * self.compact_after + 2)}"
 
-    def _parts(self, before: int | None = None) -> tuple[Version, list[int]]:
+    def _parts(self) -> tuple[Version, list[int]]:
         base = self._base.version()
-        pending = self._changes.batches_after(base.batch_no)
-        return base, [batch_no for batch_no in pending if before is None or batch_no < before]
+        markers = filesystem.matching_names(self.spark, f"{self.path}/changes/slot-*/_batch_*")
+        written = sorted(int(name.removeprefix("_batch_")) for name in markers)
+        return base, [batch_no for batch_no in written if batch_no > base.batch_no]
+
+
+def require_current(batch_no: int, newest: int, path: str) -> None:
+    """Refuse a stream that lost its checkpoint. Its batches would pass for replays and be ignored."""
+    if batch_no < newest:
+        raise ValueError(f"{path} holds batch {newest}, but the stream is at batch {batch_no}; restore its checkpoint")

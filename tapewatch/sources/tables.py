@@ -32,14 +32,24 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 
+def replace_table(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace a whole table, even in a session that is set to replace only the partitions it writes."""
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
+def publish_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace a table and return it as it was stored."""
+    replace_table(frame, path, *partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+
+
 def write_by_symbol(frame: DataFrame, path: str, *sort_by: str) -> None:
     """Replace a table that has one folder per symbol.
 
     Rebalancing splits a busy symbol over many tasks and gives a quiet one a single file.
     Sorting lets readers skip row groups by the ``sort_by`` columns.
     """
-    arranged = frame.hint("rebalance", "symbol").sortWithinPartitions("symbol", *sort_by)
-    arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("symbol").parquet(path)
+    replace_table(frame.hint("rebalance", "symbol").sortWithinPartitions("symbol", *sort_by), path, "symbol")
 
 
 def read_by_symbol(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -42,7 +42,7 @@ def read_trade_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def restore_trade_files(lines: DataFrame, folder: str) -> str:
     """Write a table of raw lines back to the files it was taken from, unchanged, and return ``folder``."""
-    lines.select("file_name", "line").hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
+    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
     return folder
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch import schemas
-from tapewatch.operators.decode import decode_payloads, parse_feed, to_keyed_records
+from tapewatch.operators.decode import from_keyed_records, parse_feed, to_keyed_records
 from tapewatch.sources.streams import read_stream
 from tapewatch.sources.tables import read_if_present
 from tapewatch.streaming.runner import drain, start_appending
@@ -34,6 +34,6 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The published records as a decoded stream for the speed layer, in the order of their messages."""
-    records = read_stream(spark, f"{folder}/records", _PUBLISHED)
-    return decode_payloads(records.withColumnsRenamed({"message_id": "seq_no", "value": "raw_data"}), "raw_data")
+    """The published records as a stream of typed trades, whose ``seq_no`` is the id of their message."""
+    records = from_keyed_records(read_stream(spark, f"{folder}/records", _PUBLISHED))
+    return records.withColumnRenamed("message_id", "seq_no").withColumn("trade_id", F.lit(None).cast("bigint"))

@@ -6,19 +6,20 @@ together. A job started without an interval (``every``) works off what is waitin
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewatch.session import using_settings
-from tapewatch.sources.sinks import Snapshot
+from tapewatch.sources.sinks import NO_BATCH, Snapshot, require_current
 
 log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Spark remembers the progress of only the last 100 batches, so it is fetched as the query runs.
+_POLL_SECONDS = 5
 _STREAM_SETTINGS = {
     # No job waits for the watermark to emit results, so a batch without data has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -51,8 +52,10 @@ def start_folding(
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        if state.version().batch_no < batch_no:
-            state.replace(advance(state.read(), batch, batch_no), batch_no)
+        version = state.version()
+        require_current(batch_no, version.batch_no, state.path)
+        if version.batch_no < batch_no:
+            state.replace(advance(state.read(version), batch, batch_no), batch_no)
         if publish:
             publish(state.read(), batch_no)
 
@@ -60,25 +63,17 @@ def start_folding(
 
 
 def drain(query: StreamingQuery) -> Counter:
-    """Wait for a query to stop. Log and return the counts that it observed in its recent batches."""
-    query.awaitTermination()
-    counts = Counter()
-    for progress in query.recentProgress:
-        for observed in progress.observedMetrics.values():
-            counts.update(observed.asDict())
-    if counts:
-        log.info("stream %s finished: %s", query.id, dict(counts))
-    return counts
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while several outputs are made from it."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+    """Wait for a query to stop. Log the counts that each batch observed, and return their totals."""
+    totals, reported, stopped = Counter(), NO_BATCH, False
+    while not stopped:
+        stopped = query.awaitTermination(_POLL_SECONDS)
+        for progress in query.recentProgress:
+            if progress.observedMetrics and progress.batchId > reported:
+                reported = progress.batchId
+                for observed in progress.observedMetrics.values():
+                    log.info("stream %s, batch %d: %s", query.id, reported, observed.asDict())
+                    totals.update(observed.asDict())
+    return totals
 
 
 def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

@@ -14,7 +14,8 @@ from tapewatch.operators.trades import complete_records, live_micros, trade_valu
 from tapewatch.operators.watchlists import matched_series, pair_legs
 from tapewatch.sources.sinks import BatchLog, KeyedTable, Snapshot
 from tapewatch.streaming.lateness import on_time, settled_before, watermarked
-from tapewatch.streaming.runner import cached, start_batches, start_folding
+from tapewatch.streaming.runner import start_batches, start_folding
+from tapewatch.workspace import cached
 
 BURST_GAP_MS = 30_000
 
@@ -159,7 +160,9 @@ def _burst_stores(spark: SparkSession, folder: str) -> tuple[BatchLog, Snapshot]
     return BatchLog(spark, f"{folder}/closed_bursts", _BURST), Snapshot(spark, f"{folder}/open_bursts", _BURST)
 
 
-def start_bursts(trades: DataFrame, folder: str, every: str | None = None, gap_ms: int = BURST_GAP_MS) -> StreamingQuery:
+def start_bursts(
+    trades: DataFrame, folder: str, every: str | None = None, gap_ms: int = BURST_GAP_MS
+) -> StreamingQuery:
     """Group each symbol's trades into bursts that are more than ``gap_ms`` apart.
 
     Trades within one clock period of that length always share a burst. So a batch is first reduced

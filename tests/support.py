@@ -1,10 +1,8 @@
 """Helpers for comparing results."""
 
-import importlib
 import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,21 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapewatch import plans, schemas
+from tapewatch import schemas
+from tapewatch.plans.catalog import QUERIES
 
-
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the ``plans`` package that takes a session and a data folder."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if function.__module__ == info.name and takes_folder and not name.startswith("_"):
-                found[name] = function
-    return found
-
-
-QUERIES = all_queries()
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
