@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Plain decimal notation. Spark's own cast also takes "NaN", "1d" and hexadecimal text.
-INTEGER_PATTERN = r"[+-]?\d++"
-NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+INTEGER_PATTERN = r"[+-]?\d+"
+NUMBER_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 
 def as_column(value: ColumnOrName) -> Column:

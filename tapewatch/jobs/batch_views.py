@@ -45,17 +45,18 @@ def run_batch_views(spark: SparkSession, input_files: Paths, views_folder: str,
 def publish_views(trades: DataFrame, views_folder: str) -> RunReport:
     """Replace the seven views with those of the given trades.
 
-    No trade is shuffled. One pass reduces the trades to hourly statistics, which give six views
-    and the record count. A second pass picks out the few contenders for the largest trades.
+    No trade is shuffled. One pass reduces the trades to hourly statistics. A second picks out the
+    few that open or close a month or are among the largest. All views follow from these two results.
     """
     started = time.perf_counter()
     hourly = checkpointed(hourly_statistics(trades))
-    monthly = checkpointed(months_from_hours(hourly))
+    notable = checkpointed(views.notable_trades(trades, hourly))
+    monthly = checkpointed(months_from_hours(hourly, notable))
     write_views(
         {
             "summary": views.summary(merge_statistics(monthly, "symbol")),
             **views.monthly_views(monthly),
-            "top_trades": views.top_trades(trades, hourly),
+            "top_trades": views.top_trades(notable),
             "top_hourly_volume": views.top_hours(hourly),
         },
         views_folder,

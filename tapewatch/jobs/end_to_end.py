@@ -1,30 +1,32 @@
 """All four layers in one run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tapewatch.jobs.batch_views import run_batch_views
 from tapewatch.jobs.serving import run_serving_report
+from tapewatch.operators.panels import QUOTE_CURRENCY
 from tapewatch.sources.trade_files import Paths
-from tapewatch.streaming.ingest import run_feed_ingest, stream_published
+from tapewatch.streaming.ingest import start_feed_ingest, stream_published
 from tapewatch.streaming.runner import drain
 from tapewatch.streaming.speed import start_trade_upserts
 
 
 def run_all_layers(
-    spark: SparkSession,
     trade_files: Paths,
-    feed_source: str,
+    messages: DataFrame,
     markets: DataFrame,
     folder: str,
     defaults: DataFrame | None = None,
+    quote_currency: str = QUOTE_CURRENCY,
 ) -> None:
-    """Go from raw archive files and raw exchange messages to the report, all inside ``folder``.
+    """Go from raw archive files and a stream of exchange messages to the report, all inside ``folder``.
 
     The layers meet only in stored data. Each replaces its output or resumes from its checkpoint,
     so after a stop anywhere the whole run can simply be repeated.
     """
+    spark = messages.sparkSession
     views, feed, live = (f"{folder}/{name}" for name in ("views", "feed", "live"))
     run_batch_views(spark, trade_files, views)
-    run_feed_ingest(spark, feed_source, feed)
+    drain(start_feed_ingest(messages, feed))
     drain(start_trade_upserts(stream_published(spark, feed), live))
-    run_serving_report(spark, live, views, markets, folder, defaults)
+    run_serving_report(spark, live, views, markets, folder, defaults, quote_currency)

@@ -4,27 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch import schemas
 from tapewatch.functions.ratings import LIQUIDITY
-from tapewatch.operators.baselines import baselines, figures_from_views
+from tapewatch.operators.baselines import choose_baselines, figures_from_views
 from tapewatch.operators.monitoring import probe_metrics
 from tapewatch.operators.panels import QUOTE_CURRENCY, report
 from tapewatch.operators.statistics import monthly_statistics
 from tapewatch.operators.views import MONTHLY_VIEWS
 from tapewatch.sources.live_table import read_latest_items
+from tapewatch.sources.stored_report import write_report
 from tapewatch.sources.stored_views import read_view, write_views
 from tapewatch.sources.tables import empty_frame
 from tapewatch.workspace import checkpointed
 
 BASELINE_VIEWS = ("vwap", "liquidity_metrics", "monthly_ohlcv")
 
-REPORT_SCHEMA = """
-    liquidity_health map<string, struct<ratio: double, status: string, badge: string, historical_baseline: double>>,
-    contagion array<struct<
-        coin_a: string, coin_b: string, pair: string, correlation: double, status: string, badge: string>>,
-    live_ticker array<struct<symbol: string, price: double, quantity: double, volume_usd: double, timestamp: string>>,
-    batch_trends map<string, struct<
-        vwap: double, average_trade_value: double, monthly_volume: double, high: double, low: double>>
-"""
-
 
 def publish_baseline_views(trades: DataFrame, views_folder: str) -> None:
     """Replace just the three views that baselines are read from."""
@@ -39,7 +31,7 @@ def load_baselines(
     if defaults is None:
         defaults = empty_frame(spark, schemas.DEFAULT_BASELINES)
     figures = figures_from_views(*[read_view(spark, views_folder, name) for name in BASELINE_VIEWS])
-    return baselines(figures, defaults, month)
+    return choose_baselines(figures, defaults, month)
 
 
 def run_serving_report(
@@ -53,13 +45,8 @@ def run_serving_report(
 ) -> None:
     """Write the report as one JSON document under ``report``. A missing live table gives the no-data entries."""
     items = checkpointed(read_latest_items(spark, live_table, LIQUIDITY.window_trades))
-    document = report(items, checkpointed(load_baselines(spark, views_folder, defaults)), markets, quote_currency)
-    document.write.mode("overwrite").json(f"{folder}/report", ignoreNullFields=False)
-
-
-def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    """A written report as one nested row."""
-    return spark.read.schema(REPORT_SCHEMA).json(f"{folder}/report")
+    usual = checkpointed(load_baselines(spark, views_folder, defaults))
+    write_report(report(items, usual, markets, quote_currency), folder)
 
 
 def run_probe_metrics(probes: DataFrame, folder: str) -> DataFrame:

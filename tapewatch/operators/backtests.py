@@ -46,14 +46,36 @@ def liquidity_history(trades: DataFrame, rule: LiquidityRule = LIQUIDITY) -> Dat
     return rated.withColumn("status", rule.status("ratio"))
 
 
-def crisis_episodes(trades: DataFrame, rule: LiquidityRule = LIQUIDITY) -> DataFrame:
-    """Runs of successive traded hours whose mean trade value is at crisis level, with their depth."""
+def _rated_hours(trades: DataFrame, rule: LiquidityRule) -> DataFrame:
+    """Hourly bars with the unrounded ``ratio`` of their mean trade value, and whether they are ``in_crisis``."""
     month_before = Window.partitionBy("symbol").orderBy(_month()).rangeBetween(-1, -1)
     usual = F.sum("value").over(month_before) / F.sum("trade_count").over(month_before)
-    in_crisis = F.coalesce(F.col("ratio") < rule.warning, F.lit(False))
     return (
         bars(trades, HOUR)
         .withColumn("ratio", F.try_divide(F.col("value") / F.col("trade_count"), rule.baseline(usual)))
+        .withColumn("in_crisis", F.coalesce(F.col("ratio") < rule.warning, F.lit(False)))
+    )
+
+
+def market_stress(trades: DataFrame, rule: LiquidityRule = LIQUIDITY) -> DataFrame:
+    """How widespread liquidity crises are in each hour, to tell a market-wide event from one coin's trouble."""
+    return (
+        _rated_hours(trades, rule)
+        .groupBy(F.timestamp_micros("start").alias("hour"))
+        .agg(
+            F.count("*").alias("traded_symbols"),
+            F.count_if("in_crisis").alias("crisis_symbols"),
+            (F.count_if("in_crisis") / F.count("*")).alias("crisis_share"),
+            F.median("ratio").alias("median_ratio"),
+        )
+    )
+
+
+def crisis_episodes(trades: DataFrame, rule: LiquidityRule = LIQUIDITY) -> DataFrame:
+    """Runs of successive traded hours whose mean trade value is at crisis level, with their depth."""
+    in_crisis = F.col("in_crisis")
+    return (
+        _rated_hours(trades, rule)
         .withColumn("calm_hours_before", F.count_if(~in_crisis).over(Window.partitionBy("symbol").orderBy("start")))
         .where(in_crisis)
         .groupBy("symbol", "calm_hours_before")

@@ -14,8 +14,8 @@ from tapewatch.operators.trades import tape_position, usable_trades
 from tapewatch.workspace import checkpointed
 
 
-def bars(trades: DataFrame, length: int) -> DataFrame:
-    """One bar per symbol and traded period; ``start`` and ``length`` are in microseconds."""
+def bars(trades: DataFrame, length: int, *more: Column) -> DataFrame:
+    """One bar per symbol and traded period, with any ``more`` aggregates. Times are in microseconds."""
     return (
         usable_trades(trades)
         .groupBy(period_start("trade_time", length).alias("start"), "symbol")
@@ -27,6 +27,7 @@ def bars(trades: DataFrame, length: int) -> DataFrame:
             F.sum("quantity").alias("volume"),
             F.sum("trade_value").alias("value"),
             F.count("*").alias("trade_count"),
+            *more,
         )
     )
 

@@ -32,7 +32,7 @@ def figures_from_views(vwap: DataFrame, liquidity: DataFrame, ohlcv: DataFrame)
     return joined.select("symbol", "trade_month", *FIGURES)
 
 
-def baselines(figures: DataFrame, defaults: DataFrame, month: str | None = None) -> DataFrame:
+def choose_baselines(figures: DataFrame, defaults: DataFrame, month: str | None = None) -> DataFrame:
     """Each symbol's figures for ``month``, or for its own latest one. Defaults fill in figure by figure."""
     chosen = figures.where(F.col("trade_month").isNotNull() if month is None else F.col("trade_month") == month)
     latest = chosen.groupBy("symbol").agg(

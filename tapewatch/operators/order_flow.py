@@ -1,18 +1,21 @@
 """Market depth as the trades reveal it: who is aggressive, and how far that moves the price."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.epoch import DAY, month_label, utc_date, utc_hour
-from tapewatch.operators.bars import bars
+from tapewatch.functions.epoch import DAY, HOUR, MINUTE, month_label, utc_date
+from tapewatch.functions.numeric import floor_div
+from tapewatch.operators.bars import bars, log_return
+from tapewatch.operators.slices import Slices
 from tapewatch.operators.trades import usable_trades
 
 BASIS_POINTS = 10_000
+MILLION = 1_000_000
 
 
 def illiquidity_ranking(trades: DataFrame) -> DataFrame:
     """Rank each month's symbols by their mean daily price move per million traded (Amihud, 2002)."""
-    impact = F.try_divide(F.abs(F.log(F.col("close") / F.col("open"))), "value") * 1_000_000
+    impact = F.try_divide(F.abs(F.log(F.col("close") / F.col("open"))), "value") * MILLION
     months = (
         bars(trades, DAY)
         .groupBy(month_label(utc_date("start")).alias("trade_month"), "symbol")
@@ -22,39 +25,107 @@ def illiquidity_ranking(trades: DataFrame) -> DataFrame:
     return months.withColumn("rank", F.row_number().over(ranking))
 
 
+def _flow_bars(trades: DataFrame, length: int) -> DataFrame:
+    """Bars whose ``value`` and ``volume`` are also split by the taker's side: ``buy``, ``sell`` or ``unknown``."""
+    taker_sold = F.col("is_buyer_maker")
+    splits = [
+        F.sum(F.when(on_side, F.col(amount)).otherwise(0.0)).alias(f"{side}_{name}")
+        for side, on_side in {"buy": ~taker_sold, "sell": taker_sold, "unknown": taker_sold.isNull()}.items()
+        for name, amount in {"value": "trade_value", "volume": "quantity"}.items()
+    ]
+    return bars(trades, length, *splits)
+
+
 def taker_flow(trades: DataFrame) -> DataFrame:
     """Each symbol's hourly traded value, split by the side of the order that took liquidity."""
+    return _flow_bars(trades, HOUR).select(
+        "symbol",
+        F.timestamp_micros("start").alias("hour"),
+        *("buy_value", "sell_value", "unknown_value"),
+        F.try_divide("buy_value", F.col("buy_value") + F.col("sell_value")).alias("buy_share"),
+    )
 
-    def value_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("trade_value")).otherwise(0.0))
 
-    taker_sold = F.col("is_buyer_maker")
-    hours = (
-        usable_trades(trades)
-        .groupBy("symbol", utc_hour("trade_time").alias("hour"))
+def effective_spread(trades: DataFrame, length: int = MINUTE) -> DataFrame:
+    """Each symbol's daily bid-ask spread, estimated without an order book.
+
+    Takers buy at the ask and sell at the bid, so within a short period their mean prices differ by
+    the spread. Price drift adds noise that averages out; on a thin day the estimate can be negative.
+    """
+    ask, bid = F.try_divide("buy_value", "buy_volume"), F.try_divide("sell_value", "sell_volume")
+    spread = BASIS_POINTS * F.try_divide(ask - bid, (ask + bid) / 2)
+    return (
+        _flow_bars(trades, length)
+        .groupBy("symbol", utc_date("start").alias("trade_date"))
+        .agg(F.count(spread).alias("two_sided_periods"), F.avg(spread).alias("spread_bps"))
+    )
+
+
+def flow_impact(trades: DataFrame, length: int = 5 * MINUTE) -> DataFrame:
+    """The basis points that a million of net buying moves each symbol's price, per month (Kyle, 1985).
+
+    This is the least-squares slope, through the origin, of a period's return on its net buying.
+    """
+    flow, move = F.col("flow"), F.col("move")
+    return (
+        _flow_bars(trades, length)
+        .withColumn("flow", (F.col("buy_value") - F.col("sell_value")) / MILLION)
+        .withColumn("move", BASIS_POINTS * log_return())
+        .where(move.isNotNull())
+        .groupBy("symbol", month_label(utc_date("start")).alias("trade_month"))
         .agg(
-            value_where(~taker_sold).alias("buy_value"),
-            value_where(taker_sold).alias("sell_value"),
-            value_where(taker_sold.isNull()).alias("unknown_value"),
+            F.count("*").alias("periods"),
+            F.try_divide(F.sum(flow * move), F.sum(flow * flow)).alias("bps_per_million"),
+        )
+    )
+
+
+def flow_toxicity(trades: DataFrame, buckets_per_day: int = 50) -> DataFrame:
+    """How one-sided each symbol's trading is per day, from 0 to 1 (Easley, López de Prado and O'Hara, 2012).
+
+    The tape is cut into buckets of equal traded value, so that a busy spell is looked at more
+    closely than a quiet one. A bucket's toxicity is its net buying or selling over its value.
+    Market makers withdraw when it stays high, which makes it an early sign of a liquidity crisis.
+    """
+    symbol = Window.partitionBy("symbol")
+    day, size, bucket, part = floor_div("start", DAY), F.col("size"), F.col("bucket"), F.col("part")
+    days = F.max(day).over(symbol) - F.min(day).over(symbol) + 1
+    minutes = _flow_bars(trades, MINUTE).withColumns(
+        {
+            "size": F.sum("value").over(symbol) / (days * buckets_per_day),
+            "until": F.sum("value").over(symbol.orderBy("start")),
+            "lean": F.try_divide(F.col("buy_value") - F.col("sell_value"), "value"),
+        }
+    )
+    since = F.col("until") - F.col("value")
+    spanned = F.sequence(F.floor(F.try_divide(since, size)), F.floor(F.try_divide("until", size)))
+    return (
+        minutes.withColumn("bucket", F.explode(spanned))
+        .withColumn("part", F.least("until", (bucket + 1) * size) - F.greatest(since, bucket * size))
+        .withColumn("toxicity", F.abs(F.sum(part * F.col("lean")).over(Window.partitionBy("symbol", "bucket"))) / size)
+        .groupBy("symbol", utc_date("start").alias("trade_date"))
+        .agg(
+            F.sum(part / size).alias("buckets"),
+            F.try_divide(F.sum(part * F.col("toxicity")), F.sum(part)).alias("toxicity"),
         )
     )
-    return hours.withColumn("buy_share", F.try_divide("buy_value", F.col("buy_value") + F.col("sell_value")))
 
 
 def order_sweeps(trades: DataFrame) -> DataFrame:
     """Orders that were filled at several prices, and their slippage. Fills share symbol, instant and side."""
     order = ["trade_time", "symbol", "is_buyer_maker"]
-    levels = (
-        usable_trades(trades)
-        .where(F.col("is_buyer_maker").isNotNull())
-        .groupBy(*order, "price")
-        .agg(F.count("*").alias("fills"), F.sum("quantity").alias("quantity"))
-    )
-    orders = levels.groupBy(order).agg(
-        F.sum("fills").alias("fills"),
-        F.count("*").alias("price_levels"),
+    fills = usable_trades(trades).where(F.col("is_buyer_maker").isNotNull())
+    if Slices(fills, order).has_large_group(order):
+        price_levels = F.count_distinct("price")
+    else:
+        # No order is too large for a task, and ranking its prices there saves the second shuffle of a distinct count.
+        fills = fills.withColumn("level", F.dense_rank().over(Window.partitionBy(order).orderBy("price")))
+        price_levels = F.max("level").cast("bigint")
+    orders = fills.groupBy(order).agg(
+        F.count("*").alias("fills"),
+        price_levels.alias("price_levels"),
         F.sum("quantity").alias("quantity"),
-        (F.sum(F.col("price") * F.col("quantity")) / F.sum("quantity")).alias("average_price"),
+        (F.sum("trade_value") / F.sum("quantity")).alias("average_price"),
         (F.max("price") - F.min("price")).alias("price_range"),
     )
     return orders.where(F.col("price_levels") > 1).select(

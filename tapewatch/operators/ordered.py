@@ -28,10 +28,15 @@ class Reach(Enum):
 class Total(NamedTuple):
     """A running total. ``combine`` must also combine its own results, as sum, min and max do."""
 
-    combine: Callable[[str], Column]
+    combine: Callable[[Column], Column]
     value: Column
     reach: Reach = Reach.UP_TO
 
+    @property
+    def aggregate(self) -> Column:
+        """The total over a group or a window frame."""
+        return self.combine(self.value)
+
 
 def with_running_totals(rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, Total]) -> DataFrame:
     """Add running totals per key along the integer column ``position``. Neither may be null.
@@ -39,10 +44,11 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], position: str, tot
     Rows at one position share their totals. The rows are read several times but shuffled once, so
     they should come straight from a table or a checkpoint.
     """
-    seeded = rows.withColumns({name: total.value for name, total in totals.items()})
     slices = Slices(rows, [*keys, position])
     if not slices.has_large_group(keys):
-        return _scan(seeded, keys, position, totals)
+        return _scan(rows, keys, position, totals)
+    seeded = rows.withColumns({name: total.value for name, total in totals.items()})
+    totals = {name: total._replace(value=F.col(name)) for name, total in totals.items()}
     if not slices.has_crowd():
         return _scan_slices(slices.assign(seeded), keys, position, totals)
     # No bound can divide the rows of one position. They are merged before the shuffle and get their
@@ -61,17 +67,16 @@ def with_trailing_sums(
     end of one period plus the start of the next. Each row is echoed ``span`` later, and both parts
     become running totals within one period. Nothing is subtracted, so no precision is lost.
     """
-    echo = F.col("_echo")
-    payload = [name for name in rows.columns if name not in (*keys, position)]
-    both = rows.withColumns(dict(values)).withColumn("_echo", F.explode(F.array(F.lit(False), F.lit(True))))
-    both = both.withColumns({name: F.when(~echo, F.col(name)) for name in payload})
-    both = both.withColumn(position, F.col(position) + F.when(echo, span).otherwise(0))
-    both = both.withColumn("_period", F.col(position) - F.pmod(position, F.lit(span)))
-    totals = {}
-    for name in values:
-        totals[f"_start_{name}"] = Total(F.sum, F.when(~echo, F.col(name)))
-        totals[f"_end_{name}"] = Total(F.sum, F.when(echo, F.col(name)), Reach.ONWARDS)
-    scanned = with_running_totals(both, ["_period", *keys], position, totals).where(~echo)
+    echo, groups = F.col("_echo"), ["_period", *keys]
+    timed = rows.withColumn("_period", F.col(position) - F.pmod(position, F.lit(span)))
+    both = timed.withColumn("_echo", F.explode(F.lit([False, True])))
+    both = both.withColumns({name: F.col(name) + F.when(echo, span).otherwise(0) for name in ("_period", position)})
+    starts = {f"_start_{name}": Total(F.sum, F.when(~echo, value)) for name, value in values.items()}
+    ends = {f"_end_{name}": Total(F.sum, F.when(echo, value), Reach.ONWARDS) for name, value in values.items()}
+    if Slices(timed, groups).has_large_group(groups):
+        scanned = with_running_totals(both, groups, position, starts | ends).where(~echo)
+    else:
+        scanned = _scan(_scan(both, groups, position, ends).where(~echo), groups, position, starts)
     sums = [(F.col(f"_start_{name}") + F.coalesce(f"_end_{name}", F.lit(0))).alias(name) for name in values]
     return scanned.select(*rows.columns, *sums)
 
@@ -128,7 +133,7 @@ def _scan(rows: DataFrame, groups: Sequence[str], position: str, totals: Mapping
         ordered = Window.partitionBy(*groups).orderBy(_direction(position, reach))
         return ordered.rangeBetween(Window.unboundedPreceding, -1 if reach is Reach.BEFORE else Window.currentRow)
 
-    return rows.withColumns({name: total.combine(name).over(frame(total.reach)) for name, total in totals.items()})
+    return rows.withColumns({name: total.aggregate.over(frame(total.reach)) for name, total in totals.items()})
 
 
 def _scan_slices(rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, Total]) -> DataFrame:
@@ -139,14 +144,14 @@ def _scan_slices(rows: DataFrame, keys: Sequence[str], position: str, totals: Ma
 
     subtotals = rows.groupBy(*keys, SLICE).agg(*_combined(totals))
     carried = subtotals.withColumns(
-        {name: total.combine(name).over(other_slices(total.reach)) for name, total in totals.items()}
+        {name: total.aggregate.over(other_slices(total.reach)) for name, total in totals.items()}
     )
     together = rows.unionByName(carried.dropna(how="all", subset=list(totals)), allowMissingColumns=True)
     return _scan(by_slice(together), [SLICE, *keys], position, totals).where(F.col(position).isNotNull()).drop(SLICE)
 
 
 def _combined(totals: Mapping[str, Total]) -> list[Column]:
-    return [total.combine(name).alias(name) for name, total in totals.items()]
+    return [total.aggregate.alias(name) for name, total in totals.items()]
 
 
 def _direction(column: str, reach: Reach) -> Column:

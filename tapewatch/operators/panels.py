@@ -10,7 +10,7 @@ from tapewatch.functions.numeric import or_default, two_decimals
 from tapewatch.functions.ratings import CONTAGION, LIQUIDITY, ContagionRule, LiquidityRule
 from tapewatch.operators.baselines import FIGURES
 from tapewatch.operators.latest import latest_items
-from tapewatch.operators.watchlists import matrix_cells, with_both_coins
+from tapewatch.operators.watchlists import matrix_cells, pair_legs, with_both_coins
 
 QUOTE_CURRENCY = "USD"
 # A report is one document with an entry for every pair. At this size it has about 15 MB.
@@ -116,3 +116,19 @@ def report(
         by_symbol("trends").alias("batch_trends"),
     )
     return sections.select("liquidity_health", pairs.scalar().alias("contagion"), "live_ticker", "batch_trends")
+
+
+def report_digest(document: DataFrame) -> DataFrame:
+    """A ``report`` as one line per symbol: its baseline, price, liquidity ratio and greatest contagion score."""
+
+    def entries(section: str) -> DataFrame:
+        return document.select(F.explode(section).alias("symbol", "entry")).select("symbol", "entry.*")
+
+    scores = pair_legs(document.select(F.inline("contagion")))
+    return (
+        entries("batch_trends")
+        .join(document.select(F.inline("live_ticker")), "symbol")
+        .join(entries("liquidity_health"), "symbol")
+        .join(scores.groupBy("symbol").agg(F.max("correlation").alias("worst_correlation")), "symbol", "left")
+        .select("symbol", "vwap", "average_trade_value", "price", "ratio", "worst_correlation")
+    )

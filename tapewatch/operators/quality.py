@@ -1,14 +1,18 @@
 """Checks and repairs of the trade archive."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
+from tapewatch.functions.epoch import MILLISECOND, utc_month
 from tapewatch.functions.json_values import computed_once
-from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, finite
+from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, finite, or_default
 from tapewatch.operators.ordered import Reach, Total, with_running_totals
-from tapewatch.operators.trades import trade_value
-from tapewatch.workspace import checkpointed
+from tapewatch.operators.statistics import trade_statistics, volume_weighted_price
+from tapewatch.operators.trades import trade_value, usable_trades
+from tapewatch.workspace import checkpointed, lookup_side
 
 QUOTE_TOLERANCE = 1e-6
 # Epoch microseconds of this century lie above this; epoch milliseconds lie below it.
@@ -63,7 +67,7 @@ def quality_report(trades: DataFrame) -> DataFrame:
     faults = {
         "incomplete_rows": F.col("trade_id").isNull() | F.col("trade_time").isNull() | trade_value().isNull(),
         "nonpositive_rows": F.least("price", "quantity") <= 0,
-        "quote_mismatch_rows": F.abs(F.col("quote_quantity") - trade_value()) > QUOTE_TOLERANCE,
+        "quote_mismatch_rows": _quote_mismatch(),
         "wrong_unit_rows": F.col("trade_time") < LEAST_PLAUSIBLE_MICROS,
     }
     distinct_rows = trades.groupBy(trades.columns).agg(F.count("*").alias("copies"))
@@ -74,6 +78,38 @@ def quality_report(trades: DataFrame) -> DataFrame:
     )
 
 
+def repair(trades: DataFrame) -> DataFrame:
+    """Correct times that are given in milliseconds, and prices that the exchange's own amount disproves.
+
+    Where ``quote_quantity`` implies another price, the quantity could be at fault instead. So the
+    implied price is taken only if it lies closer to the VWAP of the month's consistent trades.
+    The values as they were stay in ``stated_time`` and ``stated_price``.
+    """
+    time, price = F.col("trade_time"), F.col("price")
+    is_in_millis = time.between(LEAST_PLAUSIBLE_MICROS // MILLISECOND, LEAST_PLAUSIBLE_MICROS - 1)
+    timed = (
+        trades.withColumns({"stated_time": time, "stated_price": price})
+        .withColumn("trade_time", F.when(is_in_millis, time * MILLISECOND).otherwise(time))
+        .withColumn("month", utc_month(time))
+    )
+    is_consistent = F.coalesce(~_quote_mismatch(), F.lit(False))
+    usual = trade_statistics(usable_trades(timed).where(is_consistent), "symbol", "month").select(
+        "symbol", "month", volume_weighted_price().alias("vwap")
+    )
+    implied = F.try_divide("quote_quantity", "quantity")
+    implied_off, stated_off = (F.abs(F.log(F.try_divide(candidate, "vwap"))) for candidate in (implied, price))
+    is_stray = ~is_consistent & (implied_off < or_default(stated_off, math.inf))
+    return (
+        timed.join(lookup_side(usual), ["symbol", "month"], "left")
+        .withColumn("price", F.when(is_stray, implied).otherwise(price))
+        .select(*trades.columns, "stated_time", "stated_price")
+    )
+
+
+def _quote_mismatch() -> Column:
+    return F.abs(F.col("quote_quantity") - trade_value()) > QUOTE_TOLERANCE
+
+
 def id_gaps(trades: DataFrame) -> DataFrame:
     """The ranges of trade ids that are missing between each symbol's least and greatest id.
 

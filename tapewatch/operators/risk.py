@@ -79,3 +79,26 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
         F.col("fall.trade_time").alias("trough_time"),
         (1 - F.col("fall.ratio")).alias("max_drawdown"),
     )
+
+
+def tail_risk(hourly_returns: DataFrame, tail: float = 0.05) -> DataFrame:
+    """Each symbol's hourly losses in its own worst hours and in those of the market.
+
+    ``value_at_risk`` is the loss that the worst ``tail`` of its hours reach, and ``expected_shortfall``
+    their mean loss. ``market_shortfall`` is its mean loss in the ``market_hours`` that are among the
+    worst for the average symbol (Acharya et al., 2017): how much of a crash it takes part in.
+    """
+    loss, cut = F.col("loss"), F.expr(f"percentile_disc({tail}) WITHIN GROUP (ORDER BY loss DESC)")
+    losses = hourly_returns.withColumn("loss", 0 - F.col("log_return"))
+    market = losses.groupBy("start").agg(F.avg(loss).alias("loss"))
+    crashes = market.select("start", (loss >= market.agg(cut).scalar()).alias("is_crash"))
+    return (
+        losses.join(crashes, "start")
+        .withColumn("value_at_risk", cut.over(Window.partitionBy("symbol")))
+        .groupBy("symbol", "value_at_risk")
+        .agg(
+            F.avg(F.when(loss >= F.col("value_at_risk"), loss)).alias("expected_shortfall"),
+            F.count_if("is_crash").alias("market_hours"),
+            F.avg(F.when(F.col("is_crash"), loss)).alias("market_shortfall"),
+        )
+    )

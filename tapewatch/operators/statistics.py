@@ -6,6 +6,7 @@ needs only a few of them pays only for those, because the optimizer prunes the r
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewatch.functions.epoch import HOUR, month_label, period_start, utc_month
 from tapewatch.functions.numeric import ColumnOrName
@@ -16,10 +17,19 @@ _TAPE_POSITION = "struct<trade_time: bigint, trade_id: bigint, price: double>"
 
 # A measure's "scatter" is the sum of its squared distances from its mean.
 STATISTICS_SCHEMA = (
-    f"trade_count bigint, quantity_sum double, first_trade {_TAPE_POSITION}, last_trade {_TAPE_POSITION}, "
+    "trade_count bigint, quantity_sum double, first_time bigint, last_time bigint, "
+    f"first_trade {_TAPE_POSITION}, last_trade {_TAPE_POSITION}, "
     "price_count bigint, price_sum double, price_min double, price_max double, price_scatter double, "
     "value_count bigint, value_sum double, value_min double, value_max double, value_scatter double"
 )
+# These two make Spark sort the trades instead of hashing them, which takes several times as long.
+END_TRADES = ("first_trade", "last_trade")
+
+# How the statistics that aren't sums are merged.
+_EXTREMES = {
+    **dict.fromkeys(("first_time", "first_trade", "price_min", "value_min"), F.min),
+    **dict.fromkeys(("last_time", "last_trade", "price_max", "value_max"), F.max),
+}
 
 
 def trade_statistics(trades: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -27,6 +37,8 @@ def trade_statistics(trades: DataFrame, *keys: ColumnOrName) -> DataFrame:
     figures = [
         F.count("*").alias("trade_count"),
         F.sum("quantity").alias("quantity_sum"),
+        F.min("trade_time").alias("first_time"),
+        F.max("trade_time").alias("last_time"),
         F.min(tape_position()).alias("first_trade"),
         F.max(tape_position()).alias("last_trade"),
     ]
@@ -42,36 +54,24 @@ def trade_statistics(trades: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 
 def merge_statistics(parts: DataFrame, *keys: str) -> DataFrame:
-    """Merge statistics of disjoint sets of trades into those of their union.
+    """Merge statistics of disjoint sets of trades, as far as ``parts`` has them, into those of their union.
 
     The scatter within the parts is added to the scatter between their means. Unlike a sum of
     squares, that stays accurate when prices are large and barely move.
     """
-    whole = Window.partitionBy(*keys)
-    figures = [
-        F.sum("trade_count").alias("trade_count"),
-        F.sum("quantity_sum").alias("quantity_sum"),
-        F.min("first_trade").alias("first_trade"),
-        F.max("last_trade").alias("last_trade"),
-    ]
-    scatters = {}
+    whole, scatters = Window.partitionBy(*keys), {}
     for measure in _MEASURES:
         count, total, scatter = f"{measure}_count", f"{measure}_sum", f"{measure}_scatter"
         distance = mean(measure) - F.try_divide(F.sum(total).over(whole), F.sum(count).over(whole))
         scatters[scatter] = F.col(scatter) + F.col(count) * F.pow(distance, 2)
-        figures += [
-            F.sum(count).alias(count),
-            F.sum(total).alias(total),
-            F.min(f"{measure}_min").alias(f"{measure}_min"),
-            F.max(f"{measure}_max").alias(f"{measure}_max"),
-            F.sum(scatter).alias(scatter),
-        ]
+    present = [name for name in StructType.fromDDL(STATISTICS_SCHEMA).names if name in parts.columns]
+    figures = [_EXTREMES.get(name, F.sum)(name).alias(name) for name in present]
     return parts.withColumns(scatters).groupBy(*keys).agg(*figures)
 
 
 def hourly_statistics(trades: DataFrame) -> DataFrame:
-    """Statistics per ``symbol`` and ``start`` of the hour, which is null for trades without a time."""
-    return trade_statistics(trades, period_start("trade_time", HOUR).alias("start"), "symbol")
+    """All statistics but ``END_TRADES`` per ``symbol`` and ``start`` of the hour, which is null without a time."""
+    return trade_statistics(trades, period_start("trade_time", HOUR).alias("start"), "symbol").drop(*END_TRADES)
 
 
 def monthly_statistics(trades: DataFrame, *keys: str) -> DataFrame:
@@ -80,9 +80,11 @@ def monthly_statistics(trades: DataFrame, *keys: str) -> DataFrame:
     return statistics.withColumn("trade_month", month_label("trade_month"))
 
 
-def months_from_hours(hourly: DataFrame) -> DataFrame:
-    """The result of ``monthly_statistics`` from that of ``hourly_statistics``."""
-    return merge_statistics(hourly.withColumn("trade_month", month_label(utc_month("start"))), "symbol", "trade_month")
+def months_from_hours(hourly: DataFrame, end_trades: DataFrame) -> DataFrame:
+    """``monthly_statistics`` from hourly ones, and from trades that include the first and last of each month."""
+    month = ["symbol", "trade_month"]
+    merged = merge_statistics(hourly.withColumn("trade_month", month_label(utc_month("start"))), *month)
+    return merged.join(monthly_statistics(end_trades).select(*month, *END_TRADES), month, "left")
 
 
 def mean(measure: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewatch.functions.epoch import utc_month
 from tapewatch.operators.latest import top_per_key
 from tapewatch.operators.statistics import mean, sample_variance, volume_weighted_price
 from tapewatch.operators.trades import TAPE_ORDER, trade_value
@@ -78,20 +79,30 @@ def top_hours(hourly: DataFrame, n: int = TOP_N) -> DataFrame:
     return hours.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def top_trades(trades: DataFrame, hourly: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The ``n`` largest trades of each symbol; ``hourly`` holds the hourly statistics of the same trades.
+def notable_trades(trades: DataFrame, hourly: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The few trades that may open or close a month, or be among their symbol's ``n`` largest.
 
-    If ``n`` hours each hold a trade of some value or more, no smaller trade can be among the
-    largest. That bound discards nearly all trades in the scan, before anything is sorted.
+    ``hourly`` holds the hourly statistics of the same trades. If ``n`` hours each have a trade of
+    some value or more, no smaller trade can be among the largest. That bound discards nearly all
+    trades in the scan, before anything is sorted.
     """
-    bounds = top_per_key(hourly.select("symbol", "value_max"), ["symbol"], [F.desc("value_max")], n, "rank")
-    bounds = bounds.where(F.col("rank") == n).select("symbol", F.col("value_max").alias("bound"))
-    contenders = (
-        trades.withColumn("trade_value", trade_value())
-        .join(lookup_side(bounds), "symbol", "left")
-        .where(F.col("bound").isNull() | (F.col("trade_value") >= F.col("bound")))
+    by_largest = Window.partitionBy("symbol").orderBy(F.desc("value_max"))
+    marks = (
+        hourly.withColumn("bound", F.when(F.row_number().over(by_largest) == n, F.col("value_max")))
+        .groupBy("symbol", utc_month("start"))
+        .agg(F.max("bound").alias("bound"), F.array(F.min("first_time"), F.max("last_time")).alias("ends"))
+        .groupBy("symbol")
+        .agg(F.max("bound").alias("bound"), F.flatten(F.collect_list("ends")).alias("ends"))
     )
-    ranked = top_per_key(contenders, ["symbol"], [F.desc("trade_value"), *TAPE_ORDER, "quantity"], n, "rank")
+    may_be_largest = F.col("bound").isNull() | (trade_value() >= F.col("bound"))
+    marked = trades.join(lookup_side(marks), "symbol")
+    return marked.where(may_be_largest | F.array_contains("ends", F.col("trade_time"))).select(trades.columns)
+
+
+def top_trades(trades: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` largest trades of each symbol. It is enough, and much faster, to pass the ``notable_trades``."""
+    valued = trades.withColumn("trade_value", trade_value())
+    ranked = top_per_key(valued, ["symbol"], [F.desc("trade_value"), *TAPE_ORDER, "quantity"], n, "rank")
     timestamp = F.timestamp_micros("trade_time").alias("timestamp")
     return ranked.select("symbol", "rank", "trade_id", "price", "quantity", "trade_value", timestamp)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.jobs.archive import deduplicate_archive, load_archive, load_summary
-from tapewatch.operators.quality import id_gaps, quality_report
+from tapewatch.operators.quality import id_gaps, quality_report, repair
 from tapewatch.operators.reconcile import merged_daily, reconcile
 from tapewatch.plans.sql_fragments import ENRICHED, LIVE, as_finite, as_integer
 from tapewatch.sources.tables import read_table
@@ -61,6 +61,31 @@ SELECT symbol, count(*) AS total_rows,
 FROM trades GROUP BY symbol"""
 
 
+def archive_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades whose time unit or stray price can be corrected, as they were and as they should be."""
+    repaired = repair(read_table(spark, data_dir, "trades"))
+    changed = repaired.where("NOT (trade_time <=> stated_time AND price <=> stated_price)")
+    return changed.select("symbol", "trade_id", "stated_time", "trade_time", "stated_price", "price")
+
+
+ARCHIVE_REPAIRS_SQL = """WITH timed AS (
+    SELECT *, CASE WHEN trade_time >= 1e11 AND trade_time < 1e14 THEN trade_time * 1000 ELSE trade_time END AS t,
+           strftime(make_timestamp(t), '%Y-%m') AS trade_month, quote_quantity / nullif(quantity, 0) AS implied,
+           coalesce(abs(quote_quantity - price * quantity) <= 1e-6, false) AS consistent
+    FROM trades),
+usual AS (
+    SELECT symbol, trade_month, sum(price * quantity) / sum(quantity) AS vwap
+    FROM timed WHERE consistent AND price > 0 AND quantity > 0 GROUP BY ALL),
+judged AS (
+    SELECT *, CASE WHEN consistent OR vwap IS NULL OR coalesce(implied, 0) <= 0 THEN false
+                   WHEN coalesce(price, 0) <= 0 THEN true
+                   ELSE abs(ln(implied / vwap)) < abs(ln(price / vwap)) END AS stray
+    FROM timed LEFT JOIN usual USING (symbol, trade_month))
+SELECT symbol, trade_id, trade_time AS stated_time, t AS trade_time, price AS stated_price,
+       CASE WHEN stray THEN implied ELSE price END AS price
+FROM judged WHERE stray OR t <> judged.trade_time"""
+
+
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of trade ids that the archive lacks and that should be fetched again."""
     return id_gaps(read_table(spark, data_dir, "trades"))

@@ -86,7 +86,7 @@ FROM enriched WHERE trade_time IS NOT NULL GROUP BY ALL"""
 def top_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest trades of each symbol."""
     trades = read_table(spark, data_dir, "trades")
-    return views.top_trades(trades, hourly_statistics(trades))
+    return views.top_trades(views.notable_trades(trades, hourly_statistics(trades)))
 
 
 TOP_TRADES_SQL = f"""WITH {ENRICHED}

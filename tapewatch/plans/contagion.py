@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.functions.epoch import HOUR
-from tapewatch.operators import backtests, comovement, contagion
+from tapewatch.operators import backtests, comovement, contagion, risk
 from tapewatch.operators.bars import returns
 from tapewatch.plans import sql_fragments as sql
 from tapewatch.plans.history import PREVIOUS_MONTH_SQL
@@ -90,6 +90,19 @@ FROM returns a JOIN returns b ON a.t = b.t AND a.symbol <> b.symbol
 WHERE a.symbol = (SELECT symbol FROM markets ORDER BY list_pos, symbol LIMIT 1) GROUP BY ALL HAVING count(*) >= 5"""
 
 
+def tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's losses in its own worst hours and in the worst hours of the whole market."""
+    return risk.tail_risk(_hourly_returns(spark, data_dir))
+
+
+TAIL_RISK_SQL = f"""WITH {sql.returns("hour")},
+market AS (SELECT t, avg(r) <= quantile_disc(avg(r), 0.05) OVER () AS crash FROM returns GROUP BY t)
+SELECT symbol, 0 - cut AS value_at_risk, 0 - avg(r) FILTER (r <= cut) AS expected_shortfall,
+       count(*) FILTER (crash) AS market_hours, 0 - avg(r) FILTER (crash) AS market_shortfall
+FROM (SELECT *, quantile_disc(r, 0.05) OVER (PARTITION BY symbol) AS cut FROM returns JOIN market USING (t))
+GROUP BY symbol, cut"""
+
+
 def shock_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a price shock in one symbol is followed within the hour by one in another."""
     return contagion.spillover(read_table(spark, data_dir, "trades"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.jobs.summaries import publish_candles, publish_price_sketches
-from tapewatch.operators import backtests, bars, baselines, order_flow, risk, rolling, sketches, spikes
+from tapewatch.operators import backtests, bars, baselines, risk, rolling, sketches, spikes
 from tapewatch.plans.sql_fragments import TAPE_ORDER, USED, liquidity_ratio, liquidity_status, returns
 from tapewatch.sources.tables import read_table
 from tapewatch.workspace import scratch_folder
@@ -13,6 +13,12 @@ PREVIOUS_MONTH_SQL = """previous_month AS (
            avg(trade_value) AS usual_value, sum(trade_value) / sum(quantity) AS usual_vwap
     FROM used GROUP BY 1, 2)"""
 
+RATED_HOURS_SQL = f"""{USED}, {PREVIOUS_MONTH_SQL},
+hours AS (
+    SELECT symbol, date_trunc('hour', ts) AS t, count(*) AS trade_count,
+           avg(trade_value) / coalesce(max(usual_value), 50) AS ratio
+    FROM used LEFT JOIN previous_month USING (symbol, trade_month) GROUP BY ALL)"""
+
 
 def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each symbol's baseline and market share move from month to month."""
@@ -156,20 +162,6 @@ FROM used WINDOW w AS (PARTITION BY symbol, trade_month)
 QUALIFY z_score > 3 AND trade_value > min(trade_value) OVER w"""
 
 
-def large_trade_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price just before and one minute after every large trade."""
-    return rolling.price_impact(read_table(spark, data_dir, "trades"))
-
-
-LARGE_TRADE_PRICE_IMPACT_SQL = f"""WITH {USED},
-ticks AS (SELECT symbol, trade_time, last(price ORDER BY {TAPE_ORDER}) AS price FROM used GROUP BY ALL)
-SELECT t.symbol, t.trade_id, t.trade_time, trade_value, b.price AS price_before, a.price AS price_after,
-       a.price / b.price AS impact_ratio
-FROM (SELECT * FROM used WHERE trade_value >= 5000) t
-ASOF LEFT JOIN ticks b ON t.symbol = b.symbol AND t.trade_time > b.trade_time
-ASOF LEFT JOIN ticks a ON t.symbol = a.symbol AND t.trade_time + 60000000 >= a.trade_time"""
-
-
 def liquidity_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The liquidity rating that the monitor would have shown at the end of every traded hour."""
     return backtests.liquidity_history(read_table(spark, data_dir, "trades"))
@@ -191,11 +183,7 @@ def liquidity_crisis_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.crisis_episodes(read_table(spark, data_dir, "trades"))
 
 
-LIQUIDITY_CRISIS_EPISODES_SQL = f"""WITH {USED}, {PREVIOUS_MONTH_SQL},
-hours AS (
-    SELECT symbol, date_trunc('hour', ts) AS t, count(*) AS trade_count,
-           avg(trade_value) / coalesce(max(usual_value), 50) AS ratio
-    FROM used LEFT JOIN previous_month USING (symbol, trade_month) GROUP BY ALL),
+LIQUIDITY_CRISIS_EPISODES_SQL = f"""WITH {RATED_HOURS_SQL},
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY t)
               - row_number() OVER (PARTITION BY symbol, ratio < 0.5 ORDER BY t) AS run
@@ -205,45 +193,15 @@ SELECT symbol, min(t) AS first_hour, max(t) AS last_hour, count(*) AS crisis_hou
 FROM runs WHERE ratio < 0.5 GROUP BY symbol, run"""
 
 
-def illiquidity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's symbols ranked by how far their price moves per traded dollar."""
-    return order_flow.illiquidity_ranking(read_table(spark, data_dir, "trades"))
-
-
-ILLIQUIDITY_RANKING_SQL = f"""WITH {USED},
-days AS (
-    SELECT trade_month, symbol, ts::DATE,
-           abs(ln(last(price ORDER BY {TAPE_ORDER}) / first(price ORDER BY {TAPE_ORDER})))
-               / sum(trade_value) * 1000000 AS impact
-    FROM used GROUP BY ALL)
-SELECT *, row_number() OVER (PARTITION BY trade_month ORDER BY illiquidity DESC, symbol)::INT AS rank
-FROM (SELECT trade_month, symbol, count(*) AS traded_days, avg(impact) AS illiquidity FROM days GROUP BY ALL)"""
-
-
-def taker_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly traded value split into aggressive buying and selling."""
-    return order_flow.taker_flow(read_table(spark, data_dir, "trades"))
-
-
-TAKER_FLOW_IMBALANCE_SQL = f"""WITH {USED}
-SELECT symbol, date_trunc('hour', ts) AS hour, coalesce(sum(trade_value) FILTER (NOT is_buyer_maker), 0) AS buy_value,
-       coalesce(sum(trade_value) FILTER (is_buyer_maker), 0) AS sell_value,
-       coalesce(sum(trade_value) FILTER (is_buyer_maker IS NULL), 0) AS unknown_value,
-       buy_value / nullif(buy_value + sell_value, 0) AS buy_share
-FROM used GROUP BY 1, 2"""
-
-
-def order_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that ate through several price levels, and their slippage."""
-    return order_flow.order_sweeps(read_table(spark, data_dir, "trades"))
+def market_stress_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the traded symbols were in a liquidity crisis in each hour."""
+    return backtests.market_stress(read_table(spark, data_dir, "trades"))
 
 
-ORDER_SWEEPS_SQL = f"""WITH {USED}
-SELECT symbol, trade_time, CASE WHEN is_buyer_maker THEN 'sell' ELSE 'buy' END AS side, count(*) AS fills,
-       count(DISTINCT price) AS price_levels, sum(quantity) AS quantity,
-       sum(trade_value) / sum(quantity) AS average_price,
-       10000 * (max(price) - min(price)) / average_price AS slippage_bps
-FROM used WHERE is_buyer_maker IS NOT NULL GROUP BY 1, 2, 3 HAVING price_levels >= 2"""
+MARKET_STRESS_HOURS_SQL = f"""WITH {RATED_HOURS_SQL}
+SELECT t AS hour, count(*) AS traded_symbols, count(*) FILTER (ratio < 0.5) AS crisis_symbols,
+       crisis_symbols / traded_symbols AS crisis_share, median(ratio) AS median_ratio
+FROM hours GROUP BY 1"""
 
 
 def approx_trade_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

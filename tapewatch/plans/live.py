@@ -1,12 +1,14 @@
 """Streaming analyses of the live trades. Each query works the stream off and shows what it stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.operators.spikes import alert_limits
 from tapewatch.plans import sql_fragments as sql
+from tapewatch.plans.serving import SERVING_REPORT_JOB_SQL
 from tapewatch.sources.streams import stream_table
 from tapewatch.sources.tables import read_table
 from tapewatch.streaming import alerts, delivery, panels, windows
@@ -16,16 +18,50 @@ from tapewatch.workspace import scratch_folder
 ON_TIME_SQL = f"{sql.LIVE}, on_time AS (SELECT * FROM live WHERE delay_us <= 600000000)"
 
 
-def _run(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *lookups: DataFrame) -> str:
-    """Run a job over all live trades and return its output folder."""
-    folder = scratch_folder(spark, "stream")
-    drain(start(stream_table(spark, data_dir, "live_trades"), *lookups, folder))
-    return folder
+@dataclass(frozen=True)
+class LiveJob:
+    """A streaming analysis: how it starts, how its result is read, and the tables that it looks things up in."""
+
+    starter: Callable[..., StreamingQuery]
+    read: Callable[[SparkSession, str], DataFrame]
+    lookups: Sequence[str] = ()
+
+    def start(self, trades: DataFrame, data_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job on a stream of live trades, writing into ``folder``."""
+        lookups = [read_table(trades.sparkSession, data_dir, name) for name in self.lookups]
+        return self.starter(trades, *lookups, folder, every)
+
+    def run(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Stream a data folder's live trades through the job and return what it stored."""
+        folder = scratch_folder(spark, "stream")
+        drain(self.start(stream_table(spark, data_dir, "live_trades"), data_dir, folder))
+        return self.read(spark, folder)
+
+
+LIVE_JOBS = {
+    "sliding-windows": LiveJob(windows.start_sliding_windows, windows.read_sliding_windows),
+    "minute-candles": LiveJob(windows.start_minute_candles, windows.read_minute_candles),
+    "pair-moves": LiveJob(windows.start_pair_moves, windows.read_pair_moves, ["watch_pairs"]),
+    "bursts": LiveJob(windows.start_bursts, windows.read_bursts),
+    "newest-items": LiveJob(panels.start_newest_items, panels.read_newest_items),
+    "liquidity": LiveJob(panels.start_liquidity_panel, panels.read_liquidity_panel, ["default_baselines", "markets"]),
+    "contagion": LiveJob(
+        panels.start_contagion_panel, panels.read_contagion_panel, ["default_baselines", "watch_pairs"]
+    ),
+    "report": LiveJob(panels.start_report, panels.read_report_digest, ["trades", "default_baselines", "markets"]),
+    "spike-alerts": LiveJob(alerts.start_spike_alerts, alerts.read_spike_alerts, ["trades"]),
+    "liquidity-alerts": LiveJob(
+        alerts.start_liquidity_alerts, partial(alerts.read_liquidity_alerts, include_open=True), ["default_baselines"]
+    ),
+    "deduplication": LiveJob(delivery.start_deduplication, delivery.read_passed_trades),
+    "lateness": LiveJob(delivery.start_lateness_audit, delivery.read_lateness_audit),
+    "lag": LiveJob(delivery.start_lag_percentiles, delivery.read_lag_percentiles),
+}
 
 
 def stream_sliding_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and volume of every symbol in five-minute windows that slide by the minute."""
-    return windows.sliding_windows(spark, _run(spark, data_dir, windows.start_sliding_windows)).read()
+    return LIVE_JOBS["sliding-windows"].run(spark, data_dir)
 
 
 STREAM_SLIDING_5MIN_SQL = f"""WITH {ON_TIME_SQL}
@@ -37,7 +73,7 @@ FROM (SELECT *, unnest(range(5)) AS back FROM on_time) GROUP BY ALL"""
 
 def stream_latest_50(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 50 items of every symbol, held as the records arrive."""
-    return panels.newest_items(spark, _run(spark, data_dir, panels.start_newest_items)).read()
+    return LIVE_JOBS["newest-items"].run(spark, data_dir)
 
 
 STREAM_LATEST_50_SQL = f"""WITH {sql.LIVE}
@@ -48,9 +84,7 @@ FROM (SELECT * FROM live QUALIFY seq_no = max(seq_no) OVER (PARTITION BY symbol,
 
 def stream_liquidity_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The liquidity panel, kept current against the configured baselines."""
-    baselines, markets = read_table(spark, data_dir, "default_baselines"), read_table(spark, data_dir, "markets")
-    folder = _run(spark, data_dir, panels.start_liquidity_panel, baselines, markets)
-    return panels.liquidity_panel(spark, folder).read().drop("badge")
+    return LIVE_JOBS["liquidity"].run(spark, data_dir).drop("badge")
 
 
 STREAM_LIQUIDITY_HEALTH_SQL = f"""
@@ -61,9 +95,7 @@ SELECT symbol, ratio, status, historical_baseline FROM health"""
 
 def stream_contagion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contagion scores of the watched pairs, kept current against the configured baselines."""
-    baselines, pairs = read_table(spark, data_dir, "default_baselines"), read_table(spark, data_dir, "watch_pairs")
-    folder = _run(spark, data_dir, panels.start_contagion_panel, baselines, pairs)
-    return panels.contagion_panel(spark, folder).read().drop("badge")
+    return LIVE_JOBS["contagion"].run(spark, data_dir).drop("badge")
 
 
 STREAM_CONTAGION_SQL = f"""WITH {sql.LIVE},
@@ -76,9 +108,19 @@ SELECT pair_id, a.price AS price_a, b.price AS price_b,
 FROM watch_pairs LEFT JOIN coins a ON a.symbol = coin_a LEFT JOIN coins b ON b.symbol = coin_b"""
 
 
+def stream_serving_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole JSON report, kept current against the archive's baselines, in one line per symbol."""
+    return LIVE_JOBS["report"].run(spark, data_dir)
+
+
+STREAM_SERVING_REPORT_SQL = f"""
+WITH speed_items AS (SELECT * EXCLUDE (recency), NULL::VARCHAR AS updated_at FROM ({STREAM_LATEST_50_SQL}))
+SELECT * FROM ({SERVING_REPORT_JOB_SQL})"""
+
+
 def stream_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles, corrected for late trades."""
-    return windows.read_minute_candles(spark, _run(spark, data_dir, windows.start_minute_candles))
+    return LIVE_JOBS["minute-candles"].run(spark, data_dir)
 
 
 STREAM_MINUTE_CANDLES_SQL = f"""WITH {sql.LIVE}
@@ -90,8 +132,7 @@ FROM live GROUP BY ALL"""
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live trades without those that the feed sent again."""
-    folder = _run(spark, data_dir, delivery.start_deduplication)
-    return delivery.passed_trades(spark, folder).read().drop("micro_batch")
+    return LIVE_JOBS["deduplication"].run(spark, data_dir)
 
 
 STREAM_DEDUPLICATE_SQL = f"""WITH {sql.LIVE}
@@ -101,8 +142,7 @@ QUALIFY trade_id IS NULL OR seq_no = min(seq_no) OVER (PARTITION BY symbol, trad
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on live trades that are abnormally large or break out of the historical price range."""
-    limits = alert_limits(read_table(spark, data_dir, "trades"))
-    return alerts.read_spike_alerts(spark, _run(spark, data_dir, alerts.start_spike_alerts, limits))
+    return LIVE_JOBS["spike-alerts"].run(spark, data_dir)
 
 
 STREAM_SPIKE_ALERTS_SQL = f"""WITH {sql.USED}, {sql.LIVE},
@@ -118,8 +158,7 @@ UNION ALL SELECT seq_no, 'below_low', symbol, price, low FROM checked WHERE pric
 
 def stream_liquidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a symbol's liquidity status from one five-minute window to the next."""
-    folder = _run(spark, data_dir, alerts.start_liquidity_alerts, read_table(spark, data_dir, "default_baselines"))
-    return alerts.read_liquidity_alerts(spark, folder, include_open=True)
+    return LIVE_JOBS["liquidity-alerts"].run(spark, data_dir)
 
 
 STREAM_LIQUIDITY_ALERTS_SQL = f"""WITH {ON_TIME_SQL},
@@ -137,7 +176,7 @@ QUALIFY status IS DISTINCT FROM previous_status"""
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of trading, separated by quiet spells of more than 30 seconds."""
-    return windows.read_bursts(spark, _run(spark, data_dir, windows.start_bursts))
+    return LIVE_JOBS["bursts"].run(spark, data_dir)
 
 
 STREAM_TRADE_BURSTS_SQL = f"""WITH {ON_TIME_SQL},
@@ -151,8 +190,7 @@ GROUP BY symbol, burst"""
 
 def stream_pair_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both coins' moves per watched pair and five-minute window, and whether they fell together."""
-    folder = _run(spark, data_dir, windows.start_pair_moves, read_table(spark, data_dir, "watch_pairs"))
-    return windows.pair_moves(spark, folder).read()
+    return LIVE_JOBS["pair-moves"].run(spark, data_dir)
 
 
 STREAM_PAIR_COMOVEMENT_SQL = f"""WITH {ON_TIME_SQL},
@@ -167,8 +205,7 @@ FROM watch_pairs JOIN moves a ON a.symbol = coin_a JOIN moves b ON b.symbol = co
 
 def stream_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's late and out-of-order records, and the value that the lateness limit costs."""
-    folder = _run(spark, data_dir, delivery.start_lateness_audit)
-    return delivery.lateness_counters(spark, folder).read().drop("seq_no", "trade_time")
+    return LIVE_JOBS["lateness"].run(spark, data_dir)
 
 
 STREAM_LATENESS_AUDIT_SQL = f"""WITH {sql.LIVE}
@@ -181,4 +218,10 @@ GROUP BY ALL"""
 
 def stream_approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated hourly percentiles of the delay between a trade and its arrival."""
-    return delivery.lag_percentiles(spark, _run(spark, data_dir, delivery.start_lag_percentiles)).read()
+    return LIVE_JOBS["lag"].run(spark, data_dir)
+
+
+# The sorted lags that the percentiles are estimated from.
+HOURLY_LAGS_SQL = """
+SELECT date_trunc('hour', make_timestamp(epoch_us(arrived_at))) AS hour, list(lag ORDER BY lag) AS lags
+FROM (SELECT *, epoch_us(arrived_at) // 1000 - trade_time AS lag FROM live_trades) WHERE lag >= 0 GROUP BY ALL"""

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.ratings import LIQUIDITY
 from tapewatch.jobs.end_to_end import run_all_layers
-from tapewatch.jobs.serving import load_baselines, publish_baseline_views, read_report, run_serving_report
+from tapewatch.jobs.serving import load_baselines, publish_baseline_views, run_serving_report
 from tapewatch.operators import panels
-from tapewatch.operators.baselines import baselines, figures_from_trades
+from tapewatch.operators.baselines import choose_baselines, figures_from_trades
 from tapewatch.operators.latest import latest_items
-from tapewatch.operators.watchlists import pair_legs
 from tapewatch.plans import sql_fragments as sql
+from tapewatch.sources.stored_report import read_report
+from tapewatch.sources.streams import stream_table
 from tapewatch.sources.tables import read_table, table_path
 from tapewatch.sources.trade_files import restore_trade_files
 from tapewatch.workspace import scratch_folder
@@ -45,11 +46,7 @@ trends AS (
 
 def _archive_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = figures_from_trades(read_table(spark, data_dir, "trades"))
-    return baselines(figures, read_table(spark, data_dir, "default_baselines"))
-
-
-def _entries(report: DataFrame, section: str) -> DataFrame:
-    return report.select(F.explode(section).alias("symbol", "entry")).select("symbol", "entry.*")
+    return choose_baselines(figures, read_table(spark, data_dir, "default_baselines"))
 
 
 def baseline_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +114,7 @@ def serving_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     markets, defaults = read_table(spark, data_dir, "markets"), read_table(spark, data_dir, "default_baselines")
     publish_baseline_views(read_table(spark, data_dir, "trades"), views)
     run_serving_report(spark, table_path(data_dir, "speed_items"), views, markets, folder, defaults)
-
-    report = read_report(spark, folder)
-    scores = pair_legs(report.select(F.inline("contagion")))
-    return (
-        _entries(report, "batch_trends")
-        .join(report.select(F.inline("live_ticker")), "symbol")
-        .join(_entries(report, "liquidity_health"), "symbol")
-        .join(scores.groupBy("symbol").agg(F.max("correlation").alias("worst_correlation")), "symbol", "left")
-        .select("symbol", "vwap", "average_trade_value", "price", "ratio", "worst_correlation")
-    )
+    return panels.report_digest(read_report(spark, folder))
 
 
 SERVING_REPORT_JOB_SQL = f"""WITH {PANELS_SQL}
@@ -140,9 +128,9 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "end-to-end")
     files = restore_trade_files(read_table(spark, data_dir, "trade_lines"), f"{folder}/files")
     markets, defaults = read_table(spark, data_dir, "markets"), read_table(spark, data_dir, "default_baselines")
-    run_all_layers(spark, files, table_path(data_dir, "feed_messages"), markets, folder, defaults)
-    health = _entries(read_report(spark, folder), "liquidity_health")
-    return health.select("symbol", "historical_baseline", "ratio", "status")
+    run_all_layers(files, stream_table(spark, data_dir, "feed_messages"), markets, folder, defaults)
+    health = read_report(spark, folder).select(F.explode("liquidity_health").alias("symbol", "entry"))
+    return health.select("symbol", "entry.historical_baseline", "entry.ratio", "entry.status")
 
 
 END_TO_END_JOB_SQL = f"""WITH {sql.FILE_TRADES}, {sql.FEED_TRADES},

@@ -26,9 +26,11 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(storage.globStatus(location))
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path component of everything that matches a glob pattern."""
-    storage, location = _resolve(spark, pattern)
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The last path component of everything below ``folder`` that matches a glob pattern."""
+    if set(folder) & set("*?[]{}\\"):
+        raise ValueError(f"Spark would read the folder name {folder} as a pattern")
+    storage, location = _resolve(spark, f"{folder}/{pattern}")
     return [status.getPath().getName() for status in storage.globStatus(location) or []]
 
 

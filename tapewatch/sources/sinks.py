@@ -64,7 +64,7 @@ class Snapshot:
 
     def version(self) -> Version:
         """The version in force; number 0 is the empty table before the first write."""
-        markers = filesystem.matching_names(self.spark, f"{self.path}/slot-*/_version_*")
+        markers = filesystem.matching_names(self.spark, self.path, "slot-*/_version_*")
         return max((Version(*map(int, name.split("_")[2:])) for name in markers), default=Version(0, NO_BATCH))
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -159,7 +159,7 @@ class KeyedTable:
 
     def _parts(self) -> tuple[Version, list[int]]:
         base = self._base.version()
-        markers = filesystem.matching_names(self.spark, f"{self.path}/changes/slot-*/_batch_*")
+        markers = filesystem.matching_names(self.spark, self.path, "changes/slot-*/_batch_*")
         written = sorted(int(name.removeprefix("_batch_")) for name in markers)
         return base, [batch_no for batch_no in written if batch_no > base.batch_no]
 

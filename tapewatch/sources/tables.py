@@ -19,6 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read JSON lines or CSV with a header if the path ends that way, and Parquet otherwise."""
+    reader = spark.read.schema(schema)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    if path.endswith((".json", ".jsonl")):
+        return reader.json(path, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer removes from the plans that use it."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]

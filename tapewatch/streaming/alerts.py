@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.epoch import MINUTE, period_start
 from tapewatch.functions.ratings import LIQUIDITY, LiquidityRule
-from tapewatch.operators.spikes import breakouts
+from tapewatch.operators.spikes import alert_limits, breakouts
 from tapewatch.operators.trades import live_micros, trade_value
 from tapewatch.sources.sinks import BatchLog, Snapshot
 from tapewatch.sources.tables import read_if_present
@@ -17,9 +17,9 @@ _SPIKE_ALERT = "seq_no bigint, alert string, symbol string, observed double, thr
 _STATUS_ALERT = "symbol string, window_start timestamp, ratio double, status string, previous_status string"
 
 
-def start_spike_alerts(trades: DataFrame, limits: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append an alert for every live trade that passes one of its symbol's ``alert_limits``."""
-    return start_appending(breakouts(trades, limits), f"{folder}/alerts", folder, every)
+def start_spike_alerts(trades: DataFrame, archive: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append an alert for every live trade that passes a limit of its symbol. A restart renews the limits."""
+    return start_appending(breakouts(trades, alert_limits(archive)), f"{folder}/alerts", folder, every)
 
 
 def read_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,7 @@ LAG_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 LAG_ACCURACY = 1000
 
 
-def passed_trades(spark: SparkSession, folder: str) -> BatchLog:
-    """The records that deduplication passed on."""
+def _passed_trades(spark: SparkSession, folder: str) -> BatchLog:
     schema = "seq_no bigint, symbol string, trade_id bigint, trade_time bigint, price double, quantity double"
     return BatchLog(spark, f"{folder}/passed", schema)
 
@@ -40,11 +39,15 @@ def start_deduplication(trades: DataFrame, folder: str, every: str | None = None
         )
     )
     fresh = firsts.where("is_new").withColumn("trade_time", F.unix_millis("event_time"))
-    return start_batches(fresh, passed_trades(trades.sparkSession, folder).append, folder, every)
+    return start_batches(fresh, _passed_trades(trades.sparkSession, folder).append, folder, every)
+
 
+def read_passed_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that deduplication passed on."""
+    return _passed_trades(spark, folder).read().drop("micro_batch")
 
-def lateness_counters(spark: SparkSession, folder: str) -> Snapshot:
-    """Each symbol's counters, with the greatest ``seq_no`` and ``trade_time`` seen of it."""
+
+def _lateness_counters(spark: SparkSession, folder: str) -> Snapshot:
     schema = (
         "symbol string, record_count bigint, out_of_order bigint, max_disorder_ms bigint, late_records bigint, "
         "late_volume_usd double, seq_no bigint, trade_time bigint"
@@ -78,11 +81,15 @@ def start_lateness_audit(trades: DataFrame, folder: str, every: str | None = Non
         is_late().cast("bigint").alias("late_records"),
         F.when(is_late(), trade_value()).otherwise(0.0).alias("late_volume_usd"),
     )
-    return start_folding(single_records, lateness_counters(trades.sparkSession, folder), advance, folder, every)
+    return start_folding(single_records, _lateness_counters(trades.sparkSession, folder), advance, folder, every)
 
 
-def lag_percentiles(spark: SparkSession, folder: str) -> KeyedTable:
-    """The delay between trade and arrival, per hour of arrival."""
+def read_lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's counters as they stand."""
+    return _lateness_counters(spark, folder).read().drop("seq_no", "trade_time")
+
+
+def _lag_percentiles(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "hour timestamp, record_count bigint, max_lag_ms bigint, p50_ms bigint, p95_ms bigint, p99_ms bigint"
     return KeyedTable(spark, f"{folder}/lag", schema, ["hour"])
 
@@ -96,4 +103,9 @@ def start_lag_percentiles(trades: DataFrame, folder: str, every: str | None = No
         F.max("lag").alias("max_lag_ms"),
         *[estimates[place].alias(name) for place, name in enumerate(LAG_PERCENTILES)],
     )
-    return start_batches(hours, lag_percentiles(trades.sparkSession, folder).upsert, folder, every)
+    return start_batches(hours, _lag_percentiles(trades.sparkSession, folder).upsert, folder, every)
+
+
+def read_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The delay between trade and arrival, per hour of arrival."""
+    return _lag_percentiles(spark, folder).read()

@@ -23,9 +23,11 @@ def start_feed_ingest(messages: DataFrame, folder: str, every: str | None = None
     return start_appending(to_keyed_records(parsed), f"{folder}/records", folder, every)
 
 
-def run_feed_ingest(spark: SparkSession, source: str, folder: str, every: str | None = None) -> Counter:
+def run_feed_ingest(
+    spark: SparkSession, source: str, folder: str, every: str | None = None, file_format: str = "parquet"
+) -> Counter:
     """Ingest the message files at ``source`` and return how many messages were published and dropped."""
-    return drain(start_feed_ingest(read_stream(spark, source, schemas.FEED_MESSAGES), folder, every))
+    return drain(start_feed_ingest(read_stream(spark, source, schemas.FEED_MESSAGES, file_format), folder, every))
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,32 +5,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.ratings import CONTAGION, LIQUIDITY, ContagionRule, LiquidityRule
+from tapewatch.operators.baselines import choose_baselines, figures_from_trades
 from tapewatch.operators.latest import keep_last, latest_items
-from tapewatch.operators.live_items import ITEM_KEY
-from tapewatch.operators.panels import liquidity_health, pair_scores
+from tapewatch.operators.live_items import ITEM_KEY, to_items
+from tapewatch.operators.panels import liquidity_health, pair_scores, report, report_digest
 from tapewatch.operators.trades import complete_records, trade_value
 from tapewatch.sources.sinks import Snapshot
+from tapewatch.sources.stored_report import read_report, write_report
 from tapewatch.streaming.runner import BatchHandler, start_folding
+from tapewatch.workspace import checkpointed
 
 _RECORD = ("symbol", "trade_time", "seq_no", "price", "quantity")
 
 
-def newest_items(spark: SparkSession, folder: str) -> Snapshot:
-    """The newest items of every symbol."""
+def _newest_items(spark: SparkSession, folder: str) -> Snapshot:
     schema = (
         "symbol string, recency int, trade_time bigint, seq_no bigint, price double, quantity double, volume_usd double"
     )
     return Snapshot(spark, f"{folder}/newest_items", schema)
 
 
-def liquidity_panel(spark: SparkSession, folder: str) -> Snapshot:
-    """The liquidity rating of every monitored symbol."""
+def _liquidity_panel(spark: SparkSession, folder: str) -> Snapshot:
     schema = "symbol string, ratio double, status string, badge string, historical_baseline double"
     return Snapshot(spark, f"{folder}/liquidity_panel", schema)
 
 
-def contagion_panel(spark: SparkSession, folder: str) -> Snapshot:
-    """The contagion score of every watched pair."""
+def _contagion_panel(spark: SparkSession, folder: str) -> Snapshot:
     schema = "pair_id bigint, price_a double, price_b double, correlation double, status string, badge string"
     return Snapshot(spark, f"{folder}/contagion_panel", schema)
 
@@ -49,10 +49,15 @@ def start_newest_items(
         items = batch.unionByName(held.select(*_RECORD)).groupBy(*ITEM_KEY).agg(*last_write)
         return latest_items(items, n).withColumn("volume_usd", trade_value())
 
-    state = newest_items(trades.sparkSession, folder)
+    state = _newest_items(trades.sparkSession, folder)
     return start_folding(complete_records(trades).select(*_RECORD), state, advance, folder, every, publish)
 
 
+def read_newest_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest items of every symbol."""
+    return _newest_items(spark, folder).read()
+
+
 def start_liquidity_panel(
     trades: DataFrame,
     baselines: DataFrame,
@@ -62,7 +67,7 @@ def start_liquidity_panel(
     rule: LiquidityRule = LIQUIDITY,
 ) -> StreamingQuery:
     """Refresh the stored liquidity panel after every batch."""
-    panel = liquidity_panel(trades.sparkSession, folder)
+    panel = _liquidity_panel(trades.sparkSession, folder)
 
     def publish(items: DataFrame, batch_no: int) -> None:
         panel.replace(liquidity_health(items, baselines, markets, rule), batch_no)
@@ -70,6 +75,11 @@ def start_liquidity_panel(
     return start_newest_items(trades, folder, every, rule.window_trades, publish)
 
 
+def read_liquidity_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The liquidity rating of every monitored symbol."""
+    return _liquidity_panel(spark, folder).read()
+
+
 def start_contagion_panel(
     trades: DataFrame,
     baselines: DataFrame,
@@ -86,6 +96,37 @@ def start_contagion_panel(
         return keep_last(batch.select(held.columns).unionByName(held), ["symbol"], ["trade_time", "seq_no"])
 
     def publish(prices: DataFrame, batch_no: int) -> None:
-        contagion_panel(spark, folder).replace(pair_scores(pairs, prices, baselines, rule), batch_no)
+        _contagion_panel(spark, folder).replace(pair_scores(pairs, prices, baselines, rule), batch_no)
 
     return start_folding(complete_records(trades).select(*_RECORD), state, advance, folder, every, publish)
+
+
+def read_contagion_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The contagion score of every watched pair."""
+    return _contagion_panel(spark, folder).read()
+
+
+def start_report(
+    trades: DataFrame,
+    archive: DataFrame,
+    defaults: DataFrame,
+    markets: DataFrame,
+    folder: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Rewrite the whole JSON report after every batch. A restart renews the baselines.
+
+    The scheduled report reads the live table. This one reads only the batch and the newest items,
+    so its delay doesn't grow with a day's trading.
+    """
+    usual = checkpointed(choose_baselines(figures_from_trades(archive), defaults))
+
+    def publish(items: DataFrame, _batch_no: int) -> None:
+        write_report(report(to_items(items), usual, markets), folder)
+
+    return start_newest_items(trades, folder, every, publish=publish)
+
+
+def read_report_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """The report as it stands, in one line per symbol."""
+    return report_digest(read_report(spark, folder))

@@ -35,8 +35,7 @@ def _same_periods(rows: DataFrame, changed: DataFrame, period: str, *keys: str)
     return recent.join(changed, [period, *keys], "left_semi")
 
 
-def sliding_windows(spark: SparkSession, folder: str) -> KeyedTable:
-    """Price and volume per symbol and sliding window."""
+def _sliding_windows(spark: SparkSession, folder: str) -> KeyedTable:
     schema = (
         "symbol string, window_start timestamp, window_end timestamp, trade_count bigint, mean_price double, "
         "mean_volume_usd double, total_volume_usd double"
@@ -59,7 +58,12 @@ def start_sliding_windows(
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return start_batches(windows, sliding_windows(trades.sparkSession, folder).upsert, folder, every)
+    return start_batches(windows, _sliding_windows(trades.sparkSession, folder).upsert, folder, every)
+
+
+def read_sliding_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Price and volume per symbol and sliding window."""
+    return _sliding_windows(spark, folder).read()
 
 
 def _candle_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -119,8 +123,7 @@ def read_minute_candles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pair_moves(spark: SparkSession, folder: str) -> KeyedTable:
-    """Both coins' price moves per watched pair and window."""
+def _pair_moves(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "pair_id bigint, window_start timestamp, move_a double, move_b double, joint_fall boolean"
     return KeyedTable(spark, f"{folder}/pair_moves", schema, ["window_start", "pair_id"])
 
@@ -151,11 +154,16 @@ def start_pair_moves(
             coin_moves.upsert(changed, batch_no)
             current = coin_moves.read(narrow=lambda rows: _same_periods(rows, changed, "window_start"))
             matches = matched_series(pairs, current, "window_start").withColumn("joint_fall", joint_fall)
-            pair_moves(spark, folder).upsert(matches, batch_no)
+            _pair_moves(spark, folder).upsert(matches, batch_no)
 
     return start_batches(moves, handle, folder, every)
 
 
+def read_pair_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Both coins' price moves per watched pair and window."""
+    return _pair_moves(spark, folder).read()
+
+
 def _burst_stores(spark: SparkSession, folder: str) -> tuple[BatchLog, Snapshot]:
     return BatchLog(spark, f"{folder}/closed_bursts", _BURST), Snapshot(spark, f"{folder}/open_bursts", _BURST)
 

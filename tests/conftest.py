@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tapewatch import schemas
 from tapewatch.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import STOPPED, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,22 @@ def odd_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     """All tables without rows."""
     return write_tables(dict.fromkeys(schemas.TABLES, ()), tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch):
+    """Arrange for a job to die right after its n-th Parquet write from now, before it can record that write."""
+    remaining = [0]
+    write = DataFrameWriter.parquet
+
+    def write_and_maybe_stop(writer, *args, **kwargs):
+        write(writer, *args, **kwargs)
+        remaining[0] -= 1
+        if remaining[0] == 0:
+            raise RuntimeError(STOPPED)
+
+    def arrange(n: int) -> None:
+        remaining[0] = n
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_maybe_stop)
+    return arrange

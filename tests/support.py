@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from tapewatch import schemas
 from tapewatch.plans.catalog import QUERIES
 
+STOPPED = "stopped by the test"
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
@@ -91,3 +93,11 @@ def assert_rows(actual: DataFrame, expected: pa.Table | DataFrame | Iterable[tup
     differing = [(a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_same, a, b))]
     assert not differing, f"{len(differing)} of {len(wanted)} rows differ; got and wanted: {differing[:3]}"
     assert len(got) == len(wanted)
+
+
+def assert_near_rank(estimate: float, values: list[float], quantile: float, error: float) -> None:
+    """Assert that an estimate is one of the sorted values and lies within ``error`` of the quantile's rank."""
+    first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+    slack = error * len(values) + 1
+    assert first <= last
+    assert first - slack <= quantile * len(values) <= last + slack
