@@ -7,7 +7,8 @@ timestamps, and it doesn't depend on the time zone of the session or the machine
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numeric import ColumnOrName, as_column, floor_div
+from tapewatch.functions.columns import ColumnOrName, as_column
+from tapewatch.functions.numeric import floor_div
 
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND

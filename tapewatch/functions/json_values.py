@@ -7,16 +7,12 @@ and a number differs from the same digits in quotes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, ColumnOrName, as_column, finite
+from tapewatch.functions.columns import ColumnOrName, as_column, computed_once
+from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, finite
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def computed_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses its result."""
-    return F.explode(F.array(value))
-
-
 def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add the members in ``schema`` as a struct, which is null unless ``text`` holds exactly one JSON object.
 

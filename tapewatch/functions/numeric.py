@@ -5,18 +5,13 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from tapewatch.functions.columns import ColumnOrName, as_column
 
 # Plain decimal notation. Spark's own cast also takes "NaN", "1d" and hexadecimal text.
 INTEGER_PATTERN = r"[+-]?\d+"
 NUMBER_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def truncating_div(value: ColumnOrName, divisor: int) -> Column:
     """Exact integer division towards zero."""
     return F.call_function("div", as_column(value), F.lit(divisor))
@@ -32,11 +27,6 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) <= sys.float_info.max, as_column(value))
 
 
-def or_default(value: ColumnOrName, default: float | str) -> Column:
-    """The value, or a constant where it is null."""
-    return F.coalesce(value, F.lit(default))
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range. Unlike ``least`` and ``greatest``, this keeps a null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

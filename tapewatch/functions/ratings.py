@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numeric import ColumnOrName, as_column, clamp, or_default, two_decimals
+from tapewatch.functions.columns import ColumnOrName, as_column, or_default
+from tapewatch.functions.numeric import clamp, two_decimals
 
 
 def _tier(score: ColumnOrName, upper: float, lower: float, labels: tuple[str, str, str]) -> Column:

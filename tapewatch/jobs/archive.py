@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
+from tapewatch.functions.columns import or_default
 from tapewatch.functions.epoch import month_label, utc_date
-from tapewatch.functions.numeric import or_default
 from tapewatch.operators.quality import deduplicate, validate_lines
 from tapewatch.sources.tables import read_by_symbol, replace_table
 from tapewatch.sources.trade_files import Paths, read_trade_lines

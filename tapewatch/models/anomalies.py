@@ -13,8 +13,9 @@ archive's own stray prices and outsized trades don't distort them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.columns import or_default
 from tapewatch.functions.epoch import MILLISECOND
-from tapewatch.functions.numeric import floor_div, or_default
+from tapewatch.functions.numeric import floor_div
 from tapewatch.operators.ordered import Reach, Total, with_running_totals
 from tapewatch.operators.trades import complete_records, trade_value, usable_trades
 from tapewatch.workspace import checkpointed, lookup_side

@@ -13,8 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewatch.functions.columns import or_default
 from tapewatch.functions.epoch import DAY, HOUR, period_start, utc_date
-from tapewatch.functions.numeric import or_default
 from tapewatch.functions.ratings import LIQUIDITY
 from tapewatch.operators.trades import usable_trades
 from tapewatch.workspace import checkpointed

@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.columns import or_default
 from tapewatch.functions.epoch import HOUR, utc_date, utc_month
-from tapewatch.functions.numeric import clamp, or_default
+from tapewatch.functions.numeric import clamp
 from tapewatch.operators.watchlists import as_coin, lead_market, matched_series
 
 MIN_COMMON_HOURS = 5

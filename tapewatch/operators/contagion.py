@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewatch.functions.columns import or_default
 from tapewatch.functions.epoch import DAY, HOUR, MINUTE, month_label, utc_month
-from tapewatch.functions.numeric import floor_div, or_default
+from tapewatch.functions.numeric import floor_div
 from tapewatch.operators.bars import bar_returns, returns
 from tapewatch.operators.comovement import correlations
 from tapewatch.operators.graphs import walk_centrality, with_components

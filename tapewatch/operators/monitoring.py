@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions import json_values as js
+from tapewatch.functions.columns import ColumnOrName, or_default
 from tapewatch.functions.epoch import HOUR, MILLISECOND, MINUTE, SECOND, parse_instant, period_start, utc_hour
-from tapewatch.functions.numeric import ColumnOrName, or_default, two_decimals
+from tapewatch.functions.numeric import two_decimals
 from tapewatch.operators.latest import latest_items
 from tapewatch.operators.ordered import Reach, Total, with_running_totals
 from tapewatch.workspace import checkpointed

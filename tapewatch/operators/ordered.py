@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.operators.slices import SLICE, Slices, by_slice
-from tapewatch.workspace import stored
+from tapewatch.workspace import checkpointed, lookup_side, stored
 
 
 class Reach(Enum):
@@ -47,14 +47,23 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], position: str, tot
     slices = Slices(rows, [*keys, position])
     if not slices.has_large_group(keys):
         return _scan(rows, keys, position, totals)
-    seeded = rows.withColumns({name: total.value for name, total in totals.items()})
+    sliced = slices.assign(rows).withColumns({name: total.value for name, total in totals.items()})
     totals = {name: total._replace(value=F.col(name)) for name, total in totals.items()}
-    if not slices.has_crowd():
-        return _scan_slices(slices.assign(seeded), keys, position, totals)
-    # No bound can divide the rows of one position. They are merged before the shuffle and get their
-    # totals from a join, whose hot key adaptive execution splits.
-    merged = seeded.groupBy(*keys, position).agg(*_combined(totals))
-    return rows.join(_scan_slices(slices.assign(merged), keys, position, totals), [*keys, position])
+
+    # A crowded position always starts a slice. Its rows are set apart, and need no shuffle at all.
+    crowded = F.col("_crowded")
+    sliced = sliced.withColumn("_crowded", slices.is_at_start() if slices.has_crowd() else F.lit(False))
+    parts = sliced.groupBy(*keys, SLICE, crowded).agg(*[total.aggregate.alias(name) for name, total in totals.items()])
+    parts = checkpointed(parts).withColumn("_part", 2 * F.col(SLICE) - crowded.cast("int"))
+
+    # Every slice is totalled on its own, led by one row without a position that stands for all other parts.
+    leads = _scan(parts, keys, "_part", totals, others_only=True).drop("_part")
+    led = by_slice(sliced.unionByName(leads, allowMissingColumns=True).where(~crowded))
+    result = _scan(led, [SLICE, *keys], position, totals).where(F.col(position).isNotNull())
+    if slices.has_crowd():
+        shared = _scan(parts, keys, "_part", totals).where(crowded).select(SLICE, *totals)
+        result = result.unionByName(sliced.where(crowded).drop(*totals).join(lookup_side(shared), SLICE))
+    return result.drop(SLICE, "_crowded")
 
 
 def with_trailing_sums(
@@ -128,31 +137,14 @@ def with_row_sums(
     return rows.withColumns(sums).drop(*[f"_run_{name}" for name in values])
 
 
-def _scan(rows: DataFrame, groups: Sequence[str], position: str, totals: Mapping[str, Total]) -> DataFrame:
+def _scan(
+    rows: DataFrame, groups: Sequence[str], position: str, totals: Mapping[str, Total], others_only: bool = False
+) -> DataFrame:
+    """Running totals by plain windows. A row without a position comes first in either direction."""
+
     def frame(reach: Reach) -> WindowSpec:
-        ordered = Window.partitionBy(*groups).orderBy(_direction(position, reach))
-        return ordered.rangeBetween(Window.unboundedPreceding, -1 if reach is Reach.BEFORE else Window.currentRow)
+        direction = F.desc_nulls_first if reach is Reach.ONWARDS else F.asc_nulls_first
+        end = -1 if others_only or reach is Reach.BEFORE else Window.currentRow
+        return Window.partitionBy(*groups).orderBy(direction(position)).rangeBetween(Window.unboundedPreceding, end)
 
     return rows.withColumns({name: total.aggregate.over(frame(total.reach)) for name, total in totals.items()})
-
-
-def _scan_slices(rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, Total]) -> DataFrame:
-    """Total every slice on its own, led by one row without a position that stands for all other slices."""
-
-    def other_slices(reach: Reach) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(_direction(SLICE, reach)).rowsBetween(Window.unboundedPreceding, -1)
-
-    subtotals = rows.groupBy(*keys, SLICE).agg(*_combined(totals))
-    carried = subtotals.withColumns(
-        {name: total.aggregate.over(other_slices(total.reach)) for name, total in totals.items()}
-    )
-    together = rows.unionByName(carried.dropna(how="all", subset=list(totals)), allowMissingColumns=True)
-    return _scan(by_slice(together), [SLICE, *keys], position, totals).where(F.col(position).isNotNull()).drop(SLICE)
-
-
-def _combined(totals: Mapping[str, Total]) -> list[Column]:
-    return [total.aggregate.alias(name) for name, total in totals.items()]
-
-
-def _direction(column: str, reach: Reach) -> Column:
-    return F.desc_nulls_first(column) if reach is Reach.ONWARDS else F.asc_nulls_first(column)

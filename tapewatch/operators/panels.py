@@ -6,7 +6,8 @@ Every monitored symbol or pair gets a row, whether or not there is data for it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numeric import or_default, two_decimals
+from tapewatch.functions.columns import or_default
+from tapewatch.functions.numeric import two_decimals
 from tapewatch.functions.ratings import CONTAGION, LIQUIDITY, ContagionRule, LiquidityRule
 from tapewatch.operators.baselines import FIGURES
 from tapewatch.operators.latest import latest_items

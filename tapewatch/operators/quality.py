@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
+from tapewatch.functions.columns import computed_once, or_default
 from tapewatch.functions.epoch import MILLISECOND, utc_month
-from tapewatch.functions.json_values import computed_once
-from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, finite, or_default
+from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, finite
 from tapewatch.operators.ordered import Reach, Total, with_running_totals
 from tapewatch.operators.statistics import trade_statistics, volume_weighted_price
 from tapewatch.operators.trades import trade_value, usable_trades

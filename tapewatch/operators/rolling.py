@@ -7,7 +7,7 @@ from tapewatch.functions.epoch import DAY, MINUTE, period_start
 from tapewatch.functions.ratings import LIQUIDITY
 from tapewatch.operators.ordered import Total, with_running_totals, with_trailing_row_sums, with_trailing_sums
 from tapewatch.operators.trades import TAPE_ORDER, tape_position, trade_value, usable_trades
-from tapewatch.workspace import checkpointed
+from tapewatch.workspace import checkpointed, lookup_side
 
 LARGE_TRADE_VALUE = 5000.0
 
@@ -71,4 +71,4 @@ def price_impact(trades: DataFrame, least_value: float = LARGE_TRADE_VALUE, hori
         F.max(F.when(~is_before, F.col("price"))).alias("price_after"),
     )
     impact = (F.col("price_after") / F.col("price_before")).alias("impact_ratio")
-    return large.join(around, instant).select(*large.columns, "price_before", "price_after", impact)
+    return large.join(lookup_side(around), instant).select(*large.columns, "price_before", "price_after", impact)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.columns import computed_once
 from tapewatch.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -34,7 +35,8 @@ class Slices:
         sample = rows.select(*order).sample(wanted / max(rows.count(), wanted), seed=0).toArrow()
         counted = sample.group_by(self._order).aggregate([([], "count_all")])
         self._draws = counted.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        self._starts = np.arange(self._step, self._draws.num_rows - self._step // 2, self._step)
+        marks = np.arange(self._step, sample.num_rows - self._step // 2, self._step)
+        self._starts = np.unique(np.cumsum(self._draws["count_all"].to_numpy()).searchsorted(marks, side="right"))
 
     def has_large_group(self, keys: Sequence[str]) -> bool:
         """Whether the rows of one value of ``keys``, the leading columns of the order, outweigh a slice."""
@@ -42,9 +44,8 @@ class Slices:
         return bool((groups["count_all_sum"].to_numpy() > self._step).any())
 
     def has_crowd(self) -> bool:
-        """Whether a slice is oversized, because no bound can divide rows that are equal in the order."""
-        weights = np.split(self._draws["count_all"].to_numpy(), self._starts)
-        return any(weight.sum() > 3 * self._step for weight in weights)
+        """Whether rows that are equal in the order, and so can't be divided, overfill a slice or its overlap."""
+        return self.has_large_group(self._order) or bool((np.diff(self._starts, prepend=0) < self._overlap).any())
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, found by binary search."""
@@ -53,7 +54,12 @@ class Slices:
         for power in reversed(range(len(self._starts).bit_length())):
             further = number + 2**power
             rows = rows.withColumn(SLICE, F.when(key >= F.get(starts, further - 1), further).otherwise(number))
-        return rows
+        # A filter that was pushed through the search would triple in size at every step.
+        return rows.withColumn(SLICE, computed_once(number))
+
+    def is_at_start(self) -> Column:
+        """Whether an assigned row has the very key that its slice starts at."""
+        return F.struct(*self._order).eqNullSafe(F.get(self._keys_at(self._starts), F.col(SLICE) - 1))
 
     def is_in_overlap(self) -> Column:
         """Whether an assigned row lies in the overlap before the next slice; null in the last slice."""

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapewatch.functions.columns import ColumnOrName
 from tapewatch.functions.epoch import HOUR, month_label, period_start, utc_month
-from tapewatch.functions.numeric import ColumnOrName
 from tapewatch.operators.trades import tape_position, trade_value
 
 _MEASURES = ("price", "value")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapewatch import schemas
-from tapewatch.functions.numeric import or_default
+from tapewatch.functions.columns import or_default
 from tapewatch.sources import filesystem
 
 

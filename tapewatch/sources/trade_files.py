@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
+from tapewatch.functions.columns import or_default
 from tapewatch.functions.epoch import UNITS
-from tapewatch.functions.numeric import finite, or_default
+from tapewatch.functions.numeric import finite
 from tapewatch.sources import filesystem
 
 Paths = str | Sequence[str]

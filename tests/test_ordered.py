@@ -60,11 +60,18 @@ def test_trailing_row_sums(spark, shape, size):
     assert largest_task_share(result) < 0.45
 
 
-def test_running_totals_spread_a_hot_key_over_the_tasks(spark):
-    result = with_running_totals(shaped(spark, "one hot key"), ["key"], "at", {"total": Total(F.sum, F.col("value"))})
+@pytest.mark.parametrize("shape", ["one hot key", "one hot burst", "one hot instant"])
+def test_running_totals_spread_a_hot_group_over_the_tasks(spark, shape):
+    result = with_running_totals(shaped(spark, shape), ["key"], "at", {"total": Total(F.sum, F.col("value"))})
     assert largest_task_share(result) < 0.35
 
 
+def test_a_filter_on_the_slice_does_not_copy_the_search(spark, capsys):
+    rows = shaped(spark, "one hot key")
+    Slices(rows, ["key", "at"]).assign(rows).where(F.col(SLICE) == 3).explain()
+    assert capsys.readouterr().out.count("CASE WHEN (struct(") <= 5
+
+
 def test_slices_follow_sparks_order_of_nulls_and_text(spark):
     names = F.lit([None, "", "Z", "a", "é", "￮", "\U0001f4b0"])
     rows = spark.range(ROWS).select(names[F.col("id") % 7].alias("key"), F.expr("nullif(id % 900, 5) - 99").alias("at"))
