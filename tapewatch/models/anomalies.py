@@ -17,6 +17,7 @@ from tapewatch.functions.columns import or_default
 from tapewatch.functions.epoch import MILLISECOND
 from tapewatch.functions.numeric import floor_div
 from tapewatch.operators.ordered import Reach, Total, with_running_totals
+from tapewatch.operators.sketches import quantile_sketches
 from tapewatch.operators.trades import complete_records, trade_value, usable_trades
 from tapewatch.workspace import checkpointed, lookup_side
 
@@ -35,13 +36,14 @@ def normal_profiles(trades: DataFrame) -> DataFrame:
     """The ``<trait>_centre`` and ``<trait>_spread`` of every symbol with enough archived trades."""
     # The live stream has only milliseconds, so the archive is measured in them too.
     ticks = usable_trades(trades).withColumn("trade_time", floor_div("trade_time", MILLISECOND))
+    traits = [f"{trait}_trait" for trait in LEAST_SPREAD]
+    sketches = quantile_sketches(_with_traits(ticks, "trade_id"), ["symbol"], traits)
     figures = []
     for trait, least_spread in LEAST_SPREAD.items():
-        quantiles = F.percentile_approx(f"{trait}_trait", _QUANTILES, 1000)
-        spread = F.greatest((quantiles[2] - quantiles[0]) / _DEVIATIONS_APART, F.lit(least_spread))
-        figures += [quantiles[1].alias(f"{trait}_centre"), spread.alias(f"{trait}_spread")]
-    profiles = _with_traits(ticks, "trade_id").groupBy("symbol").agg(F.count("*").alias("trades"), *figures)
-    return profiles.where(F.col("trades") >= MIN_PROFILE_TRADES).drop("trades")
+        low, centre, high = (F.kll_sketch_get_quantile_double(f"{trait}_trait", F.lit(q)) for q in _QUANTILES)
+        spread = F.greatest((high - low) / _DEVIATIONS_APART, F.lit(least_spread))
+        figures += [centre.alias(f"{trait}_centre"), spread.alias(f"{trait}_spread")]
+    return sketches.where(F.kll_sketch_get_n_double("timing_trait") >= MIN_PROFILE_TRADES).select("symbol", *figures)
 
 
 def anomaly_scores(live: DataFrame, profiles: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.epoch import DAY, HOUR, MINUTE, month_label, utc_date
-from tapewatch.functions.numeric import floor_div
+from tapewatch.functions.numeric import clamp
 from tapewatch.operators.bars import bars, log_return
 from tapewatch.operators.slices import Slices
 from tapewatch.operators.trades import usable_trades
@@ -87,15 +87,15 @@ def flow_toxicity(trades: DataFrame, buckets_per_day: int = 50) -> DataFrame:
     closely than a quiet one. A bucket's toxicity is its net buying or selling over its value.
     Market makers withdraw when it stays high, which makes it an early sign of a liquidity crisis.
     """
-    symbol = Window.partitionBy("symbol")
-    day, size, bucket, part = floor_div("start", DAY), F.col("size"), F.col("bucket"), F.col("part")
-    days = F.max(day).over(symbol) - F.min(day).over(symbol) + 1
-    minutes = _flow_bars(trades, MINUTE).withColumns(
-        {
-            "size": F.sum("value").over(symbol) / (days * buckets_per_day),
-            "until": F.sum("value").over(symbol.orderBy("start")),
-            "lean": F.try_divide(F.col("buy_value") - F.col("sell_value"), "value"),
-        }
+    symbol, in_order = Window.partitionBy("symbol"), Window.partitionBy("symbol").orderBy("start")
+    size, bucket, part = F.col("size"), F.col("bucket"), F.col("part")
+    minutes = (
+        _flow_bars(trades, MINUTE)
+        .withColumn("lean", F.try_divide(F.col("buy_value") - F.col("sell_value"), "value"))
+        .withColumn("trade_date", utc_date("start"))
+        .withColumn("opens_day", ~F.lag("trade_date").over(in_order).eqNullSafe(F.col("trade_date")))
+        .withColumn("until", F.sum("value").over(in_order))
+        .withColumn("size", F.sum("value").over(symbol) / (F.count_if("opens_day").over(symbol) * buckets_per_day))
     )
     since = F.col("until") - F.col("value")
     spanned = F.sequence(F.floor(F.try_divide(since, size)), F.floor(F.try_divide("until", size)))
@@ -103,10 +103,10 @@ def flow_toxicity(trades: DataFrame, buckets_per_day: int = 50) -> DataFrame:
         minutes.withColumn("bucket", F.explode(spanned))
         .withColumn("part", F.least("until", (bucket + 1) * size) - F.greatest(since, bucket * size))
         .withColumn("toxicity", F.abs(F.sum(part * F.col("lean")).over(Window.partitionBy("symbol", "bucket"))) / size)
-        .groupBy("symbol", utc_date("start").alias("trade_date"))
+        .groupBy("symbol", "trade_date")
         .agg(
             F.sum(part / size).alias("buckets"),
-            F.try_divide(F.sum(part * F.col("toxicity")), F.sum(part)).alias("toxicity"),
+            clamp(F.try_divide(F.sum(part * F.col("toxicity")), F.sum(part)), 0.0, 1.0).alias("toxicity"),
         )
     )
 

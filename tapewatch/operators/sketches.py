@@ -1,5 +1,7 @@
 """Estimates from sketches of bounded size, where exact answers would need a shuffle of all trades."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,25 @@ DISTINCT_SKETCH_BITS = 14
 _MERGE_LANES = 64
 
 
-def value_quantiles(trades: DataFrame) -> DataFrame:
-    """Median and tail trade values per symbol and month.
+def quantile_sketches(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Reduce each of the ``measures`` to a KLL sketch per key.
 
-    A busy symbol has a sketch in every input partition. These are merged in lanes first, so that
+    A busy key has a sketch in every input partition. These are merged in lanes first, so that
     no single task has to merge them all.
     """
     lanes = (
-        usable_trades(trades)
-        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
-        .groupBy("symbol", utc_month("trade_time").alias("month"), "lane")
-        .agg(F.kll_sketch_agg_double("trade_value", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(*keys, "lane")
+        .agg(*[F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in measures])
     )
-    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
-    months = lanes.groupBy("symbol", "month").agg(merged.alias("sketch"))
+    merged = [F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in measures]
+    return lanes.groupBy(*keys).agg(*merged)
+
+
+def value_quantiles(trades: DataFrame) -> DataFrame:
+    """Median and tail trade values per symbol and month."""
+    dated = usable_trades(trades).withColumn("month", utc_month("trade_time"))
+    months = quantile_sketches(dated, ["symbol", "month"], ["trade_value"]).withColumnRenamed("trade_value", "sketch")
     return months.select(
         "symbol",
         month_label("month").alias("trade_month"),

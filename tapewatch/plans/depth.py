@@ -107,7 +107,7 @@ minutes AS (
           FROM used GROUP BY ALL)),
 buckets AS (
     SELECT symbol, total / n AS size, unnest(range(n)) AS k
-    FROM (SELECT symbol, sum(v) AS total, 50 * (date_diff('day', min(t), max(t)) + 1) AS n FROM minutes GROUP BY ALL)),
+    FROM (SELECT symbol, sum(v) AS total, 50 * count(DISTINCT t::DATE) AS n FROM minutes GROUP BY ALL)),
 parts AS (
     SELECT m.symbol, t, k, size, net / v AS lean, least(reached, (k + 1) * size) - greatest(reached - v, k * size) AS p
     FROM minutes m JOIN buckets b ON m.symbol = b.symbol AND reached > k * size AND reached - v < (k + 1) * size)

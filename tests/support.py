@@ -59,10 +59,6 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _plain(value):
-    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
     approximate = [float(f"{value:.9g}") for value in row if isinstance(value, float)]
@@ -72,10 +68,8 @@ def _sort_key(row: tuple) -> tuple:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as sorted tuples, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table
-    ]
-    return sorted(zip(*[map(_plain, column.to_pylist()) for column in columns]), key=_sort_key)
+    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table]
+    return sorted(zip(*[column.to_pylist() for column in columns]), key=_sort_key)
 
 
 def _same(left, right) -> bool:
