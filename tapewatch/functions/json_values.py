@@ -1,7 +1,8 @@
-"""Strict, typed access to JSON text. Malformed input gives null and never an error.
+"""Strict, typed access to JSON text through Spark's variant type.
 
-Members whose JSON type matters are declared as ``variant``. Then an absent key differs from a null,
-and a number differs from the same digits in quotes.
+Variants suit exchange payloads where ``from_json`` doesn't: keys that differ only by case stay
+apart, an absent key differs from a null, and a number differs from the same digits in quotes.
+Malformed input gives null and never an error.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,28 +11,30 @@ from pyspark.sql import functions as F
 from tapewatch.functions.columns import ColumnOrName, as_column, computed_once
 from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, finite
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+def with_json_object(frame: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
+    """Add a variant column that is null unless ``text`` holds exactly one JSON object.
 
-def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> DataFrame:
-    """Add the members in ``schema`` as a struct, which is null unless ``text`` holds exactly one JSON object.
-
-    Spark's parser ignores whatever follows the first value. So the text is read as the first element
-    of a list, and its own checksum must come back in the second. The parser also treats a mistyped
-    member like broken syntax. The few texts that it rejects get a slower second reading, as a
-    variant, in which such a member is merely null.
+    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
+    as the first element of a list, and its own checksum must come back as the second. If a key
+    occurs twice the last value counts, which Spark offers only as a session setting.
     """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(text)
-    listed = F.concat(F.lit('{"list":['), text, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]}"))
-    list_type = f"array<struct<{schema}, _checksum bigint>>"
-    first_reading = F.from_json(listed, f"list {list_type}, misfit string", _OPTIONS)
-    second_reading = F.try_variant_get(F.try_parse_json(listed), "$.list", list_type)
-    parsed = F.col(name)
-    return (
-        frame.withColumn(name, computed_once(first_reading))
-        .withColumn(name, F.when(parsed["misfit"].isNull(), parsed["list"]).otherwise(second_reading))
-        .withColumn(name, F.when(F.get(parsed, 1)["_checksum"] == checksum, F.get(parsed, 0)))
-    )
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
+    parsed = frame.withColumn(name, computed_once(F.when(as_column(text).rlike(r"\A\s*\{"), listed)))
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == checksum
+    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+
+
+def member(value: ColumnOrName, path: str) -> Column:
+    """An object's member. It is SQL null only if the key is absent or the value is no object."""
+    return F.try_variant_get(value, f"$.{path}", "variant")
+
+
+def is_missing(value: Column) -> Column:
+    """Whether a member is absent or JSON null."""
+    return value.isNull() | F.is_variant_null(value)
 
 
 def is_text(value: Column) -> Column:
@@ -54,17 +57,16 @@ def integer_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
-def whole_number(value: Column) -> Column:
-    """An integer from a JSON number, whose fraction is dropped, or from integer text."""
-    text = printed(value)
-    convertible = _reads_as(text, INTEGER_PATTERN) | (~is_text(value) & _reads_as(text, NUMBER_PATTERN))
-    return F.coalesce(integer_value(value), F.when(convertible, F.try_variant_get(value, "$", "bigint")))
+def finite_number(value: Column) -> Column:
+    """A finite double from a JSON number or from numeric text."""
+    return F.when(_reads_as(value, NUMBER_PATTERN), finite(printed(value).try_cast("double")))
 
 
-def finite_number(text: ColumnOrName) -> Column:
-    """A finite double from a member declared as ``string``, be it a JSON number or numeric text."""
-    return F.when(_reads_as(text, NUMBER_PATTERN), finite(as_column(text).try_cast("double")))
+def whole_number(value: Column) -> Column:
+    """An integer from a JSON number, whose fraction is dropped, or from integer text."""
+    acceptable = _reads_as(value, INTEGER_PATTERN) | (~is_text(value) & _reads_as(value, NUMBER_PATTERN))
+    return F.when(acceptable, F.try_variant_get(value, "$", "bigint"))
 
 
-def _reads_as(text: ColumnOrName, pattern: str) -> Column:
-    return as_column(text).rlike(rf"\A\s*{pattern}\s*\z")
+def _reads_as(value: Column, pattern: str) -> Column:
+    return printed(value).rlike(rf"\A\s*{pattern}\s*\z")

@@ -45,9 +45,10 @@ def freshness_summary(ages: DataFrame) -> DataFrame:
 
 def probe_metrics(probes: DataFrame) -> DataFrame:
     """Response times of each run of test requests, and the mean age of the ticker entries they got."""
-    answered = probes.withColumn("body", F.when(F.col("response_ms").isNotNull(), F.col("body")))
-    entries = js.with_json_object(answered, "body", "live_ticker array<struct<timestamp string>>", "report").select(
-        "run_id", "finished_at", "response_ms", F.posexplode_outer("report.live_ticker").alias("place", "entry")
+    answer = F.when(F.col("response_ms").isNotNull(), F.col("body"))
+    ticker = F.try_variant_get("report", "$.live_ticker", "array<struct<timestamp: string>>")
+    entries = js.with_json_object(probes, answer, "report").select(
+        "run_id", "finished_at", "response_ms", F.posexplode_outer(ticker).alias("place", "entry")
     )
     response = F.when(or_default("place", 0) == 0, F.col("response_ms"))
     return (

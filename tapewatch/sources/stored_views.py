@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewatch.sources.tables import read_by_symbol, write_by_symbol
+from tapewatch.sources.tables import read_by_symbol, replace_table
 
 VIEW_SCHEMAS = {
     "summary": (
@@ -37,13 +37,17 @@ def write_views(views: Mapping[str, DataFrame], folder: str) -> None:
     """Replace the given views. They are small, so they are written side by side."""
     with ThreadPoolExecutor(len(views)) as pool:
         writes = [
-            pool.submit(inheritable_thread_target(view.sparkSession)(write_by_symbol), view, f"{folder}/{name}")
+            pool.submit(inheritable_thread_target(view.sparkSession)(_write_view), view, f"{folder}/{name}")
             for name, view in views.items()
         ]
     for write in writes:
         write.result()
 
 
+def _write_view(view: DataFrame, path: str) -> None:
+    replace_table(view.repartition("symbol"), path, "symbol")
+
+
 def read_view(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a view with its declared schema. One that was never written has no rows."""
     return read_by_symbol(spark, f"{folder}/{name}", VIEW_SCHEMAS[name])

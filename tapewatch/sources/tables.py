@@ -53,13 +53,12 @@ def publish_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
-def write_by_symbol(frame: DataFrame, path: str, *sort_by: str) -> None:
-    """Replace a table that has one folder per symbol.
+def write_by_symbol(frame: DataFrame, path: str, order: str) -> None:
+    """Replace a large table that has one folder per symbol.
 
-    Rebalancing splits a busy symbol over many tasks and gives a quiet one a single file.
-    Sorting lets readers skip row groups by the ``sort_by`` columns.
+    A busy symbol is split into files that each cover a range of ``order``, which readers can skip by.
     """
-    replace_table(frame.hint("rebalance", "symbol").sortWithinPartitions("symbol", *sort_by), path, "symbol")
+    replace_table(frame.repartitionByRange("symbol", order).sortWithinPartitions("symbol", order), path, "symbol")
 
 
 def read_by_symbol(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -53,4 +53,4 @@ def test_single_trades_are_shuffled_once(plan, name):
 
 def test_a_payload_is_decoded_and_parsed_once(plan):
     text = plan("decode_stream_records")
-    assert (text.count("unbase64("), text.count("from_json(")) == (1, 1)
+    assert [text.count(step) for step in ("unbase64(", "regexp_replace(", "parseJson(")] == [1, 3, 1]
