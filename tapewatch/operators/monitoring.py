@@ -11,7 +11,7 @@ from tapewatch.functions.epoch import HOUR, MILLISECOND, MINUTE, SECOND, parse_i
 from tapewatch.functions.numeric import two_decimals
 from tapewatch.operators.latest import latest_items
 from tapewatch.operators.ordered import Reach, Total, with_running_totals
-from tapewatch.workspace import checkpointed
+from tapewatch.workspace import checkpointed, stored
 
 
 def _age_ms(written: ColumnOrName, now: ColumnOrName) -> Column:
@@ -117,7 +117,7 @@ def latency_by_load(probes: DataFrame, records: DataFrame, span: int = MINUTE) -
         "sign",
         (F.unix_micros("finished_at") - F.when(F.col("sign") < 0, span).otherwise(0)).alias("at"),
     )
-    timeline = checkpointed(arrivals).unionByName(edges, allowMissingColumns=True)
+    timeline = stored(arrivals, "arrivals").unionByName(edges, allowMissingColumns=True)
     counted = with_running_totals(timeline, [], "at", {"arrived": Total(F.sum, F.isnull("sign").cast("bigint"))})
     loads = (
         counted.where(F.col("sign").isNotNull())

@@ -12,7 +12,7 @@ from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, finite
 from tapewatch.operators.ordered import Reach, Total, with_running_totals
 from tapewatch.operators.statistics import trade_statistics, volume_weighted_price
 from tapewatch.operators.trades import trade_value, usable_trades
-from tapewatch.workspace import checkpointed, lookup_side
+from tapewatch.workspace import lookup_side, stored
 
 QUOTE_TOLERANCE = 1e-6
 # Epoch microseconds of this century lie above this; epoch milliseconds lie below it.
@@ -124,7 +124,7 @@ def id_gaps(trades: DataFrame) -> DataFrame:
         .agg(F.bit_or(bit).alias("bits"), F.min(trade_id).alias("least"), F.max(trade_id).alias("greatest"))
     )
     linked = with_running_totals(
-        checkpointed(words), ["symbol"], "word", {"previous": Total(F.max, F.col("greatest"), Reach.BEFORE)}
+        stored(words, "ids"), ["symbol"], "word", {"previous": Total(F.max, F.col("greatest"), Reach.BEFORE)}
     )
     has_holes = F.bit_count("bits") <= F.col("greatest") - F.col("least")
     unpacked = F.filter(F.sequence("least", "greatest"), lambda n: F.getbit("bits", n.bitwiseAND(63).cast("int")) == 1)

@@ -7,7 +7,7 @@ from tapewatch.functions.epoch import HOUR, MINUTE, month_label, period_start, u
 from tapewatch.operators.bars import bars, log_return, returns
 from tapewatch.operators.ordered import Total, with_running_totals
 from tapewatch.operators.trades import usable_trades
-from tapewatch.workspace import checkpointed, lookup_side
+from tapewatch.workspace import lookup_side, stored
 
 EWMA_DECAY = 0.94
 
@@ -67,7 +67,7 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
         .agg(F.max("price").alias("high"), F.min("price").alias("low"))
     )
     hour_high = {"hour_high": Total(F.max, F.col("high"))}
-    scanned = with_running_totals(checkpointed(instants), ["start", "symbol"], "trade_time", hour_high)
+    scanned = with_running_totals(stored(instants, "instants"), ["start", "symbol"], "trade_time", hour_high)
     peak = F.greatest("earlier_high", "hour_high")
     fall = F.struct((F.col("low") / peak).alias("ratio"), "trade_time", peak.alias("peak"), "low")
     troughs = scanned.groupBy("symbol", utc_month("start").alias("month")).agg(F.min(fall).alias("fall"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.columns import computed_once
@@ -33,44 +33,60 @@ class Slices:
         self._step = max(DRAWS_PER_SLICE, 8 * overlap)
         wanted = min(SLICES_PER_TASK * shuffle_partitions(self._spark) * self._step, MAX_DRAWS)
         sample = rows.select(*order).sample(wanted / max(rows.count(), wanted), seed=0).toArrow()
-        counted = sample.group_by(self._order).aggregate([([], "count_all")])
-        self._draws = counted.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+        self._draws = _sorted(sample.group_by(self._order).aggregate([([], "count_all")]))
         marks = np.arange(self._step, sample.num_rows - self._step // 2, self._step)
         self._starts = np.unique(np.cumsum(self._draws["count_all"].to_numpy()).searchsorted(marks, side="right"))
 
     def has_large_group(self, keys: Sequence[str]) -> bool:
-        """Whether the rows of one value of ``keys``, the leading columns of the order, outweigh a slice."""
+        """Whether the rows of one value of ``keys``, which lead the order, exceed half a task's share."""
         groups = self._draws.group_by(list(keys)).aggregate([("count_all", "sum")])
-        return bool((groups["count_all_sum"].to_numpy() > self._step).any())
+        return bool((groups["count_all_sum"].to_numpy() > self._step * SLICES_PER_TASK / 2).any())
 
     def has_crowd(self) -> bool:
-        """Whether rows that are equal in the order, and so can't be divided, overfill a slice or its overlap."""
+        """Whether rows that are equal in the order, and so can't be divided, upset the balance or an overlap."""
         return self.has_large_group(self._order) or bool((np.diff(self._starts, prepend=0) < self._overlap).any())
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by binary search."""
-        key, starts, number = F.struct(*self._order), self._keys_at(self._starts), F.col(SLICE)
-        rows = rows.withColumn(SLICE, F.lit(0))
-        for power in reversed(range(len(self._starts).bit_length())):
-            further = number + 2**power
-            rows = rows.withColumn(SLICE, F.when(key >= F.get(starts, further - 1), further).otherwise(number))
-        # A filter that was pushed through the search would triple in size at every step.
-        return rows.withColumn(SLICE, computed_once(number))
+        """Add each row's slice number."""
+        return cut_at(rows, self._keys_at(self._starts))
 
     def is_at_start(self) -> Column:
         """Whether an assigned row has the very key that its slice starts at."""
-        return F.struct(*self._order).eqNullSafe(F.get(self._keys_at(self._starts), F.col(SLICE) - 1))
+        starts = _as_array(self._spark, self._keys_at(self._starts))
+        return F.struct(*self._order).eqNullSafe(F.get(starts, F.col(SLICE) - 1))
 
     def is_in_overlap(self) -> Column:
         """Whether an assigned row lies in the overlap before the next slice; null in the last slice."""
-        return F.struct(*self._order) >= F.get(self._keys_at(self._starts - self._overlap), SLICE)
+        overlap_starts = _as_array(self._spark, self._keys_at(self._starts - self._overlap))
+        return F.struct(*self._order) >= F.get(overlap_starts, SLICE)
 
-    def _keys_at(self, places: np.ndarray) -> Column:
-        """Sampled keys as one array. As a literal, it would be spelled out wherever the plan uses it."""
-        keys = self._draws.select(self._order).take(places).to_struct_array().combine_chunks()
-        return self._spark.createDataFrame(pa.table({"keys": pa.ListArray.from_arrays([0, len(keys)], keys)})).scalar()
+    def _keys_at(self, places: np.ndarray) -> pa.Table:
+        return self._draws.select(self._order).take(places)
+
+
+def cut_at(rows: DataFrame, starts: pa.Table) -> DataFrame:
+    """Add each row's slice number: how many of the keys in ``starts`` it reaches, found by binary search."""
+    key, number, starts = F.struct(*starts.column_names), F.col(SLICE), _sorted(starts)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for power in reversed(range(len(starts).bit_length())):
+        stride = 2**power
+        midpoints = _as_array(rows.sparkSession, starts[stride - 1 :: 2 * stride])
+        is_beyond = key >= F.get(midpoints, F.shiftright(number, power + 1))
+        rows = rows.withColumn(SLICE, number + F.when(is_beyond, stride).otherwise(0))
+    # A filter that was pushed through the search would double in size at every step.
+    return rows.withColumn(SLICE, computed_once(number))
 
 
 def by_slice(rows: DataFrame) -> DataFrame:
     """Deal the slices out to the tasks in turn. Hashing them would load some tasks twice as much as others."""
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+
+
+def _sorted(keys: pa.Table) -> pa.Table:
+    return keys.sort_by([(name, "ascending") for name in keys.column_names], null_placement="at_start")
+
+
+def _as_array(spark: SparkSession, keys: pa.Table) -> Column:
+    """Keys as one array. As a literal, it would be spelled out in every description of the plan."""
+    structs = keys.to_struct_array().combine_chunks()
+    return spark.createDataFrame(pa.table({"keys": pa.ListArray.from_arrays([0, len(structs)], structs)})).scalar()

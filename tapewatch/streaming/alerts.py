@@ -52,6 +52,14 @@ def start_liquidity_alerts(
     alerts, state = _status_stores(trades.sparkSession, folder)
     in_order = Window.partitionBy("symbol").orderBy("window_start")
 
+    def to_windows(batch: DataFrame) -> DataFrame:
+        window_start = F.timestamp_micros(period_start(live_micros(), length)).alias("window_start")
+        return batch.groupBy("symbol", window_start).agg(
+            F.sum(trade_value()).alias("value"),
+            F.count("*").alias("trade_count"),
+            F.max("arrived_at").alias("arrived_at"),
+        )
+
     def advance(held: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
         windows = (
             held.unionByName(batch, allowMissingColumns=True)
@@ -76,14 +84,7 @@ def start_liquidity_alerts(
         alerts.append(rated.where(F.col("closed") & ~was_closed & _status_changed()), batch_no)
         return rated.where(~F.col("superseded"))
 
-    single_trades = on_time(trades).select(
-        "symbol",
-        "arrived_at",
-        F.timestamp_micros(period_start(live_micros(), length)).alias("window_start"),
-        trade_value().alias("value"),
-        F.lit(1).alias("trade_count"),
-    )
-    return start_folding(single_trades, state, advance, folder, every)
+    return start_folding(on_time(trades), state, advance, folder, every, reduce=to_windows)
 
 
 def read_liquidity_alerts(spark: SparkSession, folder: str, include_open: bool = False) -> DataFrame:

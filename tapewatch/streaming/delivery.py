@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.functions.epoch import DAY, utc_hour
 from tapewatch.operators.ordered import Total, with_running_totals
 from tapewatch.operators.trades import complete_records, trade_value
+from tapewatch.session import using_defaults
 from tapewatch.sources.sinks import BatchLog, KeyedTable, Snapshot
 from tapewatch.streaming.lateness import is_late, watermarked
-from tapewatch.streaming.runner import start_batches, start_folding
+from tapewatch.streaming.runner import LARGE_STATE, start_batches, start_folding
 
 LAG_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # An estimated percentile's rank is off by at most the number of records divided by this.
@@ -39,7 +40,8 @@ def start_deduplication(trades: DataFrame, folder: str, every: str | None = None
         )
     )
     fresh = firsts.where("is_new").withColumn("trade_time", F.unix_millis("event_time"))
-    return start_batches(fresh, _passed_trades(trades.sparkSession, folder).append, folder, every)
+    with using_defaults(trades.sparkSession, LARGE_STATE):
+        return start_batches(fresh, _passed_trades(trades.sparkSession, folder).append, folder, every)
 
 
 def read_passed_trades(spark: SparkSession, folder: str) -> DataFrame:

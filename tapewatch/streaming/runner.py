@@ -7,12 +7,14 @@ together. A job started without an interval (``every``) works off what is waitin
 import logging
 from collections import Counter
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapewatch.session import using_settings
+from tapewatch.session import using_defaults
 from tapewatch.sources.sinks import NO_BATCH, Snapshot, require_current
+from tapewatch.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,14 @@ _STREAM_SETTINGS = {
     # No job waits for the watermark to emit results, so a batch without data has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# For state that grows with the trading volume, which is too much for the executors' heaps.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_appending(stream: DataFrame, path: str, folder: str, every: str | None) -> StreamingQuery:
@@ -43,19 +53,22 @@ def start_folding(
     folder: str,
     every: str | None,
     publish: BatchHandler | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Fold every batch into a small state table: ``advance(state, batch, batch_no)`` gives the next state.
 
     Spark's custom stateful operators send all records of a key to one task, and one symbol can be
     a third of the stream. A fold reduces the batch across the whole cluster first.
-    ``publish`` gets the state after every batch.
+    ``publish`` gets the state after every batch. An ``advance`` that reads the batch more than once
+    should give ``reduce``, and then gets its cached result instead.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         version = state.version()
         require_current(batch_no, version.batch_no, state.path)
         if version.batch_no < batch_no:
-            state.replace(advance(state.read(version), batch, batch_no), batch_no)
+            with cached(reduce(batch)) if reduce else nullcontext(batch) as rows:
+                state.replace(advance(state.read(version), rows, batch_no), batch_no)
         if publish:
             publish(state.read(), batch_no)
 
@@ -78,5 +91,5 @@ def drain(query: StreamingQuery) -> Counter:
 
 def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with using_settings(stream.sparkSession, _STREAM_SETTINGS):
+    with using_defaults(stream.sparkSession, _STREAM_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()

@@ -179,33 +179,34 @@ def start_bursts(
     """
     closed_bursts, open_bursts = _burst_stores(trades.sparkSession, folder)
 
-    def merged(spans: DataFrame, group: Column) -> DataFrame:
-        return spans.groupBy("symbol", group.alias("group")).agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("trade_count").alias("trade_count"),
-            F.sum("volume_usd").alias("volume_usd"),
-        ).drop("group")
-
-    def advance(held: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
-        spans = merged(batch, floor_div("first_time", gap_ms)).unionByName(held)
+    def to_spans(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("symbol", floor_div("trade_time", gap_ms).alias("period")).agg(
+            F.min("trade_time").alias("first_time"),
+            F.max("trade_time").alias("last_time"),
+            F.count("*").alias("trade_count"),
+            F.sum(trade_value()).alias("volume_usd"),
+            F.max("arrived_at").alias("arrived_at"),
+        )
+
+    def advance(held: DataFrame, spans: DataFrame, batch_no: int) -> DataFrame:
         in_order = Window.partitionBy("symbol").orderBy("first_time")
         quiet = F.col("first_time") - F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        chained = spans.withColumn("opens", quiet > gap_ms).withColumn("burst", F.count_if("opens").over(in_order))
-        bursts = merged(chained, F.col("burst"))
-        is_closed = (F.col("last_time") + gap_ms) * MILLISECOND < settled_before(batch)
+        bursts = (
+            held.unionByName(spans.select(held.columns))
+            .withColumn("opens", quiet > gap_ms)
+            .withColumn("burst", F.count_if("opens").over(in_order))
+            .groupBy("symbol", "burst")
+            .agg(
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+                *[F.sum(name).alias(name) for name in ("trade_count", "volume_usd")],
+            )
+        )
+        is_closed = (F.col("last_time") + gap_ms) * MILLISECOND < settled_before(spans)
         closed_bursts.append(bursts.where(is_closed), batch_no)
         return bursts.where(~is_closed)
 
-    single_trades = on_time(trades).select(
-        "symbol",
-        "arrived_at",
-        F.col("trade_time").alias("first_time"),
-        F.col("trade_time").alias("last_time"),
-        F.lit(1).alias("trade_count"),
-        trade_value().alias("volume_usd"),
-    )
-    return start_folding(single_trades, open_bursts, advance, folder, every)
+    return start_folding(on_time(trades), open_bursts, advance, folder, every, reduce=to_spans)
 
 
 def read_bursts(spark: SparkSession, folder: str) -> DataFrame:

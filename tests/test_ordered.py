@@ -5,7 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapewatch.operators.ordered import Reach, Total, with_running_totals, with_trailing_row_sums, with_trailing_sums
+from tapewatch.operators.rolling import with_price_as_of
 from tapewatch.operators.slices import SLICE, Slices
+from tapewatch.sources.tables import read_table
 from tests.support import assert_rows
 
 ROWS = 12_000
@@ -66,10 +68,16 @@ def test_running_totals_spread_a_hot_group_over_the_tasks(spark, shape):
     assert largest_task_share(result) < 0.35
 
 
+def test_prices_as_of_are_the_same_when_the_lookups_are_too_many_to_send_to_every_task(spark, odd_dir):
+    trades = read_table(spark, odd_dir, "trades")
+    lookups = trades.selectExpr("symbol", "trade_time + trade_id % 3 - 1 AS at").dropna().where("at % 7 = 0")
+    assert_rows(with_price_as_of(lookups, trades, max_cuts=0), with_price_as_of(lookups, trades))
+
+
 def test_a_filter_on_the_slice_does_not_copy_the_search(spark, capsys):
     rows = shaped(spark, "one hot key")
     Slices(rows, ["key", "at"]).assign(rows).where(F.col(SLICE) == 3).explain()
-    assert capsys.readouterr().out.count("CASE WHEN (struct(") <= 5
+    assert capsys.readouterr().out.count("CASE WHEN (struct(") == 4
 
 
 def test_slices_follow_sparks_order_of_nulls_and_text(spark):

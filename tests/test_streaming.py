@@ -156,13 +156,20 @@ def test_late_records_are_counted_and_a_future_trade_silences_nothing(spark, emp
     assert feed.result().agg(F.sum("trade_count")).first()[0] == 4 * 5
 
 
+@pytest.mark.parametrize("job", ["bursts", "liquidity-alerts", "pair-moves"])
+def test_a_job_with_several_outputs_counts_a_late_record_once(spark, odd_dir, tmp_path, job):
+    assert LiveFeed(spark, job, odd_dir, tmp_path).send(DAY, (0, 1.0, 1), (DAY, 1.0, 2)) == {"late_records": 1}
+
+
 def test_deduplication_forgets_trades_after_a_day(spark, empty_dir, tmp_path):
     feed = LiveFeed(spark, "deduplication", empty_dir, tmp_path)
     feed.send(0, *[(0, 1.0, trade_id) for trade_id in range(20)])
     feed.send(DAY, (0, 2.0, 0))
     feed.send(2 * DAY, (2 * DAY, 1.0, 20))
     feed.send(2 * DAY, (0, 3.0, 1))
-    assert feed.query.lastProgress.stateOperators[0].numRowsTotal == 1
+    (state,) = feed.query.lastProgress.stateOperators
+    assert state.numRowsRemoved == 20
+    assert "rocksdbPutCount" in state.customMetrics
     assert_rows(feed.result().select("trade_id", "quantity"), [(trade_id, 1.0) for trade_id in range(21)])
 
 
