@@ -7,7 +7,6 @@ from tapewatch.functions.epoch import HOUR, month_number, period_start, utc_date
 from tapewatch.functions.ratings import CONTAGION, LIQUIDITY, ContagionRule, LiquidityRule
 from tapewatch.operators.bars import bars
 from tapewatch.operators.latest import top_per_key
-from tapewatch.operators.ordered import with_row_sums
 from tapewatch.operators.trades import TAPE_ORDER, usable_trades
 from tapewatch.operators.watchlists import pair_legs, with_both_coins
 from tapewatch.workspace import checkpointed
@@ -28,8 +27,9 @@ def liquidity_history(trades: DataFrame, rule: LiquidityRule = LIQUIDITY) -> Dat
     hourly = used.withColumn("start", period_start("trade_time", HOUR))
     tails = top_per_key(hourly, ["start", "symbol"], newest_first, rule.window_trades, "recency")
     in_order = Window.partitionBy("symbol").orderBy("start", F.desc("recency"))
-    summed = with_row_sums(tails, in_order, rule.window_trades, {"value_sum": F.col("trade_value")}, "window_trades")
-    hours = summed.where(F.col("recency") == 1).withColumn("live_mean", F.col("value_sum") / F.col("window_trades"))
+    value_sum = F.sum("trade_value").over(in_order.rowsBetween(1 - rule.window_trades, 0))
+    live_mean = value_sum / F.least(F.row_number().over(in_order), F.lit(rule.window_trades))
+    hours = tails.withColumn("live_mean", live_mean).where(F.col("recency") == 1)
     months = used.groupBy("symbol", (_month("trade_time") + 1).alias("month")).agg(F.avg("trade_value").alias("usual"))
     baseline = rule.baseline("usual")
     rated = (

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tapewatch.functions.epoch import DAY, HOUR, MINUTE, period_start, utc_month
 from tapewatch.functions.numeric import truncating_div
 from tapewatch.operators.trades import tape_position, usable_trades
-from tapewatch.workspace import checkpointed
 
 
 def bars(trades: DataFrame, length: int, *more: Column) -> DataFrame:
@@ -63,8 +62,8 @@ def returns(trades: DataFrame, length: int) -> DataFrame:
 
 
 def candles(trades: DataFrame) -> DataFrame:
-    """Minute, hour and day candles from a single pass over the trades."""
-    minutes = checkpointed(bars(trades, MINUTE))
+    """Minute, hour and day candles from one pass over the trades, whose shuffle all three reuse."""
+    minutes = bars(trades, MINUTE)
     hours = roll_up(minutes, HOUR)
     stacked = minutes.withColumn("resolution", F.lit("minute"))
     for resolution, longer in {"hour": hours, "day": roll_up(hours, DAY)}.items():

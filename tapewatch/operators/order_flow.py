@@ -115,11 +115,13 @@ def order_sweeps(trades: DataFrame) -> DataFrame:
     """Orders that were filled at several prices, and their slippage. Fills share symbol, instant and side."""
     order = ["trade_time", "symbol", "is_buyer_maker"]
     fills = usable_trades(trades).where(F.col("is_buyer_maker").isNotNull())
-    if Slices(fills, order).has_large_group(order):
+    slices = Slices(fills, order)
+    if slices.has_large_group(order):
         price_levels = F.count_distinct("price")
     else:
         # No order is too large for a task, and ranking its prices there saves the second shuffle of a distinct count.
-        fills = fills.withColumn("level", F.dense_rank().over(Window.partitionBy(order).orderBy("price")))
+        level = F.dense_rank().over(Window.partitionBy(order).orderBy("price"))
+        fills = slices.by_group(fills, order).withColumn("level", level)
         price_levels = F.max("level").cast("bigint")
     orders = fills.groupBy(order).agg(
         F.count("*").alias("fills"),

@@ -5,15 +5,19 @@ the same results, but cut a large group into slices and pass on only what a slic
 neighbours. Neither a busy symbol, nor a burst, nor a flood of copies makes a long task.
 """
 
-import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from enum import Enum, auto
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.operators.slices import SLICE, Slices, by_slice
+from tapewatch.operators.slices import SLICE, Slices
 from tapewatch.workspace import checkpointed, lookup_side, stored
 
 
@@ -46,7 +50,7 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], position: str, tot
     """
     slices = Slices(rows, [*keys, position])
     if not slices.has_large_group(keys):
-        return _scan(rows, keys, position, totals)
+        return _scan(slices.by_group(rows, keys), keys, position, totals)
     sliced = slices.assign(rows).withColumns({name: total.value for name, total in totals.items()})
     totals = {name: total._replace(value=F.col(name)) for name, total in totals.items()}
 
@@ -58,7 +62,7 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], position: str, tot
 
     # Every slice is totalled on its own, led by one row without a position that stands for all other parts.
     leads = _scan(parts, keys, "_part", totals, others_only=True).drop("_part")
-    led = by_slice(sliced.unionByName(leads, allowMissingColumns=True).where(~crowded))
+    led = slices.by_slice(sliced.unionByName(leads, allowMissingColumns=True).where(~crowded))
     result = _scan(led, [SLICE, *keys], position, totals).where(F.col(position).isNotNull())
     if slices.has_crowd():
         shared = _scan(parts, keys, "_part", totals).where(crowded).select(SLICE, *totals)
@@ -82,10 +86,12 @@ def with_trailing_sums(
     both = both.withColumns({name: F.col(name) + F.when(echo, span).otherwise(0) for name in ("_period", position)})
     starts = {f"_start_{name}": Total(F.sum, F.when(~echo, value)) for name, value in values.items()}
     ends = {f"_end_{name}": Total(F.sum, F.when(echo, value), Reach.ONWARDS) for name, value in values.items()}
-    if Slices(timed, groups).has_large_group(groups):
+    slices = Slices(timed, groups)
+    if slices.has_large_group(groups):
         scanned = with_running_totals(both, groups, position, starts | ends).where(~echo)
     else:
-        scanned = _scan(_scan(both, groups, position, ends).where(~echo), groups, position, starts)
+        with_ends = _scan(slices.by_group(both, groups), groups, position, ends)
+        scanned = _scan(with_ends.where(~echo), groups, position, starts)
     sums = [(F.col(f"_start_{name}") + F.coalesce(f"_end_{name}", F.lit(0))).alias(name) for name in values]
     return scanned.select(*rows.columns, *sums)
 
@@ -96,6 +102,7 @@ def with_trailing_row_sums(
     """Add sums over each row and the ``size - 1`` rows of its key before it, and their number as ``count``.
 
     The last rows of every slice are lent to the next, so the rows are shuffled only once.
+    Keys and values must not be null.
     """
     columns, order = rows.columns, [*keys, *order]
     slices = Slices(rows, order, overlap=size)
@@ -105,36 +112,39 @@ def with_trailing_row_sums(
         slices = Slices(rows, order, overlap=size)
     roles = F.when(slices.is_in_overlap(), F.lit([0, 1])).otherwise(F.lit([0]))
     dealt = slices.assign(rows).withColumn("_lent", F.explode(roles)).withColumn(SLICE, F.col(SLICE) + F.col("_lent"))
-    in_order = Window.partitionBy(SLICE, *keys).orderBy(*order[len(keys) :])
-    summed = with_row_sums(by_slice(dealt), in_order, size, values, count)
-    return summed.where(F.col("_lent") == 0).select(*columns, count, *values)
-
-
-def with_row_sums(
-    rows: DataFrame, in_order: WindowSpec, size: int, values: Mapping[str, Column], count: str
-) -> DataFrame:
-    """``with_trailing_row_sums`` within a window whose partitions are known to be of bounded size.
-
-    A sliding frame would add ``size`` terms for every row. Sums of short runs, and then of runs,
-    need about twice the root of that.
+    arranged = slices.by_slice(dealt).sortWithinPartitions(SLICE, *order).select(*columns, "_lent")
+    arranged = arranged.withColumns({name: value.cast("double") for name, value in values.items()})
+    schema = arranged.select(*columns, F.lit(0).cast("bigint").alias(count), *values).schema
+    return arranged.mapInArrow(partial(_slide, keys, list(values), size, count, schema.names), schema)
+
+
+def _slide(
+    keys: Sequence[str],
+    values: Sequence[str],
+    size: int,
+    count: str,
+    output: Sequence[str],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Slide a window of ``size`` rows over sorted batches, holding only its tail from one batch to the next.
+
+    A Spark window would buffer the whole slice and is several times slower at summing each frame.
     """
-
-    def lagged_sum(name: str, lags: Iterable[int]) -> Column:
-        return sum((F.lag(name, lag, 0).over(in_order) if lag else F.col(name) for lag in lags), F.lit(0))
-
-    run = math.isqrt(size)
-    in_runs = size - size % run
-    rows = rows.withColumns(dict(values)).withColumns(
-        {
-            count: F.least(F.row_number().over(in_order), F.lit(size)).cast("bigint"),
-            **{f"_run_{name}": lagged_sum(name, range(run)) for name in values},
-        }
-    )
-    sums = {
-        name: lagged_sum(f"_run_{name}", range(0, in_runs, run)) + lagged_sum(name, range(in_runs, size))
-        for name in values
-    }
-    return rows.withColumns(sums).drop(*[f"_run_{name}" for name in values])
+    tail = []
+    for batch in batches:
+        rows = pa.concat_batches([*tail, batch])
+        tail = [rows[-size:]]
+        place = np.arange(len(rows))
+        opens_group = np.zeros(len(rows), bool)
+        for key in keys:
+            opens_group[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False)
+        added = {count: np.minimum(place - np.maximum.accumulate(place * opens_group) + 1, size)}
+        in_group = np.arange(size, 0, -1) <= added[count][:, None]
+        for name in values:
+            windows = sliding_window_view(np.pad(rows[name].to_numpy(), (size - 1, 0)), size)
+            added[name] = windows.sum(axis=1, where=in_group)
+        result = pa.record_batch({name: added[name] if name in added else rows[name] for name in output})
+        yield result[len(rows) - len(batch) :].filter(pc.equal(batch["_lent"], 0))
 
 
 def _scan(

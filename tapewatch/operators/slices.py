@@ -16,6 +16,9 @@ from tapewatch.functions.columns import computed_once
 from tapewatch.session import shuffle_partitions
 
 SLICE = "_slice"
+# Sorting far more rows in one task spills heavily, so the session's number of tasks is multiplied if need be.
+ROWS_PER_TASK = 2_000_000
+MAX_TASKS = 50_000
 SLICES_PER_TASK = 4
 DRAWS_PER_SLICE = 64
 # The sample holds only sort keys and never more than about this many, whatever the size of the table.
@@ -31,16 +34,20 @@ class Slices:
     def __init__(self, rows: DataFrame, order: Sequence[str], overlap: int = 0):
         self._spark, self._order, self._overlap = rows.sparkSession, list(order), overlap
         self._step = max(DRAWS_PER_SLICE, 8 * overlap)
-        wanted = min(SLICES_PER_TASK * shuffle_partitions(self._spark) * self._step, MAX_DRAWS)
-        sample = rows.select(*order).sample(wanted / max(rows.count(), wanted), seed=0).toArrow()
+        row_count, least_tasks = rows.count(), shuffle_partitions(self._spark)
+        self._waves = min(row_count // ROWS_PER_TASK, MAX_TASKS) // least_tasks + 1
+        self._tasks = least_tasks * self._waves
+        wanted = min(SLICES_PER_TASK * self._tasks * self._step, MAX_DRAWS)
+        sample = rows.select(*order).sample(fraction=wanted / max(row_count, wanted), seed=0).toArrow()
         self._draws = _sorted(sample.group_by(self._order).aggregate([([], "count_all")]))
         marks = np.arange(self._step, sample.num_rows - self._step // 2, self._step)
         self._starts = np.unique(np.cumsum(self._draws["count_all"].to_numpy()).searchsorted(marks, side="right"))
 
     def has_large_group(self, keys: Sequence[str]) -> bool:
-        """Whether the rows of one value of ``keys``, which lead the order, exceed half a task's share."""
+        """Whether the rows of one value of ``keys``, which lead the order, would keep the other tasks waiting."""
         groups = self._draws.group_by(list(keys)).aggregate([("count_all", "sum")])
-        return bool((groups["count_all_sum"].to_numpy() > self._step * SLICES_PER_TASK / 2).any())
+        task_shares = groups["count_all_sum"].to_numpy() / (self._step * SLICES_PER_TASK)
+        return bool((task_shares > min(self._waves, 2)).any())
 
     def has_crowd(self) -> bool:
         """Whether rows that are equal in the order, and so can't be divided, upset the balance or an overlap."""
@@ -50,6 +57,14 @@ class Slices:
         """Add each row's slice number."""
         return cut_at(rows, self._keys_at(self._starts))
 
+    def by_slice(self, assigned: DataFrame) -> DataFrame:
+        """Deal the slices out to the tasks in turn. Hashing them would load some tasks twice as much as others."""
+        return assigned.repartitionById(self._tasks, SLICE)
+
+    def by_group(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Spread whole groups over the tasks, for when none of them is large."""
+        return rows.repartition(self._tasks, *keys) if self._waves > 1 else rows
+
     def is_at_start(self) -> Column:
         """Whether an assigned row has the very key that its slice starts at."""
         starts = _as_array(self._spark, self._keys_at(self._starts))
@@ -77,11 +92,6 @@ def cut_at(rows: DataFrame, starts: pa.Table) -> DataFrame:
     return rows.withColumn(SLICE, computed_once(number))
 
 
-def by_slice(rows: DataFrame) -> DataFrame:
-    """Deal the slices out to the tasks in turn. Hashing them would load some tasks twice as much as others."""
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
-
-
 def _sorted(keys: pa.Table) -> pa.Table:
     return keys.sort_by([(name, "ascending") for name in keys.column_names], null_placement="at_start")
 

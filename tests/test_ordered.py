@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tapewatch.operators.ordered import Reach, Total, with_running_totals, with_trailing_row_sums, with_trailing_sums
 from tapewatch.operators.rolling import with_price_as_of
 from tapewatch.operators.slices import SLICE, Slices
+from tapewatch.session import using_defaults
 from tapewatch.sources.tables import read_table
 from tests.support import assert_rows
 
@@ -62,12 +63,26 @@ def test_trailing_row_sums(spark, shape, size):
     assert largest_task_share(result) < 0.45
 
 
+@pytest.mark.parametrize("batch_rows", ["7", "333"])
+def test_trailing_row_sums_reach_across_arrow_batches(spark, batch_rows):
+    with using_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        test_trailing_row_sums(spark, "one hot key", 50)
+
+
 @pytest.mark.parametrize("shape", ["one hot key", "one hot burst", "one hot instant"])
 def test_running_totals_spread_a_hot_group_over_the_tasks(spark, shape):
     result = with_running_totals(shaped(spark, shape), ["key"], "at", {"total": Total(F.sum, F.col("value"))})
     assert largest_task_share(result) < 0.35
 
 
+@pytest.mark.parametrize("shape", ["many small groups", "one hot key"])
+def test_many_rows_get_more_tasks_than_the_session_asks_for(spark, monkeypatch, shape):
+    monkeypatch.setattr("tapewatch.operators.slices.ROWS_PER_TASK", ROWS // 10)
+    test_running_totals(spark, shape)
+    result = with_running_totals(shaped(spark, shape), ["key"], "at", {"total": Total(F.sum, F.col("value"))})
+    assert largest_task_share(result) < 0.15
+
+
 def test_prices_as_of_are_the_same_when_the_lookups_are_too_many_to_send_to_every_task(spark, odd_dir):
     trades = read_table(spark, odd_dir, "trades")
     lookups = trades.selectExpr("symbol", "trade_time + trade_id % 3 - 1 AS at").dropna().where("at % 7 = 0")
@@ -76,8 +91,15 @@ def test_prices_as_of_are_the_same_when_the_lookups_are_too_many_to_send_to_ever
 
 def test_a_filter_on_the_slice_does_not_copy_the_search(spark, capsys):
     rows = shaped(spark, "one hot key")
-    Slices(rows, ["key", "at"]).assign(rows).where(F.col(SLICE) == 3).explain()
-    assert capsys.readouterr().out.count("CASE WHEN (struct(") == 4
+    sliced = Slices(rows, ["key", "at"]).assign(rows)
+    search_steps = sliced.agg(F.max(SLICE)).first()[0].bit_length()
+    sliced.where(F.col(SLICE) == 3).explain()
+    assert capsys.readouterr().out.count("CASE WHEN (struct(") == search_steps
+
+
+def test_the_same_rows_get_the_same_slices_every_time(spark):
+    rows = shaped(spark, "one hot key")
+    assert_rows(*[Slices(rows, ["key", "at"]).assign(rows) for _ in range(2)])
 
 
 def test_slices_follow_sparks_order_of_nulls_and_text(spark):

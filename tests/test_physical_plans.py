@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tapewatch.operators.bars import candles
 from tapewatch.operators.statistics import hourly_statistics
 from tapewatch.plans.catalog import QUERIES
 from tapewatch.sources.tables import read_table
@@ -51,6 +52,13 @@ def test_single_trades_are_shuffled_once(plan, name):
     assert operators(plan(name)).count("Exchange") == 1
 
 
+def test_candles_of_all_resolutions_share_one_scan(spark, sample_dir, plan):
+    result = candles(read_table(spark, sample_dir, "trades"))
+    result.toArrow()
+    final_plan, _ = plan(result).split("== Initial Plan ==")
+    assert final_plan.count("Scan parquet") == 1
+
+
 def test_a_payload_is_decoded_and_parsed_once(plan):
     text = plan("decode_stream_records")
     assert [text.count(step) for step in ("unbase64(", "regexp_replace(", "parseJson(")] == [1, 3, 1]
