@@ -1,6 +1,5 @@
 """Connected components and random-walk centrality of undirected graphs."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,38 +7,44 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.workspace import checkpointed
+from tapewatch.workspace import checkpointed, lookup_side
 
-# Links of a component that one task may iterate over; about 100 MB in memory.
-MAX_TASK_LINKS = 1_000_000
+STEPS_PER_CHECKPOINT = 6
 
 
-def with_components(nodes: DataFrame, edges: DataFrame, locality: Column) -> DataFrame:
+def with_components(nodes: DataFrame, edges: DataFrame, locality: Column | None = None) -> DataFrame:
     """Add ``component`` to the rows of ``nodes``: one ``node`` that stands for all that are connected to it.
 
-    ``edges`` has the text columns ``a`` and ``b``. Edges of equal ``locality`` are first contracted
-    together, batch by batch, which leaves little to do if most components are local. The rest is
+    ``edges`` has the columns ``a`` and ``b``. They are first contracted batch by batch, those of equal
+    ``locality`` together, which leaves little to do if most components are local. The rest is
     merged by alternating large-star and small-star steps (Kiveris et al., 2014), which need only a
     logarithmic number of passes in practice, even on long chains.
     """
-    nearby = edges.withColumn("_locality", locality).repartition("_locality").sortWithinPartitions("_locality")
-    stars = checkpointed(nearby.select("a", "b").mapInPandas(_contract, "node string, component string").distinct())
+    if locality is not None:
+        edges = edges.withColumn("_locality", locality).repartition("_locality").sortWithinPartitions("_locality")
+    links = edges.select("a", "b").toDF("node", "component")
+    stars = checkpointed(links.mapInPandas(_contract, links.schema).distinct())
     while not _is_settled(stars):
         stars = checkpointed(_small_star(_large_star(stars)))
     return nodes.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace a batch of edges with links from each node to the least node that the batch connects it to."""
+    codes, names = pd.factorize(np.concatenate([a, b]), sort=True)
+    a, b = np.split(codes, 2)
+    least = np.arange(len(names))
+    while (least[a] != least[b]).any() or (least[least] != least).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        least = least[least]
+    moved = least != np.arange(len(names))
+    return names[moved], names[least[moved]]
+
+
+def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        codes, names = pd.factorize(pd.concat([batch["a"], batch["b"]]), sort=True)
-        a, b = np.split(codes, 2)
-        least = np.arange(len(names))
-        while (least[a] != least[b]).any() or (least[least] != least).any():
-            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
-            least = least[least]
-        moved = least != np.arange(len(names))
-        yield pd.DataFrame({"node": names[moved], "component": names[least[moved]]})
+        node, component = spanning_links(batch["node"].to_numpy(), batch["component"].to_numpy())
+        yield pd.DataFrame({"node": node, "component": component})
 
 
 def _both_ways(stars: DataFrame) -> DataFrame:
@@ -54,7 +59,8 @@ def _is_settled(stars: DataFrame) -> bool:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.min(F.least("node", "component")).alias("least")), "node")
+    least = links.groupBy("node").agg(F.min(F.least("node", "component")).alias("least"))
+    return links.join(lookup_side(least), "node")
 
 
 def _large_star(stars: DataFrame) -> DataFrame:
@@ -69,50 +75,40 @@ def _small_star(stars: DataFrame) -> DataFrame:
     return linked.toDF("node", "component").where(F.col("node") != F.col("component")).distinct()
 
 
-def walk_centrality(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_task_links: int = MAX_TASK_LINKS,
-) -> DataFrame:
+def walk_centrality(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each ``node``'s number of ``links`` and its PageRank, for edges ``a``, ``b`` with a positive ``weight``.
 
-    Jumps land uniformly, so the expected visits to a node depend only on its own component.
-    Components of up to ``max_task_links`` are iterated inside one task each, larger ones by joins.
+    Every step is one join and one grouped sum, until no node's expected visits are off by ``tolerance``.
+    A walk on an undirected graph has real eigenvalues, so Chebyshev's acceleration applies (Golub and
+    Varga, 1961) and saves two steps in three.
     """
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
     edges = checkpointed(edges.select("a", "b", "weight"))
-    members = with_components(nodes, edges, F.col("a"))
     directed = edges.union(edges.select("b", "a", "weight")).toDF("node", "target", "weight")
     degrees = directed.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
-    linked = members.join(degrees, "node")
-    is_large = linked.groupBy("component").agg((F.sum("links") > max_task_links).alias("is_large"))
-    moves = checkpointed(
-        directed.join(linked.join(is_large, "component"), "node").select(
-            "component", "is_large", "node", "target", (damping * F.col("weight") / F.col("strength")).alias("share")
-        )
-    )
-
-    def iterate_in_task(component: pd.DataFrame) -> pd.DataFrame:
-        source, names = pd.factorize(component["node"])
-        target, share = names.get_indexer(component["target"]), component["share"].to_numpy()
-        visits = np.full(len(names), 1 / (1 - damping))
-        for _ in range(steps):
-            visits = 1 + np.bincount(target, visits[source] * share, len(names))
-        return pd.DataFrame({"node": names, "visits": visits})
-
-    small_components = moves.where("not is_large").groupBy("component")
-    visits = small_components.applyInPandas(iterate_in_task, "node string, visits double")
-    if not moves.where("is_large").isEmpty():
-        visits = visits.unionByName(_iterate_by_joins(moves.where("is_large"), damping, steps))
-    walked = checkpointed(nodes.join(degrees.join(visits, "node"), "node", "left").fillna({"links": 0, "visits": 1.0}))
+    shares = directed.join(degrees, "node").select("node", "target", damping * F.col("weight") / F.col("strength"))
+    # A move without a share carries a node's own figures to the next step.
+    moves = checkpointed(shares.union(degrees.select("node", "node", F.lit(None))).toDF("node", "target", "share"))
+    even = F.lit(1 / (1 - damping))
+    state = degrees.select("node", even.alias("visits"), even.alias("earlier"), F.lit(1.0).alias("error"))
+    factors = _chebyshev_factors(damping)
+    while not state.where(F.col("error") > tolerance).isEmpty():
+        for _ in range(STEPS_PER_CHECKPOINT):
+            state = _walk_step(state, moves, next(factors))
+        state = checkpointed(state)
+    walked = checkpointed(nodes.join(degrees.join(state, "node"), "node", "left").fillna({"links": 0, "visits": 1.0}))
     return walked.select("node", "links", (F.col("visits") / walked.agg(F.sum("visits")).scalar()).alias("centrality"))
 
 
-def _iterate_by_joins(moves: DataFrame, damping: float, steps: int) -> DataFrame:
-    visits = moves.select("node").distinct().withColumn("visits", F.lit(1 / (1 - damping)))
-    arrivals = (1 + F.sum(F.col("visits") * F.col("share"))).alias("visits")
-    for _ in range(steps):
-        visits = checkpointed(moves.join(visits, "node").groupBy("target").agg(arrivals).toDF("node", "visits"))
-    return visits
+def _chebyshev_factors(radius: float) -> Iterator[float]:
+    yield 1.0
+    factor = 2.0
+    while True:
+        factor = 1 / (1 - radius**2 * factor / 4)
+        yield factor
+
+
+def _walk_step(state: DataFrame, moves: DataFrame, factor: float) -> DataFrame:
+    visits, earlier = (F.max(F.when(F.col("share").isNull(), F.col(name))) for name in ("visits", "earlier"))
+    arrivals = 1 + F.sum(F.col("visits") * F.col("share"))
+    figures = earlier + factor * (arrivals - earlier), visits, F.abs(1 - visits / arrivals)
+    return moves.join(state, "node").groupBy("target").agg(*figures).toDF(*state.columns)

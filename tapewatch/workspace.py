@@ -8,10 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.session import using_defaults
 from tapewatch.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
+# Once a result is stored, the shuffles behind it needn't wait for a garbage collection to free their disk.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +47,8 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpointed`` for large frames: Parquet is smaller and can be read column by column."""
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
+    with using_defaults(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

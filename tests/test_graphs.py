@@ -26,12 +26,17 @@ def test_components_of_a_long_chain_a_star_a_loop_and_a_loner(spark, locality):
     assert sorted(found) == sorted([sorted(chain), sorted(star), [loop], [loner]])
 
 
-def test_a_component_too_large_for_one_task_gets_the_same_centrality(spark):
-    nodes = frame(spark, [(name,) for name in "abcdefg"], "node string")
+def test_centrality_is_the_long_run_share_of_the_walk(spark):
+    names = "abcdefg"
     links = [("a", "b", 1.0), ("b", "c", 0.5), ("c", "d", 0.7), ("a", "c", 0.9), ("e", "f", 0.6)]
-    edges = frame(spark, links, "a string, b string, weight double")
-    by_joins = walk_centrality(nodes, edges, damping=0.1, max_task_links=2)
-    assert_rows(by_joins, walk_centrality(nodes, edges, damping=0.1))
+    weights = np.zeros((7, 7))
+    for a, b, weight in links:
+        weights[names.index(a), names.index(b)] = weights[names.index(b), names.index(a)] = weight
+    steps = np.array([0.85 * row / row.sum() + 0.15 / 7 if row.any() else np.full(7, 1 / 7) for row in weights])
+    shares = np.linalg.matrix_power(steps, 500)[0]
+    nodes = frame(spark, [(name,) for name in names], "node string")
+    result = walk_centrality(nodes, frame(spark, links, "a string, b string, weight double"), damping=0.85)
+    assert_rows(result, zip(names, np.count_nonzero(weights, axis=1).tolist(), shares.tolist()))
 
 
 def test_correlations_cover_every_pair_once_when_symbols_span_several_tiles(spark, monkeypatch):
