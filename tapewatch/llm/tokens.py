@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,7 @@ from tapewatch.llm.ragged import offsets_of, ranges
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _WORDS_PER_CALL = 500
+_DOCUMENTS_PER_RESULT = 500
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -42,27 +43,33 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(shipped.value)
         for batch in batches:
-            rows, starts, pieces = [], [], []
-            for row, ids in enumerate(encode(tokenizer, batch["text"])):
-                ended = np.append(ids, end_id).astype("<u4")
-                for start in range(0, len(ended), capacity):
-                    rows.append(row)
-                    starts.append(start)
-                    pieces.append(ended[start : start + capacity].tobytes())
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "piece": pa.array(np.array(starts) // capacity, pa.int32()),
-                    "start": starts,
-                    "length": [len(piece) // 4 for piece in pieces],
-                    "ids": pieces,
-                }
-            )
+            encoded = encode(tokenizer, batch["text"])
+            for first in range(0, len(batch), _DOCUMENTS_PER_RESULT):
+                ended = (np.append(ids, end_id).astype("<u4") for ids in islice(encoded, _DOCUMENTS_PER_RESULT))
+                yield _pieces(batch["doc_id"][first:], ended, capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_default("text", "")).alias("text"))
     return texts.mapInArrow(cut, PIECES)
 
 
+def _pieces(doc_ids: pa.Array, documents: Iterator[np.ndarray], capacity: int) -> pa.RecordBatch:
+    cuts = [
+        (row, start, ids[start : start + capacity])
+        for row, ids in enumerate(documents)
+        for start in range(0, len(ids), capacity)
+    ]
+    rows, starts, pieces = zip(*cuts)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(np.array(rows)),
+            "piece": pa.array(np.array(starts) // capacity, pa.int32()),
+            "start": np.array(starts),
+            "length": [len(piece) for piece in pieces],
+            "ids": [piece.tobytes() for piece in pieces],
+        }
+    )
+
+
 def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     for text in texts:
         yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
