@@ -1,8 +1,10 @@
 """The common factors behind all symbols' returns."""
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.epoch import HOUR
@@ -10,42 +12,92 @@ from tapewatch.operators.bars import returns
 from tapewatch.sources.tables import empty_frame
 from tapewatch.workspace import checkpointed
 
-# MLlib decomposes the symbol-by-symbol covariance matrix in one process; this keeps it at 200 MB.
-MAX_SYMBOLS = 5000
+# Further directions are iterated along with the wanted ones, which then converge even if their eigenvalues are close.
+SPARE_DIRECTIONS = 61
+MAX_STEPS = 200
+# Added to the diagonal, so that no direction collapses when there are fewer hours than directions.
+_SHIFT = 0.1
 
 
-def market_factors(trades: DataFrame, factors: int = 3) -> DataFrame:
+def market_factors(trades: DataFrame, factors: int = 3, tolerance: float = 1e-6) -> DataFrame:
     """The principal components of the correlation matrix of hourly returns, a missing return being 0.
 
-    Dividing each symbol's returns by their spread makes their covariance a correlation.
-    Constant symbols have none and are left out.
+    They are found by subspace iteration on the long table of returns, so the matrix is never formed.
+    Constant symbols have no correlation and are left out.
     """
-    hourly = checkpointed(returns(trades, HOUR))
-    hour_count = hourly.select("start").distinct().count()
-    change = F.col("log_return")
-    scatter = F.sum(change * change) - F.try_divide(F.pow(F.sum(change), 2), F.lit(hour_count))
-    varies = (F.min(change) < F.max(change)) | ((F.count("*") < hour_count) & (F.max(change) != 0))
-    spreads = hourly.groupBy("symbol").agg(F.when(varies & (scatter > 0), F.sqrt(scatter)).alias("spread")).dropna()
-    symbols = checkpointed(spreads.withColumn("place", F.row_number().over(Window.orderBy("symbol")) - 1))
+    entries = checkpointed(_standardised(checkpointed(returns(trades, HOUR))))
+    symbols = entries.where("start IS NULL").select("symbol")
     symbol_count = symbols.count()
     if symbol_count == 0:
         return empty_frame(trades.sparkSession, "factor int, symbol string, variance_share double, loading double")
-    if symbol_count > MAX_SYMBOLS:
-        raise ValueError(f"factors can be fitted to at most {MAX_SYMBOLS} symbols, not {symbol_count}")
-
-    by_place = F.map_from_entries(F.collect_list(F.struct("place", change / F.col("spread"))))
-    places = F.sequence(F.lit(0), F.lit(symbol_count - 1))
-    dense = F.transform(places, lambda place: F.coalesce(F.try_element_at("by_place", place), F.lit(0.0)))
-    hours = hourly.join(symbols, "symbol").groupBy("start").agg(by_place.alias("by_place"))
-    vectors = checkpointed(hours.select(array_to_vector(dense).alias("returns")))
-    model = PCA(k=min(factors, symbol_count), inputCol="returns", outputCol="factors").fit(vectors)
-
-    fitted = [
-        F.struct(
-            F.lit(number).alias("factor"),
-            F.lit(float(share)).alias("variance_share"),
-            F.lit(loadings if loadings.sum() >= 0 else -loadings)[F.col("place")].alias("loading"),
-        )
-        for number, (share, loadings) in enumerate(zip(model.explainedVariance, model.pc.toArray().T), start=1)
-    ]
-    return symbols.select("symbol", F.inline(F.array(*fitted))).select("factor", "symbol", "variance_share", "loading")
+    width = min(factors + SPARE_DIRECTIONS, symbol_count)
+    random_start = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda axis: F.xxhash64("symbol", axis) / 2.0**63)
+    basis = symbols.withColumn("basis", random_start)
+    for _ in range(MAX_STEPS):
+        state = checkpointed(_with_image(basis, entries, width))
+        values, rotation, errors = _rayleigh_ritz(_inner_products(state), width)
+        if errors[:factors].max() < tolerance:
+            break
+        basis = state.select("symbol", _times("image", rotation / values).alias("basis"))
+    loadings = state.select("symbol", F.posexplode(_times("basis", rotation[:, :factors])).alias("place", "loading"))
+    share = F.lit(np.maximum(values[:factors] - _SHIFT, 0) / symbol_count)[F.col("place")]
+    return loadings.select((F.col("place") + 1).alias("factor"), "symbol", share.alias("variance_share"), "loading")
+
+
+def _standardised(hourly: DataFrame) -> DataFrame:
+    """Returns over their symbol's spread. A row without an hour holds the mean, whose square counts negatively."""
+    hour_count = hourly.select("start").distinct().count()
+    change = F.col("log_return")
+    centre = F.try_divide(F.sum(change), F.lit(hour_count**0.5))
+    scatter = F.sum(change * change) - centre * centre
+    varies = (F.min(change) < F.max(change)) | ((F.count("*") < hour_count) & (F.max(change) != 0))
+    spread = F.when(varies & (scatter > 0), F.sqrt(scatter)).alias("spread")
+    symbols = hourly.groupBy("symbol").agg(spread, centre.alias("centre")).dropna()
+    scaled = hourly.join(symbols, "symbol").select("symbol", "start", (change / F.col("spread")).alias("weight"))
+    return scaled.union(symbols.select("symbol", F.lit(None), F.col("centre") / F.col("spread")))
+
+
+def _with_image(basis: DataFrame, entries: DataFrame, width: int) -> DataFrame:
+    """Add the shifted correlation matrix times the basis: from the symbols to the hours, and back."""
+
+    def weighted_sum(vector: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum(weight * {vector}[{axis}])' for axis in range(width))})")
+
+    hours = entries.join(basis, "symbol").groupBy(F.col("start").alias("hour"))
+    hours = hours.agg(weighted_sum("basis").alias("score"))
+    signed = entries.withColumn("weight", F.expr("if(start IS NULL, -weight, weight)"))
+    images = signed.join(hours, F.expr("start <=> hour")).groupBy("symbol").agg(weighted_sum("score").alias("image"))
+    shifted = F.zip_with("image", "basis", lambda image, own: image + _SHIFT * own)
+    return basis.join(images, "symbol").withColumn("image", shifted)
+
+
+def _inner_products(state: DataFrame) -> np.ndarray:
+    """Those among all columns of basis, image and a column of ones; their number doesn't depend on the data."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch[0].flatten().to_numpy().reshape(len(batch), -1)
+            yield pa.record_batch({"place": np.arange(rows.shape[1] ** 2), "product": (rows.T @ rows).ravel()})
+
+    columns = state.select(F.concat("basis", "image", F.lit([1.0])).alias("columns"))
+    sums = columns.mapInArrow(products, "place bigint, product double").groupBy("place").sum("product").toArrow()
+    return sums.sort_by("place")[1].to_numpy().reshape(round(len(sums) ** 0.5), -1)
+
+
+def _rayleigh_ritz(products: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best eigenvalues within the basis, the rotation to their unit vectors, and their relative residuals."""
+    basis, image = slice(width), slice(width, 2 * width)
+    whitening = np.linalg.inv(np.linalg.cholesky(products[basis, basis]))
+    values, vectors = np.linalg.eigh(whitening @ products[basis, image] @ whitening.T)
+    values, rotation = values[::-1], whitening.T @ vectors[:, ::-1]
+    rotation *= np.where(products[-1, basis] @ rotation < 0, -1, 1)
+    squared_lengths = (rotation * (products[image, image] @ rotation)).sum(axis=0)
+    return values, rotation, np.sqrt(np.abs(squared_lengths / values**2 - 1))
+
+
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def product(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(vectors.flatten().to_numpy().reshape(len(vectors), -1) @ matrix))
+
+    return product(vector)

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from tapewatch.functions.epoch import DAY, MINUTE, period_start
 from tapewatch.functions.ratings import LIQUIDITY
 from tapewatch.operators.ordered import Total, with_running_totals, with_trailing_row_sums, with_trailing_sums
-from tapewatch.operators.slices import SLICE, cut_at
 from tapewatch.operators.trades import TAPE_ORDER, tape_position, trade_value, usable_trades
 from tapewatch.workspace import checkpointed, lookup_side, stored
 
 LARGE_TRADE_VALUE = 5000.0
-# This many lookups take about 50 MB in a task.
-MAX_CUTS = 1_000_000
 
 _TRADE = ("symbol", "trade_id", "trade_time")
 
@@ -53,17 +50,19 @@ def running_vwap(trades: DataFrame) -> DataFrame:
     )
 
 
-def with_price_as_of(lookups: DataFrame, trades: DataFrame, max_cuts: int = MAX_CUTS) -> DataFrame:
+def with_price_as_of(lookups: DataFrame, trades: DataFrame, period: int = MINUTE) -> DataFrame:
     """Add the ``price`` of the last trade of each lookup's ``symbol`` at or before its microsecond ``at``.
 
-    Between two lookups only the last trade matters. Up to ``max_cuts`` lookups are therefore sent to
-    every task, which discards the other trades before the shuffle. Beyond that all trades are shuffled.
+    Of a clock ``period`` without a lookup only the last trade matters, so the others are discarded before
+    anything is put in order. The length of the period has no effect on the result.
     """
+    start = period_start("at", period).alias("_start")
+    asked = lookup_side(lookups.select("symbol", start, F.lit(True).alias("_is_asked")).distinct())
     ticks = usable_trades(trades).select("symbol", F.col("trade_time").alias("at"), tape_position().alias("_tick"))
-    if lookups.count() <= max_cuts:
-        stretches = cut_at(ticks, lookups.select("symbol", (F.col("at") + 1).alias("at")).toArrow())
-        last_ticks = stretches.groupBy(SLICE, "symbol").agg(F.max("_tick").alias("_tick"))
-        ticks = checkpointed(last_ticks.select("symbol", F.col("_tick.trade_time").alias("at"), "_tick"))
+    marked = ticks.select("*", start).join(asked, ["symbol", "_start"], "left")
+    stretches = marked.groupBy(F.when(F.col("_is_asked"), F.col("at")).otherwise(F.col("_start")), "symbol")
+    last_ticks = stretches.agg(F.max("_tick").alias("_tick"))
+    ticks = checkpointed(last_ticks.select("symbol", F.col("_tick.trade_time").alias("at"), "_tick"))
     timeline = ticks.unionByName(lookups.withColumn("_is_lookup", F.lit(True)), allowMissingColumns=True)
     scanned = with_running_totals(timeline, ["symbol"], "at", {"_last": Total(F.max, F.col("_tick"))})
     return scanned.where("_is_lookup").select(*lookups.columns, "_last.price")

@@ -86,7 +86,7 @@ def test_many_rows_get_more_tasks_than_the_session_asks_for(spark, monkeypatch,
 def test_prices_as_of_are_the_same_when_the_lookups_are_too_many_to_send_to_every_task(spark, odd_dir):
     trades = read_table(spark, odd_dir, "trades")
     lookups = trades.selectExpr("symbol", "trade_time + trade_id % 3 - 1 AS at").dropna().where("at % 7 = 0")
-    assert_rows(with_price_as_of(lookups, trades, max_cuts=0), with_price_as_of(lookups, trades))
+    assert_rows(with_price_as_of(lookups, trades, period=7), with_price_as_of(lookups, trades))
 
 
 def test_a_filter_on_the_slice_does_not_copy_the_search(spark, capsys):
