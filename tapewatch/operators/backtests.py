@@ -46,6 +46,31 @@ def liquidity_history(trades: DataFrame, rule: LiquidityRule = LIQUIDITY) -> Dat
     return rated.withColumn("status", rule.status("ratio"))
 
 
+def alarm_calibration(
+    trades: DataFrame, rule: LiquidityRule = LIQUIDITY, fall: float = 0.98, horizon: int = 24 * HOUR
+) -> DataFrame:
+    """How well alarms below each percentage of the liquidity ratio foretell a price under ``fall`` times the close."""
+    ahead = Window.partitionBy("symbol").orderBy("start").rangeBetween(1, horizon)
+    falls = F.coalesce(F.min("low").over(ahead) < fall * F.col("close"), F.lit(False)).alias("falls")
+    outcomes = bars(trades, HOUR).select("symbol", F.timestamp_micros("start").alias("hour"), falls)
+    cases = liquidity_history(trades, rule).join(outcomes, ["symbol", "hour"])
+    cases = cases.select(F.round(100 * F.col("ratio")).cast("int").alias("threshold_pct"), "falls")
+    thresholds = trades.sparkSession.range(101).select(F.col("id").cast("int"), F.lit(None))
+    histogram = cases.union(thresholds).groupBy("threshold_pct")
+    histogram = histogram.agg(F.count_if("falls").alias("falls"), F.count_if(~F.col("falls")).alias("holds"))
+    below = Window.orderBy("threshold_pct").rowsBetween(Window.unboundedPreceding, -1)
+    others = Window.orderBy("threshold_pct").rowsBetween(0, Window.unboundedFollowing)
+    counts = histogram.select(
+        "threshold_pct",
+        F.sum("falls").over(below).alias("hits"),
+        F.sum("holds").over(below).alias("false_alarms"),
+        F.sum("falls").over(others).alias("misses"),
+        F.sum("holds").over(others).alias("quiet_hours"),
+    )
+    rates = ["try_divide(hits, hits + false_alarms) AS precision", "try_divide(hits, hits + misses) AS recall"]
+    return counts.where("threshold_pct > 10").selectExpr("*", *rates)
+
+
 def _rated_hours(trades: DataFrame, rule: LiquidityRule) -> DataFrame:
     """Hourly bars with the unrounded ``ratio`` of their mean trade value, and whether they are ``in_crisis``."""
     month_before = Window.partitionBy("symbol").orderBy(_month()).rangeBetween(-1, -1)

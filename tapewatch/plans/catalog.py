@@ -5,12 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewatch.plans import archive, batch, contagion, depth, history, learned, live, monitoring, serving, speed
+from tapewatch.plans import (
+    archive,
+    batch,
+    contagion,
+    depth,
+    history,
+    learned,
+    live,
+    monitoring,
+    serving,
+    speed,
+    studies,
+)
 
 # Every public function of these modules is a query.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (batch, speed, serving, monitoring, archive, history, depth, contagion, live, learned)
+    for module in (batch, speed, serving, monitoring, archive, history, depth, contagion, live, learned, studies)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -7,11 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
 from tapewatch.functions.epoch import DAY, HOUR, SECOND
+from tapewatch.models import analogues
+from tapewatch.models.factors import market_factors
 from tapewatch.models import anomalies, forecasts, regimes
 from tapewatch.operators import sketches
 from tapewatch.plans import contagion, history, learned
@@ -78,6 +81,43 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir):
         assert loadings == pytest.approx(expected * np.sign(expected @ loadings), abs=1e-6)
 
 
+def test_factors_of_six_thousand_symbols(spark):
+    rng = np.random.default_rng(0)
+    moves = 0.01 * (rng.normal(size=(6000, 3)) * [3, 2, 1] @ rng.normal(size=(3, 70)) + rng.normal(size=(6000, 70)))
+    prices = np.exp(np.pad(moves.cumsum(axis=1), [(0, 0), (1, 0)]))
+    symbol, hour = np.indices(prices.shape).reshape(2, -1)
+    columns = {"symbol": symbol.astype(str), "trade_time": hour * 3_600_000_000, "price": prices.ravel()}
+    result = market_factors(spark.createDataFrame(pa.table(columns)).selectExpr("*", "1d AS quantity", "0L AS trade_id"))
+    centred = moves - moves.mean(axis=1, keepdims=True)
+    vectors, roots, _ = np.linalg.svd(centred / np.linalg.norm(centred, axis=1, keepdims=True), full_matrices=False)
+    for number, factor in result.toPandas().groupby("factor"):
+        loadings, expected = factor["loading"].to_numpy(), vectors[factor["symbol"].astype(int), number - 1]
+        assert factor["variance_share"].to_numpy() == pytest.approx([roots[number - 1] ** 2 / 6000] * 6000)
+        assert loadings == pytest.approx(expected * np.sign(expected @ loadings), abs=1e-6)
+
+
+def test_analogues_are_the_nearest_of_all_earlier_stretches(spark, monkeypatch):
+    monkeypatch.setattr(analogues, "PATTERNS_PER_BLOCK", 1)
+    rng = np.random.default_rng(0)
+    past = {symbol: np.exp(rng.normal(size=30)).tolist() for symbol in "AB"}
+    now = {symbol: np.exp(rng.normal(size=size)).tolist() for symbol, size in [("A", 6), ("C", 4), ("D", 3)]}
+    schema = "symbol string, trade_time bigint, price double, quantity double, trade_id bigint, seq_no bigint"
+    trades = [(s, hour * 3_600_000_000, p, 1.0, 0, 0) for s in past for hour, p in enumerate(past[s])]
+    live = [(s, hour * 3_600_000, p, 1.0, 0, 0) for s in now for hour, p in enumerate(now[s], 20)]
+    expected = []
+    for symbol, since in [("A", 23), ("C", 21)]:
+        pattern = np.diff(np.log(now[symbol][-4:]))
+        candidates = [
+            (float(np.linalg.norm(np.diff(np.log(p[end - 3 : end + 1])) - pattern)), other, end, p[end + 1] / p[end])
+            for other, p in past.items()
+            for end in range(3, since - 1)
+        ]
+        expected += [(symbol, rank, *candidate) for rank, candidate in enumerate(sorted(candidates)[:5], 1)]
+    result = analogues.historical_analogues(frame(spark, live, schema), frame(spark, trades, schema), length=3)
+    hour = "unix_seconds(match_hour) div 3600"
+    assert_rows(result.selectExpr("symbol", "rank", "distance", "match_symbol", hour, "next_move"), expected)
+
+
 def test_garch_fit_is_no_worse_than_a_full_grid(spark, data_dir):
     grid = [(a / 20, b / 20) for a in range(20) for b in range(20 - a)]
     series = {symbol: column.dropna().to_numpy() ** 2 for symbol, column in return_matrix(data_dir).items()}

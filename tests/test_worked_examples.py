@@ -2,12 +2,15 @@
 
 import math
 from datetime import date
+from itertools import accumulate
+
+import pytest
 
 from tapewatch import schemas
-from tapewatch.functions.epoch import HOUR, MINUTE
+from tapewatch.functions.epoch import DAY, HOUR, MINUTE
 from tapewatch.operators import backtests, order_flow, panels, quality, risk, rolling, views
 from tapewatch.operators.statistics import hourly_statistics, merge_statistics, monthly_statistics
-from tests.support import assert_rows, frame, micros
+from tests.support import QUERIES, assert_rows, frame, micros, write_tables
 
 MARCH = micros("2025-03-01 00:00:00")
 BUY, SELL = False, True
@@ -23,6 +26,22 @@ def tape(spark, *trades):
     return frame(spark, trades, schemas.TRADES)
 
 
+def moving(symbol, step, log_returns):
+    """Trades ``step`` apart whose n-th return, from 1, is the n-th of these."""
+    levels = accumulate(log_returns, initial=0)
+    return [trade(number * step, math.exp(level), symbol=symbol) for number, level in enumerate(levels)]
+
+
+def live(seq_no, offset, price, **others):
+    return trade(offset, price, seq_no=seq_no, **others) | {"trade_time": (MARCH + offset) // 1000}
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query on the given tables."""
+    return lambda name, **tables: QUERIES[name](spark, write_tables(tables, tmp_path))
+
+
 def test_open_and_close_follow_time_then_id_even_without_a_price(spark):
     opening = [trade(0, 5.0, trade_id=1), trade(0, None)]
     monthly = monthly_statistics(
@@ -91,3 +110,81 @@ def test_repair_corrects_a_stray_price_but_not_a_restated_quantity(spark):
     stated = [(0, 10.0, 2.0), (1, 99.0, 2.0), (2, 10.0, 8.0), (3, None, 2.0), (MARCH // 1000 + 1 - MARCH, 10.0, 2.0)]
     repaired = quality.repair(tape(spark, *[trade(*row, quote_quantity=20.0) for row in stated]))
     assert_rows(repaired.select("trade_time", "price"), [(MARCH + offset, 10.0) for offset in (0, 1, 2, 3, 1000)])
+
+
+def shocked(**minutes):
+    moves = {symbol: [0.1 * (minute in own) for minute in range(1, 200)] for symbol, own in minutes.items()}
+    return [row for symbol in moves for row in moving(symbol, MINUTE, moves[symbol])]
+
+
+def test_a_shock_is_followed_from_one_to_sixty_minutes_later(run):
+    result = run("shock_spillover", trades=shocked(A=[10, 100], B=[70, 100, 161]))
+    assert_rows(result, [("A", "B", 2, 1, 0.5), ("B", "A", 3, 1, 1 / 3)])
+
+
+def test_a_cascade_chains_through_watched_pairs_within_fifteen_minutes(run):
+    trades, pairs = shocked(A=[10], B=[25], C=[40, 56], D=[25]), [(1, "A", "B"), (2, "C", "B")]
+    result = run("shock_cascades", trades=trades, watch_pairs=pairs)
+    minutes = [f"(unix_micros({name}) - {MARCH}) div {MINUTE}" for name in ("first_minute", "last_minute")]
+    found = result.selectExpr("origin_symbol", *minutes, "shock_count", "symbol_count")
+    assert_rows(found, [("A", 10, 40, 3, 3), ("C", 56, 56, 1, 1), ("D", 25, 25, 1, 1)])
+
+
+def test_a_positive_lag_means_that_the_first_coin_leads(run):
+    moves = [0.1, -0.3, 0.2, 0.5, -0.1]
+    trades = moving("A", HOUR, moves) + moving("B", HOUR, [0, 0, *moves])
+    result = run("pair_lead_lag", trades=trades, watch_pairs=[(1, "A", "B")])
+    assert_rows(result.where("lag_hours IN (-2, 2, 3)"), [(1, -2, 3, None), (1, 2, 5, 1.0), (1, 3, 4, None)])
+
+
+def test_weighted_volatility_runs_on_over_midnight_and_idle_minutes(run):
+    result = run("ewma_volatility", trades=moving("A", 10 * HOUR, [0.1, -0.2, 0.3]))
+    assert_rows(result, [("A", date(2025, 3, 1), 2, 0.0118**0.5), ("A", date(2025, 3, 2), 1, 0.016492**0.5)])
+
+
+def test_reconciliation_matches_any_statement_and_only_on_common_days(run):
+    archived = [trade(0, price, trade_id=number) for number, price in [(1, 5.0), (1, 6.0), (2, 5.0), (3, 5.0)]]
+    sent = [(0, 6.0, 1), (0, 7.0, 2), (0, 5.0, 4), (0, 5.0, 4), (0, 5.0, 5), (DAY, 5.0, 3)]
+    streamed = [live(seq_no, offset, price, trade_id=number) for seq_no, (offset, price, number) in enumerate(sent)]
+    result = run("batch_speed_reconcile", trades=archived, live_trades=streamed)
+    assert_rows(result, [("A", date(2025, 3, 1), 1, 1, 1, 2)])
+
+
+def test_the_daily_view_takes_last_live_writes_after_the_end_of_the_whole_archive(run):
+    archived = [trade(0, 2.0), trade(HOUR, 9.0, symbol="B")]
+    streamed = [live(1, HOUR, 100.0), live(2, 2 * HOUR, 50.0), live(3, 2 * HOUR, 4.0)]
+    result = run("merged_daily_view", trades=archived, live_trades=streamed).drop("trade_date")
+    assert_rows(result, [("A", 1, 1, 2.0, 3.0, 4.0, 2.0), ("B", 1, 0, 1.0, 9.0, 9.0, 9.0)])
+
+
+def test_past_contagion_holds_carried_prices_against_the_month_before(run):
+    trades = [trade(-2 * HOUR, 100.0), trade(-HOUR, 50.0, symbol="B"), trade(0, 102.0), trade(HOUR, 49.5, symbol="B")]
+    result = run("contagion_history", trades=trades, watch_pairs=[(1, "A", "B")]).orderBy("hour")
+    assert [row[2:] for row in result.collect()] == [(0.5, "Medium"), (0.35, "Low"), (0.65, "Medium"), (0.8, "High")]
+
+
+def test_a_probes_load_counts_distinct_records_of_the_minute_up_to_it(run):
+    arrivals = [(1, 0), (2, 1), (3, 5), (3, 5), (4, MINUTE)]
+    records = [{"seq_no": seq_no, "arrived_at": MARCH + offset} for seq_no, offset in arrivals]
+    answers = enumerate([(MINUTE, 10.0), (MINUTE, 30.0), (MINUTE, None), (2 * MINUTE, 7.0)])
+    probes = [{"probe_id": number, "finished_at": MARCH + at, "response_ms": ms} for number, (at, ms) in answers]
+    result = run("latency_by_ingest_rate", stream_records=records, api_probes=probes)
+    assert_rows(result, [(0, 1, 0, 7.0, 7.0), (2, 3, 1, 20.0, 30.0)])
+
+
+def test_a_sale_ends_with_every_trade_of_the_instant_that_completes_it(run):
+    trades = [trade(0, 4000.0), trade(HOUR, 6000.0), trade(HOUR, 2000.0), trade(HOUR + 1, 1000.0)]
+    result = run("liquidation_horizon", trades=trades).where("position_usd = 1000").drop("hour", "position_usd")
+    assert_rows(result, [("A", MARCH + HOUR, 3, 4000.0, 2000.0), ("A", None, 3, 3000.0, 1000.0)])
+
+
+def test_mirrored_trades_are_close_in_time_and_price_even_across_months(run):
+    trades = [trade(-1, 100.0, side=BUY), trade(MINUTE - 1, 100.0, side=SELL), trade(MINUTE, 100.0, side=SELL)]
+    result = run("wash_trade_screen", trades=[*trades, trade(0, 200.0, side=SELL)])
+    assert_rows(result, [("A", "2025-02", 1, 1, 1.0, None), ("A", "2025-03", 3, 1, 0.25, 150.0)])
+
+
+def test_the_index_carries_idle_members_and_chains_months(run):
+    trades = [trade(-1, 30.0), trade(-1, 10.0, symbol="B"), trade(0, 60.0), trade(31 * DAY, 30.0)]
+    result = run("market_index", trades=trades, markets=[("A", 1), ("B", 2)])
+    assert_rows(result.drop("hour"), [(2, 1, 175.0), (1, 1, 87.5)])
