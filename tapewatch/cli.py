@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch import schemas
 from tapewatch.functions.epoch import UNITS
-from tapewatch.jobs import archive, batch_views, end_to_end, live_upkeep, serving, view_merge
+from tapewatch.jobs import archive, backfill, batch_views, end_to_end, live_upkeep, serving, view_merge
 from tapewatch.operators.panels import QUOTE_CURRENCY
 from tapewatch.plans.catalog import QUERIES
 from tapewatch.plans.live import LIVE_JOBS
 from tapewatch.session import build_session
-from tapewatch.sources.streams import read_stream
+from tapewatch.sources.streams import FILES_PER_BATCH, read_stream
 from tapewatch.sources.tables import read_file
 from tapewatch.streaming import ingest, speed
 from tapewatch.streaming.runner import drain
@@ -28,8 +28,7 @@ def _batch_views(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_views(spark: SparkSession, args: Namespace) -> None:
     """Merge new trade files into the monthly views without reading older trades."""
-    view_merge.merge_trade_files(spark, args.files, args.store)
-    view_merge.publish_merged_views(spark, args.store, args.views)
+    view_merge.merge_trade_files(spark, args.files, args.views, args.unit)
 
 
 def _load_archive(spark: SparkSession, args: Namespace) -> None:
@@ -42,15 +41,31 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     archive.deduplicate_archive(read_file(spark, args.source, schemas.TRADES), args.output)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the live trades that a stored archive lacks, and refresh its monthly views."""
+    if args.start_from:
+        backfill.store_archive(read_file(spark, args.start_from, schemas.TRADES), args.output)
+    backfill.backfill(read_file(spark, args.source, schemas.LIVE_TRADES), args.output)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn raw exchange messages into trade records keyed by symbol."""
-    counts = ingest.run_feed_ingest(spark, args.source, args.output, args.every, args.format)
+    counts = ingest.run_feed_ingest(spark, args.source, args.output, args.every, args.format, args.max_files)
     print(f"published {counts['published']:,}, dropped {counts['dropped']:,}")
 
 
 def _speed(spark: SparkSession, args: Namespace) -> None:
-    """Decode stream records and upsert them into the live table."""
-    speed.run_speed_layer(spark, args.source, args.live, args.every, args.format)
+    """Decode stream records, or follow the output of ingest, and upsert them into the live table."""
+    source_format, retention = speed.INGESTED if args.ingested else args.format, speed.Retention(expire=args.expire)
+    speed.run_speed_layer(spark, args.source, args.live, args.every, source_format, args.max_files, retention)
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep ingestion and the speed layer running side by side, from raw messages to the live table."""
+    messages = read_stream(spark, args.source, schemas.FEED_MESSAGES, args.format, args.max_files)
+    retention = speed.Retention(expire=args.expire)
+    with speed.running_live_layers(messages, args.output, args.interval, args.max_files, retention) as layers:
+        drain(*layers)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +93,7 @@ def _probe_metrics(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming analysis on the live trades that land in a folder."""
-    trades = read_stream(spark, args.source, schemas.LIVE_TRADES, args.format)
+    trades = read_stream(spark, args.source, schemas.LIVE_TRADES, args.format, args.ordered_files)
     drain(LIVE_JOBS[args.job].start(trades, args.data, args.output, args.every))
 
 
@@ -113,13 +128,18 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of input tables, each named NAME.parquet"},
     "--defaults": {"help": "fallback baselines, as Parquet, JSON lines or CSV with a header"},
     "--every": {"help": "keep running with this interval, such as '5 seconds' (default: stop when caught up)"},
+    "--expire": {"action": "store_true", "help": "remove items whose time to live has passed while writing"},
     "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "format of the source files"},
+    "--ingested": {"action": "store_true", "help": "the source is the output folder of ingest"},
+    "--interval": {"default": "1 second", "help": "time between looks at the source (default: %(default)s)"},
     "--live": {"required": True, "help": "folder of the live table"},
+    "--max-files": {"type": int, "default": FILES_PER_BATCH, "help": "most files in a batch (default: %(default)s)"},
+    "--ordered-files": {"type": int, "help": "most files in a batch, if they land in arrival order (default: all)"},
     "--output": {"required": True, "help": "folder to write into"},
     "--quote-currency": {"default": QUOTE_CURRENCY, "help": "suffix that pair labels leave out (default: %(default)s)"},
     "--save": {"help": "new folder for the whole result, as Parquet"},
     "--source": {"required": True, "help": "input file or folder"},
-    "--store": {"required": True, "help": "folder of the statistics that files are merged into"},
+    "--start-from": {"help": "typed trades to store as the archive first"},
     "--symbols": {"required": True, "nargs": "+", "help": "the monitored symbols, in display order"},
     "--unit": {"choices": UNITS, "default": "us", "help": "unit of the files' epoch times (default: %(default)s)"},
     "--views": {"required": True, "help": "folder of the historical views"},
@@ -127,16 +147,18 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     "batch-views": (_batch_views, ["files", "--views", "--unit"]),
-    "merge-views": (_merge_views, ["files", "--store", "--views"]),
+    "merge-views": (_merge_views, ["files", "--views", "--unit"]),
     "load-archive": (_load_archive, ["files", "--output"]),
     "deduplicate": (_deduplicate, ["--source", "--output"]),
-    "ingest": (_ingest, ["--source", "--output", "--every", "--format"]),
-    "speed": (_speed, ["--source", "--live", "--every", "--format"]),
+    "backfill": (_backfill, ["--source", "--output", "--start-from"]),
+    "ingest": (_ingest, ["--source", "--output", "--every", "--format", "--max-files"]),
+    "speed": (_speed, ["--source", "--live", "--every", "--format", "--ingested", "--max-files", "--expire"]),
+    "follow": (_follow, ["--source", "--output", "--interval", "--format", "--max-files", "--expire"]),
     "expire": (_expire, ["--live", "--as-of"]),
     "serve": (_serve, ["--live", "--views", "--symbols", "--output", "--defaults", "--quote-currency"]),
     "run-all": (_run_all, ["files", "--source", "--format", "--symbols", "--output", "--defaults", "--quote-currency"]),
     "probe-metrics": (_probe_metrics, ["--source", "--output"]),
-    "watch": (_watch, ["job", "--source", "--data", "--output", "--every", "--format"]),
+    "watch": (_watch, ["job", "--source", "--data", "--output", "--every", "--format", "--ordered-files"]),
     "query": (_query, ["query", "--data", "--save"]),
 }
 

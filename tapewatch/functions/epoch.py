@@ -40,6 +40,11 @@ def utc_date(micros: ColumnOrName) -> Column:
     return F.date_from_unix_date(floor_div(micros, DAY).cast("int"))
 
 
+def epoch_day(instant: ColumnOrName) -> Column:
+    """The number of a timestamp's UTC day, counted from 1970."""
+    return floor_div(F.unix_micros(instant), DAY)
+
+
 def utc_month(micros: ColumnOrName) -> Column:
     """The first date of the UTC month: a cheap grouping key, to be labelled after aggregation."""
     return F.trunc(utc_date(micros), "month")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.columns import ColumnOrName, as_column, computed_once
 from tapewatch.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN, finite
+from tapewatch.session import DUPLICATE_JSON_KEYS
 
 
 def with_json_object(frame: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
@@ -17,9 +18,11 @@ def with_json_object(frame: DataFrame, text: ColumnOrName, name: str) -> DataFra
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
     as the first element of a list, and its own checksum must come back as the second. If a key
-    occurs twice the last value counts, which Spark offers only as a session setting.
+    occurs twice the last value counts, which Spark offers only as a session setting. ``build_session``
+    chooses it; a session that has made no choice gets it here, since the plan reads it when it runs.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if frame.sparkSession.conf.get(DUPLICATE_JSON_KEYS, None) is None:
+        frame.sparkSession.conf.set(DUPLICATE_JSON_KEYS, "true")
     checksum = F.xxhash64(text)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     parsed = frame.withColumn(name, computed_once(F.when(as_column(text).rlike(r"\A\s*\{"), listed)))

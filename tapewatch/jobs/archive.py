@@ -1,5 +1,7 @@
 """Upkeep of the typed trade archive: validated loading and removal of duplicates."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from tapewatch import schemas
 from tapewatch.functions.columns import or_default
 from tapewatch.functions.epoch import month_label, utc_date
 from tapewatch.operators.quality import deduplicate, validate_lines
+from tapewatch.sources import filesystem
 from tapewatch.sources.tables import read_by_symbol, replace_table
-from tapewatch.sources.trade_files import Paths, read_trade_lines
+from tapewatch.sources.trade_files import Paths, names_of_files, read_trade_lines
+from tapewatch.workspace import checkpointed
 
+_PARTITIONS = ("outcome", "symbol", "trade_month", "file_name")
 _ORIGIN = "symbol string, trade_month string, file_name string"
 _CLEAN_TRADES = (
     "symbol string, trade_id bigint, trade_time bigint, quantity double, price double, copies bigint, "
@@ -22,31 +27,39 @@ def load_archive(spark: SparkSession, input_files: Paths, archive: str) -> None:
 
     ``outcome=loaded`` is the typed table, partitioned by symbol and month, and ``outcome=rejected``
     is the quarantine. Each source file has partitions of its own below those, and loading it
-    again replaces just these.
+    again replaces all of these. One that a corrected file no longer fills keeps only a row of nulls,
+    which the readers here skip.
     """
-    lines = validate_lines(read_trade_lines(spark, input_files))
-    (
-        lines.withColumn("trade_month", month_label(utc_date("trade_time")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome", "symbol", "trade_month", "file_name")
-        .parquet(archive)
-    )
+    is_reload, load_id = filesystem.exists(spark, archive), F.lit(uuid.uuid4().hex)
+    raw = read_trade_lines(spark, input_files)
+    lines = validate_lines(raw).withColumns({"trade_month": month_label(utc_date("trade_time")), "load_id": load_id})
+    _replace_partitions(lines, archive)
+    if is_reload:
+        own = spark.read.schema(lines.schema).parquet(archive).where(F.col("file_name").isin(names_of_files(raw)))
+        stale = checkpointed(own.where(F.col("load_id") != load_id).select(*_PARTITIONS).distinct())
+        _replace_partitions(lines.limit(0).unionByName(stale, allowMissingColumns=True), archive)
+
+
+def _replace_partitions(rows: DataFrame, archive: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_PARTITIONS).parquet(archive)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The loaded trades. Filters on ``symbol`` and ``trade_month`` skip whole folders."""
-    return read_by_symbol(spark, f"{archive}/outcome=loaded", f"{schemas.TRADE_FILE}, {_ORIGIN}")
+    rows = read_by_symbol(spark, f"{archive}/outcome=loaded", f"{schemas.TRADE_FILE}, {_ORIGIN}")
+    return rows.where(F.col("trade_id").isNotNull())
 
 
 def read_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     """The rejected lines, with their file name and raw text."""
-    return read_by_symbol(spark, f"{archive}/outcome=rejected", f"line string, {_ORIGIN}").select("file_name", "line")
+    rows = read_by_symbol(spark, f"{archive}/outcome=rejected", f"line string, {_ORIGIN}")
+    return rows.where(F.col("line").isNotNull()).select("file_name", "line")
 
 
 def load_summary(spark: SparkSession, archive: str) -> DataFrame:
     """What the archive holds of each source file."""
-    rows = read_by_symbol(spark, archive, f"quantity double, trade_time bigint, outcome string, {_ORIGIN}")
+    schema = f"quantity double, trade_time bigint, load_id string, outcome string, {_ORIGIN}"
+    rows = read_by_symbol(spark, archive, schema).where(F.col("load_id").isNotNull())
     return rows.groupBy(or_default("file_name", "").alias("file_name"), "symbol").agg(
         F.count_if(F.col("outcome") == "loaded").alias("loaded_rows"),
         F.count_if(F.col("outcome") == "rejected").alias("rejected_rows"),

@@ -4,14 +4,15 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.jobs.view_merge import mergeable_views
 from tapewatch.operators import views
-from tapewatch.operators.statistics import hourly_statistics, merge_statistics, months_from_hours
+from tapewatch.operators.statistics import hourly_statistics, months_from_hours
 from tapewatch.operators.trades import TAPE_ORDER
 from tapewatch.sources.stored_views import write_views
-from tapewatch.sources.trade_files import Paths, read_trade_files
+from tapewatch.sources.trade_files import Paths, read_trade_files, symbol_of_file
 from tapewatch.workspace import cached, checkpointed
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,10 @@ def run_batch_views(spark: SparkSession, input_files: Paths, views_folder: str,
 
     Parsing text is the costliest step, so the five columns that the views need are parsed once and cached.
     """
-    with cached(read_trade_files(spark, input_files, unit).select("symbol", "quantity", *TAPE_ORDER)) as trades:
-        return publish_views(trades, views_folder)
+    # A file has one symbol, so its name stands in for that until the trades are reduced.
+    trades = read_trade_files(spark, input_files, unit).selectExpr("file_name AS symbol", "quantity", *TAPE_ORDER)
+    with cached(trades):
+        return _publish(trades, views_folder, {"file_name": F.col("symbol"), "symbol": symbol_of_file("symbol")})
 
 
 def publish_views(trades: DataFrame, views_folder: str) -> RunReport:
@@ -48,19 +51,22 @@ def publish_views(trades: DataFrame, views_folder: str) -> RunReport:
     No trade is shuffled. One pass reduces the trades to hourly statistics. A second picks out the
     few that open or close a month or are among the largest. All views follow from these two results.
     """
+    return _publish(trades, views_folder, {"file_name": F.lit(None).cast("string")})
+
+
+def _publish(trades: DataFrame, views_folder: str, origin: dict[str, Column]) -> RunReport:
     started = time.perf_counter()
     hourly = checkpointed(hourly_statistics(trades))
     notable = checkpointed(views.notable_trades(trades, hourly))
-    monthly = checkpointed(months_from_hours(hourly, notable))
+    sums = [F.sum(name).alias(name) for name in ("value_sum", "trade_count")]
     write_views(
         {
-            "summary": views.summary(merge_statistics(monthly, "symbol")),
-            **views.monthly_views(monthly),
-            "top_trades": views.top_trades(notable),
-            "top_hourly_volume": views.top_hours(hourly),
+            **mergeable_views(months_from_hours(hourly, notable).withColumns(origin)),
+            "top_trades": views.top_trades(notable.withColumns(origin)),
+            "top_hourly_volume": views.top_hours(hourly.withColumns(origin).groupBy("symbol", "start").agg(*sums)),
         },
         views_folder,
     )
-    report = RunReport(monthly.agg(F.sum("trade_count")).first()[0] or 0, time.perf_counter() - started)
+    report = RunReport(hourly.agg(F.sum("trade_count")).first()[0] or 0, time.perf_counter() - started)
     log.info("published the views in %s: %s", views_folder, report)
     return report

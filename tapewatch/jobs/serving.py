@@ -1,25 +1,46 @@
 """The serving layer: from the live table and the stored views to the monitor's JSON report."""
 
+import json
+import logging
+from collections.abc import Callable
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapewatch import schemas
+from tapewatch.functions.columns import or_default
 from tapewatch.functions.ratings import LIQUIDITY
 from tapewatch.operators.baselines import choose_baselines, figures_from_views
+from tapewatch.operators.latest import latest_items
 from tapewatch.operators.monitoring import probe_metrics
 from tapewatch.operators.panels import QUOTE_CURRENCY, report
 from tapewatch.operators.statistics import monthly_statistics
 from tapewatch.operators.views import MONTHLY_VIEWS
-from tapewatch.sources.live_table import read_latest_items
+from tapewatch.sources import filesystem
+from tapewatch.sources.live_table import ITEM_SCHEMA, NEWEST_ITEMS, LiveTable
 from tapewatch.sources.stored_report import write_report
-from tapewatch.sources.stored_views import read_view, write_views
-from tapewatch.sources.tables import empty_frame
+from tapewatch.sources.stored_views import VIEW_SCHEMAS, ViewSet, write_views
+from tapewatch.sources.tables import empty_frame, read_if_present
 from tapewatch.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 BASELINE_VIEWS = ("vwap", "liquidity_metrics", "monthly_ohlcv")
 
 
+class FailedRead(NamedTuple):
+    """A source that couldn't be read: ``views``, the ``newest`` items, or one symbol's ``items``."""
+
+    source: str
+    symbol: str | None
+    reason: str
+
+
 def publish_baseline_views(trades: DataFrame, views_folder: str) -> None:
-    """Replace just the three views that baselines are read from."""
+    """Publish a set of just the three views that baselines are read from."""
     monthly = checkpointed(monthly_statistics(trades).drop("price_scatter", "value_scatter"))
     write_views({name: MONTHLY_VIEWS[name](monthly) for name in BASELINE_VIEWS}, views_folder)
 
@@ -30,8 +51,7 @@ def load_baselines(
     """Each symbol's baseline from the stored views. Where these are missing, the defaults apply."""
     if defaults is None:
         defaults = empty_frame(spark, schemas.DEFAULT_BASELINES)
-    figures = figures_from_views(*[read_view(spark, views_folder, name) for name in BASELINE_VIEWS])
-    return choose_baselines(figures, defaults, month)
+    return choose_baselines(_stored_figures(spark, views_folder), defaults, month)
 
 
 def run_serving_report(
@@ -42,11 +62,71 @@ def run_serving_report(
     folder: str,
     defaults: DataFrame | None = None,
     quote_currency: str = QUOTE_CURRENCY,
-) -> None:
-    """Write the report as one JSON document under ``report``. A missing live table gives the no-data entries."""
-    items = checkpointed(read_latest_items(spark, live_table, LIQUIDITY.window_trades))
-    usual = checkpointed(load_baselines(spark, views_folder, defaults))
-    write_report(report(items, usual, markets, quote_currency), folder)
+) -> DataFrame:
+    """Replace ``report.json``, also if stored data can't be read, and list such reads in ``failed_reads.json``.
+
+    A symbol whose items are missing or unreadable gets the no-data entries, and without readable views the
+    defaults apply. The result tells what each symbol's entries rest on, and whether they are ``degraded``.
+    """
+    if defaults is None:
+        defaults = empty_frame(spark, schemas.DEFAULT_BASELINES)
+    items, failures = _readable_items(spark, live_table, markets)
+    figures, reason = _attempt(lambda: _stored_figures(spark, views_folder))
+    if reason:
+        figures = figures_from_views(*[empty_frame(spark, VIEW_SCHEMAS[name]) for name in BASELINE_VIEWS])
+        failures.append(FailedRead("views", None, reason))
+    usual = checkpointed(choose_baselines(figures, defaults))
+    write_report(report(items, usual, markets, quote_currency), markets, folder)
+    filesystem.write_json(spark, f"{folder}/failed_reads.json", [failure._asdict() for failure in failures])
+    for failure in failures:
+        log.warning("served despite %s", failure)
+
+    measured = choose_baselines(figures, defaults.limit(0)).selectExpr("symbol", "average_trade_value AS measured")
+    source = F.when(F.isnotnull("measured"), "views").when(F.isnotnull("average_trade_value"), "defaults")
+    lost = [failure.symbol for failure in failures if failure.source == "items"]
+    known = markets.join(usual, "symbol", "left").join(measured, "symbol", "left")
+    return known.join(items.groupBy("symbol").count(), "symbol", "left").select(
+        "symbol",
+        LIQUIDITY.baseline("average_trade_value").alias("baseline"),
+        source.otherwise("constant").alias("baseline_source"),
+        or_default("count", 0).alias("item_count"),
+        (F.col("symbol").isin(lost) | F.lit(bool(reason))).alias("degraded"),
+    )
+
+
+def _stored_figures(spark: SparkSession, views_folder: str) -> DataFrame:
+    return figures_from_views(*map(ViewSet(spark, views_folder).read, BASELINE_VIEWS))
+
+
+def _attempt(read: Callable[[], DataFrame]) -> tuple[DataFrame | None, str | None]:
+    """The rows, read to their end, or else the reason why not."""
+    try:
+        return checkpointed(read()), None
+    except (Py4JJavaError, PySparkException, OSError, json.JSONDecodeError) as error:
+        return None, " ".join([type(error).__name__, *str(error).splitlines()[:2]])
+
+
+def _readable_items(spark: SparkSession, path: str, markets: DataFrame) -> tuple[DataFrame, list[FailedRead]]:
+    """The newest items of a live table or a Parquet export. On a failure, the symbols are read by halves."""
+    table = LiveTable(spark, path)
+
+    def stored_items() -> DataFrame:
+        return table.read() if table.exists() else read_if_present(spark, path, schemas.SPEED_ITEMS)
+
+    items, reason = _attempt(lambda: table.newest() if table.exists() else latest_items(stored_items(), NEWEST_ITEMS))
+    if not reason:
+        return items, []
+    items, failures = empty_frame(spark, ITEM_SCHEMA), [FailedRead("newest", None, reason)]
+    untried = [[row.symbol for row in markets.select("symbol").collect()]]
+    while untried and (symbols := untried.pop()):
+        some, reason = _attempt(lambda: latest_items(stored_items().where(F.col("symbol").isin(symbols)), NEWEST_ITEMS))
+        if not reason:
+            items = items.unionByName(some, allowMissingColumns=True)
+        elif len(symbols) == 1:
+            failures.append(FailedRead("items", symbols[0], reason))
+        else:
+            untried += [symbols[::2], symbols[1::2]]
+    return checkpointed(items), failures
 
 
 def run_probe_metrics(probes: DataFrame, folder: str) -> DataFrame:

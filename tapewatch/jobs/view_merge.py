@@ -1,62 +1,57 @@
-"""Monthly views that take new trade files without a rebuild.
+"""Monthly views that take new trades without a rebuild.
 
-The store keeps the statistics that each source contributes to a symbol-month, and their merged
-total. A delivery replaces its own contributions and the totals that they touch. Old trades are
-never read again, and a file that is delivered twice counts once.
+Beside the views lie the statistics that each source contributes to a symbol-month. A delivery replaces
+its own contributions, and the views of its symbols are derived anew. Old trades are never read again,
+other symbols' files aren't touched, and a file that is delivered twice counts once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.operators.statistics import STATISTICS_SCHEMA, merge_statistics, monthly_statistics
-from tapewatch.operators.views import monthly_views, side_by_side
-from tapewatch.sources.sinks import KeyedTable
-from tapewatch.sources.stored_views import write_views
+from tapewatch.operators.statistics import merge_statistics, monthly_statistics
+from tapewatch.operators.views import MONTHLY_VIEWS, monthly_views, side_by_side, summary
+from tapewatch.sources.stored_views import CONTRIBUTIONS, ViewSet, write_views
 from tapewatch.sources.trade_files import Paths, read_trade_files
 from tapewatch.workspace import checkpointed
 
-_MONTH = ["symbol", "trade_month"]
+MONTH = ["symbol", "trade_month"]
 
 
-def _contributions(spark: SparkSession, store: str) -> KeyedTable:
-    """Statistics per symbol, month and ``file_name``, which is null for the initial archive."""
-    schema = f"symbol string, trade_month string, file_name string, {STATISTICS_SCHEMA}"
-    return KeyedTable(spark, f"{store}/contributions", schema, [*_MONTH, "file_name"])
+def mergeable_views(contributions: DataFrame) -> dict[str, DataFrame]:
+    """The summary and the monthly views of statistics per symbol, month and ``file_name``, and those too."""
+    contributions = checkpointed(contributions)
+    monthly = checkpointed(merge_statistics(contributions, *MONTH))
+    whole = summary(merge_statistics(monthly, "symbol"))
+    return {"summary": whole, **monthly_views(monthly), CONTRIBUTIONS: contributions}
 
 
-def _totals(spark: SparkSession, store: str) -> KeyedTable:
-    schema = f"symbol string, trade_month string, outcome string, {STATISTICS_SCHEMA}"
-    return KeyedTable(spark, f"{store}/totals", schema, _MONTH)
+def seed_monthly_views(trades: DataFrame, views_folder: str) -> None:
+    """Start the views from an archive of typed trades, whose contributions have no file name."""
+    contributions = monthly_statistics(trades).withColumn("file_name", F.lit(None).cast("string"))
+    write_views(mergeable_views(contributions), views_folder)
 
 
-def _dated_statistics(trades: DataFrame, *keys: str) -> DataFrame:
-    return checkpointed(monthly_statistics(trades.where(F.col("trade_time").isNotNull()), *keys))
+def merge_trade_files(spark: SparkSession, input_files: Paths, views_folder: str, unit: str = "us") -> None:
+    """Merge new or corrected files into the views, in one step. The two top-ten views stay as they are."""
+    delivered = monthly_statistics(read_trade_files(spark, input_files, unit), "file_name")
+    merge_contributions(delivered, views_folder, replacing=["symbol", "file_name"])
 
 
-def seed_monthly_views(trades: DataFrame, store: str) -> None:
-    """Start the store from an archive of typed trades."""
-    spark, monthly = trades.sparkSession, _dated_statistics(trades)
-    _contributions(spark, store).replace(monthly.withColumn("file_name", F.lit(None)))
-    _totals(spark, store).replace(monthly.withColumn("outcome", F.lit("kept")))
+def merge_contributions(delivered: DataFrame, views_folder: str, replacing: list[str]) -> None:
+    """Put statistics in place of the stored ones that equal them in the columns ``replacing``."""
+    published = ViewSet(delivered.sparkSession, views_folder)
+    if published.names and CONTRIBUTIONS not in published.names:
+        raise ValueError(f"the views in {views_folder} have no statistics to merge into; rebuild them first")
+    delivered = checkpointed(delivered)
+    if symbols := [row.symbol for row in delivered.select("symbol").distinct().collect()]:
+        kept = published.read(CONTRIBUTIONS).where(F.col("symbol").isin(symbols))
+        kept = kept.join(delivered, replacing, "left_anti")
+        write_views(mergeable_views(kept.unionByName(delivered)), views_folder, symbols)
 
 
-def merge_trade_files(spark: SparkSession, input_files: Paths, store: str) -> None:
-    """Merge newly delivered files into the store. After a stop, run it again with the same files."""
-    delivered = _dated_statistics(read_trade_files(spark, input_files), "file_name")
-    contributions = _contributions(spark, store)
-    contributions.upsert(delivered)
-    touched = contributions.read(narrow=lambda rows: rows.join(delivered, _MONTH, "left_semi"))
-    in_archive = F.bool_or(F.col("file_name").isNull())
-    outcomes = touched.groupBy(_MONTH).agg(F.when(in_archive, "updated").otherwise("inserted").alias("outcome"))
-    _totals(spark, store).upsert(merge_statistics(touched, *_MONTH).join(outcomes, _MONTH))
-
-
-def read_merged_views(spark: SparkSession, store: str) -> DataFrame:
-    """The monthly views side by side. ``outcome`` tells whether deliveries kept, updated or inserted a row."""
-    totals = checkpointed(_totals(spark, store).read())
-    return side_by_side(totals.select(*_MONTH, "outcome"), *monthly_views(totals).values())
-
-
-def publish_merged_views(spark: SparkSession, store: str, views_folder: str) -> None:
-    """Replace the four monthly views that serving reads with the merged ones."""
-    write_views(monthly_views(checkpointed(_totals(spark, store).read())), views_folder)
+def read_merged_views(spark: SparkSession, views_folder: str) -> DataFrame:
+    """The dated monthly views side by side. ``outcome`` tells whether files kept, updated or inserted a row."""
+    published, is_file = ViewSet(spark, views_folder), F.col("file_name").isNotNull()
+    outcome = F.when(F.bool_and(is_file), "inserted").when(F.bool_or(is_file), "updated").otherwise("kept")
+    outcomes = published.read(CONTRIBUTIONS).groupBy(MONTH).agg(outcome.alias("outcome"))
+    return side_by_side(outcomes, *map(published.read, MONTHLY_VIEWS)).where(F.col("trade_month").isNotNull())

@@ -24,7 +24,7 @@ def to_items(records: DataFrame, ttl_seconds: int = TTL_SECONDS, now: Column | N
 
 def is_expired(as_of: int) -> Column:
     """Whether an item's ``ttl`` lies before the epoch second ``as_of``. Without a ttl it never does."""
-    return F.coalesce(F.col("ttl") < as_of, F.lit(False))
+    return F.col("ttl").isNotNull() & (F.col("ttl") < as_of)
 
 
 def expiry_report(items: DataFrame, as_of: int) -> DataFrame:

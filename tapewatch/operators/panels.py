@@ -3,7 +3,9 @@
 Every monitored symbol or pair gets a row, whether or not there is data for it.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.columns import or_default
@@ -12,10 +14,18 @@ from tapewatch.functions.ratings import CONTAGION, LIQUIDITY, ContagionRule, Liq
 from tapewatch.operators.baselines import FIGURES
 from tapewatch.operators.latest import latest_items
 from tapewatch.operators.watchlists import matrix_cells, pair_legs, with_both_coins
+from tapewatch.workspace import checkpointed
 
 QUOTE_CURRENCY = "USD"
-# A report is one document with an entry for every pair. At this size it has about 15 MB.
-MAX_REPORT_SYMBOLS = 500
+
+
+class Report(NamedTuple):
+    """The four panels."""
+
+    liquidity_health: DataFrame
+    contagion: DataFrame
+    live_ticker: DataFrame
+    batch_trends: DataFrame
 
 
 def liquidity_health(
@@ -47,7 +57,8 @@ def pair_scores(
     deviations = prices.join(baselines.select("symbol", "vwap"), "symbol", "left").select(
         "symbol", "price", rule.deviation("price", "vwap").alias("deviation")
     )
-    scored = with_both_coins(pairs, deviations).withColumn("correlation", rule.score("deviation_a", "deviation_b"))
+    scored = with_both_coins(pairs, checkpointed(deviations))
+    scored = scored.withColumn("correlation", rule.score("deviation_a", "deviation_b"))
     return scored.withColumns({"status": rule.status("correlation"), "badge": rule.badge("correlation")})
 
 
@@ -83,53 +94,22 @@ def batch_trends(baselines: DataFrame, markets: DataFrame) -> DataFrame:
     return markets.join(baselines, "symbol", "left").select("symbol", *figures)
 
 
-def report(
-    items: DataFrame, baselines: DataFrame, markets: DataFrame, quote_currency: str = QUOTE_CURRENCY
-) -> DataFrame:
-    """The four panels as one nested row, each in display order.
-
-    A longer symbol list than ``MAX_REPORT_SYMBOLS`` is refused; store its panels as tables instead.
-    """
-    if markets.count() > MAX_REPORT_SYMBOLS:
-        raise ValueError(f"one report holds at most {MAX_REPORT_SYMBOLS} symbols; store the panels as tables")
-    health, ticker = liquidity_health(items, baselines, markets), live_ticker(items, markets)
-    trends = batch_trends(baselines, markets)
-    contagion = contagion_matrix(items, baselines, markets, quote_currency=quote_currency)
-
-    def entries(panel: DataFrame, name: str) -> DataFrame:
-        return panel.select("symbol", F.struct(*panel.columns).alias(name))
-
-    def listed(entry: Column, *order: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*order, entry.alias("entry"))))["entry"]
-
-    def by_symbol(name: str) -> Column:
-        return F.map_from_entries(listed(F.struct("symbol", F.col(name).dropFields("symbol")), "list_pos", "symbol"))
-
-    pairs = with_both_coins(contagion, markets).agg(
-        listed(F.struct(*contagion.columns), "list_pos_a", "coin_a", "list_pos_b", "coin_b")
+def report(items: DataFrame, baselines: DataFrame, markets: DataFrame, quote_currency: str = QUOTE_CURRENCY) -> Report:
+    """The four panels for any number of markets."""
+    return Report(
+        liquidity_health(items, baselines, markets),
+        contagion_matrix(items, baselines, markets, quote_currency=quote_currency),
+        live_ticker(items, markets),
+        batch_trends(baselines, markets),
     )
-    symbols = markets
-    for name, panel in {"health": health, "ticker": ticker, "trends": trends}.items():
-        symbols = symbols.join(entries(panel, name), "symbol")
-    sections = symbols.agg(
-        by_symbol("health").alias("liquidity_health"),
-        listed(F.col("ticker"), "list_pos", "symbol").alias("live_ticker"),
-        by_symbol("trends").alias("batch_trends"),
-    )
-    return sections.select("liquidity_health", pairs.scalar().alias("contagion"), "live_ticker", "batch_trends")
-
-
-def report_digest(document: DataFrame) -> DataFrame:
-    """A ``report`` as one line per symbol: its baseline, price, liquidity ratio and greatest contagion score."""
 
-    def entries(section: str) -> DataFrame:
-        return document.select(F.explode(section).alias("symbol", "entry")).select("symbol", "entry.*")
 
-    scores = pair_legs(document.select(F.inline("contagion")))
+def report_digest(panels: Report) -> DataFrame:
+    """A report as one line per symbol: its baseline, price, liquidity ratio and greatest contagion score."""
+    worst = pair_legs(panels.contagion).groupBy("symbol").agg(F.max("correlation").alias("worst_correlation"))
     return (
-        entries("batch_trends")
-        .join(document.select(F.inline("live_ticker")), "symbol")
-        .join(entries("liquidity_health"), "symbol")
-        .join(scores.groupBy("symbol").agg(F.max("correlation").alias("worst_correlation")), "symbol", "left")
+        panels.batch_trends.join(panels.live_ticker, "symbol")
+        .join(panels.liquidity_health, "symbol")
+        .join(worst, "symbol", "left")
         .select("symbol", "vwap", "average_trade_value", "price", "ratio", "worst_correlation")
     )

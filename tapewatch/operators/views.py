@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.epoch import utc_month
 from tapewatch.operators.latest import top_per_key
 from tapewatch.operators.statistics import mean, sample_variance, volume_weighted_price
-from tapewatch.operators.trades import TAPE_ORDER, trade_value
+from tapewatch.operators.trades import TAPE_ORDER, tape_position, trade_value
 from tapewatch.workspace import lookup_side
 
 TOP_N = 10
@@ -95,12 +95,15 @@ def notable_trades(trades: DataFrame, hourly: DataFrame, n: int = TOP_N) -> Data
         .agg(F.max("bound").alias("bound"), F.flatten(F.collect_list("ends")).alias("ends"))
     )
     may_be_largest = F.col("bound").isNull() | (trade_value() >= F.col("bound"))
-    marked = trades.join(lookup_side(marks), "symbol")
-    return marked.where(may_be_largest | F.array_contains("ends", F.col("trade_time"))).select(trades.columns)
+    end = F.when(F.array_contains("ends", F.col("trade_time")), tape_position())
+    marked = trades.join(lookup_side(marks), "symbol").where(may_be_largest | end.isNotNull()).withColumn("end", end)
+    # A symbol with few traded hours has no bound.
+    order = [trade_value().desc(), *TAPE_ORDER, "quantity"]
+    return top_per_key(marked, ["symbol", "end"], order, n, "rank").select(trades.columns)
 
 
 def top_trades(trades: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The ``n`` largest trades of each symbol. It is enough, and much faster, to pass the ``notable_trades``."""
+    """The ``n`` largest trades of each symbol. It is enough to pass the ``notable_trades``."""
     valued = trades.withColumn("trade_value", trade_value())
     ranked = top_per_key(valued, ["symbol"], [F.desc("trade_value"), *TAPE_ORDER, "quantity"], n, "rank")
     timestamp = F.timestamp_micros("trade_time").alias("timestamp")

@@ -32,12 +32,17 @@ def matched_series(pairs: DataFrame, series: DataFrame, period: str) -> DataFram
     return pairs.join(as_coin(series, "a", period), "coin_a").join(as_coin(series, "b", period), ["coin_b", period])
 
 
+def display_places(symbols: DataFrame, *order: str) -> DataFrame:
+    """Each ``symbol`` of a list with its ``place`` from 1 in ``order``, then by symbol."""
+    return symbols.select("symbol", F.row_number().over(Window.orderBy(*order, "symbol")).alias("place"))
+
+
 def matrix_cells(symbols: DataFrame, *order: str) -> DataFrame:
     """The cells of a symbol-by-symbol report: ``coin_a`` before ``coin_b`` in ``order``, then by symbol.
 
     The input is a list with one row per symbol, so this doesn't grow with the trades.
     """
-    places = symbols.select("symbol", F.row_number().over(Window.orderBy(*order, "symbol")).alias("place"))
+    places = display_places(symbols, *order)
     columns = places.where(F.col("place") > 1).select(
         F.col("symbol").alias("coin_b"), F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.jobs.archive import deduplicate_archive, load_archive, load_summary
+from tapewatch.jobs.backfill import backfill, backfill_summary, store_archive
 from tapewatch.operators.quality import id_gaps, quality_report, repair
 from tapewatch.operators.reconcile import merged_daily, reconcile
 from tapewatch.plans.sql_fragments import ENRICHED, LIVE, as_finite, as_integer
@@ -129,3 +130,26 @@ SELECT symbol, ts::DATE AS trade_date, count(*) FILTER (NOT is_live) AS batch_tr
        count(*) FILTER (is_live) AS live_items, sum(quantity) AS volume,
        sum(price * quantity) / nullif(sum(quantity), 0) AS vwap, max(price) AS high, min(price) AS low
 FROM (SELECT *, false AS is_live FROM archived UNION ALL SELECT *, true FROM items) GROUP BY ALL"""
+
+
+def archive_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the live trades that the stored archive lacks, and show the refreshed monthly figures."""
+    folder = scratch_folder(spark, "backfill")
+    store_archive(read_table(spark, data_dir, "trades"), folder)
+    backfill(read_table(spark, data_dir, "live_trades"), folder)
+    return backfill_summary(spark, folder)
+
+
+ARCHIVE_BACKFILL_JOB_SQL = """WITH
+stated AS (
+    SELECT symbol, trade_id, price, quantity, trade_time * 1000 AS trade_time FROM live_trades
+    WHERE symbol NOTNULL AND trade_id NOTNULL AND price NOTNULL AND quantity NOTNULL AND trade_time NOTNULL
+    QUALIFY seq_no = max(seq_no) OVER (PARTITION BY symbol, trade_id)),
+added AS (
+    SELECT *, true AS is_added, trade_id BETWEEN low AND high AS fills_gap
+    FROM stated ANTI JOIN trades USING (symbol, trade_id)
+    LEFT JOIN (SELECT symbol, min(trade_id) AS low, max(trade_id) AS high FROM trades GROUP BY ALL) USING (symbol))
+SELECT symbol, strftime(make_timestamp(trade_time), '%Y-%m') AS trade_month, count(*) AS number_of_trades,
+       count(is_added) AS added_trades, count(*) FILTER (fills_gap) AS gap_trades,
+       sum(price * quantity) / nullif(sum(quantity), 0) AS vwap, avg(price * quantity) AS average_trade_value
+FROM (FROM trades UNION ALL BY NAME FROM added) WHERE trade_time IS NOT NULL GROUP BY ALL"""

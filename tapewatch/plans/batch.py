@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewatch.jobs.batch_views import run_batch_views
 from tapewatch.jobs.view_merge import merge_trade_files, read_merged_views, seed_monthly_views
 from tapewatch.operators import views
-from tapewatch.operators.statistics import hourly_statistics, monthly_statistics, trade_statistics
+from tapewatch.operators.statistics import hourly_statistics, monthly_statistics, months_with_ends, trade_statistics
 from tapewatch.operators.trades import enrich
 from tapewatch.plans.sql_fragments import ENRICHED, FILE_TRADES, TAPE_ORDER
 from tapewatch.sources.stored_views import read_view
@@ -74,7 +74,7 @@ FROM enriched GROUP BY ALL"""
 
 def monthly_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low, close and volume per symbol and month."""
-    return views.ohlcv(monthly_statistics(read_table(spark, data_dir, "trades")))
+    return views.ohlcv(months_with_ends(read_table(spark, data_dir, "trades")))
 
 
 MONTHLY_OHLCV_SQL = f"""WITH {ENRICHED}
@@ -85,8 +85,7 @@ FROM enriched WHERE trade_time IS NOT NULL GROUP BY ALL"""
 
 def top_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest trades of each symbol."""
-    trades = read_table(spark, data_dir, "trades")
-    return views.top_trades(views.notable_trades(trades, hourly_statistics(trades)))
+    return views.top_trades(read_table(spark, data_dir, "trades"))
 
 
 TOP_TRADES_SQL = f"""WITH {ENRICHED}
@@ -131,10 +130,10 @@ FROM (SELECT *, trade_time IS NOT NULL AS timed FROM file_trades) GROUP BY ALL""
 def batch_views_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's monthly views, merge the raw trade files into them, and show the result."""
     folder = scratch_folder(spark, "view-merge")
-    seed_monthly_views(read_table(spark, data_dir, "trades"), f"{folder}/store")
+    seed_monthly_views(read_table(spark, data_dir, "trades"), f"{folder}/views")
     files = restore_trade_files(read_table(spark, data_dir, "trade_lines"), f"{folder}/files")
-    merge_trade_files(spark, files, f"{folder}/store")
-    return read_merged_views(spark, f"{folder}/store").select(*_MONTH_FIGURES, *_CANDLE, "outcome")
+    merge_trade_files(spark, files, f"{folder}/views")
+    return read_merged_views(spark, f"{folder}/views").select(*_MONTH_FIGURES, *_CANDLE, "outcome")
 
 
 BATCH_VIEWS_MERGE_SQL = f"""WITH {ENRICHED}, {FILE_TRADES},

@@ -129,8 +129,7 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files = restore_trade_files(read_table(spark, data_dir, "trade_lines"), f"{folder}/files")
     markets, defaults = read_table(spark, data_dir, "markets"), read_table(spark, data_dir, "default_baselines")
     run_all_layers(files, stream_table(spark, data_dir, "feed_messages"), markets, folder, defaults)
-    health = read_report(spark, folder).select(F.explode("liquidity_health").alias("symbol", "entry"))
-    return health.select("symbol", "entry.historical_baseline", "entry.ratio", "entry.status")
+    return read_report(spark, folder).liquidity_health.select("symbol", "historical_baseline", "ratio", "status")
 
 
 END_TO_END_JOB_SQL = f"""WITH {sql.FILE_TRADES}, {sql.FEED_TRADES},

@@ -8,12 +8,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 DEFAULT_SETTINGS = {
+    DUPLICATE_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Listing a folder per symbol takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

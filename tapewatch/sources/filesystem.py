@@ -1,5 +1,9 @@
 """The few file operations that jobs need, on any storage that Spark can read."""
 
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +30,65 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(storage.globStatus(location))
 
 
-def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The last path component of everything below ``folder`` that matches a glob pattern."""
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """The path components below ``folder`` of everything that matches a glob pattern."""
     if set(folder) & set("*?[]{}\\"):
         raise ValueError(f"Spark would read the folder name {folder} as a pattern")
     storage, location = _resolve(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in storage.globStatus(location) or []]
+    depth = pattern.count("/") + 1
+    return [status.getPath().toString().split("/")[-depth:] for status in storage.globStatus(location) or []]
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The last path component of everything below ``folder`` that matches a glob pattern."""
+    return [components[-1] for components in matching_paths(spark, folder, pattern)]
+
+
+def read_json(spark: SparkSession, path: str, default):
+    """The content of a small JSON file, or ``default`` if there is none."""
+    storage, location = _resolve(spark, path)
+    if not storage.exists(location):
+        return default
+    with closing(storage.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def write_json(spark: SparkSession, path: str, content) -> None:
+    """Replace a small JSON file in one step."""
+    with _replacing(spark, path) as stream:
+        stream.write(bytearray(json.dumps(content).encode()))
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Replace a file in one step with the bytes of ``parts``, which are streamed through a small buffer."""
+    with _replacing(spark, path) as target:
+        for part in parts:
+            storage, location = _resolve(spark, part)
+            with closing(storage.open(location)) as source:
+                source.transferTo(target)
+
+
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator:
+    """A stream to a draft, which takes the place of ``path`` once it is complete."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    storage, location = _resolve(spark, path)
+    if storage.getUri().getScheme() == "file":
+        # A checksum file beside it could not be replaced in the same step.
+        storage = storage.getRawFileSystem()
+    draft = hadoop.Path(location.getParent(), f"_{location.getName()}.draft")
+    with closing(storage.create(draft, True)) as stream:
+        yield stream
+    if not storage.rename(draft, location):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(storage.getUri(), storage.getConf()).rename(draft, location, options)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    storage, location = _resolve(spark, path)
+    storage.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:

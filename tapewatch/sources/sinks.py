@@ -5,7 +5,8 @@ Each sink here is keyed by that number, which turns at-least-once delivery into
 A sink has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,14 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapewatch.functions.columns import or_default
 from tapewatch.operators.latest import keep_last
+from tapewatch.session import shuffle_partitions
 from tapewatch.sources import filesystem
-from tapewatch.sources.tables import empty_frame, read_by_symbol, read_if_present, write_by_symbol
+from tapewatch.sources.manifest import NO_BATCH, Manifest
+from tapewatch.sources.tables import empty_frame, read_if_present, replace_table
 
-NO_BATCH = -1
+COMPACT_AFTER = 64
 
 
-def _conformed(rows: DataFrame, schema: str) -> DataFrame:
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of a schema, in its order and types."""
     return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
 
 
@@ -34,7 +39,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows of a batch."""
-        _conformed(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/micro_batch={batch_no}")
+        conformed(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/micro_batch={batch_no}")
 
     def read(self) -> DataFrame:
         """All rows, with their batch number as the partition column ``micro_batch``."""
@@ -54,13 +59,11 @@ class Snapshot:
 
     Versions rotate through three folders and become visible with a marker file. A stop midway
     leaves the previous version in force, and a reader survives two replacements.
-    With ``symbol_order`` the table has one folder per symbol, sorted by that column.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    symbol_order: str | None = None
 
     def version(self) -> Version:
         """The version in force; number 0 is the empty table before the first write."""
@@ -72,96 +75,130 @@ class Snapshot:
         number = (version or self.version()).number
         if number == 0:
             return empty_frame(self.spark, self.schema)
-        reader = read_by_symbol if self.symbol_order else read_if_present
-        return reader(self.spark, self._folder(number), self.schema)
+        return read_if_present(self.spark, self._folder(number), self.schema)
 
     def replace(self, rows: DataFrame, batch_no: int = NO_BATCH) -> None:
         """Put a new version in force."""
         number = self.version().number + 1
-        rows, folder = _conformed(rows, self.schema), self._folder(number)
-        if self.symbol_order:
-            write_by_symbol(rows, folder, self.symbol_order)
-        else:
-            rows.write.mode("overwrite").parquet(folder)
+        folder = self._folder(number)
+        conformed(rows, self.schema).write.mode("overwrite").parquet(folder)
         filesystem.touch(self.spark, f"{folder}/_version_{number}_{batch_no}")
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/slot-{number % 3}"
 
 
+class _Part(NamedTuple):
+    """One period's rows from the base or from one batch."""
+
+    layer: str
+    slot: int
+    period: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key that takes upserts.
+    """A table with one row per key that takes upserts, partitioned by a ``period`` such as the key's day.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table.
-    Reading lays the changes over a base snapshot. Every ``compact_after`` batches they are folded
-    into it, and later batches reuse their folders. For equal keys the greatest ``precedence`` wins,
-    and then the later batch.
+    An upsert writes only the changed rows. Reading lays them over the base, in the periods that have any.
+    Every ``compact_after`` batches just those periods are rewritten, and later batches reuse the changes'
+    folders. For equal keys the greatest ``precedence`` wins, and then the later batch.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    period: Column
     precedence: Sequence[str] = ()
-    symbol_order: str | None = None
-    compact_after: int = 64
-
-    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Insert or replace rows, which must be unique by key. Batch jobs need give no number."""
-        base, pending = self._parts()
-        newest = max(pending, default=base.batch_no)
-        batch_no = newest + 1 if batch_no is None else batch_no
-        require_current(batch_no, newest, self.path)
-        changes = _conformed(rows.withColumn("micro_batch", F.lit(batch_no)), self._change_schema)
-        changes.write.mode("overwrite").parquet(self._change_folder(batch_no))
-        filesystem.touch(self.spark, f"{self._change_folder(batch_no)}/_batch_{batch_no}")
+    by_symbol: bool = False
+    compact_after: int = COMPACT_AFTER
+
+    def upsert(self, rows: DataFrame, batch_no: int, drop: Column | None = None) -> None:
+        """Insert or replace rows, which must be unique by key. A compaction that falls due applies ``drop``."""
+        base, pending = self._state()
+        require_current(batch_no, max(pending, default=base.batch_no), self.path)
+        folder = f"{self.path}/changes/slot={batch_no % (2 * self.compact_after + 2)}"
+        self._write(rows, folder, batch_no)
+        filesystem.touch(self.spark, f"{folder}/_batch_{batch_no}")
         if batch_no - base.batch_no > self.compact_after:
             # The newest batch stays out of the base, since a restart may still replay it.
-            self._base.replace(self.read(before=batch_no), batch_no - 1)
+            self.compact(drop, before=batch_no)
 
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those that the batch numbered ``before`` found.
+    def read(
+        self,
+        before: int | None = None,
+        periods: Container[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or those that the batch numbered ``before`` found, of all or some periods.
 
-        ``narrow`` discards keys before their versions are compared, to spare that shuffle most of
-        the table. It must keep all rows of a key or none.
+        ``narrow`` discards keys before their versions are compared. It must keep all rows of a key or none.
         """
-        base, pending = self._parts()
-        folders = [self._change_folder(batch_no) for batch_no in pending if before is None or batch_no < before]
-        rows = self._base.read(base).withColumn("micro_batch", F.lit(base.batch_no).cast("bigint"))
-        if folders:
-            rows = rows.unionByName(self.spark.read.schema(self._change_schema).parquet(*folders))
-        if narrow:
-            rows = narrow(rows)
-        if (base.number > 0) + len(folders) > 1:
-            rows = keep_last(rows, self.keys, [*self.precedence, "micro_batch"])
-        return rows.drop("micro_batch")
+        parts = [part for part in self._parts(*self._state(before)) if periods is None or part.period in periods]
+        layers = Counter(part.period for part in parts)
+        settled = narrow(self._scan([part for part in parts if layers[part.period] == 1]))
+        versions = narrow(self._scan([part for part in parts if layers[part.period] > 1]))
+        rows = settled.unionByName(keep_last(versions, self.keys, [*self.precedence, "micro_batch"]))
+        return conformed(rows, self.schema)
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that rows fall in."""
+        return {period for (period,) in rows.select(self.period).distinct().collect()}
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the whole content of the table."""
-        base, pending = self._parts()
-        self._base.replace(rows, max(pending, default=base.batch_no))
-
-    def compact(self, keep: Column | None = None) -> None:
-        """Fold all changes into the base, leaving out the rows that fail ``keep``."""
-        self.replace(self.read() if keep is None else self.read().where(keep))
-
-    @property
-    def _base(self) -> Snapshot:
-        return Snapshot(self.spark, f"{self.path}/base", self.schema, self.symbol_order)
-
-    @property
-    def _change_schema(self) -> str:
-        return f"{self.schema}, micro_batch bigint"
-
-    def _change_folder(self, batch_no: int) -> str:
-        return f"{self.path}/changes/slot-{batch_no % (2 * self.compact_after + 2)}"
-
-    def _parts(self) -> tuple[Version, list[int]]:
-        base = self._base.version()
-        markers = filesystem.matching_names(self.spark, self.path, "changes/slot-*/_batch_*")
-        written = sorted(int(name.removeprefix("_batch_")) for name in markers)
-        return base, [batch_no for batch_no in written if batch_no > base.batch_no]
+        base, pending = self._state()
+        self._rewrite(base, rows, {}, max(pending, default=base.batch_no))
+
+    def compact(self, drop: Column | None = None, before: int | None = None) -> None:
+        """Fold changes into the base, leaving out the rows for which ``drop`` holds. Other periods aren't touched."""
+        base, pending = self._state(before)
+        parts, drop = self._parts(base, pending), F.lit(False) if drop is None else drop
+        affected = {part.period for part in parts if part.layer == "changes"}
+        affected |= self.periods_of(self._scan([part for part in parts if part.period not in affected]).where(drop))
+        if affected or pending:
+            kept = {period: slot for period, slot in base.slots.items() if int(period) not in affected}
+            self._rewrite(base, self.read(before, affected).where(~drop), kept, max(pending, default=base.batch_no))
+
+    def _state(self, before: int | None = None) -> tuple[Manifest, dict[int, int]]:
+        """The base, and the slot of every later batch."""
+        base, pending = Manifest.load(self.spark, self.path), {}
+        for slot, marker in filesystem.matching_paths(self.spark, f"{self.path}/changes", "slot=*/_batch_*"):
+            batch_no = int(marker.removeprefix("_batch_"))
+            if batch_no > base.batch_no and (before is None or batch_no < before):
+                pending[batch_no] = int(slot.removeprefix("slot="))
+        return base, pending
+
+    def _parts(self, base: Manifest, pending: dict[int, int]) -> list[_Part]:
+        settled = [_Part("base", slot, int(period)) for period, slot in base.slots.items()]
+        return settled + [part for slot in pending.values() for part in self._parts_in("changes", slot)]
+
+    def _parts_in(self, layer: str, slot: int) -> list[_Part]:
+        names = filesystem.matching_names(self.spark, f"{self.path}/{layer}/slot={slot}", "period=*")
+        return [_Part(layer, slot, int(name.removeprefix("period="))) for name in names]
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        rows = empty_frame(self.spark, f"{self.schema}, micro_batch bigint")
+        for layer in {part.layer for part in parts}:
+            root = f"{self.path}/{layer}"
+            folders = [f"{root}/slot={part.slot}/period={part.period}" for part in parts if part.layer == layer]
+            rows = rows.union(self.spark.read.schema(rows.schema).load(folders, "parquet", basePath=root)[rows.columns])
+        # Spark reads the empty symbol's folder as null.
+        return rows.withColumn("symbol", or_default("symbol", "")) if self.by_symbol else rows
+
+    def _write(self, rows: DataFrame, folder: str, batch_no: int) -> None:
+        rows = conformed(rows, self.schema).withColumn("micro_batch", F.lit(batch_no).cast("bigint"))
+        rows, folders = rows.withColumn("period", self.period), ["period"]
+        if self.by_symbol:
+            # A busy symbol is split into files that each cover a range of keys, which readers can skip by.
+            rows = rows.repartitionByRange(shuffle_partitions(self.spark), "period", *self.keys)
+            folders.append("symbol")
+        replace_table(rows.sortWithinPartitions("period", *self.keys), folder, *folders)
+
+    def _rewrite(self, base: Manifest, rows: DataFrame, kept: dict[str, int], batch_no: int) -> None:
+        self._write(rows, f"{self.path}/base/slot={base.free_slot}", batch_no)
+        base.commit(kept | {str(part.period): part.slot for part in self._parts_in("base", base.free_slot)}, batch_no)
 
 
 def require_current(batch_no: int, newest: int, path: str) -> None:

@@ -1,27 +1,68 @@
-"""The published report: one JSON document that a dashboard can fetch as a static file."""
+"""The published report: one JSON document under a fixed name, which a dashboard can fetch as a static file.
 
-from pyspark.sql import DataFrame, SparkSession
+Every entry is a line of its own, so no row ever holds a whole section, in writing or in reading.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapewatch.operators.panels import Report
+from tapewatch.operators.watchlists import display_places, with_both_coins
 from tapewatch.sources import filesystem
 from tapewatch.sources.tables import empty_frame
+from tapewatch.workspace import checkpointed
+
+REPORT_FILE = "report.json"
+
+_FRAME = ['{"liquidity_health": {', '}, "contagion": [', '], "live_ticker": [', '], "batch_trends": {', "}}"]
+_HEALTH = "struct<ratio: double, status: string, badge: string, historical_baseline: double>"
+_PAIR = "coin_a string, coin_b string, pair string, correlation double, status string, badge string"
+_TICKER = "symbol string, price double, quantity double, volume_usd double, timestamp string"
+_TRENDS = "struct<vwap: double, average_trade_value: double, monthly_volume: double, high: double, low: double>"
+
+
+def write_report(report: Report, markets: DataFrame, folder: str) -> None:
+    """Replace the document in one step, with every section in the display order of ``markets``."""
+    spark, places = markets.sparkSession, checkpointed(display_places(markets, "list_pos"))
+    sections = [spark.range(1).select(F.posexplode(F.lit(_FRAME))).select("pos", F.lit(0), F.lit(0), "col")]
+    for number, (name, panel) in enumerate(report._asdict().items()):
+        if name == "contagion":
+            placed, order = with_both_coins(panel, places), ("place_a", "place_b")
+            is_first = F.col("place_b") == 2
+        else:
+            placed, order, is_first = panel.join(places, "symbol"), ("place", "place"), F.col("place") == 1
+        entry = _entry(panel.columns, keyed=_FRAME[number].endswith("{"))
+        sections.append(placed.select(F.lit(number), *order, F.concat(F.when(is_first, "").otherwise(","), entry)))
+    lines = checkpointed(reduce(DataFrame.union, sections).toDF("section", "major", "minor", "line"))
+    parts = f"{folder}/_report_parts"
+    lines.orderBy("section", "major", "minor").select("line").write.mode("overwrite").text(parts, compression="none")
+    names = sorted(filesystem.matching_names(spark, parts, "part-*"), key=lambda name: (len(name), name))
+    filesystem.concatenate(spark, [f"{parts}/{name}" for name in names], f"{folder}/{REPORT_FILE}")
+
+
+def _entry(columns: list[str], keyed: bool) -> Column:
+    with_nulls = {"ignoreNullFields": "false"}
+    if not keyed:
+        return F.to_json(F.struct(*columns), with_nulls)
+    member = F.to_json(F.create_map("symbol", F.struct(*columns).dropFields("symbol")), with_nulls)
+    return F.substring(member, 2, F.length(member) - 2)
 
-REPORT_SCHEMA = """
-    liquidity_health map<string, struct<ratio: double, status: string, badge: string, historical_baseline: double>>,
-    contagion array<struct<
-        coin_a: string, coin_b: string, pair: string, correlation: double, status: string, badge: string>>,
-    live_ticker array<struct<symbol: string, price: double, quantity: double, volume_usd: double, timestamp: string>>,
-    batch_trends map<string, struct<
-        vwap: double, average_trade_value: double, monthly_volume: double, high: double, low: double>>
-"""
 
+def read_report(spark: SparkSession, folder: str) -> Report:
+    """The sections of the written document; without rows if none was written."""
+    path = f"{folder}/{REPORT_FILE}"
+    lines = spark.read.text(path) if filesystem.exists(spark, path) else empty_frame(spark, "value string")
+    entry = F.ltrim("value", F.lit(","))
 
-def write_report(report: DataFrame, folder: str) -> None:
-    """Replace the document under ``report``."""
-    report.write.mode("overwrite").json(f"{folder}/report", ignoreNullFields=False)
+    def listed(schema: str) -> DataFrame:
+        entries = lines.where(entry.startswith(f'{{"{schema.split()[0]}"'))
+        return entries.select(F.inline(F.array(F.from_json(entry, schema))))
 
+    def keyed(fields: str) -> DataFrame:
+        member = F.from_json(F.concat(F.lit("{"), entry, F.lit("}")), f"map<string, {fields}>")
+        entries = lines.where(entry.startswith('"')).select(F.explode(member).alias("symbol", "entry"))
+        return entries.select("symbol", "entry.*").dropna(thresh=2)
 
-def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The document as one nested row; no row if none was written."""
-    if not filesystem.exists(spark, f"{folder}/report"):
-        return empty_frame(spark, REPORT_SCHEMA)
-    return spark.read.schema(REPORT_SCHEMA).json(f"{folder}/report")
+    return Report(keyed(_HEALTH), listed(_PAIR), listed(_TICKER), keyed(_TRENDS))

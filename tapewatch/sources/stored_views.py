@@ -1,12 +1,20 @@
-"""The published historical views: one Parquet table each, partitioned by symbol."""
+"""The published historical views: one Parquet table each, partitioned by symbol.
 
-from collections.abc import Mapping
+They are published as one set. A reader gets the previous set or the new one, never a mix or none.
+"""
+
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapewatch.sources.tables import read_by_symbol, replace_table
+from tapewatch.operators.statistics import STATISTICS_SCHEMA
+from tapewatch.sources import filesystem
+from tapewatch.sources.manifest import Manifest
+from tapewatch.sources.tables import empty_frame, read_by_symbol, replace_table
 
 VIEW_SCHEMAS = {
     "summary": (
@@ -31,23 +39,57 @@ VIEW_SCHEMAS = {
     ),
     "top_hourly_volume": "rank int, symbol string, hour timestamp, hourly_volume_usd double, hourly_trade_count bigint",
 }
+# The statistics behind the views, by the file that they came from. They allow new files to be merged in.
+CONTRIBUTIONS = "contributions"
+_SCHEMAS = VIEW_SCHEMAS | {CONTRIBUTIONS: f"symbol string, trade_month string, file_name string, {STATISTICS_SCHEMA}"}
 
 
-def write_views(views: Mapping[str, DataFrame], folder: str) -> None:
-    """Replace the given views. They are small, so they are written side by side."""
-    with ThreadPoolExecutor(len(views)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(view.sparkSession)(_write_view), view, f"{folder}/{name}")
-            for name, view in views.items()
-        ]
-    for write in writes:
-        write.result()
+class ViewSet:
+    """The views that are in force at this moment. A part of the manifest is a view, or ``view/symbol``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._slots = spark, folder, Manifest.load(spark, folder).slots
+        self.names = {part.partition("/")[0] for part in self._slots}
+
+    def read(self, name: str) -> DataFrame:
+        """Read a view with its declared schema. One that was never published has no rows."""
+        merged: dict[int, list[str]] = {}
+        for part, slot in self._slots.items():
+            if part.startswith(f"{name}/"):
+                merged.setdefault(slot, []).append(part.removeprefix(f"{name}/"))
+        pieces = [self._read_slot(slot, name).where(F.col("symbol").isin(symbols)) for slot, symbols in merged.items()]
+        if name in self._slots:
+            superseded = [symbol for symbols in merged.values() for symbol in symbols]
+            pieces.append(self._read_slot(self._slots[name], name).where(~F.col("symbol").isin(superseded)))
+        return reduce(DataFrame.union, pieces or [empty_frame(self._spark, _SCHEMAS[name])])
 
+    def _read_slot(self, slot: int, name: str) -> DataFrame:
+        path = f"{self._folder}/slot-{slot}/{name}"
+        if not filesystem.exists(self._spark, path):
+            raise FileNotFoundError(f"the published view {path} is gone")
+        return read_by_symbol(self._spark, path, _SCHEMAS[name])
 
-def _write_view(view: DataFrame, path: str) -> None:
-    replace_table(view.repartition("symbol"), path, "symbol")
+
+def write_views(views: Mapping[str, DataFrame], folder: str, symbols: Sequence[str] | None = None) -> None:
+    """Replace the whole set, or only these views of some ``symbols``. They are small, so all are written at once."""
+    spark = next(iter(views.values())).sparkSession
+    manifest = Manifest.load(spark, folder)
+    slot = manifest.free_slot
+
+    def write(name: str) -> None:
+        folders = ["symbol"] if name in VIEW_SCHEMAS else []
+        replace_table(views[name].repartition("symbol"), f"{folder}/slot-{slot}/{name}", *folders)
+
+    with ThreadPoolExecutor(len(views)) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in views]
+    for written in writes:
+        written.result()
+    if symbols is None:
+        manifest.commit(dict.fromkeys(views, slot))
+    else:
+        manifest.commit(manifest.slots | {f"{name}/{symbol}": slot for name in views for symbol in symbols})
 
 
 def read_view(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a view with its declared schema. One that was never written has no rows."""
-    return read_by_symbol(spark, f"{folder}/{name}", VIEW_SCHEMAS[name])
+    """Read one view of the set in force."""
+    return ViewSet(spark, folder).read(name)

@@ -13,6 +13,9 @@ from tapewatch import schemas
 from tapewatch.sources import filesystem
 from tapewatch.sources.tables import table_path
 
+# The default bound on a batch of the jobs whose results depend on no order of the files.
+FILES_PER_BATCH = 1000
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None

@@ -53,14 +53,6 @@ def publish_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
-def write_by_symbol(frame: DataFrame, path: str, order: str) -> None:
-    """Replace a large table that has one folder per symbol.
-
-    A busy symbol is split into files that each cover a range of ``order``, which readers can skip by.
-    """
-    replace_table(frame.repartitionByRange("symbol", order).sortWithinPartitions("symbol", order), path, "symbol")
-
-
 def read_by_symbol(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table that has one folder per symbol. Spark reads the empty symbol's folder as null."""
     return read_if_present(spark, path, schema).withColumn("symbol", or_default("symbol", ""))

@@ -6,6 +6,7 @@ a large file over many tasks.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,12 @@ def read_trade_files(spark: SparkSession, paths: Paths, unit: str = "us", symbol
     """Read files as typed trades, with their ``file_name`` and ``symbol``.
 
     Every line that isn't blank is a trade. Missing or mistyped cells are null and extra cells are
-    ignored. ``unit`` is the unit of the files' times; the result is always in microseconds.
+    ignored; quotes have no meaning. ``unit`` is the unit of the files' times; the result is in microseconds.
     ``symbol`` overrides the file names, for files that are named differently.
     """
-    reader = spark.read.format("csv").options(header=False, mode="PERMISSIVE", maxColumns=_MAX_CELLS)
-    trades = _load_named(spark, reader, schemas.TRADE_FILE, paths)
-    trades = trades.withColumns({name: finite(name) for name in ("price", "quantity", "quote_quantity")})
+    reader = spark.read.format("csv").options(header=False, mode="PERMISSIVE", quote="", maxColumns=_MAX_CELLS)
+    trades = _load_named(spark, reader, schemas.TRADE_FILE.replace("double", "string"), paths)
+    trades = trades.withColumns({name: _decimal(F.col(name)) for name in ("price", "quantity", "quote_quantity")})
     trades = trades.withColumn("trade_time", F.try_multiply("trade_time", F.lit(UNITS[unit])))
     return trades if symbol is None else trades.withColumn("symbol", F.lit(symbol))
 
@@ -47,6 +48,26 @@ def restore_trade_files(lines: DataFrame, folder: str) -> str:
     return folder
 
 
+def symbol_of_file(file_name: str) -> Column:
+    """The part of a file's name before its first hyphen."""
+    return F.substring_index(file_name, "-", 1)
+
+
+def names_of_files(rows: DataFrame) -> set[str]:
+    """The ``file_name`` of every file that was read here, even of one without lines."""
+    names = set()
+    for location in rows.inputFiles():
+        folder, name = map(unquote, location.split("/")[-2:])
+        names.add(unquote(folder.removeprefix("file_name=")) if folder.startswith("file_name=") else name)
+    return names
+
+
+def _decimal(cell: Column) -> Column:
+    """A finite number in decimal notation. The cast alone would also take Java's ``2d``, ``3f`` and ``0x1p3``."""
+    is_java = F.greatest(*map(cell.endswith, "dDfF"), *map(cell.contains, "xX"))
+    return finite(F.when(~is_java, cell).try_cast("double"))
+
+
 def _load_named(spark: SparkSession, reader: DataFrameReader, schema: str, paths: Paths) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
     if filesystem.has_match(spark, f"{paths[0]}/file_name=*"):
@@ -54,7 +75,7 @@ def _load_named(spark: SparkSession, reader: DataFrameReader, schema: str, paths
         rows = rows.withColumn("file_name", or_default("file_name", ""))
     else:
         rows = reader.schema(schema).load(paths).withColumn("file_name", _unescaped(F.col("_metadata.file_name")))
-    return rows.withColumn("symbol", F.substring_index("file_name", "-", 1))
+    return rows.withColumn("symbol", symbol_of_file("file_name"))
 
 
 def _unescaped(name: Column) -> Column:

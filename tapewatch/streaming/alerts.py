@@ -10,8 +10,9 @@ from tapewatch.operators.spikes import alert_limits, breakouts
 from tapewatch.operators.trades import live_micros, trade_value
 from tapewatch.sources.sinks import BatchLog, Snapshot
 from tapewatch.sources.tables import read_if_present
-from tapewatch.streaming.lateness import on_time, settled_before
+from tapewatch.streaming.lateness import on_time, record_stragglers, settled_before
 from tapewatch.streaming.runner import start_appending, start_folding
+from tapewatch.workspace import checkpointed, lookup_side
 
 _SPIKE_ALERT = "seq_no bigint, alert string, symbol string, observed double, threshold double"
 _STATUS_ALERT = "symbol string, window_start timestamp, ratio double, status string, previous_status string"
@@ -48,6 +49,7 @@ def start_liquidity_alerts(
 
     An alert is appended when its window closes, so it is never taken back. The state is each
     symbol's open windows and its last closed one. Symbols with a zero baseline can't be rated.
+    A record for a window that is closed already goes to ``stragglers``.
     """
     alerts, state = _status_stores(trades.sparkSession, folder)
     in_order = Window.partitionBy("symbol").orderBy("window_start")
@@ -60,7 +62,12 @@ def start_liquidity_alerts(
             F.max("arrived_at").alias("arrived_at"),
         )
 
-    def advance(held: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
+    def advance(held: DataFrame, records: DataFrame, batch_no: int) -> DataFrame:
+        closed = held.where("closed").select("symbol", (F.unix_micros("window_start") + length).alias("open_from"))
+        records = records.join(lookup_side(closed), "symbol", "left")
+        is_open = F.coalesce(live_micros() >= F.col("open_from"), F.lit(True))
+        record_stragglers(records.where(~is_open), batch_no, folder)
+        batch = checkpointed(to_windows(records.where(is_open)))
         windows = (
             held.unionByName(batch, allowMissingColumns=True)
             .groupBy("symbol", "window_start")
@@ -84,7 +91,7 @@ def start_liquidity_alerts(
         alerts.append(rated.where(F.col("closed") & ~was_closed & _status_changed()), batch_no)
         return rated.where(~F.col("superseded"))
 
-    return start_folding(on_time(trades), state, advance, folder, every, reduce=to_windows)
+    return start_folding(on_time(trades), state, advance, folder, every, reduce=lambda batch: batch)
 
 
 def read_liquidity_alerts(spark: SparkSession, folder: str, include_open: bool = False) -> DataFrame:

@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.functions.epoch import DAY, utc_hour
+from tapewatch.functions.epoch import DAY, epoch_day, utc_hour
+from tapewatch.operators.latest import top_per_key
 from tapewatch.operators.ordered import Total, with_running_totals
-from tapewatch.operators.trades import complete_records, trade_value
+from tapewatch.operators.trades import complete_records, live_micros, trade_value
 from tapewatch.session import using_defaults
 from tapewatch.sources.sinks import BatchLog, KeyedTable, Snapshot
-from tapewatch.streaming.lateness import is_late, watermarked
+from tapewatch.streaming.lateness import is_late, record_stragglers, settled_earlier, watermarked
 from tapewatch.streaming.runner import LARGE_STATE, start_batches, start_folding
+from tapewatch.workspace import cached
 
 LAG_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # An estimated percentile's rank is off by at most the number of records divided by this.
 LAG_ACCURACY = 1000
 
+_TRADE = ["symbol", "trade_time", "trade_id"]
+
 
 def _passed_trades(spark: SparkSession, folder: str) -> BatchLog:
     schema = "seq_no bigint, symbol string, trade_id bigint, trade_time bigint, price double, quantity double"
@@ -28,6 +32,7 @@ def start_deduplication(trades: DataFrame, folder: str, every: str | None = None
     ``dropDuplicates`` would pick any copy within a batch. An aggregation picks the one that arrived
     first, and merges copies before the shuffle. A trade is new if the batch that first saw it is
     the current one. Records without an id can't be matched, so each is a trade of its own.
+    A straggler, whose trade may be forgotten already, is looked up in the output instead.
     """
     own_trade = F.when(F.col("trade_id").isNull(), F.col("seq_no")).alias("own_trade")
     firsts = (
@@ -40,8 +45,23 @@ def start_deduplication(trades: DataFrame, folder: str, every: str | None = None
         )
     )
     fresh = firsts.where("is_new").withColumn("trade_time", F.unix_millis("event_time"))
+    passed = _passed_trades(trades.sparkSession, folder)
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            new, arrivals = batch.where("is_new"), batch.where("is_new IS NULL")
+            is_remembered = F.coalesce(live_micros() > settled_earlier(arrivals, batch_no, folder, memory), F.lit(True))
+            behind = arrivals.where(~is_remembered)
+            if record_stragglers(behind, batch_no, folder):
+                earlier = passed.read().where(F.col("micro_batch") < batch_no)
+                behind = behind.withColumn("own_trade", own_trade)
+                first = top_per_key(behind, [*_TRADE, "own_trade"], ["seq_no"], 1, "rank").drop("rank")
+                new = new.where(is_remembered).unionByName(first.join(earlier, _TRADE, "left_anti"))
+            passed.append(new, batch_no)
+
+    with_arrivals = fresh.unionByName(complete_records(trades).where(~is_late(memory)), allowMissingColumns=True)
     with using_defaults(trades.sparkSession, LARGE_STATE):
-        return start_batches(fresh, _passed_trades(trades.sparkSession, folder).append, folder, every)
+        return start_batches(with_arrivals, handle, folder, every)
 
 
 def read_passed_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,15 +95,18 @@ def start_lateness_audit(trades: DataFrame, folder: str, every: str | None = Non
             *[F.max(name).alias(name) for name in ("seq_no", "trade_time")],
         )
 
-    single_records = complete_records(trades).select(
-        "symbol",
-        "seq_no",
-        "trade_time",
-        F.lit(1).alias("record_count"),
-        is_late().cast("bigint").alias("late_records"),
-        F.when(is_late(), trade_value()).otherwise(0.0).alias("late_volume_usd"),
-    )
-    return start_folding(single_records, _lateness_counters(trades.sparkSession, folder), advance, folder, every)
+    def as_counters(batch: DataFrame) -> DataFrame:
+        return batch.select(
+            "symbol",
+            "seq_no",
+            "trade_time",
+            F.lit(1).alias("record_count"),
+            is_late().cast("bigint").alias("late_records"),
+            F.when(is_late(), trade_value()).otherwise(0.0).alias("late_volume_usd"),
+        )
+
+    counters = _lateness_counters(trades.sparkSession, folder)
+    return start_folding(complete_records(trades), counters, advance, folder, every, reduce=as_counters)
 
 
 def read_lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +116,7 @@ def read_lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lag_percentiles(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "hour timestamp, record_count bigint, max_lag_ms bigint, p50_ms bigint, p95_ms bigint, p99_ms bigint"
-    return KeyedTable(spark, f"{folder}/lag", schema, ["hour"])
+    return KeyedTable(spark, f"{folder}/lag", schema, ["hour"], epoch_day("hour"))
 
 
 def start_lag_percentiles(trades: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

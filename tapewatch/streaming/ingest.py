@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch import schemas
 from tapewatch.operators.decode import from_keyed_records, parse_feed, to_keyed_records
-from tapewatch.sources.streams import read_stream
+from tapewatch.sources import filesystem
+from tapewatch.sources.streams import FILES_PER_BATCH, read_stream
 from tapewatch.sources.tables import read_if_present
 from tapewatch.streaming.runner import drain, start_appending
 
@@ -24,10 +25,16 @@ def start_feed_ingest(messages: DataFrame, folder: str, every: str | None = None
 
 
 def run_feed_ingest(
-    spark: SparkSession, source: str, folder: str, every: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    every: str | None = None,
+    file_format: str = "parquet",
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> Counter:
     """Ingest the message files at ``source`` and return how many messages were published and dropped."""
-    return drain(start_feed_ingest(read_stream(spark, source, schemas.FEED_MESSAGES, file_format), folder, every))
+    messages = read_stream(spark, source, schemas.FEED_MESSAGES, file_format, files_per_batch)
+    return drain(start_feed_ingest(messages, folder, every))
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +42,18 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return read_if_present(spark, f"{folder}/records", _PUBLISHED)
 
 
-def stream_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The published records as a stream of typed trades, whose ``seq_no`` is the id of their message."""
-    records = from_keyed_records(read_stream(spark, f"{folder}/records", _PUBLISHED))
-    return records.withColumnRenamed("message_id", "seq_no").withColumn("trade_id", F.lit(None).cast("bigint"))
+def stream_published(spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The published records as a decoded stream, whose ``seq_no`` is the id of their message.
+
+    It may start before ingestion does. A record with an empty symbol has a ``reason`` to be set aside.
+    """
+    filesystem.make_folder(spark, f"{folder}/records")
+    records = read_stream(spark, f"{folder}/records", _PUBLISHED, files_per_batch=files_per_batch)
+    return from_keyed_records(records.withColumn("raw_data", F.col("value"))).withColumns(
+        {
+            "seq_no": F.col("message_id"),
+            "trade_id": F.lit(None).cast("bigint"),
+            "arrived_at": F.current_timestamp(),
+            "reason": F.when(F.col("symbol") == "", "bad_value"),
+        }
+    )

@@ -2,14 +2,22 @@
 
 A record is late if it arrived more than a limit after its trade. That is a property of the record,
 so results don't depend on how the stream is cut into batches, as they would if Spark's watermark
-decided. The watermark only tells Spark which state it may forget.
+decided. The watermark only tells Spark which state it may forget. If arrival times fall back, a record
+can be on time and yet belong to forgotten state. Such records are counted and stored, never lost in silence.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch import schemas
 from tapewatch.functions.epoch import MINUTE, SECOND
 from tapewatch.operators.trades import complete_records, live_micros
+from tapewatch.sources import filesystem
+from tapewatch.sources.sinks import NO_BATCH, BatchLog
+
+log = logging.getLogger(__name__)
 
 LATENESS_LIMIT = 10 * MINUTE
 # State is kept this much longer, in case arrival times from several machines disagree.
@@ -36,7 +44,8 @@ def watermarked(records: DataFrame, limit: int = LATENESS_LIMIT) -> DataFrame:
     """
     delay = f"{(limit + CLOCK_MARGIN) // SECOND} seconds"
     events = on_time(records, limit).withColumn("event_time", F.timestamp_millis("trade_time"))
-    clock = records.select(F.col("arrived_at").alias("event_time")).withWatermark("event_time", delay)
+    arrivals = complete_records(records).where(~is_late(limit))
+    clock = arrivals.select(F.col("arrived_at").alias("event_time")).withWatermark("event_time", delay)
     return events.withWatermark("event_time", delay).unionByName(
         clock.where(F.col("event_time").isNull()), allowMissingColumns=True
     )
@@ -46,3 +55,27 @@ def settled_before(batch: DataFrame, limit: int = LATENESS_LIMIT) -> int:
     """The epoch microsecond before which no later batch can bring a trade that is on time."""
     newest_arrival = batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
     return (newest_arrival or 0) - limit - CLOCK_MARGIN
+
+
+def settled_earlier(batch: DataFrame, batch_no: int, folder: str, limit: int) -> int | None:
+    """``settled_before`` of all batches before this one, which is remembered in turn; None for the first."""
+    spark, path = batch.sparkSession, f"{folder}/_settled.json"
+    known = filesystem.read_json(spark, path, {"batch_no": NO_BATCH, "earlier": None, "since": None})
+    if known["batch_no"] < batch_no:
+        since = max(bound for bound in (known["since"], settled_before(batch, limit)) if bound is not None)
+        known = {"batch_no": batch_no, "earlier": known["since"], "since": since}
+        filesystem.write_json(spark, path, known)
+    return known["earlier"]
+
+
+def stragglers(spark: SparkSession, folder: str) -> BatchLog:
+    """A job's records that were on time, but came after the state that they belong to was given up."""
+    return BatchLog(spark, f"{folder}/stragglers", schemas.LIVE_TRADES)
+
+
+def record_stragglers(records: DataFrame, batch_no: int, folder: str) -> int:
+    """Store and report a batch's stragglers, and return their number."""
+    if count := records.count():
+        stragglers(records.sparkSession, folder).append(records, batch_no)
+        log.warning("batch %d: %d records came after their state was given up", batch_no, count)
+    return count

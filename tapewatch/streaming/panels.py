@@ -15,12 +15,13 @@ from tapewatch.sources.stored_report import read_report, write_report
 from tapewatch.streaming.runner import BatchHandler, start_folding
 from tapewatch.workspace import checkpointed
 
-_RECORD = ("symbol", "trade_time", "seq_no", "price", "quantity")
+_RECORD = ("symbol", "trade_time", "seq_no", "price", "quantity", "updated_at")
 
 
 def _newest_items(spark: SparkSession, folder: str) -> Snapshot:
     schema = (
-        "symbol string, recency int, trade_time bigint, seq_no bigint, price double, quantity double, volume_usd double"
+        "symbol string, recency int, trade_time bigint, seq_no bigint, price double, quantity double, "
+        "volume_usd double, updated_at string"
     )
     return Snapshot(spark, f"{folder}/newest_items", schema)
 
@@ -45,17 +46,17 @@ def start_newest_items(
     """Hold the ``n`` newest items of every symbol by trade time, in whatever order records arrive."""
 
     def advance(held: DataFrame, batch: DataFrame, _batch_no: int) -> DataFrame:
-        last_write = [F.max_by(name, "seq_no").alias(name) for name in ("seq_no", "price", "quantity")]
+        last_write = [F.max_by(name, "seq_no").alias(name) for name in _RECORD if name not in ITEM_KEY]
         items = batch.unionByName(held.select(*_RECORD)).groupBy(*ITEM_KEY).agg(*last_write)
         return latest_items(items, n).withColumn("volume_usd", trade_value())
 
     state = _newest_items(trades.sparkSession, folder)
-    return start_folding(complete_records(trades).select(*_RECORD), state, advance, folder, every, publish)
+    return start_folding(to_items(complete_records(trades)).select(*_RECORD), state, advance, folder, every, publish)
 
 
 def read_newest_items(spark: SparkSession, folder: str) -> DataFrame:
     """The newest items of every symbol."""
-    return _newest_items(spark, folder).read()
+    return _newest_items(spark, folder).read().drop("updated_at")
 
 
 def start_liquidity_panel(
@@ -98,7 +99,7 @@ def start_contagion_panel(
     def publish(prices: DataFrame, batch_no: int) -> None:
         _contagion_panel(spark, folder).replace(pair_scores(pairs, prices, baselines, rule), batch_no)
 
-    return start_folding(complete_records(trades).select(*_RECORD), state, advance, folder, every, publish)
+    return start_folding(complete_records(trades), state, advance, folder, every, publish)
 
 
 def read_contagion_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,13 +117,12 @@ def start_report(
 ) -> StreamingQuery:
     """Rewrite the whole JSON report after every batch. A restart renews the baselines.
 
-    The scheduled report reads the live table. This one reads only the batch and the newest items,
-    so its delay doesn't grow with a day's trading.
+    It needs no live table. An item keeps the time of the batch that brought it, so a stalled symbol shows.
     """
     usual = checkpointed(choose_baselines(figures_from_trades(archive), defaults))
 
     def publish(items: DataFrame, _batch_no: int) -> None:
-        write_report(report(to_items(items), usual, markets), folder)
+        write_report(report(items, usual, markets), markets, folder)
 
     return start_newest_items(trades, folder, every, publish=publish)
 

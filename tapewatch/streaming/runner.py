@@ -75,20 +75,30 @@ def start_folding(
     return start_batches(stream, handle, folder, every)
 
 
-def drain(query: StreamingQuery) -> Counter:
-    """Wait for a query to stop. Log the counts that each batch observed, and return their totals."""
-    totals, reported, stopped = Counter(), NO_BATCH, False
-    while not stopped:
-        stopped = query.awaitTermination(_POLL_SECONDS)
-        for progress in query.recentProgress:
-            if progress.observedMetrics and progress.batchId > reported:
-                reported = progress.batchId
-                for observed in progress.observedMetrics.values():
-                    log.info("stream %s, batch %d: %s", query.id, reported, observed.asDict())
-                    totals.update(observed.asDict())
+def drain(*queries: StreamingQuery) -> Counter:
+    """Wait for queries to stop, or for one to fail. Log the counts that each batch observed, and total them."""
+    totals, reported = Counter(), dict.fromkeys(queries, NO_BATCH)
+    while reported:
+        for query in list(reported):
+            stopped = query.awaitTermination(_POLL_SECONDS)
+            for progress in query.recentProgress:
+                if progress.observedMetrics and progress.batchId > reported[query]:
+                    reported[query] = progress.batchId
+                    for observed in progress.observedMetrics.values():
+                        log.info("stream %s, batch %d: %s", query.id, progress.batchId, observed.asDict())
+                        totals.update(observed.asDict())
+            if stopped:
+                del reported[query]
     return totals
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that has landed by now."""
+    # The first wait may be ended by a look at the source that began before the last files landed.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with using_defaults(stream.sparkSession, _STREAM_SETTINGS):

@@ -1,118 +1,130 @@
 """Event-time windows over the live stream.
 
-Results are upserted whenever a window changes, so the stored tables include the windows that are
-still open.
+No window is held as streaming state. A batch is reduced to totals, which are merged into the stored rows
+that they fall in. So the tables include the windows that are still open, memory doesn't grow, and neither
+batch cuts nor the order of arrival times can change a result.
 """
 
+import math
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.functions.epoch import MILLISECOND, MINUTE, period_start
-from tapewatch.functions.numeric import floor_div
+from tapewatch.functions.epoch import MILLISECOND, MINUTE, epoch_day, period_start
+from tapewatch.operators.ordered import Total
 from tapewatch.operators.trades import complete_records, live_micros, trade_value
 from tapewatch.operators.watchlists import matched_series, pair_legs
-from tapewatch.sources.sinks import BatchLog, KeyedTable, Snapshot
-from tapewatch.streaming.lateness import on_time, settled_before, watermarked
-from tapewatch.streaming.runner import start_batches, start_folding
+from tapewatch.sources.sinks import KeyedTable
+from tapewatch.streaming.lateness import on_time
+from tapewatch.streaming.runner import BatchHandler, start_batches
 from tapewatch.workspace import cached
 
 BURST_GAP_MS = 30_000
 
+_KEY = ["start", "symbol"]
 _TICK = "struct<trade_time: bigint, seq_no: bigint, price: double>"
-_BURST = "symbol string, first_time bigint, last_time bigint, trade_count bigint, volume_usd double"
 
 
-def _tick() -> Column:
-    """A record's price in a struct that sorts by trade time, then by arrival."""
-    return F.struct("trade_time", "seq_no", "price")
+def _windows(spark: SparkSession, path: str, figures: str) -> KeyedTable:
+    return KeyedTable(spark, path, f"start timestamp, symbol string, {figures}", _KEY, epoch_day("start"))
+
+
+def _end_ticks() -> dict[str, Total]:
+    """A window's first and last price, in structs that sort by trade time and then by arrival."""
+    tick = F.struct("trade_time", "seq_no", "price")
+    return {"first": Total(F.min, tick), "last": Total(F.max, tick)}
+
+
+def _stored_like(table: KeyedTable, changed: DataFrame, keys: list[str], before: int | None = None) -> DataFrame:
+    """The stored rows whose ``keys`` occur in ``changed``. Other days aren't read, nor files of earlier windows."""
+    earliest = dict(changed.groupBy(table.period).agg(F.min(F.unix_micros("start"))).collect())
+    is_recent = F.col("start") >= F.timestamp_micros(F.lit(min(earliest.values(), default=0)))
+    return table.read(before, earliest, lambda rows: rows.where(is_recent).join(changed, keys, "left_semi"))
 
 
-def _same_periods(rows: DataFrame, changed: DataFrame, period: str, *keys: str) -> DataFrame:
-    """The rows whose period and keys occur in ``changed``. The lower bound lets the scan skip old files."""
-    earliest = changed.agg(F.min(F.unix_micros(period))).first()[0]
-    recent = rows.where(F.col(period) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-    return recent.join(changed, [period, *keys], "left_semi")
+def _merging(
+    table: KeyedTable,
+    length: int,
+    totals: Mapping[str, Total],
+    assign: Callable[[DataFrame], DataFrame] = lambda periods: periods,
+    after: BatchHandler | None = None,
+) -> BatchHandler:
+    """Total a batch by clock periods of ``length``, ``assign`` those to windows, and merge them into the table."""
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        periods = batch.groupBy(F.timestamp_micros(period_start(live_micros(), length)).alias("start"), "symbol")
+        with cached(periods.agg(*[total.aggregate.alias(name) for name, total in totals.items()])) as reduced:
+            fresh = assign(reduced)
+            both = fresh.unionByName(_stored_like(table, fresh, _KEY, batch_no)).groupBy(_KEY)
+            merged = both.agg(*[total.combine(F.col(name)).alias(name) for name, total in totals.items()])
+            table.upsert(merged, batch_no)
+            if after:
+                after(fresh, batch_no)
+
+    return handle
 
 
 def _sliding_windows(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = (
-        "symbol string, window_start timestamp, window_end timestamp, trade_count bigint, mean_price double, "
-        "mean_volume_usd double, total_volume_usd double"
-    )
-    return KeyedTable(spark, f"{folder}/windows", schema, ["window_start", "symbol"])
+    return _windows(spark, f"{folder}/windows", "length bigint, trade_count bigint, price_sum double, value double")
 
 
 def start_sliding_windows(
-    trades: DataFrame, folder: str, every: str | None = None, length: str = "5 minutes", slide: str = "1 minute"
+    trades: DataFrame, folder: str, every: str | None = None, length: int = 5 * MINUTE, slide: int = MINUTE
 ) -> StreamingQuery:
     """Smooth single-trade noise with a sliding window per symbol. Late records are dropped and counted."""
-    windows = (
-        watermarked(trades)
-        .groupBy(F.window("event_time", length, slide), "symbol")
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.avg("price").alias("mean_price"),
-            F.avg(trade_value()).alias("mean_volume_usd"),
-            F.sum(trade_value()).alias("total_volume_usd"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-    return start_batches(windows, _sliding_windows(trades.sparkSession, folder).upsert, folder, every)
+    totals = {
+        "length": Total(F.max, F.lit(length)),
+        "trade_count": Total(F.sum, F.lit(1)),
+        "price_sum": Total(F.sum, F.col("price")),
+        "value": Total(F.sum, trade_value()),
+    }
+
+    def to_windows(periods: DataFrame) -> DataFrame:
+        window = F.window("start", f"{length} microseconds", f"{slide} microseconds")
+        return periods.select(window["start"].alias("start"), "symbol", *totals)
+
+    table = _sliding_windows(trades.sparkSession, folder)
+    return start_batches(on_time(trades), _merging(table, math.gcd(length, slide), totals, to_windows), folder, every)
 
 
 def read_sliding_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Price and volume per symbol and sliding window."""
-    return _sliding_windows(spark, folder).read()
+    return _sliding_windows(spark, folder).read().selectExpr(
+        "symbol",
+        "start AS window_start",
+        "timestamp_micros(unix_micros(start) + length) AS window_end",
+        "trade_count",
+        "price_sum / trade_count AS mean_price",
+        "value / trade_count AS mean_volume_usd",
+        "value AS total_volume_usd",
+    )
 
 
 def _candle_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = (
-        f"minute_start timestamp, symbol string, first {_TICK}, last {_TICK}, high double, low double, "
-        "volume double, value double, trade_count bigint"
-    )
-    return KeyedTable(spark, f"{folder}/candles", schema, ["minute_start", "symbol"], symbol_order="minute_start")
+    figures = f"first {_TICK}, last {_TICK}, high double, low double, volume double, value double, trade_count bigint"
+    return _windows(spark, f"{folder}/candles", figures)
 
 
 def start_minute_candles(trades: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Build one-minute candles and correct them however late a trade comes.
-
-    No candle is ever final, so none is held as streaming state. A batch merges its trades into the
-    stored candles that they fall in.
-    """
-    table = _candle_table(trades.sparkSession, folder)
-    single_trades = complete_records(trades).select(
-        F.timestamp_micros(period_start(live_micros(), MINUTE)).alias("minute_start"),
-        "symbol",
-        _tick().alias("first"),
-        _tick().alias("last"),
-        F.col("price").alias("high"),
-        F.col("price").alias("low"),
-        F.col("quantity").alias("volume"),
-        trade_value().alias("value"),
-        F.lit(1).alias("trade_count"),
-    )
-
-    def merged(candles: DataFrame) -> DataFrame:
-        return candles.groupBy(*table.keys).agg(
-            *[F.min(name).alias(name) for name in ("first", "low")],
-            *[F.max(name).alias(name) for name in ("last", "high")],
-            *[F.sum(name).alias(name) for name in ("volume", "value", "trade_count")],
-        )
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(merged(batch)) as fresh:
-            earlier = table.read(batch_no, lambda rows: _same_periods(rows, fresh, *table.keys))
-            table.upsert(merged(fresh.unionByName(earlier)), batch_no)
-
-    return start_batches(single_trades, handle, folder, every)
+    """Build one-minute candles and correct them however late a trade comes."""
+    totals = _end_ticks() | {
+        "high": Total(F.max, F.col("price")),
+        "low": Total(F.min, F.col("price")),
+        "volume": Total(F.sum, F.col("quantity")),
+        "value": Total(F.sum, trade_value()),
+        "trade_count": Total(F.sum, F.lit(1)),
+    }
+    handle = _merging(_candle_table(trades.sparkSession, folder), MINUTE, totals)
+    return start_batches(complete_records(trades), handle, folder, every)
 
 
 def read_minute_candles(spark: SparkSession, folder: str) -> DataFrame:
     """The candles as they stand."""
     return _candle_table(spark, folder).read().select(
         "symbol",
-        "minute_start",
+        F.col("start").alias("minute_start"),
         F.col("first.price").alias("open"),
         "high",
         "low",
@@ -124,12 +136,12 @@ def read_minute_candles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pair_moves(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "pair_id bigint, window_start timestamp, move_a double, move_b double, joint_fall boolean"
-    return KeyedTable(spark, f"{folder}/pair_moves", schema, ["window_start", "pair_id"])
+    schema = "pair_id bigint, start timestamp, move_a double, move_b double, joint_fall boolean"
+    return KeyedTable(spark, f"{folder}/pair_moves", schema, ["start", "pair_id"], epoch_day("start"))
 
 
 def start_pair_moves(
-    trades: DataFrame, pairs: DataFrame, folder: str, every: str | None = None, length: str = "5 minutes"
+    trades: DataFrame, pairs: DataFrame, folder: str, every: str | None = None, length: int = 5 * MINUTE
 ) -> StreamingQuery:
     """Flag the windows in which both coins of a watched pair fall.
 
@@ -137,35 +149,29 @@ def start_pair_moves(
     pairs costs no more than any other.
     """
     spark = trades.sparkSession
-    coin_moves = KeyedTable(
-        spark, f"{folder}/coin_moves", "window_start timestamp, symbol string, move double", ["window_start", "symbol"]
-    )
-    moves = (
-        watermarked(trades)
-        .join(pair_legs(pairs), "symbol", "left_semi")
-        .groupBy(F.window("event_time", length), "symbol")
-        .agg(F.try_divide(F.max(_tick())["price"], F.min(_tick())["price"]).alias("move"))
-        .select(F.col("window.start").alias("window_start"), "symbol", "move")
-    )
+    coins = _windows(spark, f"{folder}/coin_windows", f"first {_TICK}, last {_TICK}")
+    move = F.try_divide("last.price", "first.price").alias("move")
     joint_fall = F.coalesce((F.col("move_a") < 1) & (F.col("move_b") < 1), F.lit(False))
 
-    def handle(changed: DataFrame, batch_no: int) -> None:
-        with cached(changed):
-            coin_moves.upsert(changed, batch_no)
-            current = coin_moves.read(narrow=lambda rows: _same_periods(rows, changed, "window_start"))
-            matches = matched_series(pairs, current, "window_start").withColumn("joint_fall", joint_fall)
+    def watched(windows: DataFrame) -> DataFrame:
+        return windows.join(pair_legs(pairs), "symbol", "left_semi")
+
+    def match(changed: DataFrame, batch_no: int) -> None:
+        with cached(_stored_like(coins, changed, ["start"]).select(*_KEY, move)) as moves:
+            matches = matched_series(pairs, moves, "start").withColumn("joint_fall", joint_fall)
             _pair_moves(spark, folder).upsert(matches, batch_no)
 
-    return start_batches(moves, handle, folder, every)
+    return start_batches(on_time(trades), _merging(coins, length, _end_ticks(), watched, match), folder, every)
 
 
 def read_pair_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Both coins' price moves per watched pair and window."""
-    return _pair_moves(spark, folder).read()
+    return _pair_moves(spark, folder).read().withColumnRenamed("start", "window_start")
 
 
-def _burst_stores(spark: SparkSession, folder: str) -> tuple[BatchLog, Snapshot]:
-    return BatchLog(spark, f"{folder}/closed_bursts", _BURST), Snapshot(spark, f"{folder}/open_bursts", _BURST)
+def _busy_spans(spark: SparkSession, folder: str) -> KeyedTable:
+    figures = "first_time bigint, last_time bigint, reach bigint, trade_count bigint, volume_usd double"
+    return _windows(spark, f"{folder}/spans", figures)
 
 
 def start_bursts(
@@ -173,45 +179,33 @@ def start_bursts(
 ) -> StreamingQuery:
     """Group each symbol's trades into bursts that are more than ``gap_ms`` apart.
 
-    Trades within one clock period of that length always share a burst. So a batch is first reduced
-    to these periods, and only they are chained per symbol. A burst closes once no record that is
-    on time can reach it.
+    Trades within one clock period of that length always share a burst. So these periods are stored, and
+    only they are chained per symbol. A record that joins two bursts changes a single row.
     """
-    closed_bursts, open_bursts = _burst_stores(trades.sparkSession, folder)
-
-    def to_spans(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("symbol", floor_div("trade_time", gap_ms).alias("period")).agg(
-            F.min("trade_time").alias("first_time"),
-            F.max("trade_time").alias("last_time"),
-            F.count("*").alias("trade_count"),
-            F.sum(trade_value()).alias("volume_usd"),
-            F.max("arrived_at").alias("arrived_at"),
-        )
-
-    def advance(held: DataFrame, spans: DataFrame, batch_no: int) -> DataFrame:
-        in_order = Window.partitionBy("symbol").orderBy("first_time")
-        quiet = F.col("first_time") - F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        bursts = (
-            held.unionByName(spans.select(held.columns))
-            .withColumn("opens", quiet > gap_ms)
-            .withColumn("burst", F.count_if("opens").over(in_order))
-            .groupBy("symbol", "burst")
-            .agg(
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                *[F.sum(name).alias(name) for name in ("trade_count", "volume_usd")],
-            )
-        )
-        is_closed = (F.col("last_time") + gap_ms) * MILLISECOND < settled_before(spans)
-        closed_bursts.append(bursts.where(is_closed), batch_no)
-        return bursts.where(~is_closed)
-
-    return start_folding(on_time(trades), open_bursts, advance, folder, every, reduce=to_spans)
+    totals = {
+        "first_time": Total(F.min, F.col("trade_time")),
+        "last_time": Total(F.max, F.col("trade_time")),
+        "reach": Total(F.max, F.col("trade_time") + gap_ms),
+        "trade_count": Total(F.sum, F.lit(1)),
+        "volume_usd": Total(F.sum, trade_value()),
+    }
+    handle = _merging(_busy_spans(trades.sparkSession, folder), gap_ms * MILLISECOND, totals)
+    return start_batches(on_time(trades), handle, folder, every)
 
 
 def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """All bursts up to the last finished batch, the open ones included."""
-    closed_bursts, open_bursts = _burst_stores(spark, folder)
-    version = open_bursts.version()
-    closed = closed_bursts.read().where(F.col("micro_batch") <= version.batch_no).drop("micro_batch")
-    return closed.unionByName(open_bursts.read(version))
+    """All bursts as they stand, the open ones included."""
+    in_order = Window.partitionBy("symbol").orderBy("start")
+    return (
+        _busy_spans(spark, folder)
+        .read()
+        .withColumn("opens", F.col("first_time") > F.lag("reach").over(in_order))
+        .withColumn("burst", F.count_if("opens").over(in_order))
+        .groupBy("symbol", "burst")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            *[F.sum(name).alias(name) for name in ("trade_count", "volume_usd")],
+        )
+        .drop("burst")
+    )

@@ -10,8 +10,9 @@ import pytest
 from tapewatch.cli import main
 from tapewatch.plans.catalog import QUERIES
 from tapewatch.plans.live import LIVE_JOBS, STREAM_CONTAGION_SQL
-from tapewatch.sources.live_table import live_table
+from tapewatch.sources.live_table import LiveTable
 from tapewatch.sources.stored_views import read_view
+from tapewatch.streaming.speed import batch_counts
 from tests.support import assert_rows, run_sql
 
 MESSAGE = json.dumps({"data": {"s": "AUSDT", "p": "101", "q": "1.2", "T": 1743465600000}})
@@ -34,7 +35,7 @@ def run(spark, tmp_path, odd_dir, capsys):
 
 
 def assert_report(folder):
-    report = json.loads(next(folder.glob("report/*.json")).read_text())
+    report = json.loads((folder / "report.json").read_text())
     assert [entry["ratio"] for entry in report["liquidity_health"].values()] == [0.61, 0.0]
     assert report["contagion"][0]["pair"] == "A <-> B"
     assert report["batch_trends"]["BUSDT"]["vwap"] == 5
@@ -48,7 +49,18 @@ def test_layer_by_layer(spark, run, tmp_path):
     run(f"serve --live @live --views @views {settings} --output @")
     assert_report(tmp_path)
     run("expire --live @live --as-of 2025-04-02T00:00:01")
-    assert live_table(spark, f"{tmp_path}/live").read().isEmpty()
+    assert LiveTable(spark, f"{tmp_path}/live").read().isEmpty()
+
+
+def test_the_speed_layer_works_off_the_output_of_ingestion_in_bounded_batches(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number, symbol in enumerate(["AUSDT", "", "BUSDT"]):
+        message = {"message_id": number, "body": MESSAGE.replace("AUSDT", symbol)}
+        (tmp_path / "inbox" / f"{number}.json").write_text(json.dumps(message))
+    run("ingest --source @inbox --format json --output @feed --max-files 1")
+    run("speed --source @feed --ingested --live @live --max-files 1 --expire")
+    assert_rows(batch_counts(spark, f"{tmp_path}/live").read().drop("micro_batch"), [(1, 1, 0), (1, 0, 1), (1, 1, 0)])
+    assert_rows(LiveTable(spark, f"{tmp_path}/live").read().select("symbol"), [("AUSDT",), ("BUSDT",)])
 
 
 def test_all_layers_at_once(run, tmp_path):
@@ -61,7 +73,7 @@ def test_archive_upkeep(spark, run, tmp_path):
     run("load-archive @*.csv --output @archive")
     run("deduplicate --source @archive/outcome=loaded --output @clean")
     assert pq.read_table(tmp_path / "clean" / "trades")["copies"].to_pylist() == [2]
-    run("merge-views @*.csv --store @store --views @views")
+    run("merge-views @*.csv --views @views")
     assert_rows(read_view(spark, f"{tmp_path}/views", "vwap"), [("AUSDT", "2025-03", 100.0)])
 
 

@@ -1,17 +1,19 @@
 """What the batch jobs leave on storage, also after reruns and stops. The file contents are made up."""
 
 import json
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
-from tapewatch.jobs import archive, batch_views, end_to_end, live_upkeep, serving, view_merge
+from tapewatch.jobs import archive, backfill, batch_views, end_to_end, live_upkeep, serving, view_merge
 from tapewatch.plans import batch as batch_plans
 from tapewatch.plans import serving as serving_plans
+from tapewatch.plans.archive import ARCHIVE_BACKFILL_JOB_SQL
 from tapewatch.plans.speed import AS_OF, SPEED_LOG_COMPACTION_SQL
-from tapewatch.sources.live_table import import_items, live_table, read_symbol_range
+from tapewatch.sources.live_table import ITEM_SCHEMA, LiveTable, import_items, read_symbol_range
 from tapewatch.sources.stored_views import VIEW_SCHEMAS, read_view
 from tapewatch.sources.streams import stream_table
 from tapewatch.sources.tables import read_table, table_path
@@ -33,17 +35,16 @@ def partitions(table: Path) -> list[str]:
 
 
 def written_report(folder: Path) -> dict:
-    (document,) = (folder / "report").glob("*.json")
-    return json.loads(document.read_text())
+    return json.loads((folder / "report.json").read_text())
 
 
 def test_dirty_lines_are_trades_with_null_cells(spark, tmp_path):
-    lines = ["id,price", "", '3,"unclosed,5,0,8', "1,2.5,1E1,0,7,TRUE,false,extra", "2,abc,NaN"]
+    lines = ["id,price", "", '3,"unclosed,5,0,8', "1,2.5,1E1,0,7,TRUE,false,extra", "2,abc,NaN", "4,2d,0x1p3"]
     trades = read_trade_files(spark, trade_file(tmp_path, "A B+%USD-trades-2025-03.csv", *lines), unit="ms")
     assert {row.symbol for row in trades.collect()} == {"A B+%USD"}
     assert_rows(
         trades.select("trade_id", "price", "quantity", "trade_time", "is_buyer_maker"),
-        [(None,) * 5, (1, 2.5, 10.0, 7000, True), (2, None, None, None, None), (3, None, None, None, None)],
+        [(None,) * 5, (1, 2.5, 10.0, 7000, True), (2, *[None] * 4), (3, None, 5.0, 8000, None), (4, *[None] * 4)],
     )
 
 
@@ -71,7 +72,7 @@ def test_a_rerun_after_a_stop_replaces_the_views_and_nothing_else(spark, tmp_pat
     with pytest.raises(RuntimeError, match=STOPPED):
         batch_views.run_batch_views(spark, old, str(tmp_path))
     batch_views.run_batch_views(spark, new, str(tmp_path))
-    assert [partitions(tmp_path / name) for name in VIEW_SCHEMAS] == [["symbol=NEW"]] * 7
+    assert [partitions(tmp_path / "slot-0" / name) for name in VIEW_SCHEMAS] == [["symbol=NEW"]] * 7
     assert Path(old).exists()
 
 
@@ -112,13 +113,97 @@ def test_merging_files_again_or_after_a_stop_changes_nothing(spark, tmp_path, st
             ("B", "2025-03", 1, 9.0, 9.0, 9.0, "inserted"),
         ],
     )
-    assert spark.read.parquet(f"{store}/totals/changes/*").where("trade_month = '2025-02'").isEmpty()
+
+
+def test_merging_into_published_views_equals_a_rebuild_and_touches_no_other_symbol(spark, tmp_path):
+    old = [trade_file(tmp_path, f"{symbol}-02.csv", (1, 2, 3, FEBRUARY), (2, 4, 1, MARCH), "junk") for symbol in "AB"]
+    merged, rebuilt = str(tmp_path / "merged"), str(tmp_path / "rebuilt")
+    batch_views.run_batch_views(spark, old, merged)
+    untouched = {path: path.stat().st_mtime_ns for path in tmp_path.glob("merged/**/symbol=A/*")}
+    new = [trade_file(tmp_path, "B-02.csv", (2, 5, 1, MARCH)), trade_file(tmp_path, "B-03.csv", (3, 9, 2, MARCH + 1))]
+    view_merge.merge_trade_files(spark, new, merged)
+    batch_views.run_batch_views(spark, [old[0], *new], rebuilt)
+    for name in ("summary", "vwap", "volatility", "liquidity_metrics", "monthly_ohlcv"):
+        assert_rows(read_view(spark, merged, name), read_view(spark, rebuilt, name))
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("merged/**/symbol=A/*")} == untouched
+
+
+def test_a_stopped_refresh_leaves_the_views_in_force_and_views_without_statistics_refuse_a_merge(
+    spark, tmp_path, stop_at_write
+):
+    old, new = (trade_file(tmp_path, f"{symbol}-trades.csv", (1, 2, 3, MARCH)) for symbol in ("OLD", "NEW"))
+    serving.publish_baseline_views(read_trade_files(spark, old), str(tmp_path))
+    stop_at_write(2)
+    with pytest.raises(RuntimeError, match=STOPPED):
+        serving.publish_baseline_views(read_trade_files(spark, new), str(tmp_path))
+    with pytest.raises(ValueError, match="no statistics"):
+        view_merge.merge_trade_files(spark, new, str(tmp_path))
+    assert_rows(serving.load_baselines(spark, str(tmp_path)), [("OLD", "2025-03", 2.0, 6.0, 3.0, 2.0, 2.0)])
+
+
+def test_a_corrected_file_replaces_all_that_was_loaded_from_it(spark, tmp_path):
+    folder, name = str(tmp_path / "archive"), "A B-trades.csv"
+    archive.load_archive(spark, trade_file(tmp_path, name, (1, 2, 3, FEBRUARY), (2, 2, 3, MARCH), "3,x"), folder)
+    archive.load_archive(spark, trade_file(tmp_path, name, *[(number, 2, 3, MARCH) for number in (1, 2, 3)]), folder)
+    assert_rows(archive.load_summary(spark, folder), [(name, "A B", 3, 0, 9.0, MARCH, MARCH)])
+    assert archive.read_archive(spark, folder).count() == 3 and archive.read_quarantine(spark, folder).isEmpty()
+
+
+def test_a_backfill_that_is_stopped_and_repeated_adds_no_trade_twice(spark, odd_dir, tmp_path, stop_at_write):
+    live, folder = read_table(spark, odd_dir, "live_trades"), str(tmp_path)
+    backfill.store_archive(read_table(spark, odd_dir, "trades"), folder)
+    stop_at_write(2)
+    with pytest.raises(RuntimeError, match=STOPPED):
+        backfill.backfill(live, folder)
+    for _ in range(2):
+        backfill.backfill(live, folder)
+    assert_rows(backfill.backfill_summary(spark, folder), run_sql(ARCHIVE_BACKFILL_JOB_SQL, odd_dir))
+    assert "missing_trade_id" in {row.reason for row in spark.read.parquet(f"{folder}/quarantine").collect()}
+
+
+def test_older_items_move_up_when_the_newest_expire(spark, tmp_path):
+    items = [{"symbol": "A", "trade_time": time, "ttl": 10 if time > 1 else None} for time in range(60)]
+    import_items(frame(spark, items, schemas.SPEED_ITEMS), str(tmp_path))
+    table = LiveTable(spark, str(tmp_path))
+    table.upsert(frame(spark, [{"symbol": "B", "trade_time": 5, "ttl": 11}], ITEM_SCHEMA), batch_no=0, clock=11)
+    assert_rows(table.newest().select("symbol", "trade_time", "recency"), [("A", 1, 1), ("A", 0, 2), ("B", 5, 1)])
+
+
+def test_serving_reads_only_the_newest_items_and_outlives_damage(spark, tmp_path):
+    items = frame(spark, [{"symbol": symbol, "trade_time": 1} for symbol in "ABC"], schemas.SPEED_ITEMS)
+    live, markets = str(tmp_path / "live"), frame(spark, [(symbol, 0) for symbol in "ABC"], schemas.MARKETS)
+
+    def serve():
+        status = serving.run_serving_report(spark, live, str(tmp_path / "views"), markets, str(tmp_path))
+        failed = [(read["source"], read["symbol"]) for read in json.loads((tmp_path / "failed_reads.json").read_text())]
+        return [(row.item_count, row.degraded) for row in status.orderBy("symbol").collect()], failed
+
+    def damage(pattern):
+        for file in tmp_path.glob(f"live/{pattern}/*.parquet"):
+            file.write_text("deliberately unreadable")
+
+    import_items(items, live)
+    damage("**/symbol=B")
+    assert serve() == ([(1, False)] * 3, [])
+    damage("newest/*")
+    assert serve() == ([(1, False), (0, True), (1, False)], [("newest", None), ("items", "B")])
+    assert written_report(tmp_path)["liquidity_health"]["B"]["status"] == "No Data"
+    import_items(items, live)
+    assert serve() == ([(1, False)] * 3, [])
+
+
+def test_a_report_for_a_thousand_markets_has_a_short_line_per_entry(spark, tmp_path):
+    markets = frame(spark, [(f"C{place}", place) for place in range(1000)], schemas.MARKETS)
+    serving.run_serving_report(spark, str(tmp_path / "live"), str(tmp_path / "views"), markets, str(tmp_path))
+    pairs = [(entry["coin_a"], entry["coin_b"]) for entry in written_report(tmp_path)["contagion"]]
+    assert pairs == list(combinations([f"C{place}" for place in range(1000)], 2))
+    assert max(map(len, (tmp_path / "report.json").read_text().splitlines())) < 200
 
 
 def test_expiry_survives_a_stop_and_leaves_the_unexpired_items_unchanged(spark, odd_dir, tmp_path, stop_at_write):
     folder, as_of = str(tmp_path), int(AS_OF.timestamp())
     import_items(read_table(spark, odd_dir, "speed_items"), folder)
-    table = live_table(spark, folder)
+    table = LiveTable(spark, folder)
     everything, unexpired = rows_of(table.read()), rows_of(table.read().where(f"ttl IS NULL OR ttl >= {as_of}"))
     stop_at_write(1)
     with pytest.raises(RuntimeError, match=STOPPED):
@@ -139,8 +224,9 @@ def test_compacting_the_write_log_again_gives_the_same_table(spark, odd_dir, tmp
 def test_a_range_read_opens_no_other_symbols_files(spark, tmp_path):
     items = [{"symbol": symbol, "trade_time": time} for symbol in "AB" for time in (1, 2, 3)]
     import_items(frame(spark, items, schemas.SPEED_ITEMS), str(tmp_path))
-    (other_file,) = tmp_path.glob("**/symbol=B/*.parquet")
-    other_file.write_text("deliberately unreadable")
+    LiveTable(spark, str(tmp_path)).upsert(frame(spark, items[1:], ITEM_SCHEMA), batch_no=0)
+    for other_file in set(tmp_path.glob("**/*.parquet")) - set(tmp_path.glob("**/symbol=A/*")):
+        other_file.write_text("deliberately unreadable")
     found = read_symbol_range(spark, str(tmp_path), "A", 1, 3)
     assert_rows(found.select("symbol", "trade_time"), [("A", 1), ("A", 2)])
 
@@ -190,7 +276,7 @@ def test_all_layers_can_be_rerun_after_stops(spark, odd_dir, tmp_path, stop_at_w
     files = restore_trade_files(read_table(spark, odd_dir, "trade_lines"), str(tmp_path / "files"))
     markets, defaults = read_table(spark, odd_dir, "markets"), read_table(spark, odd_dir, "default_baselines")
     arguments = (files, stream_table(spark, odd_dir, "feed_messages"), markets, str(tmp_path), defaults)
-    for write in (1, len(VIEW_SCHEMAS) + 1):
+    for write in (1, len(VIEW_SCHEMAS) + 2):
         stop_at_write(write)
         with pytest.raises(Exception, match=STOPPED):
             end_to_end.run_all_layers(*arguments)

@@ -22,7 +22,7 @@ def test_a_replayed_batch_replaces_itself_in_the_log(spark, tmp_path):
 
 
 def test_a_snapshot_builds_on_itself_and_survives_a_stop(spark, tmp_path, stop_at_write):
-    snapshot = Snapshot(spark, str(tmp_path), SCHEMA, symbol_order="seq_no")
+    snapshot = Snapshot(spark, str(tmp_path), SCHEMA)
     snapshot.replace(frame(spark, [("007", 0, None), ("", 0, None), ("a/b", 0, None)], SCHEMA))
     for batch_no in range(4):
         snapshot.replace(snapshot.read().withColumn("seq_no", F.col("seq_no") + 1), batch_no)
@@ -39,7 +39,8 @@ def test_a_folder_named_like_a_pattern_is_refused_rather_than_read_as_empty(spar
 
 
 def test_a_keyed_table_matches_a_dict_through_replays_and_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol"], ["seq_no"], compact_after=2), {}
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol"], F.length("symbol"), ["seq_no"], compact_after=2)
+    expected = {}
     for batch_no in range(9):
         rows = [(f"new{batch_no}", 0, None), ("same", 1, f"n{9 - batch_no}"), ("jumpy", batch_no % 4, str(batch_no))]
         before = list(expected.values())
@@ -51,8 +52,21 @@ def test_a_keyed_table_matches_a_dict_through_replays_and_compactions(spark, tmp
     assert len(list((tmp_path / "changes").iterdir())) == 6
 
 
+def test_compaction_and_expiry_leave_the_files_of_other_periods_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "seq_no"], F.col("seq_no"), (), True, compact_after=1)
+    old = [("007", 1, "old"), ("", 1, "old"), ("a/b", 1, "old")]
+    table.replace(frame(spark, [*old, ("A", 2, "expired")], SCHEMA))
+    old_files = set(table.read(periods=[1]).inputFiles())
+    for batch_no in range(5):
+        table.upsert(frame(spark, [("A", 3, str(batch_no))], SCHEMA), batch_no, drop=F.col("note") == "expired")
+    assert_rows(table.read(), [*old, ("A", 3, "4")])
+    assert set(table.read(periods=[1]).inputFiles()) == old_files
+    assert len(list(tmp_path.glob("base/*/period=1"))) == 1 and len(list(tmp_path.glob("base/*"))) == 4
+
+
 def test_a_keyed_table_refuses_a_stream_that_lost_its_checkpoint(spark, tmp_path):
-    table, rows = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol"]), frame(spark, [("A", 1, None)], SCHEMA)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol"], F.length("symbol"))
+    rows = frame(spark, [("A", 1, None)], SCHEMA)
     table.upsert(rows, 5)
     with pytest.raises(ValueError, match="restore its checkpoint"):
         table.upsert(rows, 0)

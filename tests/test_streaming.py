@@ -1,5 +1,6 @@
 """Streaming results don't depend on batch cuts, stops or replays, and state stays bounded."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,14 @@ from tapewatch.functions.epoch import DAY, MINUTE, SECOND
 from tapewatch.operators.decode import from_keyed_records
 from tapewatch.plans import live, speed
 from tapewatch.plans.live import LIVE_JOBS
-from tapewatch.sources.live_table import live_table
+from tapewatch.sources.live_table import LiveTable
 from tapewatch.sources.streams import read_stream, replay
 from tapewatch.sources.tables import read_table
 from tapewatch.streaming import alerts, ingest
+from tapewatch.streaming.lateness import stragglers
 from tapewatch.streaming.runner import drain
 from tapewatch.streaming.speed import batch_counts, dead_letter_table, run_speed_layer, start_dead_letters
-from tests.support import STOPPED, assert_near_rank, assert_rows, frame, micros, rows_of, run_sql
+from tests.support import STOPPED, assert_near_rank, assert_rows, frame, micros, rows_of, run_sql, write_tables
 
 JOB_STATEMENTS = {
     "sliding-windows": live.STREAM_SLIDING_5MIN_SQL,
@@ -70,10 +72,10 @@ class LiveFeed:
         self.query = self.job.start(trades, self.data_dir, str(self.folder))
         return drain(self.query)
 
-    def send(self, arrived, *trades):
-        """Deliver (microseconds after noon, quantity, trade id) of one symbol at the price 1."""
+    def send(self, arrived, *trades, symbol="AUSD", price=1.0):
+        """Deliver (microseconds after noon, quantity, trade id) of one symbol at one price."""
         rows = [
-            (self.seq_no + place, "AUSD", 1.0, quantity, (NOON + offset) // 1000, trade_id, NOON + arrived)
+            (self.seq_no + place, symbol, price, quantity, (NOON + offset) // 1000, trade_id, NOON + arrived)
             for place, (offset, quantity, trade_id) in enumerate(trades)
         ]
         self.seq_no += len(rows)
@@ -133,7 +135,7 @@ def test_speed_layer_stores_and_counts_every_record_once_across_stops(spark, odd
     # Old records that are delivered again must not overwrite newer ones.
     records.where(F.col("batch_id") < 10).write.mode("append").parquet(inbox)
     run_speed_layer(spark, inbox, folder)
-    assert_rows(live_table(spark, folder).read().drop("updated_at", "seq_no"), run_sql(speed.LIVE_ITEMS_SQL, odd_dir))
+    assert_rows(LiveTable(spark, folder).read().drop("updated_at", "seq_no"), run_sql(speed.LIVE_ITEMS_SQL, odd_dir))
     assert_rows(dead_letter_table(spark, folder).read(), run_sql(speed.STREAM_DEAD_LETTERS_SQL, odd_dir))
 
 
@@ -191,6 +193,35 @@ def test_a_liquidity_alert_is_appended_only_once_its_window_has_closed(spark, em
     assert_rows(raised.select("ratio", "status", "previous_status"), [(1.0, "Healthy", None)])
 
 
+@pytest.mark.parametrize("job", ["sliding-windows", "bursts", "pair-moves", "deduplication", "liquidity-alerts"])
+def test_arrival_times_that_fall_back_by_days_lose_no_record(spark, tmp_path, job):
+    tables = dict.fromkeys(schemas.TABLES, ()) | {"watch_pairs": [(1, "AUSD", "AUSD")]}
+    feed = LiveFeed(spark, job, write_tables(tables, tmp_path), tmp_path)
+    for day in (0, 2, 3):
+        feed.send(day * DAY, (day * DAY, 1.0, day))
+    feed.send(MINUTE, (10 * SECOND, 5.0, 7), (10 * SECOND, 6.0, 7), (0, 1.0, 0), price=2.0)
+    if job in ("deduplication", "liquidity-alerts"):
+        assert_rows(stragglers(spark, str(feed.folder)).read().select("seq_no"), [(3,), (4,), (5,)])
+    else:
+        assert feed.query.lastProgress.stateOperators == []
+    if job == "liquidity-alerts":
+        assert max(spark.read.parquet(str(slot)).count() for slot in feed.folder.glob("windows/slot-*")) == 2
+    else:
+        sent = spark.read.parquet(str(feed.inbox)).toArrow().to_pylist()
+        assert_rows(feed.result(), run_sql(JOB_STATEMENTS[job], write_tables({"live_trades": sent}, tmp_path)))
+
+
+def test_an_idle_symbols_timestamp_survives_later_batches_and_restarts(spark, tmp_path):
+    tables = dict.fromkeys(schemas.TABLES, ()) | {"markets": [("AUSD", 1), ("BUSD", 2)]}
+    feed, stamps = LiveFeed(spark, "report", write_tables(tables, tmp_path), tmp_path), []
+    for symbol in ("AUSD", "BUSD"):
+        feed.send(0, *[(step * SECOND, 1.0, step) for step in range(70)], symbol=symbol)
+        ticker = json.loads((feed.folder / "report.json").read_text())["live_ticker"]
+        stamps.append([entry["timestamp"] for entry in ticker])
+    assert stamps[0][1] == "N/A" and stamps[0][0] == stamps[1][0] < stamps[1][1]
+    assert LIVE_JOBS["newest-items"].read(spark, str(feed.folder)).count() == 100
+
+
 def test_a_job_with_an_interval_keeps_running(spark, odd_dir, tmp_path):
     inbox, folder, job = str(tmp_path / "inbox"), str(tmp_path / "job"), LIVE_JOBS["deduplication"]
     deliveries = replay(read_table(spark, odd_dir, "live_trades"), "seq_no", inbox, deliveries=3)
