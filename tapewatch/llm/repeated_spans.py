@@ -66,13 +66,15 @@ def _search(texts: DataFrame, window: int, anchor_size: int, shard_fragments: in
     recurring = stored(anchors.where("occurrences > 1").drop("occurrences"), "anchors")
     shard = F.hash("anchor", F.pmod(F.xxhash64("doc_id", "origin", "start"), "shards"))
     cut = F.struct("start", "windows", shard.alias("shard"), (F.col("shards") > 1).alias("is_split"))
-    cuts = stretches.join(recurring, "anchor").repartition("doc_id", "origin").groupBy("doc_id", "origin")
-    cuts = stored(cuts.agg(F.collect_list(cut).alias("cuts")), "cuts")
+    # With a single key, the grouping and the join of the texts share one shuffle even where the origin is constant.
+    key = F.struct("doc_id", "origin").alias("key")
+    cuts = stretches.join(recurring, "anchor").select(key, cut.alias("cut")).repartition("key")
+    cuts = stored(cuts.groupBy("key").agg(F.collect_list("cut").alias("cuts")), "cuts")
     fragments = (
-        texts.groupBy("doc_id", "origin")
+        texts.groupBy(key.cast(cuts.schema["key"].dataType).alias("key"))
         .agg(F.max("bytes").alias("bytes"))
-        .join(cuts, ["doc_id", "origin"])
-        .select("doc_id", "origin", "bytes", F.inline("cuts"))
+        .join(cuts, "key")
+        .select("key.*", "bytes", F.inline("cuts"))
         .withColumn("bytes", F.substring("bytes", F.col("start") + 1, F.col("windows") + window - 1))
         .select("shard", "is_split", "doc_id", (F.col("origin") + F.col("start")).alias("start"), "bytes")
     )
