@@ -106,13 +106,16 @@ def _compare(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         is_repeat = place > earliest[classes]
 
         runs = changes(row, is_repeat)
-        lengths, repeats = np.diff(runs, append=len(row))[is_repeat[runs]], runs[is_repeat[runs]]
-        ends = start[repeats] + lengths + window - 1
-        yield _findings(block["doc_id"].take(row[repeats]), start[repeats], ends, pa.nulls(len(ends), pa.binary()))
-        undecided = block.take(np.unique(row[runs[~is_repeat[runs]]]))
-        undecided = undecided.filter(undecided["is_split"])
-        no_ends = pa.nulls(len(undecided), pa.int64())
-        yield _findings(undecided["doc_id"], undecided["start"], no_ends, undecided["bytes"].cast(pa.binary()))
+        lengths = np.diff(runs, append=len(row)) + window - 1
+        row, start, is_repeat = row[runs], start[runs], is_repeat[runs]
+        ends = (start + lengths)[is_repeat]
+        yield _findings(block["doc_id"].take(row[is_repeat]), start[is_repeat], ends, pa.nulls(len(ends), pa.binary()))
+
+        undecided = ~is_repeat & block["is_split"].to_numpy(zero_copy_only=False)[row]
+        row, start, lengths = row[undecided], start[undecided], lengths[undecided]
+        firsts = offsets[copy_of[row]] + start - block["start"].to_numpy()[row]
+        rests = pa.array([data[first : first + size].tobytes() for first, size in zip(firsts, lengths)], pa.binary())
+        yield _findings(block["doc_id"].take(row), start, pa.nulls(len(row), pa.int64()), rests)
 
 
 def _findings(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
