@@ -17,7 +17,7 @@ HIDDEN_SIZE = 12
 # A window answers for CORE characters, and overlaps its neighbours by MARGIN characters of context on each side.
 CORE = 320
 MARGIN = 32
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 1024
 # One symbol per ASCII character, the digits sharing theirs. The last stands for all other characters.
 SYMBOL_COUNT = 128
 _SYMBOL_OF = np.array([ord("0") if chr(code).isdigit() else code for code in range(SYMBOL_COUNT)], np.uint8)
