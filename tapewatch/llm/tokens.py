@@ -1,8 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import json
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, islice
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tapewatch.functions.columns import or_default
 from tapewatch.llm.ragged import offsets_of, ranges
@@ -19,6 +20,7 @@ from tapewatch.llm.ragged import offsets_of, ranges
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _WORDS_PER_CALL = 500
 _DOCUMENTS_PER_RESULT = 500
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -35,8 +37,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     ``doc_id``. Columns other than ``doc_id`` and ``text`` are ignored. Executors don't need the file.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    # A vocabulary that marks the ends of words drops white space, so it encodes a word alike in any context.
-    encode = _encode_by_word if json.loads(definition)["model"].get("end_of_word_suffix") else _encode_by_text
+    encode = _choose_encoder(Tokenizer.from_str(definition))
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,22 +71,62 @@ def _pieces(doc_ids: pa.Array, documents: Iterator[np.ndarray], capacity: int) -
     )
 
 
+def _choose_encoder(tokenizer: Tokenizer) -> Callable[[Tokenizer, pa.Array], Iterator[np.ndarray]]:
+    """Go by words if the vocabulary marks their ends, and a trial shows that it ignores case and white space."""
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        by_word = partial(_encode_by_word, ends_word)
+        trial = " \n".join([_LATIN_LETTERS, *[f"Word{mark}" for mark in string.punctuation]])
+        if np.array_equal(*[next(encode(tokenizer, pa.array([trial]))) for encode in (by_word, _encode_by_text)]):
+            return by_word
+    return _encode_by_text
+
+
 def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     for text in texts:
         yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Encode each distinct word of the batch once, which is several times faster than encoding the texts."""
+def _encode_by_word(ends_word: np.ndarray, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Encode each distinct word of the batch once, which is many times faster than encoding the texts.
+
+    Latin letters with at most punctuation after them are a stem in lower case and a rest. Any other word is all rest.
+    """
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    lengths, ids = [], []
-    for first in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = words.dictionary[first : first + _WORDS_PER_CALL].to_pylist()
-        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        lengths.append(np.fromiter(map(len, encoded), np.int64))
-        ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-    lengths, ids = np.concatenate(lengths), np.concatenate(ids)
+    after_letters = pc.utf8_ltrim(words.dictionary, _LATIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_rtrim(after_letters, string.punctuation), "")
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.dictionary, string.punctuation)), "")
+    stems, rests = stems.dictionary_encode(), pc.if_else(is_plain, after_letters, words.dictionary).dictionary_encode()
+    encoded = _encode_stems(ends_word, tokenizer, stems.dictionary), _encode_each(tokenizer, rests.dictionary)
+    ids, lengths = map(np.concatenate, zip(*encoded))
+    parts = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)])
+    ids, lengths = ids[ranges(offsets_of(lengths)[parts.ravel()], lengths[parts.ravel()])], lengths[parts].sum(axis=1)
     starts = offsets_of(lengths)
     for own in np.split(words.indices.to_numpy(), split.offsets.to_numpy()[1:-1]):
         yield ids[ranges(starts[own], lengths[own])]
+
+
+def _encode_stems(ends_word: np.ndarray, tokenizer: Tokenizer, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Stems need neither normalising nor splitting, so whole lines of them go straight to the vocabulary."""
+    bare = Tokenizer(tokenizer.model)
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+    firsts = range(0, len(stems), _WORDS_PER_CALL)
+    lines = (" ".join(stems[first : first + _WORDS_PER_CALL].to_pylist()) for first in firsts)
+    ids = np.concatenate([np.array(bare.encode_batch_fast([line])[0].ids, np.uint32) for line in lines])
+    lengths = np.zeros(len(stems), np.int64)
+    lengths[pc.binary_length(stems).to_numpy() > 0] = np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
+    return ids, lengths
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words' ids in a row, and how many each has."""
+    ids, lengths = [], []
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL].to_pylist()
+        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+        lengths.append(np.fromiter(map(len, encoded), np.int64))
+    return np.concatenate(ids), np.concatenate(lengths)

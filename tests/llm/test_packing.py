@@ -65,6 +65,8 @@ def test_plans_for_random_demands_place_every_item():
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_every_token_of_odd_documents(spark, vocabulary):
     texts = [*ODD_TEXTS, "It's <|endoftext|>x ́a ΟΔΟΣ 's", "a " * 63, "a " * 64, prose(1, 5000), "z" * 3000]
+    marks = [*"aSsZÉßÿµªİ×'.,<|>7  \n\xa0\u0301", "<|endoftext|>", "'ll"]
+    texts.append("".join(np.random.default_rng(0).choice(marks, 20_000)))
     rows = [*enumerate(texts), (3, "one"), (None, "no id"), *[(100 + n, prose(n, n)) for n in range(40)]]
     packed = pack(with_clashes(cut_into_pieces(documents(spark, rows), tokenizer_file(vocabulary), 64)), 64)
     expected = list(plain_pieces(rows, tokenizer_file(vocabulary), 64))
