@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.personal_examples import labelled_examples
 from tapewatch.llm.personal_patterns import PATTERN_KINDS, pattern_spans
+from tapewatch.llm.ragged import slices_by_size
 from tapewatch.llm.sampling import bounded_sample
 from tapewatch.llm.tagger import Span, Tagger
 from tapewatch.llm.tagger_training import train_tagger
 
 KINDS = (*PATTERN_KINDS, "id")
 _PASSAGE_LENGTH = 400
+_BYTES_AT_ONCE = 4_000_000
 
 # The least that a tagged span must hold. Among billions of characters, even a good tagger slips on ordinary words.
 _NINE_DIGITS = re.compile(r"(?:[0-9][^0-9]{0,3}){9}")
@@ -60,16 +62,19 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def _findings(tagger: Tagger) -> Column:
     @F.arrow_udf(_FINDINGS)
     def find(column: pa.Array) -> pa.Array:
-        texts, rows = [text or "" for text in column.to_pylist()], []
-        for text, tagged in zip(texts, tagger.spans(texts)):
-            certain = set(pattern_spans(text))
-            spans = sorted([*certain, *_additions(text, tagged, certain)], key=lambda s: (KINDS.index(s.kind), s.start))
-            rows.append(([(*span, span in certain) for span in spans], _masked(text, spans) if spans else None))
-        return pa.array(rows, pa.struct({"spans": pa.list_(_SPAN_TYPE), "masked": pa.string()}))
+        parts = (column[rows].fill_null("").to_pylist() for rows in slices_by_size(column, _BYTES_AT_ONCE))
+        found = [_finding(text, tagged) for texts in parts for text, tagged in zip(texts, tagger.spans(texts))]
+        return pa.array(found, pa.struct({"spans": pa.list_(_SPAN_TYPE), "masked": pa.string()}))
 
     return find(F.make_valid_utf8("text"))
 
 
+def _finding(text: str, tagged: list[Span]) -> tuple[list[tuple], str | None]:
+    certain = set(pattern_spans(text))
+    spans = sorted([*certain, *_additions(text, tagged, certain)], key=lambda span: (KINDS.index(span.kind), span))
+    return [(*span, span in certain) for span in spans], _masked(text, spans) if spans else None
+
+
 def _additions(text: str, tagged: list[Span], certain: set[Span]) -> Iterator[Span]:
     """The plausible runs of tagged characters that no pattern covers, each of the kind that most of it has."""
     if not tagged:

@@ -30,6 +30,12 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8), offsets_of(pc.binary_length(column).to_numpy())
 
 
+def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive rows with about ``size`` bytes in all, so that working memory doesn't follow the batch."""
+    starts = changes(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // size).tolist()
+    return map(slice, starts, [*starts[1:], len(texts)])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``key`` anew, so that no group is divided. Groups must be of bounded size."""
     held = []

@@ -31,7 +31,7 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        bits = [_majority_bits(text.lower().split(), shingle_words) for text in texts.to_pylist()]
+        bits = [_majority_bits(text.as_py().lower().split(), shingle_words) for text in texts]
         return pa.array(np.packbits(bits).view(np.int64))
 
     return fingerprints(or_default(text, "").cast("binary"))

@@ -4,7 +4,7 @@ import os
 import string
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tapewatch.functions.columns import or_default
-from tapewatch.llm.ragged import offsets_of, ranges
+from tapewatch.llm.ragged import offsets_of, ranges, slices_by_size
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _WORDS_PER_CALL = 500
-_DOCUMENTS_PER_RESULT = 500
+_BYTES_AT_ONCE = 7_000_000
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
@@ -44,10 +44,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(shipped.value)
         for batch in batches:
-            encoded = encode(tokenizer, batch["text"])
-            for first in range(0, len(batch), _DOCUMENTS_PER_RESULT):
-                ended = (np.append(ids, end_id).astype("<u4") for ids in islice(encoded, _DOCUMENTS_PER_RESULT))
-                yield _pieces(batch["doc_id"][first:], ended, capacity)
+            for rows in slices_by_size(batch["text"], _BYTES_AT_ONCE):
+                ended = (np.append(ids, end_id).astype("<u4") for ids in encode(tokenizer, batch["text"][rows]))
+                yield _pieces(batch["doc_id"][rows], ended, capacity)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_default("text", "")).alias("text"))
     return texts.mapInArrow(cut, PIECES)
@@ -89,7 +89,7 @@ def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarra
 
 
 def _encode_by_word(ends_word: np.ndarray, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Encode each distinct word of the batch once, which is many times faster than encoding the texts.
+    """Encode each distinct word once, which is many times faster than encoding the texts.
 
     Latin letters with at most punctuation after them are a stem in lower case and a rest. Any other word is all rest.
     """
