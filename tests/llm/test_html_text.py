@@ -51,7 +51,8 @@ def test_layout(name):
 
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<p><td colspan=999999>"])
 def test_deep_nesting_loses_no_word(opening):
-    assert re.findall(r"w\d+", render("".join(f"{opening}w{n} " for n in range(5000)))) == [f"w{n}" for n in range(5000)]
+    words = [f"w{n}" for n in range(5000)]
+    assert re.findall(r"w\d+", render("".join(f"{opening}{word} " for word in words))) == words
 
 
 def test_tag_soup_keeps_every_word():

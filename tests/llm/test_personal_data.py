@@ -35,7 +35,7 @@ PLAIN_PATTERNS = {
 
 def plain_spans(text):
     patterns = PLAIN_PATTERNS.items()
-    return [(kind, *m.span()) for kind, (pattern, passes) in patterns for m in re.finditer(pattern, text) if passes(m[0])]
+    return [(kind, *m.span()) for kind, (regex, passes) in patterns for m in re.finditer(regex, text) if passes(m[0])]
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +112,8 @@ def test_masking_changes_only_personal_data(spark, trained):
         f"{prose(2, 60_000)} 4111 1111 1111 1111": f"{prose(2, 60_000)} [CARD]",
     }
     docs = documents(spark, [(None, text) for text in [*clean, *changes] * 2])
-    assert_rows(mask_personal_data(docs, trained), documents(spark, [(None, t) for t in [*clean, *changes.values()] * 2]))
+    masked = documents(spark, [(None, text) for text in [*clean, *changes.values()] * 2])
+    assert_rows(mask_personal_data(docs, trained), masked)
     spans = {row.text: row.spans for row in with_personal_spans(docs, trained).collect()}
     assert [spans[text] for text in clean] == [[]] * len(clean)
     assert spans["😀 write to ann@example.org, now"] == [("email", 11, 26, True)]

@@ -45,6 +45,7 @@ def test_held_out_documents_are_told_apart(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir)
     log_ratios = fit_log_ratios(docs, trusted_documents(spark, sample_dir).where("doc_id % 2 = 0"))
     held_out = judge(docs, log_ratios).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
-    outcomes = Counter((row.quality, row.kept) for row in held_out.where("doc_id % 2 = 1 AND NOT base_failed").collect())
+    held_out = held_out.where("doc_id % 2 = 1 AND NOT base_failed")
+    outcomes = Counter((row.quality, row.kept) for row in held_out.collect())
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

@@ -46,7 +46,8 @@ def test_equal_windows_have_equal_anchors_and_every_window_has_one():
     texts = [prose(1, 9000).encode(), b"ab" * 900, prose(1, 9000).encode()[37:], b"x" * 100]
     offsets = offsets_of([len(text) for text in texts])
     anchors, covered = {}, []
-    for text, first, windows, anchor, _ in zip(*find_stretches(np.frombuffer(b"".join(texts), np.uint8), offsets, 100, 33)):
+    stretches = find_stretches(np.frombuffer(b"".join(texts), np.uint8), offsets, 100, 33)
+    for text, first, windows, anchor, _ in zip(*stretches):
         for start in range(first, first + windows):
             assert anchors.setdefault(texts[text][start : start + 100], anchor) == anchor
             covered.append((text, start))
@@ -73,5 +74,8 @@ def test_odd_documents_and_a_passage_that_crowds_its_shards(spark, window, shard
 
 def test_sample_documents(spark, sample_dir):
     removals = plain_removal([(row["doc_id"], row["text"]) for row in read_rows(sample_dir)], 100)
-    expected = [(id_, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for id_, n, spans, kept in removals]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in removals
+    ]
     assert_rows(repeated_passages(spark, sample_dir), expected)

@@ -34,13 +34,15 @@ def test_a_site_settles_doubtful_documents_and_a_sparse_one_says_less(spark):
     rows += [(0, "-4", "a", "sparse"), (9, "8", "a", "bad"), *[(n, "0", *site) for n, site in enumerate(doubtful, 1)]]
     rated = rate_documents(documents(spark, rows), StatedOdds(), "source", "lang").collect()
     quality = {row.doc_id: row.quality for row in rated}
-    on_good_path, on_new_path, on_spam_path, on_bad_host, on_sparse_host, on_unknown_host = map(quality.get, range(1, 7))
-    assert on_unknown_host == pytest.approx(np.mean([row.text_quality for row in rated]))
-    assert on_bad_host < on_sparse_host < on_unknown_host < on_new_path < on_good_path
+    on_good_path, on_new_path, on_spam_path, on_bad_host, on_sparse_host, on_new_host = map(quality.get, range(1, 7))
+    assert on_new_host == pytest.approx(np.mean([row.text_quality for row in rated]))
+    assert on_bad_host < on_sparse_host < on_new_host < on_new_path < on_good_path
     assert on_spam_path < 0.5 < quality[9]
 
 
-@pytest.mark.parametrize("labels", [[], [(20, 1, 0)], [(20, 1, 0), (20, 0, 0), (0, 0, None), (3, None, 0), (None, 1, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(20, 1, 0)], [(20, 1, 0), (20, 0, 0), (0, 0, None), (3, None, 0), (None, 1, 0)]]
+)
 def test_odd_documents_and_labels(spark, labels):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1), "en", None), *[(20, prose(2, 50_000), None, "s")] * 2]
     docs = documents(spark, rows)
@@ -50,5 +52,5 @@ def test_odd_documents_and_labels(spark, labels):
 
 
 def test_sites_of_urls(spark):
-    urls = frame(spark, [("https://WWW.Example.org/en/a/b?x=1",), ("http://example.org/a",), ("::",), (None,)], "u string")
+    urls = frame(spark, [("https://WWW.Example.org/en/a?x",), ("http://example.org/a",), ("::",), (None,)], "u string")
     assert_rows(urls.select(*site_of("u")), [("example.org", "en"), ("example.org", ""), (None, None), (None, None)])
