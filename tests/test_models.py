@@ -87,7 +87,8 @@ def test_factors_of_six_thousand_symbols(spark):
     prices = np.exp(np.pad(moves.cumsum(axis=1), [(0, 0), (1, 0)]))
     symbol, hour = np.indices(prices.shape).reshape(2, -1)
     columns = {"symbol": symbol.astype(str), "trade_time": hour * 3_600_000_000, "price": prices.ravel()}
-    result = market_factors(spark.createDataFrame(pa.table(columns)).selectExpr("*", "1d AS quantity", "0L AS trade_id"))
+    trades = spark.createDataFrame(pa.table(columns)).selectExpr("*", "1d AS quantity", "0L AS trade_id")
+    result = market_factors(trades)
     centred = moves - moves.mean(axis=1, keepdims=True)
     vectors, roots, _ = np.linalg.svd(centred / np.linalg.norm(centred, axis=1, keepdims=True), full_matrices=False)
     for number, factor in result.toPandas().groupby("factor"):
