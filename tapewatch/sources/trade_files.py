@@ -32,7 +32,9 @@ def read_trade_files(spark: SparkSession, paths: Paths, unit: str = "us", symbol
     """
     reader = spark.read.format("csv").options(header=False, mode="PERMISSIVE", quote="", maxColumns=_MAX_CELLS)
     trades = _load_named(spark, reader, schemas.TRADE_FILE.replace("double", "string"), paths)
-    trades = trades.withColumns({name: _decimal(F.col(name)) for name in ("price", "quantity", "quote_quantity")})
+    # In one projection, every cell would be checked and parsed twice.
+    for step in (_decimal, finite):
+        trades = trades.withColumns({name: step(F.col(name)) for name in ("price", "quantity", "quote_quantity")})
     trades = trades.withColumn("trade_time", F.try_multiply("trade_time", F.lit(UNITS[unit])))
     return trades if symbol is None else trades.withColumn("symbol", F.lit(symbol))
 
@@ -63,9 +65,9 @@ def names_of_files(rows: DataFrame) -> set[str]:
 
 
 def _decimal(cell: Column) -> Column:
-    """A finite number in decimal notation. The cast alone would also take Java's ``2d``, ``3f`` and ``0x1p3``."""
+    """A number in decimal notation. The cast alone would also take Java's ``2d``, ``3f`` and ``0x1p3``."""
     is_java = F.greatest(*map(cell.endswith, "dDfF"), *map(cell.contains, "xX"))
-    return finite(F.when(~is_java, cell).try_cast("double"))
+    return F.when(~is_java, cell).try_cast("double")
 
 
 def _load_named(spark: SparkSession, reader: DataFrameReader, schema: str, paths: Paths) -> DataFrame:
