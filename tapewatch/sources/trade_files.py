@@ -8,8 +8,9 @@ a large file over many tasks.
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewatch import schemas
 from tapewatch.functions.columns import or_default
@@ -19,9 +20,6 @@ from tapewatch.sources import filesystem
 
 Paths = str | Sequence[str]
 
-# The CSV parser fails a task on a line with more cells than this, so leave ample room for junk.
-_MAX_CELLS = 250_000
-
 
 def read_trade_files(spark: SparkSession, paths: Paths, unit: str = "us", symbol: str | None = None) -> DataFrame:
     """Read files as typed trades, with their ``file_name`` and ``symbol``.
@@ -29,19 +27,32 @@ def read_trade_files(spark: SparkSession, paths: Paths, unit: str = "us", symbol
     Every line that isn't blank is a trade. Missing or mistyped cells are null and extra cells are
     ignored; quotes have no meaning. ``unit`` is the unit of the files' times; the result is in microseconds.
     ``symbol`` overrides the file names, for files that are named differently.
+
+    Cells are split off only as far as the declared schema goes. Spark's CSV parser is slower on such plain
+    lines, and fails the task on a junk line with more cells than it has reserved room for.
     """
-    reader = spark.read.format("csv").options(header=False, mode="PERMISSIVE", quote="", maxColumns=_MAX_CELLS)
-    trades = _load_named(spark, reader, schemas.TRADE_FILE.replace("double", "string"), paths)
-    # In one projection, every cell would be checked and parsed twice.
-    for step in (_decimal, finite):
-        trades = trades.withColumns({name: step(F.col(name)) for name in ("price", "quantity", "quote_quantity")})
+    fields = StructType.fromDDL(schemas.TRADE_FILE)
+    parsers = {"long": _integer, "double": _decimal, "boolean": _flag}
+    lines = read_trade_lines(spark, paths).where(F.col("line").contains(",") | F.col("line").rlike(r"[^\x00-\x20]"))
+    trades = lines.withColumn("cells", F.split("line", ",", len(fields) + 1)).select(
+        *[parsers[field.dataType.typeName()](F.get("cells", n)).alias(field.name) for n, field in enumerate(fields)],
+        "file_name",
+        "symbol",
+    )
+    # In the same projection, every number would be parsed twice.
+    trades = trades.withColumns({name: finite(name) for name in ("price", "quantity", "quote_quantity")})
     trades = trades.withColumn("trade_time", F.try_multiply("trade_time", F.lit(UNITS[unit])))
     return trades if symbol is None else trades.withColumn("symbol", F.lit(symbol))
 
 
 def read_trade_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files unparsed: every ``line``, blank or not, with its ``file_name`` and ``symbol``."""
-    return _load_named(spark, spark.read.format("text"), "line string", paths)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if filesystem.has_match(spark, f"{paths[0]}/file_name=*"):
+        lines, name = spark.read.schema("line string, file_name string").text(paths), or_default("file_name", "")
+    else:
+        lines, name = spark.read.schema("line string").text(paths), _unescaped(F.col("_metadata.file_name"))
+    return lines.withColumn("file_name", name).withColumn("symbol", symbol_of_file("file_name"))
 
 
 def restore_trade_files(lines: DataFrame, folder: str) -> str:
@@ -70,14 +81,14 @@ def _decimal(cell: Column) -> Column:
     return F.when(~is_java, cell).try_cast("double")
 
 
-def _load_named(spark: SparkSession, reader: DataFrameReader, schema: str, paths: Paths) -> DataFrame:
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    if filesystem.has_match(spark, f"{paths[0]}/file_name=*"):
-        rows = reader.schema(f"{schema}, file_name string").load(paths)
-        rows = rows.withColumn("file_name", or_default("file_name", ""))
-    else:
-        rows = reader.schema(schema).load(paths).withColumn("file_name", _unescaped(F.col("_metadata.file_name")))
-    return rows.withColumn("symbol", symbol_of_file("file_name"))
+def _integer(cell: Column) -> Column:
+    """Digits with an optional sign. The cast alone would also take white space around them."""
+    return F.when((cell >= "+") & (F.substring(cell, -1, 1) >= "0"), cell).try_cast("bigint")
+
+
+def _flag(cell: Column) -> Column:
+    """``true`` or ``false`` in any case. The cast alone would also take ``y`` and ``0``."""
+    return F.when(F.lower(cell).isin("true", "false"), cell).try_cast("boolean")
 
 
 def _unescaped(name: Column) -> Column:

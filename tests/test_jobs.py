@@ -48,6 +48,15 @@ def test_dirty_lines_are_trades_with_null_cells(spark, tmp_path):
     )
 
 
+def test_any_number_of_extra_cells_is_ignored_and_loose_spellings_are_null(spark, tmp_path):
+    lines = ["1,2,3,6,7,True,fAlSe" + "," * 300_000, " 2,2,3,6,7 ,yes,0", "+3,2,3,6,7.0,,", " \t", "junk"]
+    trades = read_trade_files(spark, trade_file(tmp_path, "A-trades.csv", *lines))
+    assert_rows(
+        trades.select("trade_id", "price", "trade_time", "is_buyer_maker", "is_best_match"),
+        [(1, 2.0, 7, True, False), (None, 2.0, None, None, None), (3, 2.0, None, None, None), (None,) * 5],
+    )
+
+
 def test_all_seven_published_views_match_their_statements(spark, odd_dir, tmp_path):
     trades = read_table(spark, odd_dir, "trades")
     report = batch_views.publish_views(trades, str(tmp_path))
