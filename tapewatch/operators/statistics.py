@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tapewatch.functions.columns import ColumnOrName
 from tapewatch.functions.epoch import HOUR, month_label, period_start, utc_month
 from tapewatch.operators.trades import tape_position, trade_value
-from tapewatch.workspace import checkpointed, lookup_side
+from tapewatch.workspace import lookup_side
 
 _MEASURES = ("price", "value")
 _TAPE_POSITION = "struct<trade_time: bigint, trade_id: bigint, price: double>"
@@ -83,10 +83,10 @@ def monthly_statistics(trades: DataFrame, *keys: str) -> DataFrame:
 
 def months_with_ends(trades: DataFrame) -> DataFrame:
     """``monthly_statistics`` of dated trades in two passes, which sort only each month's first and last instant."""
-    months = checkpointed(monthly_statistics(trades).drop(*END_TRADES))
-    instants = months.select("symbol", F.explode(F.array("first_time", "last_time")).alias("trade_time"))
-    ends = monthly_statistics(trades.join(lookup_side(instants), ["symbol", "trade_time"], "left_semi"))
-    return months.join(ends.select("symbol", "trade_month", *END_TRADES), ["symbol", "trade_month"])
+    months = monthly_statistics(trades).drop(*END_TRADES)
+    instants = months.withColumn("trade_time", F.explode(F.array_distinct(F.array("first_time", "last_time"))))
+    ends = trades.join(lookup_side(instants), ["symbol", "trade_time"]).groupBy(months.columns)
+    return ends.agg(F.min(tape_position()).alias("first_trade"), F.max(tape_position()).alias("last_trade"))
 
 
 def months_from_hours(hourly: DataFrame, end_trades: DataFrame) -> DataFrame:
