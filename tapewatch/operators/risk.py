@@ -1,5 +1,8 @@
 """Volatility and loss measures per symbol."""
 
+import math
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +30,11 @@ def ewma_volatility(trades: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
     """The exponentially weighted volatility of minute returns at the end of every day.
 
     The recursion is linear, so a whole day maps the variance ``v`` to ``decay ** n * v + added``.
-    Days are reduced to these two numbers in parallel, and only the days are folded in order.
+    Days are reduced to these two numbers in parallel, and only the days are folded in order. The fold
+    starts where a day's weight no longer underflows, so its cost doesn't grow with the length of the history.
     """
+    if not 0 < decay < 1:
+        raise ValueError(f"the decay must lie between 0 and 1, but is {decay}")
     in_order = Window.partitionBy("symbol").orderBy("start")
     later_that_day = F.row_number().over(Window.partitionBy("symbol", "trade_date").orderBy(F.desc("start"))) - 1
     weight = F.when(F.row_number().over(in_order) == 1, 1.0).otherwise(1 - decay) * F.pow(decay, later_that_day)
@@ -39,7 +45,10 @@ def ewma_volatility(trades: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
         .groupBy("symbol", "trade_date")
         .agg(F.count("*").alias("return_count"), F.sum("added").alias("added"))
     )
-    so_far = F.collect_list(F.struct("return_count", "added")).over(Window.partitionBy("symbol").orderBy("trade_date"))
+    days = days.withColumn("elapsed", F.sum("return_count").over(Window.partitionBy("symbol").orderBy("trade_date")))
+    memory = math.ceil(math.log(sys.float_info.min, decay))
+    remembered = Window.partitionBy("symbol").orderBy("elapsed").rangeBetween(-memory, Window.currentRow)
+    so_far = F.collect_list(F.struct("return_count", "added")).over(remembered)
     variance = F.aggregate(so_far, F.lit(0.0), lambda held, day: held * F.pow(decay, day.return_count) + day.added)
     return days.select("symbol", "trade_date", "return_count", F.sqrt(variance).alias("volatility"))
 

@@ -142,6 +142,13 @@ def test_weighted_volatility_runs_on_over_midnight_and_idle_minutes(run):
     assert_rows(result, [("A", date(2025, 3, 1), 2, 0.0118**0.5), ("A", date(2025, 3, 2), 1, 0.016492**0.5)])
 
 
+def test_weighted_volatility_follows_the_recursion_far_beyond_the_days_that_it_folds(spark):
+    decay, log_returns = 0.01, [0.1 * math.sin(day) for day in range(1, 400)]
+    variances = accumulate([value**2 for value in log_returns], lambda held, new: decay * held + (1 - decay) * new)
+    result = risk.ewma_volatility(tape(spark, *moving("A", DAY, log_returns)), decay)
+    assert [row[-1] for row in rows_of(result)] == pytest.approx([variance**0.5 for variance in variances], rel=1e-9)
+
+
 def test_reconciliation_matches_any_statement_and_only_on_common_days(run):
     archived = [trade(0, price, trade_id=number) for number, price in [(1, 5.0), (1, 6.0), (2, 5.0), (3, 5.0)]]
     sent = [(0, 6.0, 1), (0, 7.0, 2), (0, 5.0, 4), (0, 5.0, 4), (0, 5.0, 5), (DAY, 5.0, 3)]
