@@ -1,6 +1,6 @@
 """How well the live stream is delivered: resends, disorder and lag."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,8 @@ from tapewatch.streaming.runner import LARGE_STATE, start_batches, start_folding
 from tapewatch.workspace import cached
 
 LAG_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-# An estimated percentile's rank is off by at most the number of records divided by this.
-LAG_ACCURACY = 1000
+# A KLL sketch of this size misses a rank by less than 0.14% with 99% confidence.
+LAG_SKETCH_SIZE = 2048
 
 _TRADE = ["symbol", "trade_time", "trade_id"]
 
@@ -114,23 +114,34 @@ def read_lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
     return _lateness_counters(spark, folder).read().drop("seq_no", "trade_time")
 
 
-def _lag_percentiles(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "hour timestamp, record_count bigint, max_lag_ms bigint, p50_ms bigint, p95_ms bigint, p99_ms bigint"
-    return KeyedTable(spark, f"{folder}/lag", schema, ["hour"], epoch_day("hour"))
+def _lag_sketches(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = "hour timestamp, max_lag_ms bigint, sketch binary"
+    return KeyedTable(spark, f"{folder}/lag_sketches", schema, ["hour"], epoch_day("hour"))
 
 
 def start_lag_percentiles(trades: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Track percentiles of the delay. The state is one small sketch per hour."""
-    lags = trades.withColumn("lag", F.unix_millis("arrived_at") - F.col("trade_time")).where(F.col("lag") >= 0)
-    estimates = F.percentile_approx("lag", list(LAG_PERCENTILES.values()), LAG_ACCURACY)
-    hours = lags.groupBy(utc_hour(F.unix_micros("arrived_at")).alias("hour")).agg(
-        F.count("*").alias("record_count"),
-        F.max("lag").alias("max_lag_ms"),
-        *[estimates[place].alias(name) for place, name in enumerate(LAG_PERCENTILES)],
-    )
-    return start_batches(hours, _lag_percentiles(trades.sparkSession, folder).upsert, folder, every)
+    """Track percentiles of the delay. A batch's sketches are merged into those stored, so no state is held."""
+    table = _lag_sketches(trades.sparkSession, folder)
+
+    def by_hour(rows: DataFrame, lag: str, sketch: Column) -> DataFrame:
+        return rows.groupBy("hour").agg(F.max(lag).alias("max_lag_ms"), sketch.alias("sketch"))
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with cached(by_hour(batch, "lag", F.kll_sketch_agg_bigint("lag", LAG_SKETCH_SIZE))) as fresh:
+            earlier = table.read(batch_no, table.periods_of(fresh), lambda rows: rows.join(fresh, "hour", "left_semi"))
+            merged = F.kll_merge_agg_bigint("sketch", LAG_SKETCH_SIZE)
+            table.upsert(by_hour(fresh.unionByName(earlier), "max_lag_ms", merged), batch_no)
+
+    lag = F.unix_millis("arrived_at") - F.col("trade_time")
+    lags = trades.select(utc_hour(F.unix_micros("arrived_at")).alias("hour"), lag.alias("lag"))
+    return start_batches(lags.where(F.col("lag") >= 0), handle, folder, every)
 
 
 def read_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The delay between trade and arrival, per hour of arrival."""
-    return _lag_percentiles(spark, folder).read()
+    return _lag_sketches(spark, folder).read().select(
+        "hour",
+        F.kll_sketch_get_n_bigint("sketch").alias("record_count"),
+        "max_lag_ms",
+        *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in LAG_PERCENTILES.items()],
+    )

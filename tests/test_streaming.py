@@ -108,6 +108,18 @@ def test_lag_percentiles_keep_their_accuracy_across_stops(spark, sample_dir, tmp
             assert_near_rank(estimate, lags[hour], quantile, 0.005)
 
 
+def test_lag_percentiles_hold_no_state_and_still_correct_an_hour_long_past(spark, empty_dir, tmp_path):
+    feed = LiveFeed(spark, "lag", empty_dir, tmp_path)
+    feed.send(0, *[(-lag * 1000, 1.0, lag) for lag in range(20_000)])
+    feed.send(30 * DAY, (30 * DAY, 1.0, 0))
+    feed.send(0, *[(-lag * 1000, 1.0, lag) for lag in range(20_000, 50_000)])
+    assert feed.query.lastProgress.stateOperators == []
+    (_, count, greatest, *estimates), later = rows_of(feed.result())
+    assert (count, greatest) == (50_000, 49_999) and later[1:] == (1, 0, 0, 0, 0)
+    for estimate, quantile in zip(estimates, (0.5, 0.95, 0.99), strict=True):
+        assert_near_rank(estimate, list(range(count)), quantile, 0.005)
+
+
 def test_ingestion_publishes_every_trade_once_across_stops(spark, odd_dir, tmp_path):
     inbox, folder, counts = tmp_path / "inbox", tmp_path / "feed", []
     messages = read_table(spark, odd_dir, "feed_messages")
@@ -136,7 +148,8 @@ def test_speed_layer_stores_and_counts_every_record_once_across_stops(spark, odd
     records.where(F.col("batch_id") < 10).write.mode("append").parquet(inbox)
     run_speed_layer(spark, inbox, folder)
     assert_rows(LiveTable(spark, folder).read().drop("updated_at", "seq_no"), run_sql(speed.LIVE_ITEMS_SQL, odd_dir))
-    assert_rows(dead_letter_table(spark, folder).read(), run_sql(speed.STREAM_DEAD_LETTERS_SQL, odd_dir))
+    letters = dead_letter_table(spark, folder).read().drop("arrived_at")
+    assert_rows(letters, run_sql(speed.STREAM_DEAD_LETTERS_SQL, odd_dir))
 
 
 def test_dead_letters_survive_stops(spark, odd_dir, tmp_path, stop_at_write):
@@ -146,7 +159,19 @@ def test_dead_letters_survive_stops(spark, odd_dir, tmp_path, stop_at_write):
         drain(start_dead_letters(read_stream(spark, str(inbox), schemas.STREAM_RECORDS), str(folder)))
 
     run_with_stops(read_table(spark, odd_dir, "stream_records"), "seq_no", inbox, folder, run, stop_at_write)
-    assert_rows(dead_letter_table(spark, str(folder)).read(), run_sql(speed.STREAM_DEAD_LETTERS_SQL, odd_dir))
+    letters = dead_letter_table(spark, str(folder)).read().drop("arrived_at")
+    assert_rows(letters, run_sql(speed.STREAM_DEAD_LETTERS_SQL, odd_dir))
+
+
+def test_dead_letters_fill_one_folder_a_day_however_sparse_their_numbers_are(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), tmp_path / "letters"
+    records = [{"seq_no": number * 10**12, "arrived_at": NOON + number // 20 * DAY} for number in range(40)]
+    for _ in range(2):
+        frame(spark, [*records, {"seq_no": -1}], schemas.STREAM_RECORDS).write.mode("append").parquet(inbox)
+        drain(start_dead_letters(read_stream(spark, inbox, schemas.STREAM_RECORDS), str(folder)))
+    assert dead_letter_table(spark, str(folder)).read().count() == 41
+    days = {path.name for path in folder.glob("dead_letters/changes/*/period=*")}
+    assert days == {f"period={day}" for day in (0, NOON // DAY, NOON // DAY + 1)}
 
 
 def test_late_records_are_counted_and_a_future_trade_silences_nothing(spark, empty_dir, tmp_path):
