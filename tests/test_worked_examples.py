@@ -10,7 +10,7 @@ from tapewatch import schemas
 from tapewatch.functions.epoch import DAY, HOUR, MINUTE
 from tapewatch.operators import backtests, order_flow, panels, quality, risk, rolling, views
 from tapewatch.operators.statistics import hourly_statistics, merge_statistics, monthly_statistics
-from tests.support import QUERIES, assert_rows, frame, micros, write_tables
+from tests.support import QUERIES, assert_rows, frame, micros, rows_of, write_tables
 
 MARCH = micros("2025-03-01 00:00:00")
 BUY, SELL = False, True
