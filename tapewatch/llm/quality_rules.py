@@ -6,11 +6,13 @@ importance resampling (Xie et al., 2023). Everything here is a built-in Spark ex
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.columns import or_default
+from tapewatch.functions.columns import ColumnOrName, or_default
 from tapewatch.llm.sampling import bounded_sample
 from tapewatch.llm.text import WORD, let, words_of
 from tapewatch.workspace import stored
@@ -39,7 +41,10 @@ def fit_log_ratios(
     """
     target = F.broadcast(bounded_sample(trusted.select("doc_id").distinct(), max_trusted, "doc_id"))
     marked = docs.select("doc_id", "text").join(target.withColumn("is_trusted", F.lit(True)), "doc_id", "left")
-    ngrams = marked.select("is_trusted", F.explode(let(words_of("text"), _ngram_hashes)).alias("hash"))
+    # Spark interprets lambdas. With a row per word instead, hashing and counting are compiled into one loop.
+    split = marked.select("is_trusted", words_of("text").alias("words"))
+    pairs = split.select("is_trusted", F.inline(F.arrays_zip("words", _after_first("words"))).alias("word", "next"))
+    ngrams = pairs.select("is_trusted", F.explode(F.array(*_ngram_hashes(pairs.word, pairs.next))).alias("hash"))
     counts = ngrams.groupBy(F.pmod("hash", F.lit(buckets)).alias("bucket"))
     counts = stored(counts.agg(F.count("*").alias("raw"), F.count("is_trusted").alias("trusted")), "ngrams")
     expected = F.col("raw") * counts.agg(F.try_divide(F.sum("trusted"), F.sum("raw"))).scalar()
@@ -83,7 +88,7 @@ def _verdict(text: Column, table: Column, rule: QualityRule) -> Column:
             "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             "n_repeat_words": _repeated_words(given.words),
         }
-        log_ratio = let(_ngram_hashes(given.words), lambda hashes: _mean_entry(given.table, hashes))
+        log_ratio = _mean_log_ratio(given.table, given.words)
         return F.struct(*[n.cast("bigint").alias(name) for name, n in counts.items()], log_ratio.alias("log_ratio"))
 
     def decide(found: Column) -> Column:
@@ -95,18 +100,22 @@ def _verdict(text: Column, table: Column, rule: QualityRule) -> Column:
     return let(let(F.struct(words_of(text).alias("words"), table.alias("table")), measure), decide)
 
 
-def _ngram_hashes(words: Column) -> Column:
-    """Words, pairs of words, and the last two characters of words, which say something even about a new word."""
-    return F.concat(
-        F.transform(words, lambda word: F.hash(word)),
-        F.transform(words, lambda word, place: F.hash(word, or_default(F.get(words, place + 1), ""))),
-        F.transform(words, lambda word: F.bitwise_not(F.hash(F.substring(word, -2, 2)))),
-    )
+def _after_first(words: ColumnOrName) -> Column:
+    return F.slice(words, 2, F.size(words))
 
 
-def _mean_entry(table: Column, hashes: Column) -> Column:
-    total = F.aggregate(hashes, F.lit(0.0), lambda total, value: total + F.get(table, F.pmod(value, F.size(table))))
-    return total / F.greatest(F.size(hashes), F.lit(1))
+def _ngram_hashes(word: Column, next_word: Column) -> list[Column]:
+    """A word, its pair with the next, and its last two characters, which say something even about a new word."""
+    return [F.hash(word), F.hash(word, or_default(next_word, "")), F.bitwise_not(F.hash(F.substring(word, -2, 2)))]
+
+
+def _mean_log_ratio(table: Column, words: Column) -> Column:
+    def evidence(word: Column, next_word: Column) -> Column:
+        ratios = [F.get(table, F.pmod(value, F.size(table))) for value in _ngram_hashes(word, next_word)]
+        return reduce(add, ratios) / len(ratios)
+
+    total = F.aggregate(F.zip_with(words, _after_first(words), evidence), F.lit(0.0), lambda total, more: total + more)
+    return total / F.greatest(F.size(words), F.lit(1))
 
 
 def _repeated_words(words: Column) -> Column:
