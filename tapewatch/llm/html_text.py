@@ -1,6 +1,7 @@
 """The visible text of web pages, laid out as a text-mode browser would show it."""
 
 import re
+import string
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.llm.html_style import StyleSheet
 from tapewatch.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_FRAME, TABLE_PARTS, Element, parse, tags
 
 # How browsers present elements by default.
@@ -19,6 +21,7 @@ _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
 _ON_OWN_LINE = BLOCKS | TABLE_PARTS | tags("option")
 _PREFORMATTED = tags("listing pre textarea xmp")
 _BLOCK_DISPLAYS = tags("block flex grid list-item table table-row")
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 # These bound the blanks that layout adds to a page. Text is never cut.
 MAX_NESTING = 16
@@ -27,9 +30,6 @@ MAX_COLUMN_SPAN = 100
 COLUMN_GAP = 2
 
 _BLANKS = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
-_SIMPLE_SELECTOR = re.compile(r"[\w-]*+(?:[.#][\w-]+)?")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -37,7 +37,7 @@ def with_visible_text(pages: DataFrame, html: str = "html", text: str = "text")
     """Add each page's visible text, replacing a column of that name. Nothing is shuffled.
 
     Paragraphs are set off by blank lines, list items are marked and indented, and table cells are
-    padded into columns. Scripts, metadata, and what attributes or simple style rules hide are left out.
+    padded into columns. Scripts, metadata, and what attributes or the page's style rules hide are left out.
     Every row is rendered on its own, repeated ones too. Null and empty pages give an empty text;
     malformed, very long or deeply nested pages are rendered whole.
     """
@@ -51,13 +51,13 @@ def with_visible_text(pages: DataFrame, html: str = "html", text: str = "text")
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    root, sheet = parse(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
-    page, rules = _Box(), _style_rules(sheet)
+    root, styles = parse(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
+    page, sheet = _Box(), StyleSheet(styles)
     # A stack of generators stands in for recursion, which a deeply nested page would exhaust.
-    pending = [_lay_out(root, _Context(page), rules)]
+    pending = [_lay_out(root, _Context(page), sheet)]
     while pending:
         if step := next(pending[-1], None):
-            pending.append(_lay_out(*step, rules))
+            pending.append(_lay_out(*step, sheet))
         else:
             pending.pop()
     return "\n".join(page.lines()).strip("\n")
@@ -153,7 +153,7 @@ class _Numbering:
     """The markers of one list's items."""
 
     def __init__(self, element: Element):
-        self._ordered = element.tag == "ol"
+        self._ordered, self._kind = element.tag == "ol", element.attributes.get("type", "1")
         self._step = -1 if "reversed" in element.attributes else 1
         items = sum(isinstance(child, Element) and child.tag == "li" for child in element.children)
         self._numbers = count(_integer(element, "start", items if self._step < 0 else 1), self._step)
@@ -161,7 +161,8 @@ class _Numbering:
     def marker(self, item: Element) -> str:
         if "value" in item.attributes:
             self._numbers = count(_integer(item, "value", next(self._numbers)), self._step)
-        return f"{next(self._numbers)}. " if self._ordered else "- "
+        numeral = _numeral(next(self._numbers), item.attributes.get("type", self._kind))
+        return f"{numeral}. " if self._ordered else "- "
 
 
 class _Context(NamedTuple):
@@ -173,14 +174,16 @@ class _Context(NamedTuple):
     nesting: int = 0
     numbering: _Numbering | None = None
     grid: _Grid | None = None
+    selectors: frozenset[int] = frozenset()
 
 
-_Rules = dict[str, dict[str, str]]
-
-
-def _lay_out(element: Element, outer: _Context, rules: _Rules) -> Iterator[tuple[Element, _Context]]:
+def _lay_out(element: Element, outer: _Context, sheet: StyleSheet) -> Iterator[tuple[Element, _Context]]:
     """Write an element into its box, pausing at each child element for the caller to lay that out."""
-    tag, style = element.tag, _style(element, rules)
+    tag, matched = element.tag, sheet.matches(element, outer.selectors)
+    style = {"display": _default_display(element)}
+    # A page that hides its whole body does so only until its scripts have run.
+    if tag not in _UNSEEN and tag != "body":
+        style |= sheet.cascade(element, matched)
     if style["display"] == "none":
         return
     is_block = style["display"] in _BLOCK_DISPLAYS
@@ -190,6 +193,8 @@ def _lay_out(element: Element, outer: _Context, rules: _Rules) -> Iterator[tuple
     if tag == "br":
         outer.box.break_line()
     inner = _enter(element, style, outer)
+    if not matched <= inner.selectors:
+        inner = inner._replace(selectors=inner.selectors | matched)
     is_folded = tag == "details" and "open" not in element.attributes
     for child in element.children:
         if isinstance(child, Element):
@@ -234,35 +239,25 @@ def _indented(element: Element, context: _Context) -> Iterator[str]:
     return map(str.__add__, [marker, *repeat(" " * len(marker), len(lines))], lines)
 
 
-def _style(element: Element, rules: _Rules) -> dict[str, str]:
-    """The properties that matter for text, from the browser's defaults up to the element's own style."""
+def _default_display(element: Element) -> str:
     tag, attributes = element.tag, element.attributes
-    if tag in _UNSEEN:
-        return {"display": "none"}
-    is_hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-    style = {"display": "none" if is_hidden else "block" if tag in _ON_OWN_LINE else "inline"}
-    if rules and tag != "body":
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        for suffix in ["", *classes, f"#{attributes.get('id', '')}"]:
-            style |= rules.get(suffix, {}) | rules.get(tag + suffix, {})
-    if "style" in attributes:
-        style.update(_DECLARATION.findall(attributes["style"].lower()))
-    return style
-
-
-def _style_rules(sheet: str) -> _Rules:
-    """The rules of a style sheet that select by one tag, class or id, outside conditional blocks."""
-    rules, depth, selectors = {}, 0, ""
-    parts = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet))
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{":
-            selectors = "" if depth else text.rpartition(";")[2]
-        elif declarations := _DECLARATION.findall(text.lower()):
-            for selector in map(str.strip, selectors.split(",")):
-                if selector and _SIMPLE_SELECTOR.fullmatch(selector):
-                    rules.setdefault(selector, {}).update(declarations)
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
+    if tag in _UNSEEN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
+        return "none"
+    return "block" if tag in _ON_OWN_LINE else "inline"
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number as the ``type`` of its list asks: in letters, in Roman numerals, or else in digits."""
+    text = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            text = string.ascii_lowercase[letter] + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for sign, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            text += sign * times
+    return (text.upper() if kind.isupper() else text) or str(number)
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:

@@ -27,6 +27,26 @@ LAYOUTS = {
         '<i class="x off">x</i><i id=ad>y</i><b class=on>a</b><i class=off style="display:inline">b</i>',
         "ab",
     ),
+    "later rule": ('<style>.btn{display:inline} .off{display:none}</style><i class="off btn">x</i>a', "a"),
+    "more specific rule": (
+        "<style>#m{display:inline} .tab.open{display:inline} I.tab{display:none}</style>"
+        '<i class="tab open">a</i><i class=tab>x</i><i class=tab id=m>b</i><i class=Tab>c</i>',
+        "abc",
+    ),
+    "important": (
+        "<style>.off{display:none !important} .off, #m{display:inline}</style>"
+        '<i class=off id=m style="display:inline">x</i><i class=off style="display:inline!important">a</i>',
+        "a",
+    ),
+    "ancestors": (
+        "<style>body .menu i i{display:none}</style><b class=menu><i>a<u><i>x</i></u></i></b><i><i>b</i></i>",
+        "ab",
+    ),
+    "unknown selectors": ("<style>body, i:hover, b > i, [x]{display:none}</style><i>a</i>", "a"),
+    "numerals": (
+        "<ol type=A start=26><li>a<li>b<li type=i value=49>c<li value=0>d</ol>",
+        "Z. a\nAA. b\nxlix. c\n0. d",
+    ),
     "folded": ("<details><summary>a</summary>x</details><details open>b</details><dialog>y</dialog>", "a\nb"),
     "preformatted": ("a<pre>b  c\n  d</pre>e", "a\n\nb  c\n  d\n\ne"),
     "lists": ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>", "- a\n  9. b\n     c\n  10. d\n- e"),
