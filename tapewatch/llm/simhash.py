@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.columns import ColumnOrName, or_default
 from tapewatch.operators.graphs import spanning_links, with_components
-from tapewatch.workspace import lookup_side, stored
+from tapewatch.workspace import lookup_side, shuffled_side, stored
 
 HASH_SEED = 42
 _HASHES_AT_ONCE = 2**16 - 1
@@ -48,7 +48,7 @@ def near_duplicate_groups(
     ``block_size`` bounds the fingerprints that are verified together, and has no effect on the result.
     """
     prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
-    leaders = _leaders(prints, F.col("doc_id"), max_distance, block_size)
+    leaders = shuffled_side(_leaders(prints, F.col("doc_id"), max_distance, block_size))
     return prints.join(leaders, "fingerprint").select("doc_id", "fingerprint", F.col("leader").alias("component_id"))
 
 
@@ -62,7 +62,7 @@ def drop_near_duplicates(
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
     printed = fingerprint("text", shingle_words).alias("fingerprint")
     rows = stored(docs.select(F.struct("*").alias("row"), rank.alias("rank"), printed), "documents")
-    leaders = _leaders(rows, F.col("rank"), max_distance, block_size).select("leader.number")
+    leaders = shuffled_side(_leaders(rows, F.col("rank"), max_distance, block_size).select("leader.number"))
     return rows.join(leaders, rows["rank.number"] == leaders["number"], "left_semi").select("row.*")
 
 
@@ -80,7 +80,7 @@ def _leaders(prints: DataFrame, rank: Column, max_distance: int, block_size: int
     """Each distinct ``fingerprint`` with the least ``rank`` in its component, as ``leader``."""
     nodes = stored(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(rank).alias("rank")), "nodes")
     members = stored(with_components(nodes, _links(nodes, max_distance, block_size)), "members")
-    leaders = stored(members.groupBy("component").agg(F.min("rank").alias("leader")), "components")
+    leaders = shuffled_side(stored(members.groupBy("component").agg(F.min("rank").alias("leader")), "components"))
     return stored(members.join(leaders, "component").select(F.col("node").alias("fingerprint"), "leader"), "leaders")
 
 
@@ -96,8 +96,8 @@ def _links(nodes: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     shared = values.where("count > 1").select("low", "value", F.col("value").alias("other_value"))
     meetings = (
         shared.union(_one_bit_apart(values))
-        .join(blocks, ["low", "value"])
-        .join(blocks.toDF("low", "other_value", "other_block", "others"), ["low", "other_value"])
+        .join(shuffled_side(blocks), ["low", "value"])
+        .join(shuffled_side(blocks.toDF("low", "other_value", "other_block", "others")), ["low", "other_value"])
         .where("value != other_value OR block <= other_block")
         .repartition("low", "value", "block", "other_value", "other_block")
     )
@@ -120,7 +120,7 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
         "low", "wildcard", "value & ~shiftleft(1L, wildcard) AS variant", "getbit(value, wildcard) AS hidden"
     )
     zeros, ones = (variants.where(F.col("hidden") == bit).drop("hidden") for bit in (0, 1))
-    return zeros.join(ones, ["variant", "wildcard", "low"]).selectExpr(
+    return zeros.join(shuffled_side(ones), ["variant", "wildcard", "low"]).selectExpr(
         "low", "variant AS value", "variant | shiftleft(1L, wildcard) AS other_value"
     )
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.workspace import checkpointed, lookup_side
+from tapewatch.workspace import checkpointed, lookup_side, shuffled_side, stored
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -23,10 +23,12 @@ def with_components(nodes: DataFrame, edges: DataFrame, locality: Column | None
     if locality is not None:
         edges = edges.withColumn("_locality", locality).repartition("_locality").sortWithinPartitions("_locality")
     links = edges.select("a", "b").toDF("node", "component")
-    stars = checkpointed(links.mapInPandas(_contract, links.schema).distinct())
+    # A checkpoint would hand its size estimate to the next pass, whose joins raise it to the fourth power, until
+    # that number alone exhausts the time and memory for planning. Stored rows are judged by their real size.
+    stars = stored(links.mapInPandas(_contract, links.schema).distinct(), "stars")
     while not _is_settled(stars):
-        stars = checkpointed(_small_star(_large_star(stars)))
-    return nodes.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        stars = stored(_small_star(_large_star(stars)), "stars")
+    return nodes.join(shuffled_side(stars), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def _is_settled(stars: DataFrame) -> bool:
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min(F.least("node", "component")).alias("least"))
-    return links.join(lookup_side(least), "node")
+    return shuffled_side(links).join(lookup_side(least), "node")
 
 
 def _large_star(stars: DataFrame) -> DataFrame:

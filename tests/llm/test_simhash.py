@@ -8,8 +8,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tapewatch import workspace
 from tapewatch.llm import simhash
 from tapewatch.llm.queries import near_duplicates
+from tapewatch.session import using_defaults
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, write_texts
 from tests.support import assert_rows
 
@@ -50,6 +52,16 @@ def test_chains_and_crowded_segments_lose_no_link(spark, monkeypatch, distance):
     assert_rows(groups.drop("fingerprint"), enumerate(plain_components(prints, distance)))
 
 
+def test_nothing_is_broadcast_without_being_counted(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
+    texts = [prose(seed, words) for seed in range(10) for words in (1000, 1001, 1002)]
+    components = plain_components([plain_fingerprint(text) for text in texts], 3)
+    docs = documents(spark, list(enumerate(texts)))
+    with using_defaults(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        assert_rows(simhash.near_duplicate_groups(docs).drop("fingerprint"), enumerate(components))
+        assert_rows(simhash.drop_near_duplicates(docs).select("doc_id"), zip(set(components)))
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = [(1, prose(1, 3000)), (2, prose(2)), (2, prose(3)), (None, prose(4)), (5, None)]
     dropped = [(7, prose(1, 3000).upper().replace("É", "é").replace("Ñ", "ñ") + " more"), (None, prose(2)), (6, " ")]

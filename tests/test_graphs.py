@@ -8,9 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tapewatch import workspace
 from tapewatch.functions.epoch import DAY
 from tapewatch.operators import comovement
 from tapewatch.operators.graphs import walk_centrality, with_components
+from tapewatch.session import using_defaults
 from tests.support import assert_rows, frame
 
 
@@ -26,6 +28,24 @@ def test_components_of_a_long_chain_a_star_a_loop_and_a_loner(spark, locality):
     assert sorted(found) == sorted([sorted(chain), sorted(star), [loop], [loner]])
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_a_chain(spark):
+    nodes = spark.range(20).toDF("node")
+    edges = spark.range(19).selectExpr("id AS a", "id + 1 AS b")
+    # With one edge per batch nothing is contracted beforehand, as when a chain is scattered over a large graph.
+    with using_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        labelled = with_components(nodes, edges)
+    assert_rows(labelled, [(node, 0) for node in range(20)])
+    assert labelled._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 64
+
+
+def test_a_graph_too_large_for_a_lookup_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
+    edges = spark.range(3).selectExpr("id AS a", "id + 1 AS b")
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.maxBroadcastTableSize": "1"}
+    with using_defaults(spark, settings):
+        assert_rows(with_components(spark.range(4).toDF("node"), edges), [(node, 0) for node in range(4)])
+
+
 def test_centrality_is_the_long_run_share_of_the_walk(spark):
     names = "abcdefg"
     links = [("a", "b", 1.0), ("b", "c", 0.5), ("c", "d", 0.7), ("a", "c", 0.9), ("e", "f", 0.6)]
