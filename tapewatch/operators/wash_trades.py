Drop unopposed trades before the join in wash_trade_screen

Symptom: wash_trade_screen wrote and read 503 MB of shuffle for 0.07 GB of trades.
Evidence: Nearly every trade is its own price level, and the levels were aggregated twice, tripled and self-joined: 11.9 M rows entered a join stage that put out 108,924.
Fix: One window pass per symbol and hour drops trades with no opposite trade of the same quantity in reach, and only the rest is joined; crowded hours skip the sort and are aggregated across tasks as before.
Effect: at 1 GB of input CPU 860 -> 426 s, shuffle 6.86 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 394 MB; at 6 GB of input CPU 4086 -> 1964 s, shuffle 42.45 -> 15.81 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 9.99 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 705 MB; with hot keys, at 1 GB of input CPU 933 -> 413 s, shuffle 6.87 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 394 MB.

@@ -1,25 +1,29 @@
 """Screening for buys and sells that mirror each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.epoch import MINUTE, month_label, utc_month
 from tapewatch.functions.numeric import floor_div
 from tapewatch.operators.trades import usable_trades
-from tapewatch.workspace import lookup_side
+from tapewatch.workspace import checkpointed, lookup_side, shuffled_side
 
 _LEVEL = ["symbol", "quantity", "period", "is_buyer_maker", "price"]
+_BLOCK = ["symbol", "block"]
+_PERIODS_PER_BLOCK = 60
+# One task sorts a whole block, at about 100 bytes a trade. This affects only the balance of the tasks, never a result.
+_CROWDED_BLOCK = 500_000
 
 
 def with_mirrored(trades: DataFrame, span: int = MINUTE, price_ratio: float = 1.001) -> DataFrame:
     """Mark the trades that have one of the other side and the same quantity within ``span`` and ``price_ratio``.
 
     Trades are never paired. Each price level of a clock period of that span is reduced to its first and last
-    instant, which settle whether it is in reach of any trade of the same or a neighbouring period.
+    instant, which settle whether it is in reach of any trade of the same or a neighbouring period. Mirroring
+    is mutual, so the levels can do without the trades that have no counterpart at any price.
     """
     timed = usable_trades(trades).withColumn("period", floor_div("trade_time", span))
-    levels = timed.where(F.col("is_buyer_maker").isNotNull()).groupBy(_LEVEL)
-    levels = levels.agg((F.min("trade_time") - span).alias("since"), (F.max("trade_time") + span).alias("until"))
+    levels = checkpointed(_candidate_levels(timed, span))
     offers = levels.withColumn("step", F.explode(F.lit([-1, 0, 1]))).selectExpr(
         "symbol",
         "quantity",
@@ -31,7 +35,7 @@ def with_mirrored(trades: DataFrame, span: int = MINUTE, price_ratio: float = 1.
     )
     reached = (
         levels.select(_LEVEL)
-        .join(offers, _LEVEL[:-1])
+        .join(shuffled_side(offers), _LEVEL[:-1])
         .where(F.greatest("price", "other_price") <= price_ratio * F.least("price", "other_price"))
         .groupBy(_LEVEL)
         .agg(F.min("since").alias("since"), F.max("until").alias("until"))
@@ -50,3 +54,36 @@ def wash_trade_screen(trades: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(F.sum(F.when(mirrored, value)), F.sum(value)), F.lit(0.0)).alias("mirrored_share"),
         F.avg(F.when(~mirrored, value)).alias("clean_average_trade_value"),
     ).withColumn("trade_month", month_label("trade_month"))
+
+
+def _candidate_levels(timed: DataFrame, span: int) -> DataFrame:
+    """The price levels of the trades that may be mirrored. A level at the edge of a block can come twice.
+
+    Each symbol's tape is cut into blocks, which also get the period before and after them, and trades without
+    a counterpart are dropped block by block. A crowded block keeps all its trades, which many tasks then reduce.
+    """
+    blocks = F.sequence(*[floor_div(F.col("period") + step, _PERIODS_PER_BLOCK) for step in (-1, 1)])
+    sided = timed.where(F.col("symbol").isNotNull() & F.col("is_buyer_maker").isNotNull()).select(
+        "symbol", "quantity", "trade_time", "price", "is_buyer_maker", F.explode(blocks).alias("block")
+    )
+    crowded = lookup_side(sided.groupBy(_BLOCK).count().where(F.col("count") > _CROWDED_BLOCK))
+    opposed = _opposed_trades(sided.join(crowded, _BLOCK, "left_anti"), span)
+    return _levels(opposed, span).unionByName(_levels(sided.join(crowded, _BLOCK, "left_semi"), span))
+
+
+def _opposed_trades(sided: DataFrame, span: int) -> DataFrame:
+    """The trades whose block has one of the other side and the same quantity within ``span``, at any price."""
+    time, by_time = F.col("trade_time"), Window.partitionBy(*_BLOCK, "quantity").orderBy("trade_time")
+
+    def gap_to(side: str) -> Column:
+        before, after = (F.expr(f"{way}(if({side}, trade_time, NULL)) IGNORE NULLS") for way in ("lag", "lead"))
+        return F.least(time - before.over(by_time), after.over(by_time) - time)
+
+    gap = F.when(F.col("is_buyer_maker"), gap_to("NOT is_buyer_maker")).otherwise(gap_to("is_buyer_maker"))
+    # Neighbours on the tape are alike, so whole blocks compress better than trades that are dealt out by quantity.
+    return sided.repartition(*_BLOCK).withColumn("gap", gap).where(F.col("gap") <= span)
+
+
+def _levels(sided: DataFrame, span: int) -> DataFrame:
+    reach = (F.min("trade_time") - span).alias("since"), (F.max("trade_time") + span).alias("until")
+    return sided.withColumn("period", floor_div("trade_time", span)).groupBy("block", *_LEVEL).agg(*reach)
