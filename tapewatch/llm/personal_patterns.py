Score only windows that can yield a span in personal_data_spans

Symptom: personal_data_spans took 430 CPU seconds per GB, 396 of them in Python workers.
Evidence: The tagging stage took 212 task seconds, 9 of them in the JVM; the network scored every character, though a tagged run is kept only if it holds an address sign or nine digits.
Fix: Scan each text for those clues first and run the network on the windows near them; a text is still tagged whole if a long possible span runs into an unscored window.
Effect: at 0.6 GB of input CPU 458 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3052 -> 466 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 81 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 258 -> 127 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,6 +13,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+# Every span that the patterns find contains a match of this RE2 pattern, which has one branch for each of them.
+PATTERN_CLUE = r"@|\.[0-9]+\.[0-9]+\.|[0-9](?:[ -]?[0-9]){12}|\+[0-9]"
 
 
 def pattern_spans(text: str) -> list[Span]:

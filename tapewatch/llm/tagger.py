@@ -6,9 +6,11 @@ trained on short examples behaves alike on the longer windows that it tags. Arra
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 
 from tapewatch.llm.ragged import changes, offsets_of
 
@@ -17,6 +19,8 @@ HIDDEN_SIZE = 12
 # A window answers for CORE characters, and overlaps its neighbours by MARGIN characters of context on each side.
 CORE = 320
 MARGIN = 32
+# How far beyond its core a window looks for a clue.
+CLUE_REACH = 64
 _WINDOWS_AT_ONCE = 1024
 # One symbol per ASCII character, the digits sharing theirs. The last stands for all other characters.
 SYMBOL_COUNT = 128
@@ -52,41 +56,78 @@ class Step(NamedTuple):
     hidden: np.ndarray
 
 
+class _Windows:
+    """The windows of some texts, of which those with a clue in reach are ``chosen``, as row and start."""
+
+    def __init__(self, texts: Sequence[str], clue: str):
+        self.lengths = np.array([len(text) for text in texts], np.int64)
+        windows = [(row, start) for row, length in enumerate(self.lengths) for start in range(0, length, CORE)]
+        self._first_of_row = offsets_of((self.lengths + CORE - 1) // CORE)
+        self._is_chosen = np.empty(len(windows), bool)
+        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+            some = windows[first : first + _WINDOWS_AT_ONCE]
+            in_reach = [texts[row][max(start - CLUE_REACH, 0) : start + CORE + CLUE_REACH] for row, start in some]
+            self._is_chosen[first : first + len(some)] = pc.match_substring_regex(in_reach, clue)
+        self.chosen = list(compress(windows, self._is_chosen))
+
+    def cover(self, row: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Whether chosen windows answer for these characters. A place outside its text stands for the nearest one."""
+        return self._is_chosen[self._first_of_row[row] + place.clip(0, self.lengths[row] - 1) // CORE]
+
+
 class Tagger(NamedTuple):
     """A trained network. Tag 0 is ordinary text and tag n is ``kinds[n - 1]``."""
 
     kinds: tuple[str, ...]
     weights: Weights
 
-    def spans(self, texts: Sequence[str]) -> list[list[Span]]:
-        """Tag every character of the texts. A text's result doesn't depend on the others.
+    def spans(self, texts: Sequence[str], clue: str = "") -> list[list[Span]]:
+        """Tag the characters of the texts. A text's result doesn't depend on the others.
 
         The network scores overlapping windows. Their cores are put together again, and one best path
         is found through each whole text, so a span may cross any number of windows.
+
+        ``clue`` is an RE2 pattern without anchors whose matches have at most ``CLUE_REACH`` characters.
+        Windows far from any match are not scored. Every run of adjoining spans that contains a match
+        is found just as without a clue; other runs may be left out.
         """
+        found, unsettled = self._tag(texts, _Windows(texts, clue))
+        if unsettled:
+            for row, spans in zip(unsettled, self.spans([texts[row] for row in unsettled])):
+                found[row] = spans
+        return found
+
+    def _tag(self, texts: Sequence[str], windows: _Windows) -> tuple[list[list[Span]], list[int]]:
+        """The spans within the chosen windows, and the rows that need their other windows too."""
         found: list[list[Span]] = [[] for _ in texts]
-        for row, place, scores in self._doubtful_characters(texts):
+        unsettled = set()
+        for row, place, scores in self._doubtful_characters(texts, windows):
             stretches = changes(row, place - np.arange(len(place)))
             tags = best_paths(scores, stretches, self.weights.transitions)
+
+            # A stretch that borders on an unscored window may go on there. Only a long one can come from a clue.
+            rows, starts, sizes = row[stretches], place[stretches], np.diff(stretches, append=len(place))
+            is_cut = ~(windows.cover(rows, starts - 1) & windows.cover(rows, starts + sizes))
+            tags[is_cut.repeat(sizes)] = 0
+            unsettled.update(rows[is_cut & (sizes > CLUE_REACH)].tolist())
+
             runs = changes(row, place - np.arange(len(place)), tags)
             for first, length in zip(runs, np.diff(runs, append=len(tags)).tolist()):
                 if tags[first]:
                     start = int(place[first])
                     found[row[first]].append(Span(self.kinds[tags[first] - 1], start, start + length))
-        return found
+        return found, sorted(unsettled)
 
-    def _doubtful_characters(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _doubtful_characters(self, texts: Sequence[str], windows: _Windows) -> Iterator[tuple[np.ndarray, ...]]:
         """Row, place and scores of the characters that may lie in a span, for some whole texts at a time.
 
         Where tag 0 leads by more than any transitions could make up for, every best path has tag 0.
         """
         moves = self.weights.transitions
         most_gained = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        lengths = np.array([len(text) for text in texts], np.int64)
-        windows = [(row, start) for row, length in enumerate(lengths) for start in range(0, length, CORE)]
-        held = []
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            some = windows[first : first + _WINDOWS_AT_ONCE]
+        lengths, held = windows.lengths, []
+        for first in range(0, len(windows.chosen), _WINDOWS_AT_ONCE):
+            some = windows.chosen[first : first + _WINDOWS_AT_ONCE]
             symbols = encode([_window(texts[row], start) for row, start in some], CORE + 2 * MARGIN)
             scores = emission_scores(self.weights, run_network(self.weights, symbols), symbols.shape)[MARGIN:-MARGIN]
             rows, starts = np.array(some).T
@@ -94,7 +135,7 @@ class Tagger(NamedTuple):
             window, step = np.nonzero((is_doubtful & (np.arange(CORE)[:, None] < lengths[rows] - starts)).T)
             held.append((rows[window], starts[window] + step, scores[step, :, window]))
             row, place, scores = map(np.concatenate, zip(*held))
-            is_last = first + len(some) == len(windows)
+            is_last = first + len(some) == len(windows.chosen)
             whole = len(row) if is_last else row.searchsorted(rows[-1])
             yield row[:whole], place[:whole], scores[:whole]
             held = [(row[whole:], place[whole:], scores[whole:])]

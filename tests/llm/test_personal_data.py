@@ -6,9 +6,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
-from tapewatch.llm import queries, tagger, tagger_training
+from tapewatch.llm import personal_data, personal_examples, personal_patterns, queries, tagger, tagger_training
 from tapewatch.llm.personal_data import fit_tagger, mask_personal_data, with_personal_spans
 from tapewatch.llm.personal_examples import labelled_examples
 from tapewatch.llm.personal_patterns import pattern_spans
@@ -101,6 +102,81 @@ def test_spans_are_found_across_windows_and_batches_of_windows(trained, monkeypa
     assert trained.spans(texts) == [[("card", start, start + 19)] for start in starts]
 
 
+def test_every_sign_and_every_pattern_span_has_a_clue():
+    rng = random.Random(0)
+    parts = [*"0123456789..@ -+(_aé😀\n\0", "0007.", "12.", "4111 1111 ", "+49 30 ", "(AT]", "[at)", "(Dot)", "x.y"]
+    parts += ["fE:", "b::", "C0de:", "1[.]2[.]"]
+    texts = ["".join(rng.choices(parts, k=40)) for _ in range(10_000)]
+    spans = [(kind, text[start:end]) for text in texts for kind, start, end in pattern_spans(text)]
+    assert {kind for kind, _ in spans} == set(personal_patterns.PATTERN_KINDS)
+    assert all(pc.match_substring_regex([value for _, value in spans], personal_patterns.PATTERN_CLUE).to_pylist())
+    for sign in personal_data._SIGNS.values():
+        matches = [match[0] for text in texts for match in sign.finditer(text)]
+        assert matches and all(pc.match_substring_regex(matches, personal_data._SIGN_CLUE).to_pylist())
+
+
+def word_tagger():
+    """A network that tags every character but the space, so that its spans are the words of a text."""
+    size = tagger.HIDDEN_SIZE
+    weights = tagger.Weights(*map(np.zeros_like, tagger_training.initial_weights(2, np.random.default_rng(0))))
+    weights.embeddings[:, 0] = np.where(np.arange(tagger.SYMBOL_COUNT) == ord(" "), -1, 1)
+    weights.gates[:, :size, size], weights.gates[:, 2 * size :, size + 1] = -20, 5
+    weights.emissions[:, 1, :size] = 1
+    return tagger.Tagger(("word",), weights)
+
+
+@pytest.mark.parametrize("length", [1, 63, 64, 65, 1000])
+def test_a_span_with_a_clue_is_whole_however_far_it_reaches(length):
+    words = ["@" + "a" * length, "a" * length + "@"]
+    texts = [f"{' ' * shift}{'word ' * 130}{word}{' word' * 130}" for word in words for shift in range(tagger.CORE)]
+    for text, spans in zip(texts, word_tagger().spans(texts, "@"), strict=True):
+        every_word = {("word", *match.span()): match[0] for match in re.finditer("[^ ]+", text)}
+        assert {span for span, word in every_word.items() if "@" in word} <= set(spans) <= every_word.keys()
+
+
+def test_only_windows_near_a_clue_are_scored(spark, trained, tmp_path):
+    counts = tmp_path / "scored_windows"
+
+    class CountingTagger:
+        def spans(self, *args):
+            # The tagger reaches a worker with its own copy of its module's functions.
+            names = trained.spans.__globals__
+            run = names["run_network"]
+
+            def counted(weights, symbols):
+                print(symbols.shape[1], file=log)
+                return run(weights, symbols)
+
+            with counts.open("a") as log, pytest.MonkeyPatch.context() as patch:
+                patch.setitem(names, "run_network", counted)
+                return trained.spans(*args)
+
+    before = prose(1, 1000)[: 5 * tagger.CORE + tagger.CORE // 2]
+    texts = [prose(2, 5000), f"{before} call (212) 555-0142 or {prose(3, 5000)}"]
+    rows = with_personal_spans(documents(spark, list(enumerate(texts))), CountingTagger()).collect()
+    assert {row.doc_id: [span.kind for span in row.spans] for row in rows} == {0: [], 1: ["phone"]}
+    assert sum(map(int, counts.read_text().split())) == 1
+
+
+def test_findings_equal_those_of_tagging_everything_with_nulls_and_copies(spark, trained):
+    rng, background = random.Random(0), prose(4, 1000)
+    layouts = [*itertools.chain(*personal_examples.PERSONAL_FORMATS.values()), *personal_examples.HARMLESS_FORMATS]
+    layouts += ["W." * 100 + "W@W.com", "W[AT]W" + ".W" * 100, "9999 " * 200, "9é\n😀" * 9]
+    texts = list(ODD_TEXTS)
+    for layout in layouts * 10:
+        value = personal_examples._fill(layout, rng, ["ann", "example"])
+        before, after = (background[: rng.choice([0, rng.randrange(1500), 630])] for _ in range(2))
+        texts.append(f"{before} {value} {after}".strip())
+    tagged = trained.spans([text or "" for text in texts])
+    expected = {text: personal_data._finding(text or "", spans) for text, spans in zip(texts, tagged)}
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts]
+    docs = documents(spark, rows)
+    found = with_personal_spans(docs, trained).collect()
+    assert [(row.doc_id, row.text, row.spans) for row in found] == [(*row, expected[row[1]][0]) for row in rows]
+    masked = documents(spark, [(doc_id, expected[text][1] or text) for doc_id, text in rows])
+    assert_rows(mask_personal_data(docs, trained), masked)
+
+
 def test_masking_changes_only_personal_data(spark, trained):
     clean = [*ODD_TEXTS, "In 2024, version 3.11.2 cost $19.99 on 2024-05-17.", prose(1, 60_000)]
     changes = {
